@@ -1,0 +1,50 @@
+"""Joins that stay balanced when a few keys hold a large share of the rows."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A key is hot if it holds at least one in this many rows, so there are at most this many.
+MAX_HOT_KEYS = 1000
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
+def hot_keys(rows: DataFrame, key: str) -> list:
+    """The hot non-null values of a column, found in one pass with a sketch of fixed size."""
+    frequent = F.expr(f"approx_top_k({key}, {MAX_HOT_KEYS}, {10 * MAX_HOT_KEYS})")
+    found = rows.dropna(subset=key).agg(frequent.alias("keys"), F.count("*").alias("rows")).first()
+    return [value for value, count in found["keys"] if count * MAX_HOT_KEYS >= found["rows"]]
+
+
+def balanced_join(
+    facts: DataFrame,
+    dimension: DataFrame,
+    key: str,
+    how: str = "inner",
+    typical: DataFrame | None = None,
+) -> DataFrame:
+    """The inner or left join of `facts` and `dimension` on `key`.
+
+    A dimension within the broadcast limit is broadcast. Beyond it, the facts of each hot key are
+    salted over all shuffle partitions, and only that key's dimension rows are copied to each.
+
+    The hot keys are looked up in `typical`, a table with keys like those of `facts` that is cheaper
+    to scan, or else in `facts`. A stream cannot be scanned ahead and goes unsalted without one.
+    """
+    if fits_broadcast(dimension):
+        return facts.join(F.broadcast(dimension), key, how)
+    if facts.isStreaming and typical is None:
+        return facts.join(dimension, key, how)
+
+    is_hot = F.col(key).isin(hot_keys(facts if typical is None else typical, key))
+    salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # A retried task computes the same salts; the partition id also spreads copies of one row.
+    salt = F.pmod(F.hash(*facts.columns, F.spark_partition_id()), F.lit(salts))
+    salted = facts.withColumn("_salt", F.when(is_hot | F.col(key).isNull(), salt).otherwise(0))
+    last_salt = F.when(is_hot, salts - 1).otherwise(0)
+    copied = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+    return salted.join(copied, [key, "_salt"], how).drop("_salt")

@@ -1,0 +1,80 @@
+"""Live outputs that keep running totals and react as soon as a message changes one.
+
+By default no event is too late for them, so the state of a window is kept for ever, on disk. A
+`delay` in seconds bounds the state, and drops the events that come later than that.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cellmeter import tables
+from cellmeter.operators.accounts import billed_events
+from cellmeter.operators.decode import decode_messages
+from cellmeter.operators.quota import ACCOUNT_HOUR, USAGE_COLUMNS, exceeded_quotas
+from cellmeter.operators.totals import traffic_totals
+from cellmeter.schemas import ACCOUNT, MESSAGE_POSITION
+from cellmeter.sinks.tables import StreamTarget
+from cellmeter.store import Append
+from cellmeter.streaming.live import Outputs, waiting_for
+
+
+def running_device_totals(
+    messages: DataFrame, target: StreamTarget, delay: int | None = None
+) -> Outputs:
+    """Keep each device's 30-second totals current, upserting those that a delivery changes."""
+    totals = traffic_totals(waiting_for(decode_messages(messages), delay), ["id"])
+    return [target.upserting(totals, tables.RUNNING_DEVICE_TOTALS, by=["timestamp", "id"])]
+
+
+def device_state(messages: DataFrame, target: StreamTarget) -> Outputs:
+    """Keep one row per device: its last sighting by event time, and all its events and bytes."""
+    state = (
+        decode_messages(messages, keep=MESSAGE_POSITION)
+        .dropna(subset=["id", "timestamp"])
+        .groupBy("id")
+        .agg(
+            F.max(F.struct("timestamp", *MESSAGE_POSITION, "antenna_id", "app")).alias("last"),
+            F.count("*").alias("events"),
+            F.sum("bytes").alias("total_bytes"),
+        )
+        .select(
+            "id",
+            F.col("last.timestamp").alias("last_seen"),
+            "last.antenna_id",
+            "last.app",
+            "events",
+            "total_bytes",
+        )
+    )
+    return [target.upserting(state, tables.DEVICE_STATE, by=["id"])]
+
+
+def quota_alerts(
+    messages: DataFrame,
+    target: StreamTarget,
+    users: DataFrame,
+    typical_events: DataFrame | None = None,
+    delay: int | None = None,
+) -> Outputs:
+    """Append one alert per account and hour, in the micro-batch that takes it over its quota.
+
+    Only positive byte counts add to the usage, so an alert never has to be taken back. `delivery`
+    numbers the micro-batches from 1. `typical_events`, such as a recent part of the archive, show
+    which devices to salt when the user table is too large to broadcast.
+    """
+    events = waiting_for(decode_messages(messages).where(F.col("bytes") > 0), delay)
+    usage = (
+        billed_events(events, users.dropna(subset="quota"), typical_events)
+        .groupBy(*ACCOUNT, F.window("timestamp", "1 hour"))
+        .agg(F.sum("bytes").alias("usage"))
+        .withColumn("timestamp", F.col("window.start"))
+        .select(*USAGE_COLUMNS)
+    )
+
+    def write(over_quota: DataFrame, batch_id: int) -> None:
+        raised = target.store.read(tables.QUOTA_ALERTS)
+        same = [over_quota[name].eqNullSafe(raised[name]) for name in ACCOUNT_HOUR]
+        new = over_quota.join(raised, same, "left_anti").withColumn("delivery", F.lit(batch_id + 1))
+        target.commit_batch(over_quota, batch_id, Append(tables.QUOTA_ALERTS, new))
+
+    return [target.writer(exceeded_quotas(usage), tables.QUOTA_ALERTS, "update", write)]
