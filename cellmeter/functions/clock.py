@@ -50,7 +50,7 @@ def calendar_parts(time: Column | str) -> dict[str, Column]:
     }
 
 
-def plus_seconds(time: Column | str, seconds: int) -> Column:
+def plus_seconds(time: Column | str, seconds: Column | int) -> Column:
     """`time` moved by `seconds`, keeping its microseconds."""
     return F.timestamp_micros(F.unix_micros(time) + seconds * MICROS_PER_SECOND)
 

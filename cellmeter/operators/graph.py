@@ -1,7 +1,7 @@
 """Iterative graph algorithms as joins and aggregations.
 
-Each iteration ends in a table in shared scratch space, so plans stay short and a lost executor
-costs at most the iteration that was running.
+Iterations end in tables in shared scratch space, so plans stay short and a lost executor costs
+only the work since the last table.
 """
 
 import itertools
@@ -10,7 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellmeter.operators.joins import balanced_join
-from cellmeter.workspace import materialize, materialize_and_measure
+from cellmeter.workspace import materialize
+
+_ITERATIONS_PER_TABLE = 5
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -21,16 +23,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     each on a smaller graph. A node that is linked only to itself gets no row.
     """
     links = links.toDF("source", "target")
-    components = links.toDF("node", "component").where(F.lit(False))
     merges = []
     for iteration in itertools.count():
-        links, remaining = materialize_and_measure(_simplified(links), "links", F.count("*"))
-        if not remaining:
+        links = materialize(undirected(links).distinct(), "links")
+        if links.isEmpty():
             break
         # Using each ranking twice lets a hub first take the lowest rank and then hand it on.
         merges.append(materialize(_lowest_neighbours(links, seed=iteration // 2), "merges"))
         links = relabel_ends(links, merges[-1])
 
+    components = links.toDF("node", "component")
     for merge in reversed(merges):
         onward = components.withColumnRenamed("node", "label")
         components = merge.join(onward, "label", "left").select(
@@ -58,6 +60,13 @@ def relabel_ends(links: DataFrame, labels: DataFrame) -> DataFrame:
     return links
 
 
+def undirected(links: DataFrame) -> DataFrame:
+    """The links between different nodes, each with its smaller end as `source`."""
+    ends = ("source", "target")
+    between = links.where(F.col("source") != F.col("target"))
+    return between.withColumns({"source": F.least(*ends), "target": F.greatest(*ends)})
+
+
 def in_both_directions(links: DataFrame) -> DataFrame:
     """Each link from `source` to `target`, and back."""
     forth = F.struct("source", "target")
@@ -76,47 +85,40 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
     ends = edges.select("source", "weight").unionByName(
         edges.select(F.col("target").alias("source")), allowMissingColumns=True
     )
-    nodes, count = materialize_and_measure(
-        ends.groupBy("source").agg(F.sum("weight").alias("outgoing")), "nodes", F.count("*")
-    )
+    nodes = materialize(ends.groupBy("source").agg(F.sum("weight").alias("outgoing")), "nodes")
+    count, senders = nodes.agg(F.count("*"), F.count("outgoing")).first()
+    if not count:
+        return nodes.select(F.col("source").alias("node"), F.lit(0.0).alias("score"))
+
     # A loop of share zero keeps a node in the result even if nothing leads to it.
-    shares = (
+    shares = materialize(
         balanced_join(edges, nodes, "source")
         .select("source", "target", (F.col("weight") / F.col("outgoing")).alias("share"))
-        .union(nodes.select("source", "source", F.lit(0.0)))
+        .union(nodes.select("source", "source", F.lit(0.0))),
+        "shares",
     )
-    shares = materialize(shares, "shares")
-
-    # Only what flows along edges is stored. The rest of the total of 1 is spread evenly.
-    inflows, total_inflow = nodes.select("source", F.lit(0.0).alias("inflow")), 0.0
-    for _ in range(iterations if count else 0):
-        score = F.col("inflow") + (1 - total_inflow) / count
-        inflows, total_inflow = materialize_and_measure(
+    # Only what flows along edges is kept per node. The rest of the total of 1 is spread evenly.
+    inflows = nodes.select("source")
+    score = F.lit(1 / count)
+    for iteration in range(1, iterations + 1):
+        inflows = (
             shares.join(inflows, "source")
             .groupBy(F.col("target").alias("source"))
-            .agg(F.sum(damping * score * F.col("share")).alias("inflow")),
-            "inflows",
-            F.sum("inflow"),
+            .agg(F.sum(damping * score * F.col("share")).alias("inflow"))
         )
-    score = F.col("inflow") + (1 - total_inflow) / max(count, 1)
+        # If every node has outgoing edges, the total flow is known without looking.
+        if senders < count or iteration % _ITERATIONS_PER_TABLE == 0:
+            inflows = materialize(inflows, "inflows")
+        flow = inflows.agg(F.sum("inflow")).first()[0] if senders < count else damping
+        score = F.col("inflow") + (1 - flow) / count
     return inflows.select(F.col("source").alias("node"), score.alias("score"))
 
 
-def _simplified(links: DataFrame) -> DataFrame:
-    """Each link between two different nodes once."""
-    ends = ("source", "target")
-    return (
-        links.where(F.col("source") != F.col("target"))
-        .select(F.least(*ends).alias("source"), F.greatest(*ends).alias("target"))
-        .distinct()
-    )
-
-
 def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:
     """For each node, the one of lowest random rank among itself and its neighbours (`label`)."""
 
     def ranked(end: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
 
-    lowest = F.min(F.least(ranked("source"), ranked("target")))["node"]
-    return in_both_directions(links).groupBy(F.col("source").alias("node")).agg(lowest.alias("label"))
+    label = F.min(F.least(ranked("source"), ranked("target")))["node"].alias("label")
+    return in_both_directions(links).groupBy(F.col("source").alias("node")).agg(label)

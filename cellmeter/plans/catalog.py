@@ -16,6 +16,7 @@ from cellmeter.plans import (
     live,
     live_metrics,
     mobility,
+    predictions,
     topic,
     users,
 )
@@ -33,6 +34,7 @@ _MODULES = (
     activity,
     mobility,
     estimates,
+    predictions,
 )
 
 PLANS: dict[str, Callable[..., DataFrame]] = {

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cellmeter.operators import mobility
+from cellmeter.operators.areas import tracking_areas
 from cellmeter.plans.common_sql import ARCHIVED, POSITIONS
 from cellmeter.sources.dataset import Dataset
 
@@ -108,3 +109,8 @@ reachable AS (
 )
 SELECT antenna_id, min(reached) AS zone_id, count(*) AS zone_size FROM reachable GROUP BY antenna_id
 """
+
+
+def antenna_tracking_areas(spark: SparkSession, data_dir: str, areas: int = 8) -> DataFrame:
+    """The antennas in areas of similar load, drawn so that few handovers cross a border."""
+    return tracking_areas(Dataset(spark, data_dir).events(), areas)

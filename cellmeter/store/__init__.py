@@ -1,11 +1,15 @@
 """Where result tables live: a folder of Parquet files or a JDBC database."""
 
-from collections.abc import Mapping
-
-from pyspark.sql import SparkSession
-
-from cellmeter.store.base import Append, Change, Overwrite, SchemaMismatch, Table, TableStore, Upsert
-from cellmeter.store.jdbc import JdbcStore
+from cellmeter.store.base import (
+    Append,
+    Change,
+    Overwrite,
+    SchemaMismatch,
+    Table,
+    TableStore,
+    Upsert,
+)
+from cellmeter.store.jdbc import JdbcStore, hex_ranges
 from cellmeter.store.parquet import ParquetStore
 
 __all__ = [
@@ -18,14 +22,5 @@ __all__ = [
     "Table",
     "TableStore",
     "Upsert",
-    "open_store",
+    "hex_ranges",
 ]
-
-
-def open_store(
-    spark: SparkSession, location: str, options: Mapping[str, str] | None = None
-) -> TableStore:
-    """The store at a `jdbc:` URL, with `options` such as `user` and `password`, or in a folder."""
-    if location.startswith("jdbc:"):
-        return JdbcStore(spark, location, options)
-    return ParquetStore(spark, location)

@@ -42,8 +42,33 @@ class ParquetStore(TableStore):
         self._check_stored_schema(table)
 
     def read(self, table: Table) -> DataFrame:
+        self._check_stored_schema(table)
+        return self._rows_of(table, self._entries_in_force(table))
+
+    def compact(self, table: Table) -> None:
+        """Rewrite a table of many commits as one, so that reading it is a plain scan again.
+
+        The new run is numbered just after those that it merges, so the table's writer can go on
+        meanwhile. Folders with lower numbers are no longer read, and may be deleted.
+        """
         self._check_stored_schema(table)
         entries = self._entries_in_force(table)
+        if len(entries) > 1:
+            run = entries[-1].run + 1
+            merged = Overwrite(table, self._rows_of(table, entries).hint("rebalance"))
+            self._publish([merged], f"{table.name}/compaction-{run}", run)
+
+    def _apply(self, changes: Sequence[Change], commit_id: str) -> bool:
+        if self._root.has(_ledger_file(commit_id)):
+            return False
+        self._publish(changes, commit_id, time.time_ns())
+        return True
+
+    def _publish(self, changes: Sequence[Change], commit_id: str, run: int) -> None:
+        entries = [self._write(change, run) for change in changes]
+        self._root.publish_text(_ledger_file(commit_id), "\n".join(map(json.dumps, entries)))
+
+    def _rows_of(self, table: Table, entries: Sequence[Row]) -> DataFrame:
         if not entries:
             return table.empty(self.spark)
         rows = self._scan(table, "rows", [entry.run for entry in entries])
@@ -55,15 +80,6 @@ class ParquetStore(TableStore):
             rows = _without_replaced(rows, self._scan(table, keys_in, runs), by)
         return rows.drop("run")
 
-    def _apply(self, changes: Sequence[Change], commit_id: str) -> bool:
-        ledger_file = f"ledger/{commit_id}.json"
-        if self._root.has(ledger_file):
-            return False
-        run = time.time_ns()
-        entries = [self._write(change, run) for change in changes]
-        self._root.publish_text(ledger_file, "\n".join(map(json.dumps, entries)))
-        return True
-
     def _write(self, change: Change, run: int) -> dict:
         """Write the folders of one change and return its ledger entry."""
         table = change.table
@@ -112,6 +128,10 @@ def _schema_file(table: Table) -> str:
     return f"{table.name}/schema.json"
 
 
+def _ledger_file(commit_id: str) -> str:
+    return f"ledger/{commit_id}.json"
+
+
 def _without_replaced(rows: DataFrame, keys: DataFrame, by: Sequence[str]) -> DataFrame:
     """Leave out the rows whose key was replaced by a later run."""
     latest = keys.groupBy(*(F.col(name).alias(f"replaced_{name}") for name in by)).agg(
