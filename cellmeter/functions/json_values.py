@@ -22,13 +22,15 @@ def json_integer(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
 
 
-def json_timestamp(value: Column) -> Column:
-    """A JSON integer of epoch seconds, or an ISO 8601 date and time (UTC if it has no zone)."""
-    seconds = value.try_cast("bigint")
+def json_timestamp(value: Column, text: Column) -> Column:
+    """A JSON integer of epoch seconds, or an ISO 8601 date and time (UTC if it has no zone).
+
+    `text` is `value` cast to a string. It is read many times, so it should be a column of its own.
+    """
+    seconds = text.cast("bigint")
     from_epoch = F.timestamp_seconds(F.when(seconds.between(_FIRST_SECOND, _LAST_SECOND), seconds))
-    return F.when(F.schema_of_variant(value) == "BIGINT", from_epoch).otherwise(
-        _with_seconds_and_zone(value.try_cast("string")).try_cast("timestamp")
-    )
+    from_text = _with_seconds_and_zone(text).try_cast("timestamp")
+    return F.when(F.schema_of_variant(value) == "BIGINT", from_epoch).otherwise(from_text)
 
 
 def _with_seconds_and_zone(text: Column) -> Column:

@@ -48,7 +48,7 @@ def rejected_messages(messages: DataFrame) -> DataFrame:
 def _decode(messages: DataFrame, keep: Sequence[str]) -> DataFrame:
     json = F.from_json(F.col("value").cast("string"), _JSON_FIELDS, _JSON_OPTIONS)
     event = F.struct(
-        json_timestamp(F.col("json.timestamp")).alias("timestamp"),
+        json_timestamp(F.col("json.timestamp"), F.col("time_text")).alias("timestamp"),
         F.col("json.id"),
         F.col("json.antenna_id"),
         json_integer(F.col("json.bytes")).alias("bytes"),
@@ -57,6 +57,7 @@ def _decode(messages: DataFrame, keep: Sequence[str]) -> DataFrame:
     )
     return (
         messages.select(*keep, _evaluated_once(json).alias("json"))
+        .withColumn("time_text", F.col("json.timestamp").try_cast("string"))
         .select(*keep, _evaluated_once(event).alias("event"))
         .select(*keep, "event.*")
     )

@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellmeter.session import broadcast_limit, estimated_bytes
+
 # A key is hot if it holds at least one in this many rows, so there are at most this many.
 MAX_HOT_KEYS = 1000
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
 
 
 def hot_keys(rows: DataFrame, key: str) -> list:

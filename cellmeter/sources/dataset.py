@@ -6,9 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cellmeter import schemas
+from cellmeter.session import estimated_bytes
 from cellmeter.sources.archive import read_archive
 from cellmeter.sources.streams import stream_parquet
 
+# The usual size of a Parquet row group, which only one task can read.
+_ROW_GROUP_BYTES = 128 * 2**20
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -28,7 +32,7 @@ class Dataset:
 
     def messages(self) -> DataFrame:
         """The stored topic."""
-        return self._read("device_messages", schemas.MESSAGE)
+        return self._spread(self._read("device_messages", schemas.MESSAGE))
 
     def users(self) -> DataFrame:
         """The user table as it stood before all updates."""
@@ -48,7 +52,8 @@ class Dataset:
 
     def message_stream(self) -> DataFrame:
         """The stored topic as a stream."""
-        return stream_parquet(self.spark, self._path("device_messages"), schemas.MESSAGE)
+        path = self._path("device_messages")
+        return self._spread(stream_parquet(self.spark, path, schemas.MESSAGE))
 
     def reading_stream(self) -> DataFrame:
         """The antennas' readings as a stream."""
@@ -59,3 +64,11 @@ class Dataset:
 
     def _read(self, table: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self._path(table))
+
+    def _spread(self, messages: DataFrame) -> DataFrame:
+        """Share out a topic with fewer row groups than there are cores to decode it."""
+        stored = self._read("device_messages", schemas.MESSAGE)
+        cores = self.spark.sparkContext.defaultParallelism
+        if estimated_bytes(stored) < cores * _ROW_GROUP_BYTES and len(stored.inputFiles()) < cores:
+            return messages.repartition(cores, *schemas.MESSAGE_POSITION)
+        return messages

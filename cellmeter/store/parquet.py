@@ -16,6 +16,7 @@ import time
 from collections import defaultdict
 from collections.abc import Sequence
 from contextlib import suppress
+from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from pyspark.sql.types import StructType
 
 from cellmeter.files import Folder
 from cellmeter.schemas import BIGINT, schema_of
+from cellmeter.session import side_by_side
 from cellmeter.store.base import Change, Overwrite, Table, TableStore, Upsert
 
 _LEDGER_ENTRY = "table string, run bigint, overwrites boolean, by array<string>, keys_in string"
@@ -65,8 +67,21 @@ class ParquetStore(TableStore):
         return True
 
     def _publish(self, changes: Sequence[Change], commit_id: str, run: int) -> None:
-        entries = [self._write(change, run) for change in changes]
-        self._root.publish_text(_ledger_file(commit_id), "\n".join(map(json.dumps, entries)))
+        """Write the folders of all changes side by side, and then their ledger file."""
+        folders, entries = {}, []
+        for change in changes:
+            table = change.table
+            folders[self._folder(table, "rows", run)] = change.rows
+            entry = {"table": table.name, "run": run, "overwrites": isinstance(change, Overwrite)}
+            if isinstance(change, Upsert):
+                entry.update(by=list(change.by), keys_in="rows")
+                if change.scope is not None:
+                    folders[self._folder(table, "scope", run)] = change.scope.select(*change.by)
+                    entry.update(keys_in="scope")
+            entries.append(json.dumps(entry))
+        writes = [partial(rows.write.parquet, folder) for folder, rows in folders.items()]
+        side_by_side(self.spark, writes)
+        self._root.publish_text(_ledger_file(commit_id), "\n".join(entries))
 
     def _rows_of(self, table: Table, entries: Sequence[Row]) -> DataFrame:
         if not entries:
@@ -80,20 +95,6 @@ class ParquetStore(TableStore):
             rows = _without_replaced(rows, self._scan(table, keys_in, runs), by)
         return rows.drop("run")
 
-    def _write(self, change: Change, run: int) -> dict:
-        """Write the folders of one change and return its ledger entry."""
-        table = change.table
-        change.rows.write.parquet(self._folder(table, "rows", run))
-        entry = {"table": table.name, "run": run}
-        if isinstance(change, Overwrite):
-            entry.update(overwrites=True)
-        elif isinstance(change, Upsert):
-            entry.update(by=list(change.by), keys_in="rows")
-            if change.scope is not None:
-                change.scope.select(*change.by).write.parquet(self._folder(table, "scope", run))
-                entry.update(keys_in="scope")
-        return entry
-
     def _entries_in_force(self, table: Table) -> list[Row]:
         """The table's ledger entries from its last overwrite on, oldest first."""
         ledgers = [
