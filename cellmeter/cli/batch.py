@@ -7,12 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from cellmeter import schemas, tables
 from cellmeter.cli.options import add_command, add_store, add_table, open_store
 from cellmeter.functions.clock import as_utc
-from cellmeter.jobs import corrections, summaries, users
+from cellmeter.jobs import archive, corrections, summaries, users
 from cellmeter.jobs.hourly import EVENTS_PER_COMMIT, HourlyJob
-from cellmeter.operators.archive_health import compacted_events
 from cellmeter.operators.users import duplicate_ids
-from cellmeter.sinks.archive import write_by_hour
 from cellmeter.sources.archive import read_archive
+from cellmeter.store import ParquetStore
 
 
 def register(commands) -> None:
@@ -51,10 +50,14 @@ def register(commands) -> None:
     antennas.add_argument("--antennas", required=True, help="Parquet antenna register")
 
     historical = add_command(commands, "write-historical", _write_historical)
-    historical.add_argument("--to", required=True, help="a folder, whose content is replaced")
+    historical.add_argument("--to", required=True, help="the folder that `historical` lies in")
     compact = add_command(commands, "compact-archive", _compact_archive)
     compact.add_argument("--to", required=True, help="a folder that does not exist yet")
 
+    tidy = add_command(commands, "compact-table", _compact_table)
+    tidy.add_argument("--store", required=True, help="the folder of the tables")
+    tidy.add_argument("--table", required=True, help="the name of the table")
+
     for parser in (provision, merge, hourly, backfill, correct, rebuild, antennas):
         add_store(parser)
     for parser in (hourly, backfill, rebuild, historical, compact):
@@ -120,9 +123,18 @@ def _summarize_antennas(spark: SparkSession, args: Namespace) -> None:
 
 def _write_historical(spark: SparkSession, args: Namespace) -> None:
     """Copy the archive to folders by year, month, day and hour."""
-    write_by_hour(read_archive(spark, args.archive), args.to, mode="overwrite")
+    archive.write_historical(ParquetStore(spark, args.to), read_archive(spark, args.archive))
 
 
 def _compact_archive(spark: SparkSession, args: Namespace) -> None:
     """Copy the archive to few large files, without resent events and empty rows."""
-    write_by_hour(compacted_events(read_archive(spark, args.archive)), args.to)
+    archive.write_compacted(read_archive(spark, args.archive), args.to)
+
+
+def _compact_table(spark: SparkSession, args: Namespace) -> None:
+    """Merge the commits of a Parquet table, and print the folders that are no longer read."""
+    store = ParquetStore(spark, args.store)
+    table = store.table(args.table)
+    store.compact(table)
+    for folder in store.obsolete_folders(table):
+        print(folder)

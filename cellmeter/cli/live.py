@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cellmeter import schemas, tables
 from cellmeter.cli.options import add_command, add_pairs, add_store, add_table, open_store
+from cellmeter.operators.decode import decode_messages, without_future_events
 from cellmeter.operators.totals import LIVE_DELAY
 from cellmeter.sinks.tables import StreamTarget
 from cellmeter.sources.archive import read_archive
@@ -54,6 +55,12 @@ def register(commands) -> None:
     parser.add_argument(
         "--archive", choices=_ARCHIVES, default="all", help="which events go to <root>/data"
     )
+    parser.add_argument(
+        "--max-clock-lead",
+        type=int,
+        metavar="SECONDS",
+        help="only archive the events that are stamped further ahead of their arrival",
+    )
 
     parser.add_argument("--also", nargs="+", choices=_EXTRAS, default=[], help="further outputs")
     parser.add_argument("--readings", help="a folder that Parquet antenna readings arrive in")
@@ -77,26 +84,29 @@ def _live(spark: SparkSession, args: Namespace) -> None:
     target = StreamTarget(args.root, open_store(spark, args))
 
     outputs = _archive(messages, target, args)
-    outputs += _TOTALS[args.late](messages, target, args.totals_table, args.delay)
+    events = decode_messages(messages)
+    if args.max_clock_lead is not None:
+        events = without_future_events(events, args.max_clock_lead)
+    outputs += _TOTALS[args.late](events, target, args.totals_table, args.delay)
     for name in dict.fromkeys(args.also):
-        outputs += _extra(name, messages, target, args)
+        outputs += _extra(name, events, target, args)
     run_outputs(spark, outputs, None if args.once else args.every)
 
 
 def _archive(messages: DataFrame, target: StreamTarget, args: Namespace) -> live.Outputs:
     match args.archive:
         case "all":
-            return live.archive_all(messages, target)
+            return live.archive_all(decode_messages(messages), target)
         case "complete":
             return live.archive_or_quarantine(messages, target)
         case "distinct":
-            return live.archive_once(messages, target, args.forget_after)
+            return live.archive_once(decode_messages(messages), target, args.forget_after)
         case _:
             return []
 
 
-def _extra(name: str, messages: DataFrame, target: StreamTarget, args: Namespace) -> live.Outputs:
-    spark = messages.sparkSession
+def _extra(name: str, events: DataFrame, target: StreamTarget, args: Namespace) -> live.Outputs:
+    spark = events.sparkSession
 
     def path(option: str) -> str:
         return getattr(args, option) or args.fail(f"--also {name} needs --{option}")
@@ -107,27 +117,27 @@ def _extra(name: str, messages: DataFrame, target: StreamTarget, args: Namespace
     match name:
         case "known-apps":
             users = target.store.read(args.users_table)
-            return windows.known_app_totals(messages, target, users, args.delay)
+            return windows.known_app_totals(events, target, users, args.delay)
         case "sliding-load":
-            return windows.sliding_antenna_load(messages, target, delay=args.delay)
+            return windows.sliding_antenna_load(events, target, delay=args.delay)
         case "hourly-rollup":
-            return windows.hourly_rollup(messages, target, args.delay)
+            return windows.hourly_rollup(events, target, args.delay)
         case "active-devices":
-            return windows.active_devices(messages, target, args.delay)
+            return windows.active_devices(events, target, args.delay)
         case "sessions":
-            return windows.finished_sessions(messages, target, delay=args.delay)
+            return windows.finished_sessions(events, target, delay=args.delay)
         case "running-totals":
-            return running.running_device_totals(messages, target, args.forget_after)
+            return running.running_device_totals(events, target, args.forget_after)
         case "device-state":
-            return running.device_state(messages, target)
+            return running.device_state(events, target)
         case "quota-alerts":
             users = target.store.read(args.users_table)
             typical = read_archive(spark, args.typical_events) if args.typical_events else None
-            return running.quota_alerts(messages, target, users, typical, args.forget_after)
+            return running.quota_alerts(events, target, users, typical, args.forget_after)
         case "location-devices":
             register = spark.read.schema(schemas.ANTENNA).parquet(path("antennas"))
             return antennas.location_devices(readings(), target, register, delay=args.delay)
         case "traffic-after-errors":
-            return antennas.traffic_after_errors(messages, target, readings(), delay=args.delay)
+            return antennas.traffic_after_errors(events, target, readings(), delay=args.delay)
         case _:
-            return live.console_totals(messages, args.delay)
+            return live.console_totals(events, args.delay)

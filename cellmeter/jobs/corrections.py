@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from cellmeter import tables
 from cellmeter.functions.clock import in_period
 from cellmeter.operators.decode import decode_messages
+from cellmeter.operators.skew import balanced_join
 from cellmeter.operators.totals import hourly_totals, traffic_totals
 from cellmeter.store import Append, Overwrite, Table, TableStore, Upsert
-from cellmeter.workspace import cached
+from cellmeter.workspace import cached, materialize
 
 
 def rebuild_totals(store: TableStore, events: DataFrame, table: Table = tables.LIVE_TOTALS) -> None:
@@ -35,7 +36,8 @@ def merge_messages(
     store.create(tables.MERGED_OFFSETS)
     fresh = _not_yet_merged(messages, store.read(tables.MERGED_OFFSETS))
     with cached(hourly_totals(decode_messages(fresh), users)) as additions:
-        touched = store.read(table).join(additions.select("timestamp").distinct(), "timestamp")
+        hours = materialize(additions.select("timestamp").distinct(), "touched-hours")
+        touched = balanced_join(store.read(table), hours, "timestamp")
         merged = (
             touched.withColumn("stored", F.lit(True))
             .unionByName(additions.withColumn("stored", F.lit(False)))

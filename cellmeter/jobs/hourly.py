@@ -1,6 +1,5 @@
 """The hourly job: totals, usage and exceeded quotas of archived hours."""
 
-import itertools
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
@@ -9,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellmeter import tables
-from cellmeter.functions.clock import DAY, hour_containing, hour_start, in_period, slot_of
-from cellmeter.operators.accounts import hourly_device_bytes
+from cellmeter.functions.clock import DAY, HOUR, hour_containing, hour_start, in_period, slot_of
 from cellmeter.operators.ordered import with_running_total
-from cellmeter.operators.quota import exceeded_quotas, hourly_usage
-from cellmeter.operators.totals import HOURLY_DIMENSIONS, TOTAL_TYPES, hourly_totals
+from cellmeter.operators.quota import USAGE_COLUMNS, exceeded_quotas
+from cellmeter.operators.skew import balanced_join
+from cellmeter.operators.totals import TOTAL_TYPES, hourly_totals_and_usage
 from cellmeter.sources.archive import read_archive, read_hour
 from cellmeter.store import Table, TableStore, Upsert
 from cellmeter.workspace import cached, materialize
@@ -39,10 +38,12 @@ class HourlyJob:
     def run(self, moment: datetime | str, users: DataFrame) -> None:
         """Store the results of the UTC hour that holds `moment`."""
         spark = self.store.spark
+        events = read_hour(spark, self.archive_path, moment)
         hour = spark.range(1, numPartitions=1).select(
-            F.lit(hour_containing(moment)).alias("timestamp")
+            F.lit(hour_containing(moment)).alias("timestamp"),
+            F.lit(events.count()).cast("bigint").alias("events"),
         )
-        self._replace(hour, read_hour(spark, self.archive_path, moment), users)
+        self._replace(hour, events, users)
 
     def backfill(self, users: DataFrame, events_per_commit: int = EVENTS_PER_COMMIT) -> int:
         """Store every archived hour that is not complete, and return the number of commits.
@@ -61,8 +62,9 @@ class HourlyJob:
         )
         periods = _batches(pending, events_per_commit)
         for start, end in periods:
-            hours = pending.where(in_period("timestamp", start, end)).select("timestamp")
-            self._replace(hours, read_archive(spark, self.archive_path, start, end), users)
+            hours = pending.where(in_period("timestamp", start, end))
+            events = read_archive(spark, self.archive_path, start, end)
+            self._replace(hours, _in_hours(events, hours), users)
         return len(periods)
 
     def summary(self) -> DataFrame:
@@ -94,16 +96,16 @@ class HourlyJob:
             self.store.create(table)
 
     def _replace(self, hours: DataFrame, events: DataFrame, users: DataFrame) -> None:
-        """Replace the stored results of `hours` with those of their events, read only once."""
-        condensed = hourly_device_bytes(events, HOURLY_DIMENSIONS).join(hours, "timestamp", "semi")
-        with cached(condensed), cached(hourly_usage(condensed, users)) as usage:
-            counts = condensed.groupBy("timestamp").agg(F.sum("events").alias("events"))
-            replacing = partial(Upsert, by=["timestamp"], scope=hours)
+        """Replace the results of `hours` (timestamp, events) with those of their `events`."""
+        replacing = partial(Upsert, by=["timestamp"], scope=hours)
+        is_total = F.col("type").isNotNull()
+        with cached(hourly_totals_and_usage(events, users)) as sums:
+            usage = sums.where(~is_total).withColumnRenamed("value", "usage").select(*USAGE_COLUMNS)
             self.store.commit(
-                replacing(self.totals, hourly_totals(condensed, users)),
+                replacing(self.totals, sums.where(is_total).select(*self.totals.schema.names)),
                 replacing(self.usage, usage),
                 replacing(self.exceeded, exceeded_quotas(usage)),
-                replacing(self.completed, counts),
+                replacing(self.completed, hours),
             )
 
 
@@ -112,12 +114,25 @@ def _events_per_hour(events: DataFrame) -> DataFrame:
     return events.dropna(subset="timestamp").groupBy(hour).agg(F.count("*").alias("events"))
 
 
+def _in_hours(events: DataFrame, hours: DataFrame) -> DataFrame:
+    wanted = hours.select(F.col("timestamp").alias("hour"))
+    placed = events.withColumn("hour", hour_start("timestamp"))
+    return balanced_join(placed, wanted, "hour").drop("hour")
+
+
 def _batches(hours: DataFrame, events_per_batch: int) -> list[tuple[datetime | None, ...]]:
-    """Cut time into periods [start, end) that each hold about `events_per_batch` of the events."""
-    counted = with_running_total(hours, [], ["timestamp"], slot_of("timestamp", DAY), "events")
+    """Cover `hours` with periods [start, end) that each hold about `events_per_batch` events."""
+    days = hours.withColumn("slice", slot_of("timestamp", DAY))
+    counted = with_running_total(days, [], ["timestamp"], "events")
     batch = F.floor((F.col("running_total") - F.col("events")) / events_per_batch)
-    firsts = counted.groupBy(batch).agg(F.min(F.unix_seconds("timestamp")).alias("start")).collect()
-    if not firsts:
-        return []
-    cuts = [datetime.fromtimestamp(start, UTC) for start in sorted(row.start for row in firsts)[1:]]
-    return list(itertools.pairwise([None, *cuts, None]))
+    second = F.unix_seconds("timestamp")
+    bounds = sorted(counted.groupBy(batch).agg(F.min(second), F.max(second) + HOUR).collect())
+    return [(_bound(start), _bound(end)) for _, start, end in bounds]
+
+
+def _bound(epoch_second: int) -> datetime | None:
+    """A period's bound; open if a wrong clock has put it beyond the years that Python knows."""
+    try:
+        return datetime.fromtimestamp(epoch_second, UTC)
+    except (OverflowError, ValueError):
+        return None

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellmeter.functions.clock import day_of, hour_of_day
-from cellmeter.operators.joins import balanced_join
+from cellmeter.operators.skew import balanced_join
 from cellmeter.workspace import materialize
 
 _HABITS = ("unusual_apps", "unusual_hours", "unusual_antennas")

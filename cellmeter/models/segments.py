@@ -10,7 +10,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellmeter.operators.joins import balanced_join
+from cellmeter.operators.skew import balanced_join
 from cellmeter.workspace import materialize
 
 _MAX_DIMENSIONS = 128

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellmeter.functions.clock import hour_start
-from cellmeter.operators.joins import balanced_join, fits_broadcast
+from cellmeter.operators.skew import balanced_join, fits_broadcast
 from cellmeter.schemas import ACCOUNT
 
 
@@ -24,27 +24,29 @@ def listings(users: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return users.dropna(subset="id").groupBy("id", *by).agg(F.count("*").alias("listings"))
 
 
-def hourly_device_bytes(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Condense timed events to `bytes` and `events` per id, hour (`timestamp`) and columns `by`."""
-    return (
-        events.dropna(subset="timestamp")
-        .groupBy("id", hour_start("timestamp").alias("timestamp"), *by)
-        .agg(F.sum("bytes").alias("bytes"), F.count("*").alias("events"))
+def listed_by_hour(
+    events: DataFrame, listed: DataFrame, by: Sequence[str] = (), how: str = "inner"
+) -> DataFrame:
+    """Rows whose `bytes` add up to those of the timed events, joined with `listings`.
+
+    They have the listing's columns, the hour as `timestamp`, and the event columns `by`. If the
+    listings are too large to broadcast, each device's events are summed first, which shrinks the
+    shuffle of the join.
+    """
+    hourly = events.dropna(subset="timestamp").select(
+        "id", hour_start("timestamp").alias("timestamp"), *by, "bytes"
     )
+    if not fits_broadcast(listed):
+        hourly = hourly.groupBy("id", "timestamp", *by).agg(F.sum("bytes").alias("bytes"))
+        if not by:
+            # With one row per hour, no device is hot any more.
+            return hourly.join(listed, "id", how)
+    return balanced_join(hourly, listed, "id", how, typical=events)
 
 
 def billed_by_hour(events: DataFrame, listed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Rows whose `bytes` add up to those of timed events paired with `listings`.
-
-    They keep the listing's columns, the hour as `timestamp`, and the event columns `by`. If the
-    listings are too large to broadcast, events are condensed first, which shrinks the shuffle and
-    leaves a hot device with few rows.
-    """
-    if fits_broadcast(listed):
-        timed = events.dropna(subset="timestamp")
-        hourly = timed.select("id", hour_start("timestamp").alias("timestamp"), *by, "bytes")
-        return _billed(hourly.join(F.broadcast(listed), "id"))
-    return _billed(hourly_device_bytes(events, by).drop("events").join(listed, "id"))
+    """`listed_by_hour`, with the bytes counted once for each of the `listings`."""
+    return _billed(listed_by_hour(events, listed, by))
 
 
 def billed_events(

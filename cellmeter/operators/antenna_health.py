@@ -3,8 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellmeter.functions.clock import HOUR, MINUTE, hour_start, plus_seconds, slot_of
-from cellmeter.operators.ordered import with_latest_change, with_running_total
+from cellmeter.functions.clock import HOUR, MINUTE, hour_start, plus_seconds
+from cellmeter.operators.ordered import (
+    in_time_slices,
+    with_latest_change,
+    with_previous,
+    with_running_total,
+)
 
 # The values of the `status` metric. Where readings conflict, the greater value counts.
 DISABLED, ENABLED, ERROR = 0, 1, 2
@@ -100,13 +105,14 @@ def status_percentages(readings: DataFrame) -> DataFrame:
 
 def outages(readings: DataFrame) -> DataFrame:
     """Each antenna's runs of readings that are not enabled; `ended_at` is null while one lasts."""
+    statuses = status_readings(readings)
     instants = (
-        status_readings(readings)
-        .groupBy("id", "timestamp")
+        statuses.groupBy("id", "timestamp")
         .agg(F.max("value").alias("value"))
         .withColumn("up", (F.col("value") == ENABLED).cast("bigint"))
     )
-    counted = with_running_total(instants, ["id"], ["timestamp"], slot_of("timestamp", HOUR), "up")
+    sliced = in_time_slices(instants, ["id"], typical=statuses)
+    counted = with_running_total(sliced, ["id"], ["timestamp"], "up")
     # An outage and the enabled reading that ends it follow equally many enabled readings.
     spell = (F.col("running_total") - F.col("up")).alias("spell")
     down = F.col("up") == 0
@@ -123,21 +129,33 @@ def outages(readings: DataFrame) -> DataFrame:
     )
 
 
+def silences(readings: DataFrame, max_gap: int = 15 * MINUTE) -> DataFrame:
+    """The gaps of over `max_gap` seconds between an antenna's readings of any metric.
+
+    An antenna that loses power reports no error, so `outages` cannot see it.
+    """
+    heard = in_time_slices(readings.select("id", "timestamp").dropna(), ["id"])
+    overdue = F.col("timestamp") > plus_seconds("previous.timestamp", max_gap)
+    return with_previous(heard, ["id"], ["timestamp"], where=overdue).select(
+        "id",
+        F.col("previous.timestamp").alias("last_heard_at"),
+        F.col("timestamp").alias("heard_again_at"),
+    )
+
+
 def traffic_by_status(
     events: DataFrame, readings: DataFrame, max_age: int = 15 * MINUTE
 ) -> DataFrame:
     """Each antenna's traffic by its latest status, which is unknown after `max_age` seconds."""
-    traffic = (
-        events.dropna(subset=["antenna_id", "timestamp"])
-        .groupBy("antenna_id", "timestamp", "id")
-        .agg(F.count("*").alias("events"), F.sum("bytes").alias("bytes"))
+    traffic = events.dropna(subset=["antenna_id", "timestamp"]).select(
+        "antenna_id", "timestamp", "id", "bytes", F.lit(1).alias("events")
     )
     changes = status_readings(readings).withColumnRenamed("id", "antenna_id")
     names = F.create_map(*(F.lit(part) for entry in STATUS_NAMES.items() for part in entry))
     fresh = F.col("timestamp") <= plus_seconds("change.timestamp", max_age)
     status = F.when(fresh, names[F.col("change.value")]).otherwise("unknown")
     return (
-        with_latest_change(traffic, changes, "antenna_id")
+        with_latest_change(traffic, changes, "antenna_id", sums=["events", "bytes"])
         .groupBy("antenna_id", status.alias("status"))
         .agg(
             F.sum("events").alias("events"),

@@ -1,6 +1,6 @@
 """The load on antennas, in the measures that capacity is planned with."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellmeter.functions.clock import (
@@ -34,7 +34,8 @@ def p95_loads(events: DataFrame, slot_seconds: int = 5 * MINUTE) -> DataFrame:
     """The 95th percentile of each antenna's load per slot on each UTC day, idle slots included.
 
     As in the billing of backhaul links, it is the highest load that is left once the busiest 5%
-    of the day's slots are forgiven. Only positive byte counts are load.
+    of the day's slots are forgiven. Only positive byte counts are load. The sorted list holds one
+    number per slot of a day, whatever the traffic.
     """
     forgiven = DAY // slot_seconds * 5 // 100
     busiest_first = F.sort_array(F.collect_list("value"), asc=False)
@@ -50,7 +51,7 @@ def p95_loads(events: DataFrame, slot_seconds: int = 5 * MINUTE) -> DataFrame:
 
 
 def traffic_spikes(events: DataFrame, factor: int = 5, min_baseline_hours: int = 3) -> DataFrame:
-    """The hours with over `factor` times the mean of the antenna's active hours in the 24 before."""
+    """Hours with over `factor` times the mean of the antenna's active hours in the 24 before."""
     day_before = (
         Window.partitionBy("antenna_id").orderBy(slot_of("timestamp", HOUR)).rangeBetween(-24, -1)
     )
@@ -89,23 +90,37 @@ def top_devices(events: DataFrame, places: int = 3) -> DataFrame:
 def peak_attached_devices(events: DataFrame, hold_seconds: int = 30) -> DataFrame:
     """The most devices attached to each antenna at once, and when that first happened.
 
-    An event keeps its device attached for `hold_seconds`. The events of a device within one slot
-    of that length form a single stay, which is cut short where its next stay begins, so that no
-    device counts twice.
+    An event keeps its device attached for `hold_seconds`, so a device cannot come or go between
+    its events within one slot of that length. Arrivals and departures are therefore found among
+    one summary per device and slot.
     """
-    next_stay = F.lead("first").over(Window.partitionBy("antenna_id", "id").orderBy("first"))
+    in_order = Window.partitionBy("antenna_id", "id").orderBy("first")
+    sightings = events.dropna(subset=["timestamp", "id", "antenna_id"])
     stays = (
-        events.dropna(subset=["timestamp", "id", "antenna_id"])
-        .groupBy("antenna_id", "id", slot_of("timestamp", hold_seconds))
-        .agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("last"))
-        .withColumn("until", F.least(plus_seconds("last", hold_seconds), next_stay))
+        sightings.groupBy("antenna_id", "id", slot_of("timestamp", hold_seconds))
+        .agg(
+            F.min("timestamp").alias("first"),
+            plus_seconds(F.max("timestamp"), hold_seconds).alias("until"),
+        )
+        .select(
+            "*",
+            (F.lag("until").over(in_order) >= F.col("first")).alias("was_attached"),
+            (F.lead("first").over(in_order) <= F.col("until")).alias("stays_attached"),
+        )
     )
-    arrives = F.struct(F.col("first").alias("timestamp"), F.lit(1).alias("step"))
-    leaves = F.struct(F.col("until").alias("timestamp"), F.lit(-1).alias("step"))
-    steps = stays.select(
-        "antenna_id", F.inline(F.array(arrives, leaves)), F.lit(True).alias("measured")
+
+    def step(time: str, size: int, unless: str) -> Column:
+        taken = F.when(F.col(unless), 0).otherwise(size)
+        return F.struct(F.col(time).alias("timestamp"), taken.alias("step"))
+
+    both = F.array(step("first", 1, "was_attached"), step("until", -1, "stays_attached"))
+    steps = (
+        stays.select("antenna_id", F.inline(both))
+        .where(F.col("step") != 0)
+        .withColumn("measured", F.col("step") > 0)
     )
-    return peak_level(steps, ["antenna_id"]).withColumnRenamed("peak", "peak_devices")
+    peaks = peak_level(steps, ["antenna_id"], typical=sightings)
+    return peaks.withColumnRenamed("peak", "peak_devices")
 
 
 def _load(events: DataFrame, seconds: int) -> DataFrame:

@@ -115,10 +115,10 @@ def _fill(members: DataFrame, founders: dict[int, int], total: int, parts: int)
         members.withColumn("founded", founded)
         .withColumn("loose_load", F.when(F.col("founded") == 0, F.col("load")).otherwise(0))
         .repartitionByRange("lineage", "node")
-        .withColumn("stretch", F.spark_partition_id()),
+        .withColumn("slice", F.spark_partition_id()),
         "line",
     )
-    placed = with_running_total(line, [], ["lineage", "node"], F.col("stretch"), "loose_load")
+    placed = with_running_total(line, [], ["lineage", "node"], "loose_load")
     middle = F.col("running_total") - F.col("load") / 2
     piece = F.size(F.filter(cuts.cast("array<double>"), lambda cut: cut <= middle))
     part = F.when(F.col("founded") > 0, F.col("founded") - 1).otherwise(piece)

@@ -1,12 +1,12 @@
 """Turning topic messages into typed events."""
 
-from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cellmeter.functions.clock import plus_seconds
 from cellmeter.functions.json_values import json_integer, json_timestamp
 from cellmeter.schemas import EVENT_COLUMNS, MESSAGE
 
@@ -17,13 +17,13 @@ _JSON_FIELDS = (
 _JSON_OPTIONS = {"columnNameOfCorruptRecord": "unreadable", "allowNonNumericNumbers": "false"}
 
 
-def decode_messages(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Exactly one event per message, after the message columns named in `keep`.
+def decode_messages(messages: DataFrame) -> DataFrame:
+    """Replace the `value` of each message by the five columns of its event.
 
     A field that is missing or does not fit is null while the others stay. A value that is not a
     complete JSON object gives five nulls. Works on tables and on streams.
     """
-    return _decode(messages, keep).drop("readable")
+    return _decode(messages).drop("value", "readable")
 
 
 def complete_events(messages: DataFrame) -> DataFrame:
@@ -35,7 +35,7 @@ def rejected_messages(messages: DataFrame) -> DataFrame:
     """The messages whose event lacks a field, unchanged, with `reason` and `bad_fields`."""
     null_fields = [F.when(F.col(name).isNull(), name) for name in EVENT_COLUMNS]
     return (
-        _decode(messages, MESSAGE.names)
+        _decode(messages)
         .where(~_is_complete())
         .select(
             *MESSAGE.names,
@@ -45,7 +45,16 @@ def rejected_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def _decode(messages: DataFrame, keep: Sequence[str]) -> DataFrame:
+def without_future_events(events: DataFrame, max_lead: int) -> DataFrame:
+    """Leave out decoded events that are stamped over `max_lead` seconds after their arrival.
+
+    A stream closes windows by the newest event time that it has seen. Unchecked, one device whose
+    clock is a year ahead would make all other traffic late for a year.
+    """
+    return events.where(F.col("timestamp") <= plus_seconds("arrived_at", max_lead))
+
+
+def _decode(messages: DataFrame) -> DataFrame:
     json = F.from_json(F.col("value").cast("string"), _JSON_FIELDS, _JSON_OPTIONS)
     event = F.struct(
         json_timestamp(F.col("json.timestamp"), F.col("time_text")).alias("timestamp"),
@@ -56,10 +65,10 @@ def _decode(messages: DataFrame, keep: Sequence[str]) -> DataFrame:
         (F.col("json").isNotNull() & F.col("json.unreadable").isNull()).alias("readable"),
     )
     return (
-        messages.select(*keep, _evaluated_once(json).alias("json"))
+        messages.withColumn("json", _evaluated_once(json))
         .withColumn("time_text", F.col("json.timestamp").try_cast("string"))
-        .select(*keep, _evaluated_once(event).alias("event"))
-        .select(*keep, "event.*")
+        .withColumn("event", _evaluated_once(event))
+        .select(*messages.columns, "event.*")
     )
 
 

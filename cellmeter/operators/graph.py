@@ -9,7 +9,7 @@ import itertools
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellmeter.operators.joins import balanced_join
+from cellmeter.operators.skew import balanced_join, hot_hashes, salted_join
 from cellmeter.workspace import materialize
 
 _ITERATIONS_PER_TABLE = 5
@@ -18,9 +18,9 @@ _ITERATIONS_PER_TABLE = 5
 def connected_components(links: DataFrame) -> DataFrame:
     """For the nodes of two-column undirected `links`: (node, component), a node of the component.
 
-    Every node merges into the neighbour with the lowest random rank. That removes a constant
-    share of the nodes on any graph, so even a long chain takes a logarithmic number of passes,
-    each on a smaller graph. A node that is linked only to itself gets no row.
+    Every node merges into the node of lowest random rank within two links of it. That removes a
+    constant share of the nodes on any graph, so even a long chain takes a logarithmic number of
+    passes, each on a smaller graph. A node that is linked only to itself gets no row.
     """
     links = links.toDF("source", "target")
     merges = []
@@ -28,16 +28,15 @@ def connected_components(links: DataFrame) -> DataFrame:
         links = materialize(undirected(links).distinct(), "links")
         if links.isEmpty():
             break
-        # Using each ranking twice lets a hub first take the lowest rank and then hand it on.
-        merges.append(materialize(_lowest_neighbours(links, seed=iteration // 2), "merges"))
+        merges.append(materialize(_lowest_nearby(links, seed=iteration), "merges"))
         links = relabel_ends(links, merges[-1])
 
-    components = links.toDF("node", "component")
+    # Following the merges from the last to the first keeps all but the final joins small.
+    components = (merges.pop() if merges else links).toDF("node", "component")
     for merge in reversed(merges):
-        onward = components.withColumnRenamed("node", "label")
-        components = merge.join(onward, "label", "left").select(
-            "node", F.coalesce("component", "label").alias("component")
-        )
+        followed = balanced_join(merge, components.toDF("label", "component"), "label", "left")
+        component = F.coalesce("component", "label").alias("component")
+        components = materialize(followed.select("node", component), "components")
     return components
 
 
@@ -54,10 +53,12 @@ def label_components(nodes: DataFrame, key: str, links: DataFrame, *summary: Col
 
 def relabel_ends(links: DataFrame, labels: DataFrame) -> DataFrame:
     """Replace the `source` and `target` of links by their labels, given as (node, label)."""
+    relabelled = links
     for end in ("source", "target"):
-        labelled = links.join(labels.select(F.col("node").alias(end), "label"), end)
-        links = labelled.withColumn(end, F.col("label")).select(*links.columns)
-    return links
+        of_end = labels.select(F.col("node").alias(end), "label")
+        joined = balanced_join(relabelled, of_end, end, typical=links)
+        relabelled = joined.withColumn(end, F.col("label")).select(*links.columns)
+    return relabelled
 
 
 def undirected(links: DataFrame) -> DataFrame:
@@ -81,44 +82,61 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
     Scores start equal and always add up to 1: a node without outgoing edges shares its score
     among all nodes.
     """
+    flows = materialize(_flows(edges), "flows")
+    (hubs,) = hot_hashes(flows, F.xxhash64("source"))
+    scores = flows.where(F.col("equal_part") > 0).select("source", "equal_part")
+    received = damping * F.col("score") * F.col("share") + (1 - damping) * F.col("equal_part")
+    for iteration in range(1, iterations + 1):
+        scores = (
+            salted_join(flows, scores.toDF("source", "score"), "source", hubs)
+            .groupBy("target")
+            .agg(F.sum(received).alias("score"))
+        )
+        if iteration % _ITERATIONS_PER_TABLE == 0:
+            scores = materialize(scores, "scores")
+    return scores.toDF("key", "score").select("key.node", "score").dropna(subset="node")
+
+
+def _flows(edges: DataFrame) -> DataFrame:
+    """The `share` of its score that each `source` hands to each `target` in one PageRank step.
+
+    The nodes without outgoing edges act through one pool, which receives a copy of whatever they
+    receive and hands it on to all nodes. A step is thus one join, with no global sum to wait for.
+    Nodes are wrapped in structs, so that the pool, whose node is null, is a key like any other.
+    Each has a loop of share zero that carries its `equal_part` of the total score.
+    """
     edges = materialize(edges.toDF("source", "target", "weight"), "edges")
     ends = edges.select("source", "weight").unionByName(
         edges.select(F.col("target").alias("source")), allowMissingColumns=True
     )
     nodes = materialize(ends.groupBy("source").agg(F.sum("weight").alias("outgoing")), "nodes")
-    count, senders = nodes.agg(F.count("*"), F.count("outgoing")).first()
-    if not count:
-        return nodes.select(F.col("source").alias("node"), F.lit(0.0).alias("score"))
-
-    # A loop of share zero keeps a node in the result even if nothing leads to it.
-    shares = materialize(
-        balanced_join(edges, nodes, "source")
-        .select("source", "target", (F.col("weight") / F.col("outgoing")).alias("share"))
-        .union(nodes.select("source", "source", F.lit(0.0))),
-        "shares",
+    equal_part = F.lit(1 / max(nodes.count(), 1))
+
+    along_edges = balanced_join(edges, nodes, "source").select(
+        "source", "target", (F.col("weight") / F.col("outgoing")).alias("share")
     )
-    # Only what flows along edges is kept per node. The rest of the total of 1 is spread evenly.
-    inflows = nodes.select("source")
-    score = F.lit(1 / count)
-    for iteration in range(1, iterations + 1):
-        inflows = (
-            shares.join(inflows, "source")
-            .groupBy(F.col("target").alias("source"))
-            .agg(F.sum(damping * score * F.col("share")).alias("inflow"))
-        )
-        # If every node has outgoing edges, the total flow is known without looking.
-        if senders < count or iteration % _ITERATIONS_PER_TABLE == 0:
-            inflows = materialize(inflows, "inflows")
-        flow = inflows.agg(F.sum("inflow")).first()[0] if senders < count else damping
-        score = F.col("inflow") + (1 - flow) / count
-    return inflows.select(F.col("source").alias("node"), score.alias("score"))
+    from_pool = nodes.select(F.lit(None), "source", equal_part)
+    loops = nodes.select("source", "source", F.lit(0.0), equal_part)
+    flows = along_edges.union(from_pool).withColumn("equal_part", F.lit(0.0)).union(loops)
+
+    dead_ends = nodes.where(F.col("outgoing").isNull()).select(F.col("source").alias("target"))
+    to_pool = balanced_join(flows, dead_ends, "target", typical=edges).select(
+        F.when(F.col("equal_part") == 0, F.col("source")), F.lit(None), "share", "equal_part"
+    )
+    keys = {end: F.struct(F.col(end).alias("node")) for end in ("source", "target")}
+    return flows.union(to_pool).withColumns(keys)
 
 
-def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:
-    """For each node, the one of lowest random rank among itself and its neighbours (`label`)."""
+def _lowest_nearby(links: DataFrame, seed: int) -> DataFrame:
+    """For each node, the one of lowest random rank that is at most two links away (`label`)."""
 
     def ranked(end: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
 
-    label = F.min(F.least(ranked("source"), ranked("target")))["node"].alias("label")
-    return in_both_directions(links).groupBy(F.col("source").alias("node")).agg(label)
+    both_ways = in_both_directions(links)
+    lowest = F.min(F.least(ranked("source"), ranked("target"))).alias("lowest")
+    return (
+        balanced_join(both_ways, both_ways.groupBy("target").agg(lowest), "target")
+        .groupBy(F.col("source").alias("node"))
+        .agg(F.min("lowest")["node"].alias("label"))
+    )

@@ -7,8 +7,8 @@ from cellmeter.functions.clock import MINUTE, plus_seconds
 from cellmeter.functions.geo import great_circle_km
 from cellmeter.operators.geography import antenna_positions
 from cellmeter.operators.graph import label_components, pagerank
-from cellmeter.operators.joins import balanced_join
-from cellmeter.operators.ordered import minute_slices, with_previous
+from cellmeter.operators.ordered import in_time_slices, with_previous
+from cellmeter.operators.skew import balanced_join
 
 # Sightings that are further apart than this many seconds say nothing about movement.
 MAX_MOVE_SECONDS = 5 * MINUTE
@@ -39,10 +39,11 @@ def impossible_jumps(events: DataFrame, antennas: DataFrame, min_km: float = 50.
     Events at antennas without a position are passed over.
     """
     positions = antenna_positions(antennas).select("antenna_id", "lat", "lon")
-    located = balanced_join(_sightings(events), positions, "antenna_id", typical=events)
+    sightings = _sightings(events)
+    located = balanced_join(sightings, positions, "antenna_id")
     km = great_circle_km(*map(F.col, ("previous.lat", "previous.lon", "lat", "lon")))
     return (
-        _moves(located)
+        _moves(located, typical=sightings)
         .withColumn("km", km)
         .where(F.col("km") > min_km)
         .groupBy("id")
@@ -80,12 +81,12 @@ def coverage_zones(events: DataFrame, min_devices: int = 2) -> DataFrame:
 
 
 def _sightings(events: DataFrame) -> DataFrame:
-    return events.select("id", "timestamp", "antenna_id").dropna().distinct()
+    return events.select("id", "timestamp", "antenna_id").dropna()
 
 
-def _moves(sightings: DataFrame) -> DataFrame:
+def _moves(sightings: DataFrame, typical: DataFrame | None = None) -> DataFrame:
     """The sightings that closely follow one (`previous`) of the same device at another antenna."""
-    return with_previous(sightings, ["id"], ["timestamp", "antenna_id"], minute_slices()).where(
-        (F.col("antenna_id") != F.col("previous.antenna_id"))
-        & (F.col("timestamp") <= plus_seconds("previous.timestamp", MAX_MOVE_SECONDS))
-    )
+    moved = F.col("antenna_id") != F.col("previous.antenna_id")
+    soon = F.col("timestamp") <= plus_seconds("previous.timestamp", MAX_MOVE_SECONDS)
+    sliced = in_time_slices(sightings, ["id"], typical=typical)
+    return with_previous(sliced, ["id"], ["timestamp", "antenna_id"], where=moved & soon)

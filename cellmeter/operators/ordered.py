@@ -1,11 +1,12 @@
 """Order-dependent computations that never put all rows of a key in one task.
 
 A window partitioned by device would hand a gateway's whole history to a single task. Here the
-rows of a key are cut into slices along their order, normally minutes. Each slice is handled on its
-own, and a second window over one or two rows per slice carries results across the cuts. That
-window grows with the time span, not with the traffic. Results equal those of a plain window.
+rows of a key are cut into slices along their order. Each slice is handled on its own, and a second
+window over one or two rows per slice carries results across the cuts. Results equal those of a
+plain window.
 
-`slices` is an expression that is never null and never falls along the order.
+A sliced table has a column `slice` that is never null and never falls along the order of a key.
+`in_time_slices` fits such slices to the data; for an order other than time, add the column itself.
 """
 
 from collections.abc import Sequence
@@ -13,81 +14,102 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from cellmeter.functions.clock import MINUTE, slot_of
+from cellmeter.operators.skew import hot_hashes, max_hot_keys
 
+# The widest time slices span 2^36 microseconds, about 19 hours.
+_WIDE_SLICE_BITS = 36
 
-def minute_slices() -> Column:
-    """The usual slices: the minutes of the `timestamp` column."""
-    return slot_of("timestamp", MINUTE)
 
+def in_time_slices(
+    rows: DataFrame, keys: Sequence[str], sums: Sequence[str] = (), typical: DataFrame | None = None
+) -> DataFrame:
+    """Slice `rows` along their non-null `timestamp`, as finely as each key needs it.
+
+    Most keys get wide slices, so that little is left to carry across cuts. A wide slice that is hot
+    is cut into narrow ones, and a narrow one that is still hot is cut again. Such a burst may be
+    copies of one row, which no cut can part, so in that case rows that differ only in the columns
+    `sums` are first merged by adding those up.
 
-def magnitude_slices(value: str) -> Column:
-    """Slices along a number of any size or sign, each about one percent wide."""
-    return F.floor(F.signum(value) * F.log1p(F.abs(F.col(value).cast("double"))) * 100)
+    Hot slices are looked up in `typical`, if that is a cheaper table of the same keys and times.
+    """
+    bits_per_cut = max_hot_keys(rows.sparkSession).bit_length() - 1
+    wide, narrow, finest = (
+        F.shiftleft(F.shiftright(F.unix_micros("timestamp"), bits), bits)
+        for bits in (_WIDE_SLICE_BITS - cuts * bits_per_cut for cuts in range(3))
+    )
+    wide_hash, narrow_hash = F.xxhash64(*keys, wide), F.xxhash64(*keys, narrow)
+    busy, bursts = hot_hashes(rows if typical is None else typical, wide_hash, narrow_hash)
+    if bursts:
+        rows = _merge_copies(rows, sums)
+    within_busy = F.when(narrow_hash.isin(bursts), finest).otherwise(narrow)
+    return rows.withColumn("slice", F.when(wide_hash.isin(busy), within_busy).otherwise(wide))
 
 
 def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slices: Column
+    sliced: DataFrame, keys: Sequence[str], order: Sequence[Column | str], where: Column
 ) -> DataFrame:
-    """Add `previous`: the other columns of the key's preceding row, or null for its first row.
+    """Add `previous`, and keep the rows that then meet the condition `where`.
 
-    Rows of one key must differ in `order`.
+    `previous` is a struct of the other columns of the key's preceding row, or null for its first
+    row. Rows of a key that are equal in `order` must be copies of each other.
     """
-    row = F.struct(*(name for name in rows.columns if name not in keys))
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    local = rows.withColumn("_slice", slices).select(
-        *rows.columns,
-        F.lag(row).over(in_slice).alias("previous"),
-        F.lead(F.lit(False), default=True).over(in_slice).alias("_ends_slice"),
+    row = F.struct(*sliced.drop(*keys, "slice").columns)
+    in_slice = _in_slice(keys, *order)
+    at_cut = F.col("previous").isNull() | F.col("_ends_slice")
+    # Only the rows at a cut meet in one task. The others are done, and stay with their slice.
+    across_cuts = Window.partitionBy(*keys, F.when(~at_cut, F.col("slice"))).orderBy(
+        *order, "_ends_slice"
     )
-    starts_slice = F.col("previous").isNull()
-    across_cuts = (
-        local.where(starts_slice | F.col("_ends_slice"))
-        .withColumn("_before_cut", F.lag(row).over(Window.partitionBy(*keys).orderBy(*order)))
-        .where(starts_slice)
-        .select(*rows.columns, F.col("_before_cut").alias("previous"))
+    return (
+        sliced.select(
+            "*",
+            F.lag(row).over(in_slice).alias("previous"),
+            F.lead(F.lit(False), default=True).over(in_slice).alias("_ends_slice"),
+        )
+        .where(at_cut | where)
+        .withColumn("previous", F.coalesce("previous", F.lag(row).over(across_cuts)))
+        .where(where)
+        .drop("slice", "_ends_slice")
     )
-    return local.where(~starts_slice).drop("_ends_slice").unionByName(across_cuts)
 
 
 def with_running_total(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slices: Column, value: str
+    sliced: DataFrame, keys: Sequence[str], order: Sequence[str], value: str
 ) -> DataFrame:
-    """Add `running_total`: the sum of `value` over the key's rows up to and including this one.
-
-    Rows of one key must differ in `order`.
-    """
-    sliced = rows.withColumn("_slice", slices)
+    """Add `running_total`: the sum of `value` over the key's rows up to this one and its ties."""
     openings = (
-        sliced.groupBy(*keys, "_slice")
+        sliced.groupBy(*keys, "slice")
         .agg(F.sum(value).alias(value))
         .withColumns({value: F.sum(value).over(_earlier_slices(keys)), "_opening": F.lit(True)})
+        .dropna(subset=value)
     )
-    so_far = _slice_so_far(keys, F.col("_opening").asc_nulls_last(), *order)
+    so_far = _in_slice(keys, F.col("_opening").asc_nulls_last(), *order)
     return (
         sliced.unionByName(openings, allowMissingColumns=True)
         .withColumn("running_total", F.sum(value).over(so_far))
         .where(F.col("_opening").isNull())
-        .drop("_slice", "_opening")
+        .drop("slice", "_opening")
     )
 
 
-def peak_level(steps: DataFrame, keys: Sequence[str]) -> DataFrame:
+def peak_level(
+    steps: DataFrame, keys: Sequence[str], typical: DataFrame | None = None
+) -> DataFrame:
     """Per key, the highest level that its steps add up to (`peak`) and when it is first reached.
 
     `steps` has `timestamp`, `step` and `measured`. Steps at one instant count together, and the
-    level is looked at only at instants where one of them is `measured`.
+    level is looked at only at instants where one of them is `measured`. For `typical`, see
+    `in_time_slices`.
     """
-    instants = (
-        steps.groupBy(*keys, "timestamp")
-        .agg(F.sum("step").alias("step"), F.bool_or("measured").alias("measured"))
-        .withColumn("_slice", minute_slices())
-        .withColumn("level", F.sum("step").over(_slice_so_far(keys, "timestamp")))
+    slices = (
+        in_time_slices(steps, keys, ["step"], typical)
+        .withColumn("level", F.sum("step").over(_in_slice(keys, "timestamp")))
         .withColumn("earliness", -F.unix_micros("timestamp"))
-    )
-    slices = instants.groupBy(*keys, "_slice").agg(
-        F.sum("step").alias("step"),
-        F.max(F.when(F.col("measured"), F.struct("level", "earliness"))).alias("best"),
+        .groupBy(*keys, "slice")
+        .agg(
+            F.sum("step").alias("step"),
+            F.max(F.when(F.col("measured"), F.struct("level", "earliness"))).alias("best"),
+        )
     )
     opening = F.coalesce(F.sum("step").over(_earlier_slices(keys)), F.lit(0))
     return (
@@ -104,45 +126,53 @@ def peak_level(steps: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def with_latest_change(
-    events: DataFrame, changes: DataFrame, key: str, slice_seconds: int = MINUTE
+    events: DataFrame, changes: DataFrame, key: str, sums: Sequence[str]
 ) -> DataFrame:
     """As-of join: add `change`, the key's last change at or before each event, or null.
 
     Both sides have non-null `key` and `timestamp`. `change` is a struct of the change's
     `timestamp` and its other columns; among changes at one instant, the greatest struct wins.
+    Events that differ only in the columns `sums` may come back as one row with their sums.
     """
-    slices = slot_of("timestamp", slice_seconds).alias("_slice")
-    details = [name for name in changes.columns if name not in (key, "timestamp")]
-    change = F.struct("timestamp", *details).alias("change")
-    changes = changes.distinct().select(key, "timestamp", slices, change)
-    events = events.select("*", slices, F.lit(True).alias("_event"))
-
-    closings = changes.groupBy(key, (F.col("_slice") + 1).alias("_slice")).agg(
-        F.max("change").alias("change")
+    change = F.struct("timestamp", *changes.drop(key, "timestamp").columns).alias("change")
+    both = events.withColumn("_event", F.lit(True)).unionByName(
+        changes.select(key, "timestamp", change, F.lit(False).alias("_event")),
+        allowMissingColumns=True,
+    )
+    sliced = in_time_slices(both, [key], sums)
+    # A slice's last change is filed just after the slice's start, where only later slices see it.
+    closings = (
+        sliced.where(~F.col("_event"))
+        .groupBy(key, (F.col("slice") + 1).alias("slice"))
+        .agg(F.max("change").alias("change"))
     )
     openings = (
-        events.select(key, "_slice", "_event")
+        sliced.where("_event")
+        .select(key, "slice", "_event")
         .distinct()
         .unionByName(closings, allowMissingColumns=True)
-        .withColumn("change", F.max("change").over(Window.partitionBy(key).orderBy("_slice")))
+        .withColumn("change", F.max("change").over(Window.partitionBy(key).orderBy("slice")))
         .where(F.col("_event") & F.col("change").isNotNull())
         .drop("_event")
     )
-    # Nulls sort first: the opening leads its slice, and a change leads the events of its instant.
-    so_far = _slice_so_far([key], "timestamp", "_event")
+    # An opening has no timestamp, and so sorts before the rest of its slice.
     return (
-        events.unionByName(changes, allowMissingColumns=True)
-        .unionByName(openings, allowMissingColumns=True)
-        .withColumn("change", F.max("change").over(so_far))
+        sliced.unionByName(openings, allowMissingColumns=True)
+        .withColumn("change", F.max("change").over(_in_slice([key], "timestamp")))
         .where("_event")
-        .drop("_slice", "_event")
+        .drop("slice", "_event")
     )
 
 
-def _slice_so_far(keys: Sequence[str], *order: Column | str) -> WindowSpec:
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    return in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def _merge_copies(rows: DataFrame, sums: Sequence[str]) -> DataFrame:
+    if not sums:
+        return rows.distinct()
+    return rows.groupBy(*rows.drop(*sums).columns).agg(*(F.sum(name).alias(name) for name in sums))
+
+
+def _in_slice(keys: Sequence[str], *order: Column | str) -> WindowSpec:
+    return Window.partitionBy(*keys, "slice").orderBy(*order)
 
 
 def _earlier_slices(keys: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    return Window.partitionBy(*keys).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)

@@ -3,19 +3,20 @@
 An account is one (email, quota) pair; null counts as a value in both.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellmeter.functions.clock import HOUR, day_of, hour_start, plus_seconds, slot_of
 from cellmeter.operators.accounts import billed_by_hour, billed_events, listings
-from cellmeter.operators.joins import balanced_join
 from cellmeter.operators.ordered import (
-    magnitude_slices,
-    minute_slices,
+    in_time_slices,
     peak_level,
     with_latest_change,
     with_running_total,
 )
+from cellmeter.operators.skew import balanced_join
 from cellmeter.schemas import ACCOUNT
 from cellmeter.workspace import materialize
 
@@ -47,16 +48,12 @@ def hourly_usage_as_of(events: DataFrame, users: DataFrame, updates: DataFrame)
     That is the account of the device's latest update, none after a deletion, and those of `users`
     before its first update.
     """
-    instants = (
-        events.dropna(subset=["id", "timestamp"])
-        .groupBy("id", "timestamp")
-        .agg(F.sum("bytes").alias("bytes"))
-    )
+    timed = events.dropna(subset=["id", "timestamp"]).select("id", "timestamp", "bytes")
     changes = updates.dropna(subset="id").select(
         "id", F.col("changed_at").alias("timestamp"), "update_id", "deleted", *ACCOUNT
     )
     spells = (
-        with_latest_change(instants, changes, "id")
+        with_latest_change(timed, changes, "id", sums=["bytes"])
         .groupBy("id", hour_start("timestamp").alias("timestamp"), "change")
         .agg(F.sum("bytes").alias("bytes"))
         .withColumn("original", F.col("change").isNull())
@@ -76,15 +73,11 @@ def hourly_usage_as_of(events: DataFrame, users: DataFrame, updates: DataFrame)
 
 def crossing_moments(events: DataFrame, users: DataFrame) -> DataFrame:
     """For each exceeded hour, the first instant at which the usage so far was over quota."""
-    instants = (
-        billed_events(events, users.dropna(subset="quota"))
-        .groupBy(*ACCOUNT, "timestamp")
-        .agg(F.sum("bytes").alias("bytes"))
-        .withColumn("hour", hour_start("timestamp"))
-    )
+    billed = billed_events(events, users.dropna(subset="quota"))
+    sliced = in_time_slices(billed, ACCOUNT, ["bytes"]).withColumn("hour", hour_start("timestamp"))
     crossing = F.when(is_over_quota("running_total"), F.col("timestamp"))
     return (
-        with_running_total(instants, [*ACCOUNT, "hour"], ["timestamp"], minute_slices(), "bytes")
+        with_running_total(sliced, [*ACCOUNT, "hour"], ["timestamp"], "bytes")
         .groupBy(*ACCOUNT, "hour")
         .agg(
             F.sum("bytes").alias("usage"),
@@ -154,7 +147,8 @@ def tier_utilization(usage: DataFrame) -> DataFrame:
         F.avg(is_over_quota().cast("int")).alias("exceeded_share"),
     )
     histogram = usage.groupBy("quota", "usage").agg(F.count("*").alias("hours"))
-    ranked = with_running_total(histogram, ["quota"], ["usage"], magnitude_slices("usage"), "hours")
+    sliced = histogram.withColumn("slice", _percent_band("usage"))
+    ranked = with_running_total(sliced, ["quota"], ["usage"], "hours")
 
     def percentile(percent: int) -> Column:
         reached = F.col("running_total") * 100 >= F.col("account_hours") * percent
@@ -167,6 +161,40 @@ def tier_utilization(usage: DataFrame) -> DataFrame:
     )
 
 
+def common_tiers(users: DataFrame, min_percent: int = 2) -> list[int]:
+    """The positive quotas that at least `min_percent` of the user rows have, in ascending order."""
+    common = F.col("count") * 100 >= users.count() * min_percent
+    tiers = users.where(F.col("quota") > 0).groupBy("quota").count().where(common)
+    return sorted(tier.quota for tier in tiers.take(100 // min_percent))
+
+
+def recommended_quotas(usage: DataFrame, tiers: Sequence[int], percent: int = 95) -> DataFrame:
+    """Per account, the smallest of `tiers` that covers `percent` of its hours; null if none does.
+
+    `exceeded_hours` are those over the present quota, and `hours_left_over` those that would still
+    be over the recommended one.
+    """
+
+    def outcome(tier: int) -> Column:
+        over = F.count_if(F.col("usage") > tier)
+        return F.struct(F.lit(tier).cast("bigint").alias("tier"), over.alias("over"))
+
+    outcomes = F.array(*map(outcome, tiers)).cast("array<struct<tier: bigint, over: bigint>>")
+    tolerated = F.col("active_hours") * (100 - percent)
+    best = F.array_min(F.filter("outcomes", lambda tried: tried["over"] * 100 <= tolerated))
+    return (
+        usage.dropna(subset="usage")
+        .groupBy(*ACCOUNT)
+        .agg(
+            F.count("*").alias("active_hours"),
+            F.count_if(is_over_quota()).alias("exceeded_hours"),
+            outcomes.alias("outcomes"),
+        )
+        .withColumns({"recommended_quota": best["tier"], "hours_left_over": best["over"]})
+        .drop("outcomes")
+    )
+
+
 def top_app_of_overages(events: DataFrame, users: DataFrame) -> DataFrame:
     """For each exceeded hour, the app with the most bytes; ties go to the first by name."""
     standing = F.struct(-F.col("bytes"), F.col("app").isNull(), "app")
@@ -198,8 +226,9 @@ def rolling_peaks(events: DataFrame, users: DataFrame, seconds: int = HOUR) -> D
         (-F.col("bytes")).alias("step"),
         F.lit(False).alias("measured"),
     )
-    steps = billed_events(events, users).select(*ACCOUNT, F.inline(F.array(enters, leaves)))
-    return peak_level(steps, ACCOUNT).select(
+    billed = billed_events(events, users)
+    steps = billed.select(*ACCOUNT, F.inline(F.array(enters, leaves)))
+    return peak_level(steps, ACCOUNT, typical=billed).select(
         *ACCOUNT,
         F.col("peak").alias("peak_usage"),
         "peak_at",
@@ -211,5 +240,10 @@ def _sum_usage(billed: DataFrame) -> DataFrame:
     return billed.groupBy(*ACCOUNT_HOUR).agg(F.sum("bytes").alias("usage")).select(*USAGE_COLUMNS)
 
 
+def _percent_band(value: str) -> Column:
+    """Numbers bands along a value of any size or sign, each about one percent wide."""
+    return F.floor(F.signum(value) * F.log1p(F.abs(F.col(value).cast("double"))) * 100)
+
+
 def _overage() -> Column:
     return F.when(is_over_quota(), F.col("usage") - F.col("quota")).otherwise(0)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellmeter.functions.clock import MINUTE, slot_of
+from cellmeter.functions.clock import HOUR, MICROS_PER_SECOND, MINUTE, slot_of
 from cellmeter.operators.decode import decode_messages
 from cellmeter.operators.ordered import with_previous
 from cellmeter.operators.totals import LIVE_WINDOW
@@ -18,19 +18,38 @@ _OFFSET_BITS_PER_SLICE = 16
 def offset_gaps(messages: DataFrame) -> DataFrame:
     """The ranges of offsets that are missing between the stored messages of each partition."""
     offset, before = F.col("msg_offset"), F.col("previous.msg_offset")
-    positions = messages.select(*MESSAGE_POSITION, "arrived_at")
-    slices = F.shiftright(offset, _OFFSET_BITS_PER_SLICE)
+    sliced = messages.select(
+        *MESSAGE_POSITION, "arrived_at", F.shiftright(offset, _OFFSET_BITS_PER_SLICE).alias("slice")
+    )
+    after_gaps = with_previous(sliced, ["msg_partition"], ["msg_offset"], where=offset - before > 1)
+    return after_gaps.select(
+        "msg_partition",
+        (before + 1).alias("first_missing"),
+        (offset - 1).alias("last_missing"),
+        (offset - before - 1).alias("missing"),
+        F.col("previous.arrived_at").alias("before_at"),
+        F.col("arrived_at").alias("after_at"),
+    )
+
+
+def clock_errors(events: DataFrame, max_lead: int = 2, max_lag: int = HOUR) -> DataFrame:
+    """The devices whose decoded events are stamped far from the time of their arrival.
+
+    An event is `ahead` by over `max_lead` seconds, which closes live windows early for everybody,
+    or `behind` by over `max_lag`, which bills it to an hour that is already finished.
+    """
+    lead = (F.unix_micros("timestamp") - F.unix_micros("arrived_at")) / MICROS_PER_SECOND
     return (
-        with_previous(positions, ["msg_partition"], ["msg_offset"], slices)
-        .where(offset - before > 1)
-        .select(
-            "msg_partition",
-            (before + 1).alias("first_missing"),
-            (offset - 1).alias("last_missing"),
-            (offset - before - 1).alias("missing"),
-            F.col("previous.arrived_at").alias("before_at"),
-            F.col("arrived_at").alias("after_at"),
+        events.dropna(subset=["id", "timestamp"])
+        .groupBy("id")
+        .agg(
+            F.count("*").alias("events"),
+            F.count_if(lead > max_lead).alias("ahead"),
+            F.count_if(-lead > max_lag).alias("behind"),
+            F.max(lead).alias("max_lead_seconds"),
+            F.max(-lead).alias("max_lag_seconds"),
         )
+        .where(F.col("ahead") + F.col("behind") > 0)
     )
 
 
@@ -42,7 +61,7 @@ def late_losses(messages: DataFrame, delays: Sequence[int] = (0, 10, 60, 600, 36
     """
     window_end = (slot_of("timestamp", LIVE_WINDOW) + 1) * LIVE_WINDOW
     arrivals = materialize(
-        decode_messages(messages, keep=["arrived_at"])
+        decode_messages(messages)
         .dropna(subset="timestamp")
         .groupBy(slot_of("arrived_at", MINUTE).alias("minute"), window_end.alias("window_end"))
         .agg(

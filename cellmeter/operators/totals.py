@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellmeter.functions.clock import HOUR
-from cellmeter.operators.accounts import billed_by_hour, hourly_device_bytes, listings
+from cellmeter.operators.accounts import billed_by_hour, listed_by_hour, listings
+from cellmeter.schemas import ACCOUNT
 
 # The `type` of a total, by the event column that it is grouped by.
 TOTAL_TYPES = {
@@ -54,6 +55,21 @@ def hourly_totals(
     return traffic_totals(billed_by_hour(events, listings(users), dimensions), dimensions, HOUR)
 
 
+def hourly_totals_and_usage(events: DataFrame, users: DataFrame) -> DataFrame:
+    """The `hourly_totals` and each account's hourly bytes, from one join and one aggregation.
+
+    The columns are (timestamp, id, value, type, email, quota). An account's rows have no `type`.
+    """
+    groupings = [("timestamp", name) for name in HOURLY_DIMENSIONS] + [("timestamp", *ACCOUNT)]
+    types = [F.when(F.grouping(name) == 0, TOTAL_TYPES[name]) for name in HOURLY_DIMENSIONS]
+    return (
+        billed_by_hour(events, listings(users, ACCOUNT), HOURLY_DIMENSIONS)
+        .groupingSets(groupings, "timestamp", *HOURLY_DIMENSIONS, *ACCOUNT)
+        .agg(F.sum("bytes").alias("value"), F.coalesce(*types).alias("type"))
+        .select("timestamp", F.coalesce(*HOURLY_DIMENSIONS).alias("id"), "value", "type", *ACCOUNT)
+    )
+
+
 def reconcile_totals(events: DataFrame, users: DataFrame) -> DataFrame:
     """Per antenna and hour, the live total, the hourly total and the two causes of a difference.
 
@@ -68,8 +84,7 @@ def reconcile_totals(events: DataFrame, users: DataFrame) -> DataFrame:
         "multiplied_bytes": F.greatest(matches - 1, F.lit(0)),
     }
     return (
-        hourly_device_bytes(events, ["antenna_id"])
-        .join(listings(users), "id", "left")
+        listed_by_hour(events, listings(users), ["antenna_id"], how="left")
         .fillna(0, ["bytes", "listings"])
         .groupBy("antenna_id", "timestamp")
         .agg(*(F.sum(F.col("bytes") * weight).alias(name) for name, weight in weights.items()))

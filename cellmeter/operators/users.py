@@ -5,10 +5,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellmeter.functions.clock import HOUR, in_period, slot_of
+from cellmeter.functions.clock import in_period
 from cellmeter.operators.graph import label_components
-from cellmeter.operators.joins import balanced_join
-from cellmeter.operators.ordered import with_previous
+from cellmeter.operators.ordered import in_time_slices, with_previous
+from cellmeter.operators.skew import balanced_join
 from cellmeter.schemas import ACCOUNT, USER
 
 
@@ -69,22 +69,19 @@ def updated_users(updates: DataFrame) -> DataFrame:
 
 def account_history(users: DataFrame, updates: DataFrame) -> DataFrame:
     """The intervals [valid_from, valid_to) in which a device had an account; null is open."""
+    dated = updates.dropna(subset="id").withColumnRenamed("changed_at", "timestamp")
     changes = (
-        updates.dropna(subset="id")
-        .groupBy("id", "changed_at")
+        dated.groupBy("id", "timestamp")
         .agg(F.max(F.struct("update_id", "deleted", *ACCOUNT)).alias("last"))
-        .select("id", "changed_at", "last.*", (-F.unix_micros("changed_at")).alias("recency"))
+        .select("id", "timestamp", "last.*")
     )
     # Walking back in time, the previous row is the change that ends this one's interval.
-    changed = (
-        with_previous(changes, ["id"], ["recency"], -slot_of("changed_at", HOUR))
-        .where(~F.col("deleted"))
-        .select(
-            "id",
-            *ACCOUNT,
-            F.col("changed_at").alias("valid_from"),
-            F.col("previous.changed_at").alias("valid_to"),
-        )
+    sliced = in_time_slices(changes, ["id"], typical=dated)
+    changed = with_previous(sliced, ["id"], [F.desc("timestamp")], where=~F.col("deleted")).select(
+        "id",
+        *ACCOUNT,
+        F.col("timestamp").alias("valid_from"),
+        F.col("previous.timestamp").alias("valid_to"),
     )
     first_changes = updates.groupBy("id").agg(F.min("changed_at").alias("valid_to"))
     registered = users.dropna(subset="id").select("id", *ACCOUNT).distinct()

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cellmeter import tables
 from cellmeter.jobs import summaries
-from cellmeter.operators.antenna_health import outages, traffic_by_status
+from cellmeter.operators.antenna_health import outages, silences, traffic_by_status
 from cellmeter.plans.common_sql import ARCHIVED, READINGS, STATUSES
 from cellmeter.plans.scratch import scratch_store
 from cellmeter.sources.dataset import Dataset
@@ -78,6 +78,22 @@ FROM down GROUP BY id, ended_at
 """
 
 
+def antenna_silences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spells of over 15 minutes in which an antenna sent no reading at all."""
+    return silences(Dataset(spark, data_dir).readings())
+
+
+ANTENNA_SILENCES_SQL = """
+WITH heard AS (
+    SELECT id, make_timestamp(epoch_us(timestamp)) AS heard_again_at
+    FROM antenna_metrics WHERE id IS NOT NULL AND timestamp IS NOT NULL
+)
+SELECT id, lag(heard_again_at) OVER (PARTITION BY id ORDER BY heard_again_at) AS last_heard_at,
+    heard_again_at
+FROM heard QUALIFY heard_again_at > last_heard_at + INTERVAL 15 MINUTE
+"""
+
+
 def traffic_by_antenna_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The traffic that each antenna carried while enabled, disabled, in error or unheard from."""
     data = Dataset(spark, data_dir)

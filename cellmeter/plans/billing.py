@@ -132,6 +132,35 @@ FROM usages WHERE quota IS NOT NULL AND usage IS NOT NULL GROUP BY quota
 """
 
 
+def quota_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each account, the smallest common quota that would have covered 95% of its hours."""
+    tiers = quota.common_tiers(Dataset(spark, data_dir).users())
+    return quota.recommended_quotas(user_usage_hourly(spark, data_dir), tiers)
+
+
+QUOTA_RECOMMENDATIONS_SQL = f"""
+WITH {USAGES},
+tiers AS (
+    SELECT quota AS tier FROM user_metadata WHERE quota > 0
+    GROUP BY quota HAVING 50 * count(*) >= (SELECT count(*) FROM user_metadata)
+),
+accounts AS (
+    SELECT email, quota, count(*) AS active_hours,
+        count(*) FILTER (quota < usage) AS exceeded_hours, list(usage ORDER BY usage) AS used
+    FROM usages WHERE usage IS NOT NULL GROUP BY email, quota
+),
+advised AS (
+    SELECT *, (SELECT min(tier) FROM tiers WHERE tier >= used[(95 * active_hours + 99) // 100])
+        AS recommended_quota
+    FROM accounts
+)
+SELECT * EXCLUDE (used),
+    if(recommended_quota IS NULL, NULL, len([x FOR x IN used IF x > recommended_quota]))
+        AS hours_left_over
+FROM advised
+"""
+
+
 def overage_top_app(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each exceeded hour, the app that used the most of the account's bytes."""
     data = Dataset(spark, data_dir)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cellmeter import tables
 from cellmeter.jobs.hourly import HourlyJob
+from cellmeter.operators.decode import decode_messages, without_future_events
 from cellmeter.operators.quota import USAGE_COLUMNS
 from cellmeter.plans.common_sql import DECODED, delivered_at, live_totals_of, watermark_of
 from cellmeter.plans.scratch import scratch_target
@@ -25,7 +26,7 @@ HOURLY_CUTS = ("2022-12-08T19:00:00", "2022-12-08T20:00:00", "2022-12-08T21:00:0
 def streaming_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the live job over all messages; the 30-second totals that it stored."""
     target = scratch_target(spark)
-    run_outputs(spark, live.live_job(Dataset(spark, data_dir).message_stream(), target))
+    run_outputs(spark, live.live_job(Dataset(spark, data_dir).event_stream(), target))
     return target.store.read(tables.LIVE_TOTALS)
 
 
@@ -48,7 +49,8 @@ def live_topic_subscription(
     else:
         messages = Dataset(spark, data_dir).message_stream()
     target = scratch_target(spark)
-    with running(spark, live.live_job(messages, target), every="0 seconds") as queries:
+    outputs = live.live_job(decode_messages(messages), target)
+    with running(spark, outputs, every="0 seconds") as queries:
         for query in queries:
             query.processAllAvailable()
     return target.store.read(tables.LIVE_TOTALS)
@@ -90,10 +92,26 @@ WHERE type = 'antenna_bytes_total' AND timestamp + INTERVAL 30 SECOND <= {waterm
 """
 
 
+def stream_totals_clock_guard(spark: SparkSession, data_dir: str, max_lead: int = 2) -> DataFrame:
+    """The live totals when events stamped ahead of their arrival may not close any window."""
+    target = scratch_target(spark)
+    events = without_future_events(Dataset(spark, data_dir).event_stream(), max_lead)
+    run_outputs(spark, live.closed_totals(events, target))
+    return target.store.read(tables.LIVE_TOTALS)
+
+
+STREAM_TOTALS_CLOCK_GUARD_SQL = f"""
+WITH {DECODED},
+plausible AS (SELECT * FROM decoded WHERE timestamp <= arrived_at + INTERVAL 2 SECOND),
+{live_totals_of("plausible")}
+SELECT * FROM totals WHERE timestamp + INTERVAL 30 SECOND <= {watermark_of("plausible")}
+"""
+
+
 def stream_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream every message into the archive; the archive as a batch job reads it."""
     target = scratch_target(spark)
-    run_outputs(spark, live.archive_all(Dataset(spark, data_dir).message_stream(), target))
+    run_outputs(spark, live.archive_all(Dataset(spark, data_dir).event_stream(), target))
     return read_archive(spark, archive_path(target.root))
 
 
@@ -142,7 +160,7 @@ def stream_to_hourly_handover(
     """Archive the topic, then run the hourly job on that archive; its usage, marked if exceeded."""
     data = Dataset(spark, data_dir)
     target = scratch_target(spark)
-    run_outputs(spark, live.archive_all(data.message_stream(), target))
+    run_outputs(spark, live.archive_all(data.event_stream(), target))
     job = HourlyJob(target.store, archive_path(target.root))
     job.run(hour, data.users())
     usage, exceeded = job.store.read(job.usage), job.store.read(job.exceeded)

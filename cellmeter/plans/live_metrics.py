@@ -28,7 +28,7 @@ def stream_enriched_app_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live 30-second totals per app, for known users only."""
     data = Dataset(spark, data_dir)
     target = scratch_target(spark)
-    run_outputs(spark, windows.known_app_totals(data.message_stream(), target, data.users()))
+    run_outputs(spark, windows.known_app_totals(data.event_stream(), target, data.users()))
     return target.store.read(tables.KNOWN_APP_TOTALS)
 
 
@@ -43,8 +43,8 @@ WHERE type = 'app_bytes_total'
 def stream_sliding_antenna_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each antenna's load over the last five minutes, once a minute."""
     target = scratch_target(spark)
-    messages = Dataset(spark, data_dir).message_stream()
-    run_outputs(spark, windows.sliding_antenna_load(messages, target))
+    events = Dataset(spark, data_dir).event_stream()
+    run_outputs(spark, windows.sliding_antenna_load(events, target))
     return target.store.read(tables.SLIDING_LOAD)
 
 
@@ -63,7 +63,7 @@ FROM placed WHERE window_start + INTERVAL 5 MINUTE <= {watermark_of("decoded")}
 def stream_hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly totals that the stream rolls up from its own 30-second totals."""
     target = scratch_target(spark)
-    run_outputs(spark, windows.hourly_rollup(Dataset(spark, data_dir).message_stream(), target))
+    run_outputs(spark, windows.hourly_rollup(Dataset(spark, data_dir).event_stream(), target))
     return target.store.read(tables.HOURLY_ROLLUP)
 
 
@@ -79,14 +79,14 @@ GROUP BY 1, 2, 4
 def stream_approx_active_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live estimate of the distinct devices that use each app, every 30 seconds."""
     target = scratch_target(spark)
-    run_outputs(spark, windows.active_devices(Dataset(spark, data_dir).message_stream(), target))
+    run_outputs(spark, windows.active_devices(Dataset(spark, data_dir).event_stream(), target))
     return target.store.read(tables.APP_ACTIVE_DEVICES)
 
 
 def stream_device_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions that the stream emits once their device has gone quiet."""
     target = scratch_target(spark)
-    run_outputs(spark, windows.finished_sessions(Dataset(spark, data_dir).message_stream(), target))
+    run_outputs(spark, windows.finished_sessions(Dataset(spark, data_dir).event_stream(), target))
     return target.store.read(tables.SESSIONS)
 
 
@@ -182,7 +182,7 @@ def stream_traffic_after_errors(spark: SparkSession, data_dir: str) -> DataFrame
     """The events sent within five minutes after their antenna reported an error."""
     data = Dataset(spark, data_dir)
     target = scratch_target(spark)
-    outputs = antennas.traffic_after_errors(data.message_stream(), target, data.reading_stream())
+    outputs = antennas.traffic_after_errors(data.event_stream(), target, data.reading_stream())
     run_outputs(spark, outputs)
     return target.store.read(tables.TRAFFIC_AFTER_ERRORS)
 

@@ -3,15 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cellmeter.operators.decode import decode_messages
-from cellmeter.operators.topic_health import late_losses, offset_gaps
+from cellmeter.operators.topic_health import clock_errors, late_losses, offset_gaps
 from cellmeter.plans.common_sql import DECODED, MESSAGES
-from cellmeter.schemas import MESSAGE_POSITION
 from cellmeter.sources.dataset import Dataset
 
 
 def parse_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event of every stored message, with the message's partition and offset."""
-    return decode_messages(Dataset(spark, data_dir).messages(), keep=MESSAGE_POSITION)
+    return decode_messages(Dataset(spark, data_dir).messages()).drop("arrived_at")
 
 
 PARSE_MESSAGES_SQL = f"""
@@ -36,6 +35,24 @@ QUALIFY missing > 0
 """
 
 
+def device_clock_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The devices whose events are stamped ahead of their arrival, or over an hour behind it."""
+    return clock_errors(decode_messages(Dataset(spark, data_dir).messages()))
+
+
+DEVICE_CLOCK_ERRORS_SQL = f"""
+WITH {DECODED},
+leads AS (
+    SELECT id, date_diff('microsecond', arrived_at, timestamp) / 1000000 AS seconds
+    FROM decoded WHERE id IS NOT NULL AND timestamp IS NOT NULL
+)
+SELECT id, count(*) AS events, count(*) FILTER (seconds > 2) AS ahead,
+    count(*) FILTER (seconds < -3600) AS behind, max(seconds) AS max_lead_seconds,
+    -min(seconds) AS max_lag_seconds
+FROM leads GROUP BY id HAVING ahead + behind > 0
+"""
+
+
 def late_loss_by_allowed_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the live totals would lose under each of five waiting times, to help choose one."""
     return late_losses(Dataset(spark, data_dir).messages())

@@ -22,6 +22,9 @@ def schema_of(*bases: T.StructType, **columns: T.DataType) -> T.StructType:
 EVENT = schema_of(timestamp=TIMESTAMP, id=STRING, antenna_id=STRING, bytes=BIGINT, app=STRING)
 EVENT_COLUMNS = tuple(EVENT.names)
 
+# The partition columns of an archive: the UTC hour of event time.
+HOUR_FOLDERS = schema_of(year=INT, month=INT, day=INT, hour=INT)
+
 # One record of the topic; `value` is an event as UTF-8 JSON.
 MESSAGE = schema_of(msg_partition=BIGINT, msg_offset=BIGINT, arrived_at=TIMESTAMP, value=BINARY)
 MESSAGE_POSITION = ("msg_partition", "msg_offset")

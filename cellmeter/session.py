@@ -19,8 +19,12 @@ def build_session(
     master: str | None = None,
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
-    """Get or create a session; `settings` and spark-submit options win over the defaults."""
-    builder = SparkSession.builder.appName(app_name).config(map=dict(settings or {}))
+    """Get or create a session, without the web UI unless `settings` turn it on.
+
+    `settings` and spark-submit options win over `SESSION_DEFAULTS`.
+    """
+    settings = {"spark.ui.enabled": "false", **(settings or {})}
+    builder = SparkSession.builder.appName(app_name).config(map=settings)
     spark = (builder.master(master) if master else builder).getOrCreate()
     _set_where_unset(spark, SESSION_DEFAULTS)
     return spark
@@ -50,6 +54,11 @@ def runs_on_one_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that a shuffle shares its rows among."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate of the size of a table; nothing is computed for it."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

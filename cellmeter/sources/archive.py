@@ -6,9 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellmeter.functions.clock import as_utc, hour_containing, in_period
-from cellmeter.schemas import EVENT, EVENT_COLUMNS, INT, schema_of
-
-HOUR_FOLDERS = schema_of(year=INT, month=INT, day=INT, hour=INT)
+from cellmeter.schemas import EVENT, EVENT_COLUMNS, HOUR_FOLDERS
 
 
 def read_archive(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cellmeter import schemas
+from cellmeter.operators.decode import decode_messages
 from cellmeter.session import estimated_bytes
 from cellmeter.sources.archive import read_archive
 from cellmeter.sources.streams import stream_parquet
@@ -55,6 +56,10 @@ class Dataset:
         path = self._path("device_messages")
         return self._spread(stream_parquet(self.spark, path, schemas.MESSAGE))
 
+    def event_stream(self) -> DataFrame:
+        """The stored topic as a stream of decoded events."""
+        return decode_messages(self.message_stream())
+
     def reading_stream(self) -> DataFrame:
         """The antennas' readings as a stream."""
         return stream_parquet(self.spark, self._path("antenna_metrics"), schemas.READING)

@@ -20,10 +20,11 @@ class SchemaMismatch(ValueError):
 
 @dataclass(frozen=True)
 class Table:
-    """The name and columns of a stored table."""
+    """The name and columns of a stored table. A store of files has `folders` by those columns."""
 
     name: str
     schema: StructType
+    folders: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
         if not _TABLE_NAME.fullmatch(self.name):

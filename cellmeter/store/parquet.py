@@ -11,10 +11,11 @@ folders and then one small ledger entry, and readers look only at folders that t
 Runs are numbered by the writers' clocks, so the commit that started last wins a key.
 """
 
+import itertools
 import json
 import time
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from contextlib import suppress
 from functools import partial
 
@@ -38,28 +39,51 @@ class ParquetStore(TableStore):
         self._root = Folder(spark, root)
 
     def create(self, table: Table) -> None:
-        if not self._root.has(_schema_file(table)):
+        if not self._root.has(_schema_file(table.name)):
             with suppress(FileExistsError):
-                self._root.publish_text(_schema_file(table), table.schema.json())
+                self._root.publish_text(_schema_file(table.name), table.schema.json())
         self._check_stored_schema(table)
 
     def read(self, table: Table) -> DataFrame:
         self._check_stored_schema(table)
         return self._rows_of(table, self._entries_in_force(table))
 
+    def table(self, name: str) -> Table:
+        """The stored table of this name, with the columns that it was created with."""
+        if not self._root.has(_schema_file(name)):
+            raise LookupError(f"no table {name} in {self._root.path}")
+        schema = json.loads(self._root.read_text(_schema_file(name)))
+        return Table(name, StructType.fromJson(schema))
+
     def compact(self, table: Table) -> None:
         """Rewrite a table of many commits as one, so that reading it is a plain scan again.
 
         The new run is numbered just after those that it merges, so the table's writer can go on
-        meanwhile. Folders with lower numbers are no longer read, and may be deleted.
+        meanwhile.
         """
         self._check_stored_schema(table)
         entries = self._entries_in_force(table)
         if len(entries) > 1:
-            run = entries[-1].run + 1
+            # A compaction that failed may have left a folder behind.
+            taken = self._runs_on_disk(table, "rows")
+            run = next(run for run in itertools.count(entries[-1].run + 1) if run not in taken)
             merged = Overwrite(table, self._rows_of(table, entries).hint("rebalance"))
             self._publish([merged], f"{table.name}/compaction-{run}", run)
 
+    def obsolete_folders(self, table: Table) -> list[str]:
+        """The folders that an overwrite or compaction has superseded.
+
+        The store never deletes anything. These can go once the queries that read them have ended.
+        """
+        entries = self._entries_in_force(table)
+        oldest = entries[0].run if entries and entries[0].overwrites else 0
+        return [
+            self._folder(table, part, run)
+            for part in ("rows", "scope")
+            for run in sorted(self._runs_on_disk(table, part))
+            if run < oldest
+        ]
+
     def _apply(self, changes: Sequence[Change], commit_id: str) -> bool:
         if self._root.has(_ledger_file(commit_id)):
             return False
@@ -68,18 +92,18 @@ class ParquetStore(TableStore):
 
     def _publish(self, changes: Sequence[Change], commit_id: str, run: int) -> None:
         """Write the folders of all changes side by side, and then their ledger file."""
-        folders, entries = {}, []
+        writes, entries = [], []
         for change in changes:
             table = change.table
-            folders[self._folder(table, "rows", run)] = change.rows
+            writes.append(_writing(change.rows, self._folder(table, "rows", run), table.folders))
             entry = {"table": table.name, "run": run, "overwrites": isinstance(change, Overwrite)}
             if isinstance(change, Upsert):
                 entry.update(by=list(change.by), keys_in="rows")
                 if change.scope is not None:
-                    folders[self._folder(table, "scope", run)] = change.scope.select(*change.by)
+                    keys = change.scope.select(*change.by)
+                    writes.append(_writing(keys, self._folder(table, "scope", run)))
                     entry.update(keys_in="scope")
             entries.append(json.dumps(entry))
-        writes = [partial(rows.write.parquet, folder) for folder, rows in folders.items()]
         side_by_side(self.spark, writes)
         self._root.publish_text(_ledger_file(commit_id), "\n".join(entries))
 
@@ -93,7 +117,7 @@ class ParquetStore(TableStore):
                 upserts[tuple(entry.by), entry.keys_in].append(entry.run)
         for (by, keys_in), runs in upserts.items():
             rows = _without_replaced(rows, self._scan(table, keys_in, runs), by)
-        return rows.drop("run")
+        return rows.select(*table.schema.names)
 
     def _entries_in_force(self, table: Table) -> list[Row]:
         """The table's ledger entries from its last overwrite on, oldest first."""
@@ -119,14 +143,23 @@ class ParquetStore(TableStore):
     def _folder(self, table: Table, part: str, run: int) -> str:
         return f"{self._root.path}/{table.name}/{part}/run={run}"
 
+    def _runs_on_disk(self, table: Table, part: str) -> set[int]:
+        names = self._root.children(f"{table.name}/{part}")
+        return {int(name.removeprefix("run=")) for name in names if name.startswith("run=")}
+
     def _check_stored_schema(self, table: Table) -> None:
-        if not self._root.has(_schema_file(table)):
-            raise LookupError(f"no table {table.name} in {self._root.path}")
-        table.check(StructType.fromJson(json.loads(self._root.read_text(_schema_file(table)))))
+        table.check(self.table(table.name).schema)
+
+
+def _writing(rows: DataFrame, path: str, folders: Sequence[str] = ()) -> Callable[[], None]:
+    """The action that writes `rows` to a new folder, in few files per subfolder."""
+    if folders:
+        rows = rows.hint("rebalance", *folders)
+    return partial(rows.write.partitionBy(*folders).parquet, path)
 
 
-def _schema_file(table: Table) -> str:
-    return f"{table.name}/schema.json"
+def _schema_file(table_name: str) -> str:
+    return f"{table_name}/schema.json"
 
 
 def _ledger_file(commit_id: str) -> str:

@@ -11,7 +11,6 @@ from cellmeter.operators.antenna_health import (
     device_counts_by_location,
     error_readings,
 )
-from cellmeter.operators.decode import decode_messages
 from cellmeter.operators.totals import LIVE_DELAY
 from cellmeter.schemas import MESSAGE_POSITION
 from cellmeter.sinks.tables import StreamTarget
@@ -37,7 +36,7 @@ def location_devices(
 
 
 def traffic_after_errors(
-    messages: DataFrame,
+    events: DataFrame,
     target: StreamTarget,
     readings: DataFrame,
     seconds: int = 5 * MINUTE,
@@ -50,10 +49,7 @@ def traffic_after_errors(
     antenna over tasks and lets an event meet only errors close to it; in return each of the far
     fewer errors is copied to every salt of the two slots that it reaches into.
     """
-    events = waiting_for(
-        decode_messages(messages, keep=MESSAGE_POSITION).dropna(subset=["timestamp", "antenna_id"]),
-        delay,
-    ).withColumns(
+    traffic = waiting_for(events.dropna(subset=["timestamp", "antenna_id"]), delay).withColumns(
         {
             "slot": slot_of("timestamp", seconds),
             "salt": F.pmod(F.hash(*MESSAGE_POSITION), F.lit(salts)),
@@ -71,5 +67,5 @@ def traffic_after_errors(
         "antenna_id = error_antenna AND slot = error_slot AND salt = error_salt"
         f" AND timestamp >= error_at AND timestamp < error_at + INTERVAL {seconds} SECONDS"
     )
-    pairs = events.join(errors, soon_after).select(*tables.TRAFFIC_AFTER_ERRORS.schema.names)
+    pairs = traffic.join(errors, soon_after).select(*tables.TRAFFIC_AFTER_ERRORS.schema.names)
     return [target.appending(pairs, tables.TRAFFIC_AFTER_ERRORS)]

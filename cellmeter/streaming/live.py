@@ -1,7 +1,7 @@
 """The live job: archive every event and store 30-second totals.
 
-Each function takes a stream of messages and returns outputs that are not started yet, to be
-combined freely and handed to `run_outputs`.
+Each function takes a stream of events, as `decode_messages` yields it, and returns outputs that are
+not started yet, to be combined freely and handed to `run_outputs`.
 """
 
 import json
@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from cellmeter import tables
 from cellmeter.files import Folder
 from cellmeter.functions.clock import slot_of
-from cellmeter.operators.decode import complete_events, decode_messages, rejected_messages
+from cellmeter.operators.decode import complete_events, rejected_messages
 from cellmeter.operators.totals import LIVE_DELAY, LIVE_DIMENSIONS, LIVE_WINDOW, traffic_totals
 from cellmeter.schemas import EVENT_COLUMNS
 from cellmeter.sinks.archive import archive_sink
@@ -30,48 +30,44 @@ def waiting_for(rows: DataFrame, delay: int | None) -> DataFrame:
     return rows if delay is None else rows.withWatermark("timestamp", f"{delay} seconds")
 
 
-def live_job(
-    messages: DataFrame, target: StreamTarget, table: Table = tables.LIVE_TOTALS
-) -> Outputs:
+def live_job(events: DataFrame, target: StreamTarget, table: Table = tables.LIVE_TOTALS) -> Outputs:
     """The standard pair of outputs: the archive, and the totals per antenna, device and app."""
-    return archive_all(messages, target) + closed_totals(messages, target, table)
+    return archive_all(events, target) + closed_totals(events, target, table)
 
 
-def archive_all(messages: DataFrame, target: StreamTarget) -> Outputs:
-    """Archive one event per message, unreadable, late and repeated ones included."""
-    return [archive_sink(decode_messages(messages), target.root)]
+def archive_all(events: DataFrame, target: StreamTarget) -> Outputs:
+    """Archive every event, empty, late and repeated ones included."""
+    return [archive_sink(events, target.root, rebalance=True)]
 
 
 def archive_or_quarantine(messages: DataFrame, target: StreamTarget) -> Outputs:
-    """Archive the complete events, and set every other message aside with its raw payload."""
-    return [
-        archive_sink(complete_events(messages), target.root),
-        target.appending(rejected_messages(messages), tables.QUARANTINE),
-    ]
+    """Archive the complete events of raw messages, and set the others aside with their payload."""
+    quarantine = target.appending(rejected_messages(messages), tables.QUARANTINE)
+    return [*archive_all(complete_events(messages), target), quarantine]
 
 
-def archive_once(messages: DataFrame, target: StreamTarget, delay: int | None = None) -> Outputs:
+def archive_once(events: DataFrame, target: StreamTarget, delay: int | None = None) -> Outputs:
     """Archive each distinct event that has a time and an id once, however often it is sent.
 
     Without a `delay`, every event is remembered for ever. With one, events are forgotten after
     that many seconds, and any that arrive later are dropped.
     """
-    events = waiting_for(decode_messages(messages).dropna(subset=["timestamp", "id"]), delay)
-    return [archive_sink(events.dropDuplicates(), target.root)]
+    identified = events.select(*EVENT_COLUMNS).dropna(subset=["timestamp", "id"])
+    return [archive_sink(waiting_for(identified, delay).dropDuplicates(), target.root)]
 
 
 def closed_totals(
-    messages: DataFrame,
+    events: DataFrame,
     target: StreamTarget,
     table: Table = tables.LIVE_TOTALS,
     delay: int = LIVE_DELAY,
 ) -> Outputs:
     """Append each window's totals once, when an event `delay` seconds past its end was seen."""
-    return [target.appending(traffic_totals(waiting_for(decode_messages(messages), delay)), table)]
+    return [target.appending(traffic_totals(waiting_for(events, delay)), table)]
 
 
 def closed_totals_and_late_events(
-    messages: DataFrame,
+    events: DataFrame,
     target: StreamTarget,
     table: Table = tables.LIVE_TOTALS,
     delay: int = LIVE_DELAY,
@@ -82,12 +78,11 @@ def closed_totals_and_late_events(
     Totals and events travel in the same query and are judged by the same watermark, so every timed
     event is either counted or set aside, wherever the micro-batches are cut.
     """
-    events = decode_messages(messages)
     totals = traffic_totals(waiting_for(events, delay), dimensions)
     both = totals.select(F.struct("*").alias("total")).unionByName(
         events.select(F.struct(*EVENT_COLUMNS).alias("event")), allowMissingColumns=True
     )
-    checkpoint = Folder(messages.sparkSession, target.checkpoint(table))
+    checkpoint = Folder(events.sparkSession, target.checkpoint(table))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         window_end_millis = (slot_of("event.timestamp", LIVE_WINDOW) + 1) * LIVE_WINDOW * 1000
@@ -105,10 +100,10 @@ def closed_totals_and_late_events(
     return [target.writer(both, table, "append", write)]
 
 
-def console_totals(messages: DataFrame, delay: int = LIVE_DELAY) -> Outputs:
+def console_totals(events: DataFrame, delay: int = LIVE_DELAY) -> Outputs:
     """Print the first totals per device of each micro-batch, to watch a job while debugging."""
-    totals = traffic_totals(waiting_for(decode_messages(messages), delay), ["id"])
-    checkpoint = scratch_folder(messages.sparkSession, "console")
+    totals = traffic_totals(waiting_for(events, delay), ["id"])
+    checkpoint = scratch_folder(events.sparkSession, "console")
 
     def show(batch: DataFrame, _batch_id: int) -> None:
         # Unlike the console sink, this fetches only the rows that it prints.

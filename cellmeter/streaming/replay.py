@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from cellmeter.functions.clock import as_utc, in_period
+from cellmeter.operators.decode import decode_messages
 from cellmeter.schemas import MESSAGE
 from cellmeter.sources.streams import stream_parquet
 from cellmeter.streaming.runner import run_outputs
@@ -19,7 +20,7 @@ def replay_in_deliveries(
     cuts: Sequence[datetime | str],
     job: Callable[[DataFrame], Sequence[DataStreamWriter]],
 ) -> None:
-    """Split stored messages at the arrival times `cuts`, and run `job` on one part after another.
+    """Split stored messages at the arrival times `cuts`, and run `job` on the events of each part.
 
     The job is started anew from its checkpoints for each delivery and takes it as one micro-batch,
     just as when a scheduler starts it periodically. Events are late as they would have been then.
@@ -28,4 +29,4 @@ def replay_in_deliveries(
     inbox = scratch_folder(spark, "inbox")
     for start, end in itertools.pairwise([None, *sorted(map(as_utc, cuts)), None]):
         messages.where(in_period("arrived_at", start, end)).write.parquet(inbox, mode="append")
-        run_outputs(spark, job(stream_parquet(spark, inbox, MESSAGE)))
+        run_outputs(spark, job(decode_messages(stream_parquet(spark, inbox, MESSAGE))))

@@ -14,6 +14,10 @@ STREAM_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows in the state would cost a lookup before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # A join of two streams keeps one state store per partition instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
     # A gateway's events are merged into sessions before they are shuffled to a single task.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from cellmeter import tables
 from cellmeter.operators.accounts import billed_events
-from cellmeter.operators.decode import decode_messages
 from cellmeter.operators.quota import ACCOUNT_HOUR, USAGE_COLUMNS, exceeded_quotas
 from cellmeter.operators.totals import traffic_totals
 from cellmeter.schemas import ACCOUNT, MESSAGE_POSITION
@@ -19,18 +18,17 @@ from cellmeter.streaming.live import Outputs, waiting_for
 
 
 def running_device_totals(
-    messages: DataFrame, target: StreamTarget, delay: int | None = None
+    events: DataFrame, target: StreamTarget, delay: int | None = None
 ) -> Outputs:
     """Keep each device's 30-second totals current, upserting those that a delivery changes."""
-    totals = traffic_totals(waiting_for(decode_messages(messages), delay), ["id"])
+    totals = traffic_totals(waiting_for(events, delay), ["id"])
     return [target.upserting(totals, tables.RUNNING_DEVICE_TOTALS, by=["timestamp", "id"])]
 
 
-def device_state(messages: DataFrame, target: StreamTarget) -> Outputs:
+def device_state(events: DataFrame, target: StreamTarget) -> Outputs:
     """Keep one row per device: its last sighting by event time, and all its events and bytes."""
     state = (
-        decode_messages(messages, keep=MESSAGE_POSITION)
-        .dropna(subset=["id", "timestamp"])
+        events.dropna(subset=["id", "timestamp"])
         .groupBy("id")
         .agg(
             F.max(F.struct("timestamp", *MESSAGE_POSITION, "antenna_id", "app")).alias("last"),
@@ -50,7 +48,7 @@ def device_state(messages: DataFrame, target: StreamTarget) -> Outputs:
 
 
 def quota_alerts(
-    messages: DataFrame,
+    events: DataFrame,
     target: StreamTarget,
     users: DataFrame,
     typical_events: DataFrame | None = None,
@@ -62,9 +60,9 @@ def quota_alerts(
     numbers the micro-batches from 1. `typical_events`, such as a recent part of the archive, show
     which devices to salt when the user table is too large to broadcast.
     """
-    events = waiting_for(decode_messages(messages).where(F.col("bytes") > 0), delay)
+    metered = waiting_for(events.where(F.col("bytes") > 0), delay)
     usage = (
-        billed_events(events, users.dropna(subset="quota"), typical_events)
+        billed_events(metered, users.dropna(subset="quota"), typical_events)
         .groupBy(*ACCOUNT, F.window("timestamp", "1 hour"))
         .agg(F.sum("bytes").alias("usage"))
         .withColumn("timestamp", F.col("window.start"))

@@ -7,7 +7,6 @@ from cellmeter import tables
 from cellmeter.functions.clock import MINUTE
 from cellmeter.operators.accounts import listings
 from cellmeter.operators.activity import SESSION_GAP
-from cellmeter.operators.decode import decode_messages
 from cellmeter.operators.sketches import device_sketch
 from cellmeter.operators.totals import (
     LIVE_DELAY,
@@ -21,14 +20,14 @@ from cellmeter.streaming.live import Outputs, waiting_for
 
 
 def known_app_totals(
-    messages: DataFrame, target: StreamTarget, users: DataFrame, delay: int = LIVE_DELAY
+    events: DataFrame, target: StreamTarget, users: DataFrame, delay: int = LIVE_DELAY
 ) -> Outputs:
     """30-second totals per app, with events paired with users as in the hourly job.
 
     Only the closed sums per device and app are joined, so a hot device is a handful of rows.
     """
     device_sums = (
-        waiting_for(decode_messages(messages).dropna(subset="id"), delay)
+        waiting_for(events.dropna(subset="id"), delay)
         .groupBy(F.window("timestamp", f"{LIVE_WINDOW} seconds"), "id", "app")
         .agg(F.sum("bytes").alias("bytes"))
         .select(F.col("window.start").alias("timestamp"), "id", "app", "bytes")
@@ -43,7 +42,7 @@ def known_app_totals(
 
 
 def sliding_antenna_load(
-    messages: DataFrame,
+    events: DataFrame,
     target: StreamTarget,
     seconds: int = 5 * MINUTE,
     slide: int = MINUTE,
@@ -51,16 +50,16 @@ def sliding_antenna_load(
 ) -> Outputs:
     """Each antenna's events and bytes in windows of `seconds`, one starting every `slide`."""
     load = (
-        waiting_for(decode_messages(messages), delay)
+        waiting_for(events, delay)
         .groupBy("antenna_id", F.window("timestamp", f"{seconds} seconds", f"{slide} seconds"))
         .agg(F.count("*").alias("events"), F.sum("bytes").alias("value"))
     )
     return [target.appending(_stamped(load), tables.SLIDING_LOAD)]
 
 
-def hourly_rollup(messages: DataFrame, target: StreamTarget, delay: int = LIVE_DELAY) -> Outputs:
+def hourly_rollup(events: DataFrame, target: StreamTarget, delay: int = LIVE_DELAY) -> Outputs:
     """Hourly totals built from the 30-second totals, with the peak and number of those."""
-    events = waiting_for(decode_messages(messages), delay)
+    events = waiting_for(events, delay)
     hours = (
         window_sums(events, LIVE_DIMENSIONS, LIVE_WINDOW)
         .groupBy(F.window("window", "1 hour"), "type", "id")
@@ -73,10 +72,10 @@ def hourly_rollup(messages: DataFrame, target: StreamTarget, delay: int = LIVE_D
     return [target.appending(_stamped(hours), tables.HOURLY_ROLLUP)]
 
 
-def active_devices(messages: DataFrame, target: StreamTarget, delay: int = LIVE_DELAY) -> Outputs:
+def active_devices(events: DataFrame, target: StreamTarget, delay: int = LIVE_DELAY) -> Outputs:
     """The exact events and estimated distinct devices per app and 30-second window."""
     active = (
-        waiting_for(decode_messages(messages).dropna(subset="id"), delay)
+        waiting_for(events.dropna(subset="id"), delay)
         .groupBy("app", F.window("timestamp", f"{LIVE_WINDOW} seconds"))
         .agg(F.count("*").alias("events"), F.hll_sketch_estimate(device_sketch()).alias("devices"))
     )
@@ -84,11 +83,11 @@ def active_devices(messages: DataFrame, target: StreamTarget, delay: int = LIVE_
 
 
 def finished_sessions(
-    messages: DataFrame, target: StreamTarget, gap: int = SESSION_GAP, delay: int = LIVE_DELAY
+    events: DataFrame, target: StreamTarget, gap: int = SESSION_GAP, delay: int = LIVE_DELAY
 ) -> Outputs:
     """Each device's session, once no event within `gap` seconds can extend it any more."""
     sessions = (
-        waiting_for(decode_messages(messages).dropna(subset=["id", "timestamp"]), delay)
+        waiting_for(events.dropna(subset=["id", "timestamp"]), delay)
         .groupBy("id", F.session_window("timestamp", f"{gap} seconds"))
         .agg(
             F.min("timestamp").alias("started_at"),

@@ -6,6 +6,7 @@ from cellmeter.schemas import (
     DATE,
     DOUBLE,
     EVENT,
+    HOUR_FOLDERS,
     INT,
     MESSAGE,
     STRING,
@@ -44,6 +45,9 @@ CORRECTIONS = Table(
     schema_of(timestamp=TIMESTAMP, id=STRING, type=STRING, old_value=BIGINT, value=BIGINT),
 )
 
+# The long-term copy of the archive.
+HISTORICAL = Table("historical", schema_of(EVENT, HOUR_FOLDERS), tuple(HOUR_FOLDERS.names))
+
 USER_HISTORY = Table(
     "user_history",
     schema_of(id=STRING, email=STRING, quota=BIGINT, valid_from=TIMESTAMP, valid_to=TIMESTAMP),

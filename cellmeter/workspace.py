@@ -7,7 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cellmeter.session import runs_on_one_machine
+from cellmeter.session import default_settings, runs_on_one_machine
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -39,7 +39,10 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` for the several uses inside the block, and release them afterwards."""
-    rows.persist()
+    # Otherwise few rows would keep all shuffle partitions, and be written as that many files.
+    coalescing = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+    with default_settings(rows.sparkSession, coalescing):
+        rows.persist()
     try:
         yield rows
     finally:
