@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import SparkSession
 
 from cellmeter import tables
-from cellmeter.store import JdbcStore, ParquetStore, Table, TableStore, hex_ranges
+from cellmeter.store import JdbcStore, ParquetStore, Table, TableStore
 
 # A password on the command line would show in process lists and logs.
 PASSWORD_VARIABLE = "CELLMETER_JDBC_PASSWORD"
@@ -39,9 +39,7 @@ def add_store(parser: ArgumentParser) -> None:
     parser.add_argument("--store", required=True, help="a folder, or a jdbc: URL")
     add_pairs(parser, "--jdbc-option", f"such as user=...; put the password in {PASSWORD_VARIABLE}")
     add_table(parser, "--users-table", tables.USERS)
-    parser.add_argument(
-        "--user-read-tasks", type=int, default=1, help="tasks that read a JDBC user table"
-    )
+    parser.add_argument("--read-tasks", type=int, default=8, help="tasks that read a JDBC table")
 
 
 def open_store(spark: SparkSession, args: Namespace) -> TableStore:
@@ -51,10 +49,7 @@ def open_store(spark: SparkSession, args: Namespace) -> TableStore:
     options = dict(args.jdbc_option)
     if PASSWORD_VARIABLE in os.environ:
         options["password"] = os.environ[PASSWORD_VARIABLE]
-    predicates = {}
-    if args.user_read_tasks > 1:
-        predicates[args.users_table.name] = hex_ranges("id", args.user_read_tasks)
-    return JdbcStore(spark, args.store, options, predicates)
+    return JdbcStore(spark, args.store, options, args.read_tasks)
 
 
 def _pair(text: str) -> tuple[str, str]:

@@ -120,11 +120,13 @@ def _flows(edges: DataFrame) -> DataFrame:
     flows = along_edges.union(from_pool).withColumn("equal_part", F.lit(0.0)).union(loops)
 
     dead_ends = nodes.where(F.col("outgoing").isNull()).select(F.col("source").alias("target"))
+    # The copy of a dead end's loop is a loop of the pool.
     to_pool = balanced_join(flows, dead_ends, "target", typical=edges).select(
         F.when(F.col("equal_part") == 0, F.col("source")), F.lit(None), "share", "equal_part"
     )
-    keys = {end: F.struct(F.col(end).alias("node")) for end in ("source", "target")}
-    return flows.union(to_pool).withColumns(keys)
+    keys = [F.struct(F.col(end).alias("node")).alias(end) for end in ("source", "target")]
+    sums = [F.sum(name).alias(name) for name in ("share", "equal_part")]
+    return flows.union(to_pool).groupBy(*keys).agg(*sums)
 
 
 def _lowest_nearby(links: DataFrame, seed: int) -> DataFrame:

@@ -16,14 +16,8 @@ def subscribe(
     such as `maxOffsetsPerTrigger`, or `minPartitions` to split a crowded topic partition. The
     session needs the `spark-sql-kafka-0-10` package.
     """
-    records = (
-        spark.readStream.format("kafka")
-        .option("kafka.bootstrap.servers", servers)
-        .option("subscribe", topic)
-        .option("startingOffsets", "latest")
-        .options(**(options or {}))
-        .load()
-    )
+    source = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": "latest"}
+    records = spark.readStream.load(format="kafka", **{**source, **(options or {})})
     return records.select(
         F.col("partition").cast("bigint").alias("msg_partition"),
         F.col("offset").alias("msg_offset"),

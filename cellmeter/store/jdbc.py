@@ -27,8 +27,8 @@ class JdbcStore(TableStore):
     """Tables behind a JDBC URL.
 
     `options` go to Spark's JDBC source and to the connection (`user`, `password`, `batchsize`,
-    ...). `read_predicates` maps the name of a large table to conditions that share out its rows,
-    one per reading task; see `hex_ranges`.
+    `numPartitions` to limit the writing connections, ...). A table with an `id` column, such as the
+    user table, is read by `read_tasks` tasks that each take a range of UUIDs.
     """
 
     def __init__(
@@ -36,19 +36,25 @@ class JdbcStore(TableStore):
         spark: SparkSession,
         url: str,
         options: Mapping[str, str] | None = None,
-        read_predicates: Mapping[str, Sequence[str]] | None = None,
+        read_tasks: int = 1,
     ):
         super().__init__(spark)
         self._url = url
-        self._options = {"fetchsize": "10000", "batchsize": "10000", **(options or {})}
-        self._read_predicates = read_predicates or {}
+        self._read_tasks = read_tasks
+        self._text_is_clob = url.startswith(_CLOB_DATABASES)
+        self._options = {
+            "fetchsize": "10000",
+            "batchsize": "10000",
+            "pushDownPredicate": "false" if self._text_is_clob else "true",
+            **(options or {}),
+        }
 
     def create(self, table: Table) -> None:
         self._write(table.empty(self.spark), table.name, "ignore")
-        table.check(self._scan(table.name).schema)
+        table.check(self._scan(table).schema)
 
     def read(self, table: Table) -> DataFrame:
-        return table.conform(self._scan(table.name))
+        return table.conform(self._scan(table))
 
     def _apply(self, changes: Sequence[Change], commit_id: str) -> bool:
         self._create_ledger()
@@ -107,19 +113,23 @@ class JdbcStore(TableStore):
         sides = [f'{table}."{column.name}"' for table in (target, staged)]
         if null:
             return " AND ".join(f"{side} IS NULL" for side in sides)
-        if isinstance(column.dataType, StringType) and self._url.startswith(_CLOB_DATABASES):
-            sides = [f"CAST({side} AS VARCHAR(32672))" for side in sides]
+        if isinstance(column.dataType, StringType):
+            sides = map(self._comparable_text, sides)
         return " = ".join(sides)
 
+    def _comparable_text(self, column: str) -> str:
+        return f"CAST({column} AS VARCHAR(32672))" if self._text_is_clob else column
+
     def _create_ledger(self) -> None:
         ledger = _LEDGER.empty(self.spark)
         self._write(ledger, _LEDGER.name, "ignore", createTableColumnTypes="commit_id VARCHAR(999)")
 
-    def _scan(self, name: str) -> DataFrame:
-        predicates = self._read_predicates.get(name)
-        return self.spark.read.jdbc(
-            self._url, name, predicates=predicates and list(predicates), properties=self._options
-        )
+    def _scan(self, table: Table) -> DataFrame:
+        ranges = None
+        if self._read_tasks > 1 and "id" in table.schema.names:
+            ranges = _uuid_ranges(self._comparable_text('"id"'), self._read_tasks)
+        reader = self.spark.read
+        return reader.jdbc(self._url, table.name, predicates=ranges, properties=self._options)
 
     def _write(self, rows: DataFrame, name: str, mode: str, **options: str) -> None:
         rows.write.jdbc(self._url, name, mode, {**self._options, **options})
@@ -148,17 +158,14 @@ class JdbcStore(TableStore):
             connection.close()
 
 
-def hex_ranges(column: str, parts: int) -> list[str]:
-    """Conditions that share out a table evenly by a text column of UUIDs.
+def _uuid_ranges(column: str, parts: int) -> list[str]:
+    """Two or more conditions that share out a table evenly by a text column of UUIDs.
 
     Every row meets exactly one of them, whatever its text, null included.
     """
-    if not 2 <= parts <= 0x10000:
-        raise ValueError("parts must be between 2 and 65536")
-    name = f'"{column}"'
     bounds = [f"'{0x10000 * part // parts:04x}'" for part in range(1, parts)]
     return [
-        f"{name} IS NULL OR {name} < {bounds[0]}",
-        *(f"{name} >= {low} AND {name} < {high}" for low, high in itertools.pairwise(bounds)),
-        f"{name} >= {bounds[-1]}",
+        f"{column} IS NULL OR {column} < {bounds[0]}",
+        *(f"{column} >= {low} AND {column} < {high}" for low, high in itertools.pairwise(bounds)),
+        f"{column} >= {bounds[-1]}",
     ]

@@ -69,8 +69,8 @@ def _near_an_edge(rng, start, hours):
 def _archive_time(rng):
     if rng.random() < 0.02:
         return _near_an_edge(rng, datetime(1969, 12, 31, 23, tzinfo=UTC), 2)
-    start = rng.choice([at("12:00"), at("12:00"), at("12:00", -1), at("22:00", -8), at("22:00", -2)])
-    return _near_an_edge(rng, start, 4)
+    starts = [at("12:00"), at("12:00"), at("12:00", -1), at("22:00", -8), at("22:00", -2)]
+    return _near_an_edge(rng, rng.choice(starts), 4)
 
 
 def _event(rng):

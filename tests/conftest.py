@@ -1,11 +1,13 @@
 import os
+import uuid
 
 import pytest
 
 from cellmeter.session import build_session
 from cellmeter.sinks.tables import StreamTarget
-from cellmeter.store import ParquetStore
+from cellmeter.store import JdbcStore, ParquetStore
 from tests import awkward_data
+from tests.support import FileTopic
 
 
 @pytest.fixture(scope="session")
@@ -19,6 +21,7 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(scratch / "checkpoints"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch}",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         },
@@ -80,6 +83,22 @@ def store(spark, tmp_path):
     return ParquetStore(spark, str(tmp_path / "tables"))
 
 
+@pytest.fixture
+def jdbc_url():
+    """A new Derby database in the memory of the session's own JVM; it has no server or port."""
+    return f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+
+
+@pytest.fixture(params=["parquet", "jdbc"])
+def any_store(request, spark, store, jdbc_url):
+    return store if request.param == "parquet" else JdbcStore(spark, jdbc_url)
+
+
+@pytest.fixture
+def topic(spark, tmp_path):
+    return FileTopic(spark, tmp_path / "topic")
+
+
 @pytest.fixture
 def target(store, tmp_path):
     return StreamTarget(str(tmp_path / "live"), store)

@@ -1,16 +1,24 @@
 """Helpers for building small inputs and comparing results."""
 
+import io
 import json
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from cellmeter.operators.decode import decode_messages
+from cellmeter.schemas import MESSAGE
+from cellmeter.sources.streams import stream_parquet
+
 INPUT_TABLES = (
     "traffic_archive",
     "device_messages",
@@ -43,6 +51,41 @@ def frame(spark: SparkSession, rows: Iterable[tuple], schema: StructType | str)
     return spark.createDataFrame(arrow_table(rows, schema), schema)
 
 
+def write_rows(path: Path, rows: Iterable[tuple], schema: StructType) -> str:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(rows, schema), path)
+    return str(path)
+
+
+class FileTopic:
+    """A folder of message files that stands in for a broker's topic."""
+
+    def __init__(self, spark: SparkSession, folder: Path):
+        self.spark = spark
+        self.folder = folder
+        self.next_offset = 0
+        folder.mkdir()
+
+    def send(self, *events: tuple | bytes, arrived_at: datetime = at("23:00")) -> None:
+        """Add one file of messages; bytes are sent as they are."""
+        values = [event if isinstance(event, bytes) else payload(*event) for event in events]
+        rows = [(0, n, arrived_at, value) for n, value in enumerate(values, self.next_offset)]
+        write_rows(self.folder / f"{self.next_offset}.parquet", rows, MESSAGE)
+        self.next_offset += len(rows)
+
+    def messages(self) -> DataFrame:
+        return stream_parquet(self.spark, str(self.folder), MESSAGE)
+
+    def events(self) -> DataFrame:
+        return decode_messages(self.messages())
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def query_duckdb(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as database:
         for table in INPUT_TABLES:
