@@ -132,9 +132,9 @@ def _compact_archive(spark: SparkSession, args: Namespace) -> None:
 
 
 def _compact_table(spark: SparkSession, args: Namespace) -> None:
-    """Merge the commits of a Parquet table, and print the folders that are no longer read."""
+    """Merge the commits of a Parquet table, and print the paths that are no longer needed."""
     store = ParquetStore(spark, args.store)
     table = store.table(args.table)
     store.compact(table)
-    for folder in store.obsolete_folders(table):
-        print(folder)
+    for path in store.obsolete_paths(table):
+        print(path)

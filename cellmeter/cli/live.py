@@ -11,7 +11,7 @@ from cellmeter.operators.totals import LIVE_DELAY
 from cellmeter.sinks.tables import StreamTarget
 from cellmeter.sources.archive import read_archive
 from cellmeter.sources.streams import stream_parquet, subscribe
-from cellmeter.streaming import antennas, live, running, windows
+from cellmeter.streaming import antennas, live, running_totals, windows
 from cellmeter.streaming.runner import run_outputs
 
 _ARCHIVES = ("all", "complete", "distinct", "none")
@@ -114,10 +114,15 @@ def _extra(name: str, events: DataFrame, target: StreamTarget, args: Namespace)
     def readings() -> DataFrame:
         return stream_parquet(spark, path("readings"), schemas.READING)
 
+    def users() -> DataFrame:
+        return target.store.read(args.users_table)
+
+    def typical() -> DataFrame | None:
+        return read_archive(spark, args.typical_events) if args.typical_events else None
+
     match name:
         case "known-apps":
-            users = target.store.read(args.users_table)
-            return windows.known_app_totals(events, target, users, args.delay)
+            return windows.known_app_totals(events, target, users(), typical(), args.delay)
         case "sliding-load":
             return windows.sliding_antenna_load(events, target, delay=args.delay)
         case "hourly-rollup":
@@ -127,13 +132,12 @@ def _extra(name: str, events: DataFrame, target: StreamTarget, args: Namespace)
         case "sessions":
             return windows.finished_sessions(events, target, delay=args.delay)
         case "running-totals":
-            return running.running_device_totals(events, target, args.forget_after)
+            return running_totals.device_totals(events, target, args.forget_after)
         case "device-state":
-            return running.device_state(events, target)
+            return running_totals.device_state(events, target)
         case "quota-alerts":
-            users = target.store.read(args.users_table)
-            typical = read_archive(spark, args.typical_events) if args.typical_events else None
-            return running.quota_alerts(events, target, users, typical, args.forget_after)
+            delay = args.forget_after
+            return running_totals.quota_alerts(events, target, users(), typical(), delay)
         case "location-devices":
             register = spark.read.schema(schemas.ANTENNA).parquet(path("antennas"))
             return antennas.location_devices(readings(), target, register, delay=args.delay)

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from cellmeter import tables
 from cellmeter.functions.clock import DAY, HOUR, hour_containing, hour_start, in_period, slot_of
 from cellmeter.operators.ordered import with_running_total
-from cellmeter.operators.quota import USAGE_COLUMNS, exceeded_quotas
+from cellmeter.operators.quota import exceeded_quotas, hourly_usage
 from cellmeter.operators.skew import balanced_join
-from cellmeter.operators.totals import TOTAL_TYPES, hourly_totals_and_usage
+from cellmeter.operators.totals import TOTAL_TYPES, hourly_sums
 from cellmeter.sources.archive import read_archive, read_hour
 from cellmeter.store import Table, TableStore, Upsert
 from cellmeter.workspace import cached, materialize
@@ -98,11 +98,13 @@ class HourlyJob:
     def _replace(self, hours: DataFrame, events: DataFrame, users: DataFrame) -> None:
         """Replace the results of `hours` (timestamp, events) with those of their `events`."""
         replacing = partial(Upsert, by=["timestamp"], scope=hours)
-        is_total = F.col("type").isNotNull()
-        with cached(hourly_totals_and_usage(events, users)) as sums:
-            usage = sums.where(~is_total).withColumnRenamed("value", "usage").select(*USAGE_COLUMNS)
+        is_device = F.col("type") == TOTAL_TYPES["id"]
+        with (
+            cached(hourly_sums(events, users)) as sums,
+            cached(hourly_usage(sums.where(is_device), users)) as usage,
+        ):
             self.store.commit(
-                replacing(self.totals, sums.where(is_total).select(*self.totals.schema.names)),
+                replacing(self.totals, sums.where(~is_device).drop("bytes")),
                 replacing(self.usage, usage),
                 replacing(self.exceeded, exceeded_quotas(usage)),
                 replacing(self.completed, hours),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cellmeter.functions.clock import HOUR, MINUTE, in_period
 from cellmeter.models.classifier import with_probability
-from cellmeter.operators.accounts import billed_by_hour, listings
+from cellmeter.operators.accounts import billed_by_hour
 from cellmeter.operators.quota import ACCOUNT_HOUR, is_over_quota
 from cellmeter.schemas import ACCOUNT
 from cellmeter.workspace import materialize
@@ -38,12 +38,11 @@ def quota_risks(
 def _cases(events: DataFrame, users: DataFrame, minutes: int) -> DataFrame:
     minute = F.floor(F.pmod(F.unix_seconds("timestamp"), F.lit(HOUR)) / MINUTE)
     marked = events.withColumn("early_minute", F.when(minute < minutes, minute))
-    accounts = listings(users.where(F.col("quota") > 0), ACCOUNT)
     earlier_hours = (
         Window.partitionBy(*ACCOUNT).orderBy("timestamp").rowsBetween(Window.unboundedPreceding, -1)
     )
     return (
-        billed_by_hour(marked, accounts, ["early_minute"])
+        billed_by_hour(marked, users.where(F.col("quota") > 0), ["early_minute"])
         .groupBy(*ACCOUNT_HOUR)
         .agg(
             F.sum("bytes").alias("usage"),

@@ -15,6 +15,9 @@ from cellmeter.workspace import materialize
 
 _MAX_DIMENSIONS = 128
 
+# An unlucky start spends its segments on a few outliers, so the best of several is kept.
+_STARTS = 2
+
 # Squared distances that differ by less than this are equal but for floating-point error.
 _NOISE = 1e-12
 
@@ -71,8 +74,10 @@ def _first_assignment(profiles: DataFrame, segments: int, seed: int) -> DataFram
         .select("id", shares.alias("shares")),
         "vectors",
     ).withColumn("features", array_to_vector("shares"))
-    model = KMeans(k=segments, seed=seed, tol=1e-3, predictionCol="segment").fit(vectors)
-    return model.transform(vectors).select("id", "segment")
+    kmeans = KMeans(k=segments, tol=1e-3, predictionCol="segment")
+    models = [kmeans.setSeed(seed + start).fit(vectors) for start in range(_STARTS)]
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    return best.transform(vectors).select("id", "segment")
 
 
 def _measure(profiles: DataFrame, members: DataFrame, segments: int) -> tuple[DataFrame, list[int]]:

@@ -24,29 +24,32 @@ def listings(users: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return users.dropna(subset="id").groupBy("id", *by).agg(F.count("*").alias("listings"))
 
 
+def once_per_listing(listed: DataFrame) -> DataFrame:
+    """Multiply the `bytes` of rows by their `listings`."""
+    return listed.withColumn("bytes", F.col("bytes") * F.col("listings")).drop("listings")
+
+
 def listed_by_hour(
-    events: DataFrame, listed: DataFrame, by: Sequence[str] = (), how: str = "inner"
+    events: DataFrame, users: DataFrame, by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Rows whose `bytes` add up to those of the timed events, joined with `listings`.
+    """Rows whose `bytes` add up to those of the timed events, with the `listings` of their `id`.
 
-    They have the listing's columns, the hour as `timestamp`, and the event columns `by`. If the
-    listings are too large to broadcast, each device's events are summed first, which shrinks the
-    shuffle of the join.
+    They have the hour as `timestamp`, and the event columns `by`. If the listings are too large to
+    broadcast, each device's events are summed first, which shrinks the shuffle of the join.
     """
-    hourly = events.dropna(subset="timestamp").select(
-        "id", hour_start("timestamp").alias("timestamp"), *by, "bytes"
-    )
+    listed, hourly = listings(users), _by_hour(events, by)
     if not fits_broadcast(listed):
-        hourly = hourly.groupBy("id", "timestamp", *by).agg(F.sum("bytes").alias("bytes"))
-        if not by:
-            # With one row per hour, no device is hot any more.
-            return hourly.join(listed, "id", how)
+        hourly = _summed(hourly)
     return balanced_join(hourly, listed, "id", how, typical=events)
 
 
-def billed_by_hour(events: DataFrame, listed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """`listed_by_hour`, with the bytes counted once for each of the `listings`."""
-    return _billed(listed_by_hour(events, listed, by))
+def billed_by_hour(events: DataFrame, users: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The `bytes` that each `id` adds to each of its accounts, per hour and event columns `by`.
+
+    Events are summed before the join, so that even a gateway has only a few rows per hour to be
+    shuffled, and to be copied to each of its accounts.
+    """
+    return once_per_listing(_summed(_by_hour(events, by)).join(listings(users, ACCOUNT), "id"))
 
 
 def billed_events(
@@ -58,8 +61,13 @@ def billed_events(
     """
     metered = events.select("id", "timestamp", "bytes").dropna()
     paired = balanced_join(metered, listings(users, ACCOUNT), "id", typical=typical)
-    return _billed(paired).select(*ACCOUNT, "timestamp", "bytes")
+    return once_per_listing(paired).select(*ACCOUNT, "timestamp", "bytes")
+
+
+def _by_hour(events: DataFrame, by: Sequence[str]) -> DataFrame:
+    hour = hour_start("timestamp").alias("timestamp")
+    return events.dropna(subset="timestamp").select("id", hour, *by, "bytes")
 
 
-def _billed(paired: DataFrame) -> DataFrame:
-    return paired.withColumn("bytes", F.col("bytes") * F.col("listings")).drop("listings")
+def _summed(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*rows.drop("bytes").columns).agg(F.sum("bytes").alias("bytes"))

@@ -44,8 +44,8 @@ def app_shares(events: DataFrame) -> DataFrame:
     )
     value, previous = F.col("value"), F.col("previous_value")
     return (
-        apps.withColumn("previous_value", F.max("value").over(day_earlier))
-        .join(hours, "timestamp")
+        apps.join(hours, "timestamp")
+        .withColumn("previous_value", F.max("value").over(day_earlier))
         .select(
             "app",
             "timestamp",

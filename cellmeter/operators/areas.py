@@ -19,7 +19,7 @@ from cellmeter.workspace import materialize
 def tracking_areas(events: DataFrame, areas: int = 8, tolerance: float = 0.05) -> DataFrame:
     """Each antenna's `area`, its load in `events`, its `handovers`, and how many leave the area.
 
-    No area is loaded more than `tolerance` above the mean, except by a single antenna.
+    No area is loaded more than `tolerance` above an even share, except by a single antenna.
     """
     loads = events.dropna(subset="antenna_id").groupBy("antenna_id").count()
     moves = materialize(handovers(events).groupBy("from_antenna", "to_antenna").count(), "moves")
@@ -47,7 +47,8 @@ def balanced_partition(
     """
     nodes = materialize(loads.toDF("node", "load"), "nodes")
     count, total = nodes.agg(F.count("*"), F.coalesce(F.sum("load"), F.lit(0))).first()
-    capacity = total / parts * (1 + tolerance)
+    fair_load = _fair_load(nodes, total, parts)
+    capacity = fair_load * (1 + tolerance)
 
     clusters = nodes.groupBy(F.xxhash64("node").alias("node")).agg(F.sum("load").alias("load"))
     links = links.toDF("source", "target", "weight").withColumns(
@@ -68,7 +69,15 @@ def balanced_partition(
         )
 
     founders = clusters.orderBy(F.desc("load"), "node").limit(parts).collect()
-    return _fill(members, dict(founders), total, parts)
+    return _fill(members, dict(founders), total, fair_load)
+
+
+def _fair_load(nodes: DataFrame, total: int, parts: int) -> float:
+    """The even share of the load, once each node that outweighs a share has a part to itself."""
+    for heaviest in nodes.orderBy(F.desc("load")).take(parts - 1):
+        if heaviest.load > total / parts:
+            total, parts = total - heaviest.load, parts - 1
+    return total / parts
 
 
 def _mergeable(links: DataFrame, clusters: DataFrame, capacity: float) -> DataFrame:
@@ -104,9 +113,9 @@ def _merges(links: DataFrame, clusters: DataFrame, capacity: float) -> DataFrame
     )
 
 
-def _fill(members: DataFrame, founders: dict[int, int], total: int, parts: int) -> DataFrame:
+def _fill(members: DataFrame, founders: dict[int, int], total: int, fair_load: float) -> DataFrame:
     """Give each founding cluster a part, and share out the other nodes by the room that is left."""
-    room = [max(total / parts - load, 0) for load in founders.values()]
+    room = [max(fair_load - load, 0) for load in founders.values()]
     scale = (total - sum(founders.values())) / (sum(room) or 1)
     cuts = F.lit([scale * filled for filled in itertools.accumulate(room[:-1])])
     founded = F.array_position(F.lit(list(founders)).cast("array<bigint>"), F.col("lineage")[0])

@@ -34,7 +34,7 @@ def is_over_quota(usage: str = "usage") -> Column:
 
 def hourly_usage(events: DataFrame, users: DataFrame) -> DataFrame:
     """Each account's bytes per UTC hour, as (email, usage, quota, timestamp)."""
-    return _sum_usage(billed_by_hour(events, listings(users, ACCOUNT)))
+    return _sum_usage(billed_by_hour(events, users))
 
 
 def exceeded_quotas(usage: DataFrame) -> DataFrame:
@@ -48,7 +48,7 @@ def hourly_usage_as_of(events: DataFrame, users: DataFrame, updates: DataFrame)
     That is the account of the device's latest update, none after a deletion, and those of `users`
     before its first update.
     """
-    timed = events.dropna(subset=["id", "timestamp"]).select("id", "timestamp", "bytes")
+    timed = materialize(_sum_unchanged_hours(events, updates), "device-hours")
     changes = updates.dropna(subset="id").select(
         "id", F.col("changed_at").alias("timestamp"), "update_id", "deleted", *ACCOUNT
     )
@@ -112,7 +112,7 @@ def monthly_statements(events: DataFrame, users: DataFrame) -> DataFrame:
     """Per account and UTC month: usage, peak hour, devices, and hours and bytes over quota."""
     # One aggregation yields both the month's hours and its devices, so events are read once.
     hours_and_devices = (
-        billed_by_hour(events, listings(users, ACCOUNT))
+        billed_by_hour(events, users)
         .withColumn("month", F.trunc(day_of("timestamp"), "month"))
         .groupingSets(
             [[*ACCOUNT, "month", "timestamp"], [*ACCOUNT, "month", "id"]],
@@ -199,7 +199,7 @@ def top_app_of_overages(events: DataFrame, users: DataFrame) -> DataFrame:
     """For each exceeded hour, the app with the most bytes; ties go to the first by name."""
     standing = F.struct(-F.col("bytes"), F.col("app").isNull(), "app")
     return (
-        billed_by_hour(events.dropna(subset="bytes"), listings(users, ACCOUNT), ["app"])
+        billed_by_hour(events.dropna(subset="bytes"), users, ["app"])
         .groupBy(*ACCOUNT_HOUR, "app")
         .agg(F.sum("bytes").alias("bytes"))
         .groupBy(*ACCOUNT_HOUR)
@@ -236,6 +236,23 @@ def rolling_peaks(events: DataFrame, users: DataFrame, seconds: int = HOUR) -> D
     )
 
 
+def _sum_unchanged_hours(events: DataFrame, updates: DataFrame) -> DataFrame:
+    """(id, timestamp, bytes) per hour, or per instant in the hours in which the id is updated."""
+
+    def device_hour(time: str) -> Column:
+        # If two hashes collide, an hour is merely kept in more detail than it needs.
+        return F.xxhash64("id", hour_start(time)).alias("device_hour")
+
+    timed = events.dropna(subset=["id", "timestamp"]).select("id", "timestamp", "bytes")
+    updated = updates.select(device_hour("changed_at"), F.lit(True).alias("updated")).distinct()
+    moment = F.when(F.col("updated"), F.col("timestamp")).otherwise(hour_start("timestamp"))
+    return (
+        balanced_join(timed.select("*", device_hour("timestamp")), updated, "device_hour", "left")
+        .groupBy("id", moment.alias("timestamp"))
+        .agg(F.sum("bytes").alias("bytes"))
+    )
+
+
 def _sum_usage(billed: DataFrame) -> DataFrame:
     return billed.groupBy(*ACCOUNT_HOUR).agg(F.sum("bytes").alias("usage")).select(*USAGE_COLUMNS)
 

@@ -2,12 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellmeter.functions.clock import HOUR
-from cellmeter.operators.accounts import billed_by_hour, listed_by_hour, listings
-from cellmeter.schemas import ACCOUNT
+from cellmeter.operators.accounts import listed_by_hour, once_per_listing
 
 # The `type` of a total, by the event column that it is grouped by.
 TOTAL_TYPES = {
@@ -29,12 +28,8 @@ def window_sums(events: DataFrame, dimensions: Sequence[str], seconds: int) -> D
     Each event is unpivoted to one row per dimension, so all dimensions share one scan, one
     shuffle and, on a stream, one state store.
     """
-    keys = [
-        F.struct(F.lit(TOTAL_TYPES[name]).alias("type"), F.col(name).alias("id"))
-        for name in dimensions
-    ]
     return (
-        events.select("timestamp", "bytes", F.inline(F.array(*keys)))
+        events.select("timestamp", "bytes", _unpivoted(dimensions))
         .groupBy(F.window("timestamp", f"{seconds} seconds"), "type", "id")
         .agg(F.sum("bytes").alias("value"))
     )
@@ -52,21 +47,24 @@ def hourly_totals(
     events: DataFrame, users: DataFrame, dimensions: Sequence[str] = HOURLY_DIMENSIONS
 ) -> DataFrame:
     """Hourly totals of the traffic of known users, as (timestamp, id, value, type)."""
-    return traffic_totals(billed_by_hour(events, listings(users), dimensions), dimensions, HOUR)
+    billed = once_per_listing(listed_by_hour(events, users, dimensions))
+    return traffic_totals(billed, dimensions, HOUR)
 
 
-def hourly_totals_and_usage(events: DataFrame, users: DataFrame) -> DataFrame:
-    """The `hourly_totals` and each account's hourly bytes, from one join and one aggregation.
+def hourly_sums(events: DataFrame, users: DataFrame) -> DataFrame:
+    """The `hourly_totals` per antenna, app and device, from one scan and one aggregation.
 
-    The columns are (timestamp, id, value, type, email, quota). An account's rows have no `type`.
+    Next to `value`, which counts an event once per listing, `bytes` counts it just once. The rows
+    per device can thus stand in for the events when usage is billed to accounts.
     """
-    groupings = [("timestamp", name) for name in HOURLY_DIMENSIONS] + [("timestamp", *ACCOUNT)]
-    types = [F.when(F.grouping(name) == 0, TOTAL_TYPES[name]) for name in HOURLY_DIMENSIONS]
     return (
-        billed_by_hour(events, listings(users, ACCOUNT), HOURLY_DIMENSIONS)
-        .groupingSets(groupings, "timestamp", *HOURLY_DIMENSIONS, *ACCOUNT)
-        .agg(F.sum("bytes").alias("value"), F.coalesce(*types).alias("type"))
-        .select("timestamp", F.coalesce(*HOURLY_DIMENSIONS).alias("id"), "value", "type", *ACCOUNT)
+        listed_by_hour(events, users, HOURLY_DIMENSIONS)
+        .select("timestamp", "bytes", "listings", _unpivoted(LIVE_DIMENSIONS))
+        .groupBy("timestamp", "id", "type")
+        .agg(
+            F.sum(F.col("bytes") * F.col("listings")).alias("value"),
+            F.sum("bytes").alias("bytes"),
+        )
     )
 
 
@@ -84,8 +82,17 @@ def reconcile_totals(events: DataFrame, users: DataFrame) -> DataFrame:
         "multiplied_bytes": F.greatest(matches - 1, F.lit(0)),
     }
     return (
-        listed_by_hour(events, listings(users), ["antenna_id"], how="left")
+        listed_by_hour(events, users, ["antenna_id"], how="left")
         .fillna(0, ["bytes", "listings"])
         .groupBy("antenna_id", "timestamp")
         .agg(*(F.sum(F.col("bytes") * weight).alias(name) for name, weight in weights.items()))
     )
+
+
+def _unpivoted(dimensions: Sequence[str]) -> Column:
+    """One row of `type` and `id` for each of the event columns `dimensions`."""
+    keys = [
+        F.struct(F.lit(TOTAL_TYPES[name]).alias("type"), F.col(name).alias("id"))
+        for name in dimensions
+    ]
+    return F.inline(F.array(*keys))

@@ -46,7 +46,7 @@ def idle_devices(events: DataFrame, users: DataFrame, start: datetime, end: date
     )
     registered = users.dropna(subset="id").select("id", *ACCOUNT).distinct()
     idle = F.col("last_seen").isNull() | in_period("last_seen", None, start)
-    return registered.join(seen, "id", "left").where(idle)
+    return balanced_join(registered, seen, "id", "left", typical=users).where(idle)
 
 
 def updated_ids(updates: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from cellmeter.plans.common_sql import (
 from cellmeter.plans.live import HOURLY_CUTS
 from cellmeter.plans.scratch import scratch_target
 from cellmeter.sources.dataset import Dataset
-from cellmeter.streaming import antennas, running, windows
+from cellmeter.streaming import antennas, running_totals, windows
 from cellmeter.streaming.replay import replay_in_deliveries
 from cellmeter.streaming.runner import run_outputs
 
@@ -28,7 +28,8 @@ def stream_enriched_app_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live 30-second totals per app, for known users only."""
     data = Dataset(spark, data_dir)
     target = scratch_target(spark)
-    run_outputs(spark, windows.known_app_totals(data.event_stream(), target, data.users()))
+    typical = decode_messages(data.messages())
+    run_outputs(spark, windows.known_app_totals(data.event_stream(), target, data.users(), typical))
     return target.store.read(tables.KNOWN_APP_TOTALS)
 
 
@@ -102,7 +103,7 @@ def stream_user_bytes_upsert(
 ) -> DataFrame:
     """Each device's 30-second totals, upserted after every delivery however late its events."""
     target = scratch_target(spark)
-    job = partial(running.running_device_totals, target=target)
+    job = partial(running_totals.device_totals, target=target)
     replay_in_deliveries(Dataset(spark, data_dir).messages(), cuts, job)
     return target.store.read(tables.RUNNING_DEVICE_TOTALS)
 
@@ -117,7 +118,7 @@ def stream_device_state(
 ) -> DataFrame:
     """The live table of where each device was last seen and how much it has moved."""
     target = scratch_target(spark)
-    job = partial(running.device_state, target=target)
+    job = partial(running_totals.device_state, target=target)
     replay_in_deliveries(Dataset(spark, data_dir).messages(), cuts, job)
     return target.store.read(tables.DEVICE_STATE)
 
@@ -139,7 +140,9 @@ def stream_quota_alerts(
     data = Dataset(spark, data_dir)
     target = scratch_target(spark)
     typical = decode_messages(data.messages())
-    job = partial(running.quota_alerts, target=target, users=data.users(), typical_events=typical)
+    job = partial(
+        running_totals.quota_alerts, target=target, users=data.users(), typical_events=typical
+    )
     replay_in_deliveries(data.messages(), cuts, job)
     return target.store.read(tables.QUOTA_ALERTS)
 

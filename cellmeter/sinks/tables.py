@@ -1,11 +1,14 @@
 """Writing streams to a table store, each micro-batch exactly once."""
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from cellmeter.files import Folder
 from cellmeter.store import Append, Change, Table, TableStore, Upsert
 
 
@@ -20,6 +23,14 @@ class StreamTarget:
         """The checkpoint folder of the stream that feeds `table`."""
         return f"{self.root}/table_checkpoints/{table.name}"
 
+    def late_limit(self, table: Table, batch_id: int) -> Column:
+        """The time by which Spark drops late rows in a batch: the watermark of the batch before."""
+        if batch_id == 0:
+            return F.timestamp_millis(F.lit(0))
+        checkpoint = Folder(self.store.spark, self.checkpoint(table))
+        _format, metadata, *_offsets = checkpoint.read_text(f"offsets/{batch_id - 1}").splitlines()
+        return F.timestamp_millis(F.lit(json.loads(metadata)["batchWatermarkMs"]))
+
     def appending(
         self,
         rows: DataFrame,

@@ -18,6 +18,7 @@ from collections import defaultdict
 from collections.abc import Callable, Sequence
 from contextlib import suppress
 from functools import partial
+from operator import attrgetter
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +29,9 @@ from cellmeter.schemas import BIGINT, schema_of
 from cellmeter.session import side_by_side
 from cellmeter.store.base import Change, Overwrite, Table, TableStore, Upsert
 
-_LEDGER_ENTRY = "table string, run bigint, overwrites boolean, by array<string>, keys_in string"
+_LEDGER_ENTRY = (
+    "commit string, table string, run bigint, overwrites boolean, by array<string>, keys_in string"
+)
 
 
 class ParquetStore(TableStore):
@@ -70,19 +73,24 @@ class ParquetStore(TableStore):
             merged = Overwrite(table, self._rows_of(table, entries).hint("rebalance"))
             self._publish([merged], f"{table.name}/compaction-{run}", run)
 
-    def obsolete_folders(self, table: Table) -> list[str]:
-        """The folders that an overwrite or compaction has superseded.
+    def obsolete_paths(self, table: Table) -> list[str]:
+        """The folders and ledger files that an overwrite or compaction has superseded.
 
         The store never deletes anything. These can go once the queries that read them have ended.
         """
         entries = self._entries_in_force(table)
         oldest = entries[0].run if entries and entries[0].overwrites else 0
-        return [
+        paths = [
             self._folder(table, part, run)
             for part in ("rows", "scope")
-            for run in sorted(self._runs_on_disk(table, part))
+            for run in self._runs_on_disk(table, part)
             if run < oldest
         ]
+        for tables in self._ledgers_of(table.name):
+            spent = [self._spent_commits(name) for name in tables.split("+")]
+            commits = [name for name in set.intersection(*spent) if name.startswith(f"{tables}/")]
+            paths += [f"{self._root.path}/{_ledger_file(commit)}" for commit in commits]
+        return sorted(paths)
 
     def _apply(self, changes: Sequence[Change], commit_id: str) -> bool:
         if self._root.has(_ledger_file(commit_id)):
@@ -96,7 +104,9 @@ class ParquetStore(TableStore):
         for change in changes:
             table = change.table
             writes.append(_writing(change.rows, self._folder(table, "rows", run), table.folders))
-            entry = {"table": table.name, "run": run, "overwrites": isinstance(change, Overwrite)}
+            entry = {"commit": commit_id, "table": table.name, "run": run}
+            if isinstance(change, Overwrite):
+                entry.update(overwrites=True)
             if isinstance(change, Upsert):
                 entry.update(by=list(change.by), keys_in="rows")
                 if change.scope is not None:
@@ -120,18 +130,25 @@ class ParquetStore(TableStore):
         return rows.select(*table.schema.names)
 
     def _entries_in_force(self, table: Table) -> list[Row]:
-        """The table's ledger entries from its last overwrite on, oldest first."""
-        ledgers = [
-            f"{self._root.path}/ledger/{tables}"
-            for tables in self._root.children("ledger")
-            if table.name in tables.split("+")
-        ]
+        """The table's ledger entries from its last overwrite on."""
+        entries = self._entries(table.name)
+        return entries[_last_overwrite(entries) :]
+
+    def _spent_commits(self, table_name: str) -> set[str]:
+        """The commits before the last overwrite, less the newest, which a stream may yet replay."""
+        entries = self._entries(table_name)
+        return {entry.commit for entry in entries[: _last_overwrite(entries)][:-1]}
+
+    def _entries(self, table_name: str) -> list[Row]:
+        """One entry per commit to the table, oldest first."""
+        ledgers = [f"{self._root.path}/ledger/{tables}" for tables in self._ledgers_of(table_name)]
         if not ledgers:
             return []
         ledger = self.spark.read.schema(_LEDGER_ENTRY).json(ledgers, mode="FAILFAST")
-        entries = ledger.where(F.col("table") == table.name).collect()
-        since = max((entry.run for entry in entries if entry.overwrites), default=0)
-        return sorted((e for e in entries if e.run >= since), key=lambda entry: entry.run)
+        return sorted(ledger.where(F.col("table") == table_name).collect(), key=attrgetter("run"))
+
+    def _ledgers_of(self, table_name: str) -> list[str]:
+        return [name for name in self._root.children("ledger") if table_name in name.split("+")]
 
     def _scan(self, table: Table, part: str, runs: Sequence[int]) -> DataFrame:
         return (
@@ -158,6 +175,10 @@ def _writing(rows: DataFrame, path: str, folders: Sequence[str] = ()) -> Callabl
     return partial(rows.write.partitionBy(*folders).parquet, path)
 
 
+def _last_overwrite(entries: Sequence[Row]) -> int:
+    return max((index for index, entry in enumerate(entries) if entry.overwrites), default=0)
+
+
 def _schema_file(table_name: str) -> str:
     return f"{table_name}/schema.json"
 

@@ -4,7 +4,6 @@ Each function takes a stream of events, as `decode_messages` yields it, and retu
 not started yet, to be combined freely and handed to `run_outputs`.
 """
 
-import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -12,12 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from cellmeter import tables
-from cellmeter.files import Folder
-from cellmeter.functions.clock import slot_of
+from cellmeter.functions.clock import plus_seconds, slot_start
 from cellmeter.operators.decode import complete_events, rejected_messages
 from cellmeter.operators.totals import LIVE_DELAY, LIVE_DIMENSIONS, LIVE_WINDOW, traffic_totals
 from cellmeter.schemas import EVENT_COLUMNS
-from cellmeter.sinks.archive import archive_sink
+from cellmeter.sinks.archive import archive_sink, gather_stragglers
 from cellmeter.sinks.tables import StreamTarget
 from cellmeter.store import Append, Table
 from cellmeter.workspace import cached, scratch_folder
@@ -37,7 +35,7 @@ def live_job(events: DataFrame, target: StreamTarget, table: Table = tables.LIVE
 
 def archive_all(events: DataFrame, target: StreamTarget) -> Outputs:
     """Archive every event, empty, late and repeated ones included."""
-    return [archive_sink(events, target.root, rebalance=True)]
+    return [archive_sink(gather_stragglers(events), target.root)]
 
 
 def archive_or_quarantine(messages: DataFrame, target: StreamTarget) -> Outputs:
@@ -82,12 +80,11 @@ def closed_totals_and_late_events(
     both = totals.select(F.struct("*").alias("total")).unionByName(
         events.select(F.struct(*EVENT_COLUMNS).alias("event")), allowMissingColumns=True
     )
-    checkpoint = Folder(events.sparkSession, target.checkpoint(table))
+    window_end = plus_seconds(slot_start("event.timestamp", LIVE_WINDOW), LIVE_WINDOW)
+    is_total = F.col("total").isNotNull()
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        window_end_millis = (slot_of("event.timestamp", LIVE_WINDOW) + 1) * LIVE_WINDOW * 1000
-        is_late = window_end_millis <= _late_limit_millis(checkpoint, batch_id)
-        is_total = F.col("total").isNotNull()
+        is_late = window_end <= target.late_limit(table, batch_id)
         with cached(batch.where(is_total | is_late)) as kept:
             target.commit_batch(
                 kept,
@@ -112,11 +109,3 @@ def console_totals(events: DataFrame, delay: int = LIVE_DELAY) -> Outputs:
             batch.show(truncate=False)
 
     return [totals.writeStream.option("checkpointLocation", checkpoint).foreachBatch(show)]
-
-
-def _late_limit_millis(checkpoint: Folder, batch_id: int) -> int:
-    """The watermark by which Spark drops late rows in a batch: that of the batch before."""
-    if batch_id == 0:
-        return 0
-    _format, metadata, *_offsets = checkpoint.read_text(f"offsets/{batch_id - 1}").splitlines()
-    return json.loads(metadata)["batchWatermarkMs"]

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellmeter import tables
+from cellmeter.functions.clock import HOUR, plus_seconds
 from cellmeter.operators.accounts import billed_events
 from cellmeter.operators.quota import ACCOUNT_HOUR, USAGE_COLUMNS, exceeded_quotas
 from cellmeter.operators.totals import traffic_totals
@@ -17,7 +18,7 @@ from cellmeter.store import Append
 from cellmeter.streaming.live import Outputs, waiting_for
 
 
-def running_device_totals(
+def device_totals(
     events: DataFrame, target: StreamTarget, delay: int | None = None
 ) -> Outputs:
     """Keep each device's 30-second totals current, upserting those that a delivery changes."""
@@ -71,6 +72,9 @@ def quota_alerts(
 
     def write(over_quota: DataFrame, batch_id: int) -> None:
         raised = target.store.read(tables.QUOTA_ALERTS)
+        if delay is not None:
+            closed_until = target.late_limit(tables.QUOTA_ALERTS, batch_id)
+            raised = raised.where(F.col("timestamp") > plus_seconds(closed_until, -HOUR))
         same = [over_quota[name].eqNullSafe(raised[name]) for name in ACCOUNT_HOUR]
         new = over_quota.join(raised, same, "left_anti").withColumn("delivery", F.lit(batch_id + 1))
         target.commit_batch(over_quota, batch_id, Append(tables.QUOTA_ALERTS, new))

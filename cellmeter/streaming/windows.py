@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from cellmeter import tables
 from cellmeter.functions.clock import MINUTE
-from cellmeter.operators.accounts import listings
+from cellmeter.operators.accounts import listings, once_per_listing
 from cellmeter.operators.activity import SESSION_GAP
 from cellmeter.operators.sketches import device_sketch
+from cellmeter.operators.skew import balanced_join
 from cellmeter.operators.totals import (
     LIVE_DELAY,
     LIVE_DIMENSIONS,
@@ -20,25 +21,21 @@ from cellmeter.streaming.live import Outputs, waiting_for
 
 
 def known_app_totals(
-    events: DataFrame, target: StreamTarget, users: DataFrame, delay: int = LIVE_DELAY
+    events: DataFrame,
+    target: StreamTarget,
+    users: DataFrame,
+    typical_events: DataFrame | None = None,
+    delay: int = LIVE_DELAY,
 ) -> Outputs:
     """30-second totals per app, with events paired with users as in the hourly job.
 
-    Only the closed sums per device and app are joined, so a hot device is a handful of rows.
+    The watermark comes before the join, so that unknown devices also move event time on.
+    `typical_events` show which devices to salt when the user table is too large to broadcast.
     """
-    device_sums = (
-        waiting_for(events.dropna(subset="id"), delay)
-        .groupBy(F.window("timestamp", f"{LIVE_WINDOW} seconds"), "id", "app")
-        .agg(F.sum("bytes").alias("bytes"))
-        .select(F.col("window.start").alias("timestamp"), "id", "app", "bytes")
-    )
-
-    def app_totals(closed: DataFrame) -> DataFrame:
-        paired = closed.join(listings(users), "id")
-        billed = paired.withColumn("bytes", F.col("bytes") * F.col("listings"))
-        return traffic_totals(billed, ["app"])
-
-    return [target.appending(device_sums, tables.KNOWN_APP_TOTALS, app_totals)]
+    identified = events.dropna(subset="id").select("timestamp", "id", "app", "bytes")
+    traffic = waiting_for(identified, delay)
+    known = once_per_listing(balanced_join(traffic, listings(users), "id", typical=typical_events))
+    return [target.appending(traffic_totals(known, ["app"]), tables.KNOWN_APP_TOTALS)]
 
 
 def sliding_antenna_load(

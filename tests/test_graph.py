@@ -74,10 +74,11 @@ def test_partition_recovers_planted_towns(spark):
     assert groups_of(rows_of(parts.drop("load"))) == set(map(frozenset, towns))
 
 
-def test_partition_shares_out_unlinked_nodes_evenly(spark):
-    loads = frame(spark, [(f"n{n}", 1) for n in range(90)], "node string, n bigint")
-    parts = balanced_partition(loads, frame(spark, [], EDGES), 3, 0.05)
-    assert rows_of(parts.groupBy("part").sum("load")) == [(0, 30), (1, 30), (2, 30)]
+def test_partition_shares_out_unlinked_nodes_evenly_beside_a_giant(spark):
+    loads = [("giant", 500), *((f"n{n}", 1) for n in range(90))]
+    nodes = frame(spark, loads, "node string, n bigint")
+    parts = balanced_partition(nodes, frame(spark, [], EDGES), 4, 0.05)
+    assert rows_of(parts.groupBy("part").sum("load")) == [(0, 500), (1, 30), (2, 30), (3, 30)]
 
 
 def checked_areas(spark, data_dir, count):

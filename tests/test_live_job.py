@@ -15,7 +15,7 @@ from cellmeter.sinks.archive import archive_path
 from cellmeter.sinks.tables import StreamTarget
 from cellmeter.sources.archive import read_archive
 from cellmeter.sources.streams import subscribe
-from cellmeter.streaming import live, running
+from cellmeter.streaming import live, running_totals
 from cellmeter.streaming.runner import run_outputs
 from tests.support import assert_same_rows, at, frame, rows_of
 
@@ -78,7 +78,7 @@ def test_a_batch_redone_after_a_crash_is_stored_once(monkeypatch, spark, topic,
 
 def test_upserted_totals_count_a_replayed_delivery_once(monkeypatch, spark, topic, target):
     topic.send(event("10:00:05", 1), event("12:00", 2))
-    outputs = running.running_device_totals(topic.events(), target)
+    outputs = running_totals.device_totals(topic.events(), target)
     run_until_a_crash_after_a_commit(monkeypatch, spark, target.store, outputs)
     topic.send(event("10:00:06", 4))
     run_outputs(spark, outputs)
@@ -142,7 +142,7 @@ def test_each_message_lands_in_the_archive_or_the_quarantine(spark, topic, targe
     assert_same_rows(set_aside, [(b"\xff", "unreadable"), (b'{"id": "d1"}', "incomplete")])
 
 
-def test_a_micro_batch_adds_one_file_to_a_quiet_hour(spark, topic, target):
+def test_a_micro_batch_adds_one_file_to_an_hour_of_stragglers(spark, topic, target):
     for size in range(6):
         topic.send(event("10:00", size), event("11:00", size))
     run_outputs(spark, live.archive_all(topic.events(), target))
@@ -153,7 +153,7 @@ def test_a_micro_batch_adds_one_file_to_a_quiet_hour(spark, topic, target):
 @pytest.mark.parametrize("delay", [None, 7200])
 def test_an_alert_is_raised_once_and_never_changed(monkeypatch, spark, topic, target, delay):
     users = frame(spark, [("d1", "Ana", None, 10)], USER)
-    outputs = running.quota_alerts(topic.events(), target, users, delay=delay)
+    outputs = running_totals.quota_alerts(topic.events(), target, users, delay=delay)
     topic.send(event("10:00", 10), event("10:01", -5))
     run_outputs(spark, outputs)
     topic.send(event("10:30", 1))

@@ -99,18 +99,20 @@ def test_a_parquet_reader_keeps_the_rows_that_it_started_with(store, counts):
     assert_same_rows(reader, [("old", 1)])
 
 
-def test_compaction_keeps_rows_and_labels_and_names_the_folders_it_frees(store, counts):
-    store.commit(Append(COUNTS, counts(("a", 1), ("b", 2))), label="job-1")
-    store.commit(Upsert(COUNTS, counts(("a", 3)), by=["key"]))
-    before = {Path(file.removeprefix("file:")).parent for file in store.read(COUNTS).inputFiles()}
-    assert store.obsolete_folders(COUNTS) == []
+def test_compaction_keeps_rows_and_labels_and_names_the_paths_it_frees(store, counts, tmp_path):
+    store.commit(Append(COUNTS, counts(("a", 1))), label="alone")
+    store.commit(Append(COUNTS, counts(("b", 2))), Append(OTHER, counts()), label="shared")
+    store.commit(Upsert(COUNTS, counts(("a", 3)), by=["key"]), label="newest")
+    before = set((tmp_path / "tables/counts/rows").iterdir())
+    assert store.obsolete_paths(COUNTS) == []
 
     store.compact(COUNTS)
-    store.commit(Append(COUNTS, counts(("a", 1))), label="job-1")
+    store.commit(Append(COUNTS, counts(("a", 3))), label="newest")
     assert_same_rows(store.read(COUNTS), [("a", 3), ("b", 2)])
     assert len(store.read(COUNTS).inputFiles()) == 1
-    assert set(map(Path, store.obsolete_folders(COUNTS))) == before
-    assert all(folder.exists() for folder in before)
+    obsolete = set(map(Path, store.obsolete_paths(COUNTS)))
+    assert obsolete == before | {tmp_path / "tables/ledger/counts/alone.json"}
+    assert all(path.exists() for path in obsolete)
 
 
 def test_a_database_table_is_read_whole_by_several_tasks(spark, jdbc_url):
