@@ -1,6 +1,7 @@
 """The `cellmeter` command: one subcommand per job."""
 
 import argparse
+import logging
 from collections.abc import Sequence
 
 from cellmeter.cli import batch, live, reports
@@ -16,4 +17,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     for module in (live, batch, reports):
         module.register(commands)
     args = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("cellmeter").setLevel(logging.INFO)
     args.run(build_session(), args)

@@ -17,7 +17,7 @@ from cellmeter.store import ParquetStore
 def register(commands) -> None:
     """Add the subcommands to the result of `add_subparsers`."""
     provision = add_command(commands, "provision", _provision)
-    provision.add_argument("--users", required=True, help="Parquet rows of the user table")
+    provision.add_argument("--users", required=True, help="Parquet, or a .csv file with a header")
 
     merge = add_command(commands, "merge-users", _merge_users)
     merge.add_argument("--updates", required=True, help="Parquet change log of the user table")
@@ -66,7 +66,11 @@ def register(commands) -> None:
 
 def _provision(spark: SparkSession, args: Namespace) -> None:
     """Create the tables that do not exist yet, and load the user table."""
-    rows = spark.read.schema(schemas.USER).parquet(args.users)
+    reader = spark.read.schema(schemas.USER)
+    if args.users.endswith(".csv"):
+        rows = reader.csv(args.users, header=True, enforceSchema=False, escape='"', mode="FAILFAST")
+    else:
+        rows = reader.parquet(args.users)
     users.provision(open_store(spark, args), rows, args.users_table)
 
 

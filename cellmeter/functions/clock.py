@@ -3,7 +3,7 @@
 Everything is computed from the epoch, so results do not depend on the session's time zone.
 """
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -59,12 +59,18 @@ def in_period(time: str, start: datetime | None, end: datetime | None) -> Column
     """Whether the column `time` lies in [start, end); a bound of None is open."""
     inside = F.lit(True)
     if start is not None:
-        inside &= F.col(time) >= F.lit(as_utc(start))
+        inside &= F.col(time) >= time_literal(start)
     if end is not None:
-        inside &= F.col(time) < F.lit(as_utc(end))
+        inside &= F.col(time) < time_literal(end)
     return inside
 
 
+def time_literal(moment: datetime) -> Column:
+    """`moment` as a constant. Unlike `lit`, this does not shift dates before 1583 by some days."""
+    since_epoch = as_utc(moment) - datetime.fromtimestamp(0, UTC)
+    return F.timestamp_micros(F.lit(since_epoch // timedelta(microseconds=1)))
+
+
 def as_utc(moment: datetime | str) -> datetime:
     """A datetime or ISO 8601 text as a UTC datetime; one without a zone is taken as UTC."""
     if isinstance(moment, str):

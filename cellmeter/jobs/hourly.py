@@ -1,5 +1,6 @@
 """The hourly job: totals, usage and exceeded quotas of archived hours."""
 
+import logging
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
@@ -8,7 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellmeter import tables
-from cellmeter.functions.clock import DAY, HOUR, hour_containing, hour_start, in_period, slot_of
+from cellmeter.functions.clock import (
+    DAY,
+    HOUR,
+    hour_containing,
+    hour_start,
+    in_period,
+    slot_of,
+    time_literal,
+)
 from cellmeter.operators.ordered import with_running_total
 from cellmeter.operators.quota import exceeded_quotas, hourly_usage
 from cellmeter.operators.skew import balanced_join
@@ -17,6 +26,9 @@ from cellmeter.sources.archive import read_archive, read_hour
 from cellmeter.store import Table, TableStore, Upsert
 from cellmeter.workspace import cached, materialize
 
+_log = logging.getLogger(__name__)
+
+# How much work a stopped backfill can lose: a few terabytes of archive.
 EVENTS_PER_COMMIT = 50_000_000_000
 
 
@@ -40,7 +52,7 @@ class HourlyJob:
         spark = self.store.spark
         events = read_hour(spark, self.archive_path, moment)
         hour = spark.range(1, numPartitions=1).select(
-            F.lit(hour_containing(moment)).alias("timestamp"),
+            time_literal(hour_containing(moment)).alias("timestamp"),
             F.lit(events.count()).cast("bigint").alias("events"),
         )
         self._replace(hour, events, users)
@@ -61,7 +73,8 @@ class HourlyJob:
             "pending-hours",
         )
         periods = _batches(pending, events_per_commit)
-        for start, end in periods:
+        for number, (start, end) in enumerate(periods, 1):
+            _log.info("backfilling %s to %s, batch %d of %d", start, end, number, len(periods))
             hours = pending.where(in_period("timestamp", start, end))
             events = read_archive(spark, self.archive_path, start, end)
             self._replace(hours, _in_hours(events, hours), users)

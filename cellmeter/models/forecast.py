@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellmeter.functions.clock import HOUR, in_period, plus_seconds
+from cellmeter.functions.clock import HOUR, in_period, plus_seconds, time_literal
 from cellmeter.workspace import materialize
 
 
@@ -17,7 +17,7 @@ def forecast_day(events: DataFrame, day: datetime, days: int = 7, reach: int = 2
     daily rhythm to the hour in question. A median ignores the rare huge transfers that would
     dominate a mean. Only apps with traffic on those days get a forecast.
     """
-    offset = F.floor((F.unix_seconds("timestamp") - F.unix_seconds(F.lit(day))) / HOUR)
+    offset = F.floor((F.unix_seconds("timestamp") - F.unix_seconds(time_literal(day))) / HOUR)
     hours = (
         events.where(in_period("timestamp", day - timedelta(days=days), day + timedelta(days=1)))
         .where(F.col("app").isNotNull() & (F.col("bytes") > 0))
@@ -47,7 +47,7 @@ def forecast_day(events: DataFrame, day: datetime, days: int = 7, reach: int = 2
         .withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
         .select(
             "app",
-            plus_seconds(F.lit(day), F.col("hour").cast("bigint") * HOUR).alias("timestamp"),
+            plus_seconds(time_literal(day), F.col("hour").cast("bigint") * HOUR).alias("timestamp"),
             bytes_at(F.col("hour")).alias("actual"),
             F.sort_array(F.transform(F.lit(lags), scaled_bytes))[len(lags) // 2].alias("forecast"),
         )

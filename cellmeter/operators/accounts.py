@@ -13,6 +13,8 @@ from cellmeter.functions.clock import hour_start
 from cellmeter.operators.skew import balanced_join, fits_broadcast
 from cellmeter.schemas import ACCOUNT
 
+_MAX_COPIES_PER_EVENT = 8
+
 
 def enrich(events: DataFrame, users: DataFrame) -> DataFrame:
     """One row per pair of an event and a user row, with the user's name, email and quota."""
@@ -44,12 +46,17 @@ def listed_by_hour(
 
 
 def billed_by_hour(events: DataFrame, users: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The `bytes` that each `id` adds to each of its accounts, per hour and event columns `by`.
+    """Rows whose `bytes` add up to what each `id` adds to each of its accounts.
 
-    Events are summed before the join, so that even a gateway has only a few rows per hour to be
-    shuffled, and to be copied to each of its accounts.
+    They have the hour as `timestamp`, and the event columns `by`. Unless the join is cheap, events
+    are summed first, so that even a gateway has only a few rows per hour to be shuffled, and to be
+    copied to each of its accounts.
     """
-    return once_per_listing(_summed(_by_hour(events, by)).join(listings(users, ACCOUNT), "id"))
+    listed, hourly = listings(users, ACCOUNT), _by_hour(events, by)
+    listed_often = listings(users).where(F.col("listings") > _MAX_COPIES_PER_EVENT)
+    if fits_broadcast(listed) and listed_often.isEmpty():
+        return once_per_listing(hourly.join(F.broadcast(listed), "id"))
+    return once_per_listing(_summed(hourly).join(listed, "id"))
 
 
 def billed_events(

@@ -26,21 +26,24 @@ def hot_hashes(rows: DataFrame, *hashes: Column) -> list[list[int]]:
     shuffled. The outcome steers how work is shared out, and never changes a result.
     """
     most = max_hot_keys(rows.sparkSession)
-    # A constant key comes first: its one value counts all the rows.
-    keys = [F.lit(0).cast("bigint"), *hashes]
-    sketches = [F.call_function("approx_top_k", key, F.lit(most), F.lit(4 * most)) for key in keys]
+    keys = [f"key_{number}" for number in range(len(hashes))]
+    sketches = [F.expr(f"approx_top_k({key}, {most}, {4 * most})") for key in keys]
+    # The count of all rows travels as one more item, which therefore leads the ranking.
+    everything = F.expr("array(named_struct('item', 0L, 'count', count(*)))")
     leaders = (
-        rows.groupBy(F.spark_partition_id())
-        .agg(F.array(*sketches).alias("sketches"))
+        rows.select(F.spark_partition_id(), *hashes)
+        .toDF("task", *keys)
+        .groupBy("task")
+        .agg(F.array(*sketches, everything).alias("sketches"))
         .select(F.posexplode("sketches").alias("key", "items"))
         .select("key", F.inline("items"))
         .groupBy("key", "item")
         .agg(F.sum("count").alias("rows"))
-        .orderBy(F.desc("rows"), "key")
+        .orderBy(F.desc("rows"))
         .take(1 + len(hashes) * most)
     )
     hot = [leader for leader in leaders if leader.rows * most >= leaders[0].rows]
-    return [[leader.item for leader in hot if leader.key == key] for key in range(1, len(keys))]
+    return [[leader.item for leader in hot if leader.key == key] for key in range(len(hashes))]
 
 
 def balanced_join(

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellmeter.functions.clock import HOUR
@@ -29,7 +29,7 @@ def window_sums(events: DataFrame, dimensions: Sequence[str], seconds: int) -> D
     shuffle and, on a stream, one state store.
     """
     return (
-        events.select("timestamp", "bytes", _unpivoted(dimensions))
+        _unpivoted(events, dimensions, "timestamp", "bytes")
         .groupBy(F.window("timestamp", f"{seconds} seconds"), "type", "id")
         .agg(F.sum("bytes").alias("value"))
     )
@@ -57,9 +57,9 @@ def hourly_sums(events: DataFrame, users: DataFrame) -> DataFrame:
     Next to `value`, which counts an event once per listing, `bytes` counts it just once. The rows
     per device can thus stand in for the events when usage is billed to accounts.
     """
+    listed = listed_by_hour(events, users, HOURLY_DIMENSIONS)
     return (
-        listed_by_hour(events, users, HOURLY_DIMENSIONS)
-        .select("timestamp", "bytes", "listings", _unpivoted(LIVE_DIMENSIONS))
+        _unpivoted(listed, LIVE_DIMENSIONS, "timestamp", "bytes", "listings")
         .groupBy("timestamp", "id", "type")
         .agg(
             F.sum(F.col("bytes") * F.col("listings")).alias("value"),
@@ -89,10 +89,7 @@ def reconcile_totals(events: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
-def _unpivoted(dimensions: Sequence[str]) -> Column:
-    """One row of `type` and `id` for each of the event columns `dimensions`."""
-    keys = [
-        F.struct(F.lit(TOTAL_TYPES[name]).alias("type"), F.col(name).alias("id"))
-        for name in dimensions
-    ]
-    return F.inline(F.array(*keys))
+def _unpivoted(events: DataFrame, dimensions: Sequence[str], *kept: str) -> DataFrame:
+    """The columns `kept` with a `type` and an `id`, once for each of the `dimensions`."""
+    keys = [F.col(name).alias(TOTAL_TYPES[name]) for name in dimensions]
+    return events.select(*kept, *keys).unpivot(kept, None, "type", "id")

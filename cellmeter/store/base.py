@@ -1,5 +1,6 @@
 """What the jobs need from a table store, whichever one it is."""
 
+import logging
 import re
 import uuid
 from abc import ABC, abstractmethod
@@ -10,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+_log = logging.getLogger(__name__)
+
 _TABLE_NAME = re.compile(r"[A-Za-z]\w*(\.[A-Za-z]\w*)?", re.ASCII)
 _LABEL = re.compile(r"[A-Za-z0-9][\w-]{0,199}", re.ASCII)
 
@@ -115,7 +118,9 @@ class TableStore(ABC):
         for change in changes:
             self.create(change.table)
         tables = "+".join(sorted(change.table.name for change in changes))
-        return self._apply(changes, f"{tables}/{label}")
+        applied = self._apply(changes, f"{tables}/{label}")
+        _log.info("%s %s to %s", "committed" if applied else "had already committed", label, tables)
+        return applied
 
     @abstractmethod
     def _apply(self, changes: Sequence[Change], commit_id: str) -> bool:

@@ -1,5 +1,7 @@
 """The batch jobs can be repeated, stopped and resumed. The users are made up."""
 
+from datetime import UTC, datetime
+
 import pytest
 
 from cellmeter import tables
@@ -90,6 +92,14 @@ def test_a_backfill_redoes_the_hours_that_have_gained_events(store, archive, use
     assert_same_rows(job.summary(), [*redone, SUMMARY[1]])
 
 
+def test_a_backfill_reaches_both_ends_of_the_calendar(store, archive, users):
+    hours = [datetime(1, 1, 1, tzinfo=UTC), datetime(9999, 12, 31, 23, tzinfo=UTC)]
+    write_rows(archive / "wrong.parquet", [(hour, "d1", "a1", 1, "web") for hour in hours], EVENT)
+    job = HourlyJob(store, str(archive))
+    job.backfill(users)
+    assert_same_rows(job.summary(), SUMMARY + [(hour, 1, 1, 1, 1, 0, 1) for hour in hours])
+
+
 def test_overlapping_merges_of_messages_equal_a_full_recomputation(spark, any_store, users):
     late = [(at(f"{13 + n % 4}:30"), "d1", f"a{n % 2}", 2**n, None) for n in range(6)]
     offsets = [0, 1, 63, 64, 127, 2**40]

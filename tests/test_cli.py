@@ -83,6 +83,14 @@ def test_backfill_and_corrections(capsys, cellmeter, check, store):
     check(store.read(tables.USERS), users.USER_UPSERT_SQL)
 
 
+def test_users_can_be_seeded_from_a_csv_file(cellmeter, store, tmp_path):
+    made_up_users = 'id,name,email,quota\nd1,"Doe, ""Jo""",jo@example.com,5000\nd2,,,\n'
+    (tmp_path / "users.csv").write_text(made_up_users)
+    cellmeter("provision --store {out}/tables --users {out}/users.csv")
+    expected = [("d1", 'Doe, "Jo"', "jo@example.com", 5000), ("d2", None, None, None)]
+    assert_same_rows(store.read(tables.USERS), expected)
+
+
 def test_antenna_summaries(cellmeter, check, store):
     cellmeter(
         "summarize-antennas --store {out}/tables --readings {data}/antenna_metrics.parquet"

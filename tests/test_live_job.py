@@ -86,6 +86,14 @@ def test_upserted_totals_count_a_replayed_delivery_once(monkeypatch, spark, topi
     assert_same_rows(stored, [(at("10:00"), 5), (at("12:00"), 2)])
 
 
+def test_batches_of_a_new_checkpoint_are_not_taken_for_replays(spark, topic, store, tmp_path):
+    topic.send(event("10:00", 1), event("10:05", 2))
+    for root in ("old", "new"):
+        target = StreamTarget(str(tmp_path / root), store)
+        run_outputs(spark, live.closed_totals(topic.events(), target))
+    assert_same_rows(antenna_totals(target), [(at("10:00"), 1)] * 2)
+
+
 def test_a_failed_output_stops_an_endless_job(spark, topic, target):
     def fail(_batch, _batch_id):
         raise RuntimeError("no database")

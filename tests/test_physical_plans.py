@@ -4,8 +4,10 @@ import re
 
 import pytest
 
+from cellmeter.operators.quota import hourly_usage
 from cellmeter.plans.catalog import PLANS
-from tests.support import physical_plan
+from cellmeter.schemas import EVENT, USER
+from tests.support import assert_same_rows, at, frame, physical_plan
 
 
 def archive_columns(plan):
@@ -39,3 +41,12 @@ def test_events_are_summed_before_they_are_shuffled_to_a_large_user_table(spark,
     plan = physical_plan(PLANS["quota_exceeded_hourly"](spark, sample_dir))
     assert "Broadcast" not in plan
     assert plan.index("partial_sum(bytes") < plan.index(") SortMergeJoin")
+
+
+def test_events_are_summed_before_they_are_copied_to_many_accounts(spark):
+    events = frame(spark, [(at("10:30"), "hub", "a1", 2, "web")] * 100, EVENT)
+    users = frame(spark, [("hub", None, None, quota) for quota in range(50)], USER)
+    usage = hourly_usage(events, users)
+    plan = physical_plan(usage)
+    assert plan.index("partial_sum(bytes") < plan.index(") BroadcastHashJoin")
+    assert_same_rows(usage, [(None, 200, quota, at("10:00")) for quota in range(50)])
