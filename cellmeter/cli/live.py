@@ -12,7 +12,7 @@ from cellmeter.sinks.tables import StreamTarget
 from cellmeter.sources.archive import read_archive
 from cellmeter.sources.streams import stream_parquet, subscribe
 from cellmeter.streaming import antennas, live, running_totals, windows
-from cellmeter.streaming.runner import run_outputs
+from cellmeter.streaming.runner import Outputs, run_outputs
 
 _ARCHIVES = ("all", "complete", "distinct", "none")
 _TOTALS = {"drop": live.closed_totals, "keep": live.closed_totals_and_late_events}
@@ -93,7 +93,7 @@ def _live(spark: SparkSession, args: Namespace) -> None:
     run_outputs(spark, outputs, None if args.once else args.every)
 
 
-def _archive(messages: DataFrame, target: StreamTarget, args: Namespace) -> live.Outputs:
+def _archive(messages: DataFrame, target: StreamTarget, args: Namespace) -> Outputs:
     match args.archive:
         case "all":
             return live.archive_all(decode_messages(messages), target)
@@ -105,7 +105,7 @@ def _archive(messages: DataFrame, target: StreamTarget, args: Namespace) -> live
             return []
 
 
-def _extra(name: str, events: DataFrame, target: StreamTarget, args: Namespace) -> live.Outputs:
+def _extra(name: str, events: DataFrame, target: StreamTarget, args: Namespace) -> Outputs:
     spark = events.sparkSession
 
     def path(option: str) -> str:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cellmeter.operators.graph import in_both_directions, relabel_ends, undirected
 from cellmeter.operators.mobility import handovers
 from cellmeter.operators.ordered import with_running_total
+from cellmeter.operators.skew import balanced_join
 from cellmeter.workspace import materialize
 
 
@@ -60,13 +61,10 @@ def balanced_partition(
         links = materialize(_mergeable(links, clusters, capacity), "borders")
         if links.isEmpty():
             break
-        merges = materialize(_merges(links, clusters, capacity), "merges")
+        merges = _merges(links, clusters, capacity)
         links = relabel_ends(links, merges)
         clusters = merges.groupBy(F.col("label").alias("node")).agg(F.sum("load").alias("load"))
-        parents = merges.select(F.col("node").alias("child"), "label")
-        members = members.join(parents, F.col("lineage")[0] == F.col("child")).select(
-            "node", "load", F.concat(F.array("label"), "lineage").alias("lineage")
-        )
+        members = materialize(_extend_lineages(members, merges), "members")
 
     founders = clusters.orderBy(F.desc("load"), "node").limit(parts).collect()
     return _fill(members, dict(founders), total, fair_load)
@@ -84,7 +82,7 @@ def _mergeable(links: DataFrame, clusters: DataFrame, capacity: float) -> DataFr
     """The summed weight between each two linked clusters that would fit into one part."""
     borders = undirected(links).groupBy("source", "target").agg(F.sum("weight").alias("weight"))
     for end in ("source", "target"):
-        borders = borders.join(clusters.toDF(end, f"{end}_load"), end)
+        borders = balanced_join(borders, clusters.toDF(end, f"{end}_load"), end)
     fits = F.col("source_load") + F.col("target_load") <= capacity
     return borders.where(fits).select("source", "target", "weight")
 
@@ -103,14 +101,22 @@ def _merges(links: DataFrame, clusters: DataFrame, capacity: float) -> DataFrame
         .select("node", "best.link", "best.target")
     )
     gatherings = choices.select(F.col("node").alias("target"), F.col("link").alias("gathering"))
-    gathered = clusters.join(choices.join(gatherings, "target"), "node", "left").withColumn(
-        "gathering", F.coalesce("gathering", "node")
-    )
-    weights = gathered.groupBy("gathering").agg(F.sum("load").alias("gathered_load"))
-    joins = (F.col("gathered_load") <= capacity) | (F.col("link") == F.col("gathering"))
-    return gathered.join(weights, "gathering").select(
-        "node", "load", F.when(joins, F.col("gathering")).otherwise(F.col("node")).alias("label")
+    gathered = materialize(
+        clusters.join(balanced_join(choices, gatherings, "target"), "node", "left"), "gatherings"
     )
+    weights = gathered.dropna(subset="gathering").groupBy("gathering").sum("load")
+    # Each of these outweighs a part, so there are fewer of them than parts.
+    too_heavy = [row.gathering for row in weights.where(F.col("sum(load)") > capacity).collect()]
+    gathering = F.col("gathering")
+    joined = F.when(~gathering.isin(too_heavy) | (F.col("link") == gathering), gathering)
+    return gathered.select("node", "load", F.coalesce(joined, "node").alias("label"))
+
+
+def _extend_lineages(members: DataFrame, merges: DataFrame) -> DataFrame:
+    children = members.withColumn("child", F.col("lineage")[0])
+    parents = merges.select(F.col("node").alias("child"), "label")
+    lineage = F.concat(F.array("label"), "lineage").alias("lineage")
+    return balanced_join(children, parents, "child").select("node", "load", lineage)
 
 
 def _fill(members: DataFrame, founders: dict[int, int], total: int, fair_load: float) -> DataFrame:

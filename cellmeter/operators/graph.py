@@ -84,8 +84,8 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
     """
     flows = materialize(_flows(edges), "flows")
     (hubs,) = hot_hashes(flows, F.xxhash64("source"))
-    scores = flows.where(F.col("equal_part") > 0).select("source", "equal_part")
-    received = damping * F.col("score") * F.col("share") + (1 - damping) * F.col("equal_part")
+    scores = flows.where(F.col("base") > 0).select("source", "base")
+    received = damping * F.col("score") * F.col("share") + (1 - damping) * F.col("base")
     for iteration in range(1, iterations + 1):
         scores = (
             salted_join(flows, scores.toDF("source", "score"), "source", hubs)
@@ -103,29 +103,30 @@ def _flows(edges: DataFrame) -> DataFrame:
     The nodes without outgoing edges act through one pool, which receives a copy of whatever they
     receive and hands it on to all nodes. A step is thus one join, with no global sum to wait for.
     Nodes are wrapped in structs, so that the pool, whose node is null, is a key like any other.
-    Each has a loop of share zero that carries its `equal_part` of the total score.
+    Each has a loop of share zero that carries the score it starts with, its `base`.
     """
     edges = materialize(edges.toDF("source", "target", "weight"), "edges")
     ends = edges.select("source", "weight").unionByName(
         edges.select(F.col("target").alias("source")), allowMissingColumns=True
     )
     nodes = materialize(ends.groupBy("source").agg(F.sum("weight").alias("outgoing")), "nodes")
-    equal_part = F.lit(1 / max(nodes.count(), 1))
+    one_nth = F.lit(1 / max(nodes.count(), 1))
+    source, target, pool, zero = F.col("source"), F.col("target"), F.lit(None), F.lit(0.0)
 
-    along_edges = balanced_join(edges, nodes, "source").select(
-        "source", "target", (F.col("weight") / F.col("outgoing")).alias("share")
-    )
-    from_pool = nodes.select(F.lit(None), "source", equal_part)
-    loops = nodes.select("source", "source", F.lit(0.0), equal_part)
-    flows = along_edges.union(from_pool).withColumn("equal_part", F.lit(0.0)).union(loops)
+    share = F.col("weight") / F.col("outgoing")
+    along_edges = balanced_join(edges, nodes, "source").select(source, target, share, zero)
+    from_pool = nodes.select(pool, source, one_nth, zero)
+    loops = nodes.select(source, source, zero, one_nth)
+    flows = along_edges.union(from_pool).union(loops).toDF("source", "target", "share", "base")
 
-    dead_ends = nodes.where(F.col("outgoing").isNull()).select(F.col("source").alias("target"))
+    dead_ends = nodes.where(F.col("outgoing").isNull()).select(source.alias("target"))
+    into_dead_ends = balanced_join(flows, dead_ends, "target", typical=edges)
     # The copy of a dead end's loop is a loop of the pool.
-    to_pool = balanced_join(flows, dead_ends, "target", typical=edges).select(
-        F.when(F.col("equal_part") == 0, F.col("source")), F.lit(None), "share", "equal_part"
-    )
+    sender = F.when(source == target, pool).otherwise(source)
+    to_pool = into_dead_ends.select(sender, pool, "share", "base")
+
     keys = [F.struct(F.col(end).alias("node")).alias(end) for end in ("source", "target")]
-    sums = [F.sum(name).alias(name) for name in ("share", "equal_part")]
+    sums = [F.sum(name).alias(name) for name in ("share", "base")]
     return flows.union(to_pool).groupBy(*keys).agg(*sums)
 
 

@@ -1,6 +1,7 @@
 """Estimates from mergeable summaries of fixed size, so that no task shuffles raw ids or values."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,11 @@ from cellmeter.functions.clock import day_of
 # HyperLogLog with 2^12 buckets: at most 4 KB per sketch and a standard error of 1.6%.
 _SKETCH_BITS = 12
 
+# A KLL sketch of this size takes at most 400 KB, and is off by under 0.02% of the ranks.
+_QUANTILE_SKETCH_SIZE = 16_384
+
+_SKETCHES_PER_MERGE = 1000
+
 
 def device_sketch() -> Column:
     """Aggregate the `id` column into a HyperLogLog sketch."""
@@ -50,18 +56,19 @@ def app_reach(sketches: DataFrame) -> DataFrame:
     )
 
 
-def event_size_quantiles(events: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """The median, p95 and p99 of bytes per app, each within 1/`accuracy` of its true rank."""
-    percents = (50, 95, 99)
-    quantiles = F.percentile_approx("bytes", [percent / 100 for percent in percents], accuracy)
-    return (
-        events.dropna(subset="bytes")
-        .groupBy("app")
-        .agg(
-            F.count("*").alias("events"),
-            *(quantiles[index].alias(f"p{percent}") for index, percent in enumerate(percents)),
-        )
+def event_size_quantiles(events: DataFrame, percents: Sequence[int] = (50, 95, 99)) -> DataFrame:
+    """Per app, its exact `events` and estimated percentiles of their bytes, such as `p50`."""
+    sizes = _summarize(
+        events.dropna(subset="bytes"),
+        "app",
+        sketch=F.kll_sketch_agg_bigint("bytes", _QUANTILE_SKETCH_SIZE),
+        merge=F.kll_merge_agg_bigint("sketch", _QUANTILE_SKETCH_SIZE),
     )
+    quantiles = [
+        F.kll_sketch_get_quantile_bigint("sketch", F.lit(percent / 100)).alias(f"p{percent}")
+        for percent in percents
+    ]
+    return sizes.select("app", "events", *quantiles)
 
 
 def heavy_devices(events: DataFrame, share: float = 0.002) -> DataFrame:
@@ -70,13 +77,29 @@ def heavy_devices(events: DataFrame, share: float = 0.002) -> DataFrame:
     A frequent-items sketch that tracks k items miscounts by less than 3/k of the events, which
     here is under a quarter of `share`; the cut is made at three quarters.
     """
-    cut = 0.75 * share
-    frequent = F.expr(f"approx_top_k(id, {math.ceil(2 / share)}, {math.ceil(16 / share)})")
+    tracked, reported = math.ceil(16 / share), math.ceil(2 / share)
+    days = _summarize(
+        events.dropna(subset=["timestamp", "id"]).withColumn("day", day_of("timestamp")),
+        "day",
+        sketch=F.expr(f"approx_top_k_accumulate(id, {tracked})"),
+        merge=F.expr(f"approx_top_k_combine(sketch, {tracked})"),
+    )
+    frequent = F.inline(F.expr(f"approx_top_k_estimate(sketch, {reported})"))
+    return (
+        days.select("day", F.col("events").alias("day_events"), frequent.alias("id", "estimate"))
+        .where(F.col("estimate") >= 0.75 * share * F.col("day_events"))
+        .select("day", "id", "day_events", F.col("estimate").alias("events"))
+    )
+
+
+def _summarize(rows: DataFrame, key: str, sketch: Column, merge: Column) -> DataFrame:
+    """The `events` and one large `sketch` per key.
+
+    The sketches of the scanning tasks are merged in two steps, as there may be a million of them.
+    """
     return (
-        events.dropna(subset=["timestamp", "id"])
-        .groupBy(day_of("timestamp").alias("day"))
-        .agg(F.count("*").alias("day_events"), frequent.alias("frequent"))
-        .select("day", "day_events", F.inline("frequent").alias("id", "events"))
-        .where(F.col("events") >= cut * F.col("day_events"))
-        .select("day", "id", "day_events", "events")
+        rows.groupBy(key, F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE))
+        .agg(F.count("*").alias("events"), sketch.alias("sketch"))
+        .groupBy(key)
+        .agg(F.sum("events").alias("events"), merge.alias("sketch"))
     )

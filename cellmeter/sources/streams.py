@@ -14,7 +14,8 @@ def subscribe(
 
     A job without a checkpoint starts at the newest offset. `options` go to Spark's Kafka source,
     such as `maxOffsetsPerTrigger`, or `minPartitions` to split a crowded topic partition. The
-    session needs the `spark-sql-kafka-0-10` package.
+    session needs the `spark-sql-kafka-0-10` package. `arrived_at` is the broker's own time only if
+    the topic is set to `LogAppendTime`.
     """
     source = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": "latest"}
     records = spark.readStream.load(format="kafka", **{**source, **(options or {})})

@@ -14,7 +14,8 @@ from cellmeter.operators.antenna_health import (
 from cellmeter.operators.totals import LIVE_DELAY
 from cellmeter.schemas import MESSAGE_POSITION
 from cellmeter.sinks.tables import StreamTarget
-from cellmeter.streaming.live import Outputs, waiting_for
+from cellmeter.streaming.runner import Outputs
+from cellmeter.streaming.state import thin_out_copies, waiting_for
 
 
 def location_devices(
@@ -57,7 +58,7 @@ def traffic_after_errors(
     )
     first_slot = slot_of("error_at", seconds)
     errors = (
-        waiting_for(error_readings(readings), delay)
+        waiting_for(thin_out_copies(error_readings(readings)), delay)
         .dropDuplicates()
         .select(F.col("id").alias("error_antenna"), F.col("timestamp").alias("error_at"))
         .withColumn("error_slot", F.explode(F.array(first_slot, first_slot + 1)))

@@ -8,7 +8,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from cellmeter import tables
 from cellmeter.functions.clock import plus_seconds, slot_start
@@ -18,15 +17,10 @@ from cellmeter.schemas import EVENT_COLUMNS
 from cellmeter.sinks.archive import archive_sink, gather_stragglers
 from cellmeter.sinks.tables import StreamTarget
 from cellmeter.store import Append, Table
+from cellmeter.streaming.runner import Outputs
+from cellmeter.streaming.state import thin_out_copies, waiting_for
 from cellmeter.workspace import cached, scratch_folder
 
-Outputs = list[DataStreamWriter]
-
-
-def waiting_for(rows: DataFrame, delay: int | None) -> DataFrame:
-    """Wait `delay` seconds of event time for late rows; None waits, and keeps state, for ever."""
-    return rows if delay is None else rows.withWatermark("timestamp", f"{delay} seconds")
-
 
 def live_job(events: DataFrame, target: StreamTarget, table: Table = tables.LIVE_TOTALS) -> Outputs:
     """The standard pair of outputs: the archive, and the totals per antenna, device and app."""
@@ -44,14 +38,21 @@ def archive_or_quarantine(messages: DataFrame, target: StreamTarget) -> Outputs:
     return [*archive_all(complete_events(messages), target), quarantine]
 
 
-def archive_once(events: DataFrame, target: StreamTarget, delay: int | None = None) -> Outputs:
+def archive_once(events: DataFrame, target: StreamTarget, memory: int | None = None) -> Outputs:
     """Archive each distinct event that has a time and an id once, however often it is sent.
 
-    Without a `delay`, every event is remembered for ever. With one, events are forgotten after
-    that many seconds, and any that arrive later are dropped.
+    No event is too late. Events are remembered for ever, or for `memory` seconds after the job saw
+    them; a resend that comes later than that may be archived again.
     """
-    identified = events.select(*EVENT_COLUMNS).dropna(subset=["timestamp", "id"])
-    return [archive_sink(waiting_for(identified, delay).dropDuplicates(), target.root)]
+    thinned = thin_out_copies(events.select(*EVENT_COLUMNS).dropna(subset=["timestamp", "id"]))
+    if memory is None:
+        return [archive_sink(thinned.dropDuplicates(), target.root)]
+    distinct = (
+        thinned.withColumn("seen_at", F.current_timestamp())
+        .withWatermark("seen_at", f"{memory} seconds")
+        .dropDuplicatesWithinWatermark(list(EVENT_COLUMNS))
+    )
+    return [archive_sink(distinct, target.root)]
 
 
 def closed_totals(

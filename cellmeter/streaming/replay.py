@@ -5,20 +5,17 @@ from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 
 from cellmeter.functions.clock import as_utc, in_period
 from cellmeter.operators.decode import decode_messages
 from cellmeter.schemas import MESSAGE
 from cellmeter.sources.streams import stream_parquet
-from cellmeter.streaming.runner import run_outputs
+from cellmeter.streaming.runner import Outputs, run_outputs
 from cellmeter.workspace import scratch_folder
 
 
 def replay_in_deliveries(
-    messages: DataFrame,
-    cuts: Sequence[datetime | str],
-    job: Callable[[DataFrame], Sequence[DataStreamWriter]],
+    messages: DataFrame, cuts: Sequence[datetime | str], job: Callable[[DataFrame], Outputs]
 ) -> None:
     """Split stored messages at the arrival times `cuts`, and run `job` on the events of each part.
 

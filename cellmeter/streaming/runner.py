@@ -1,6 +1,6 @@
 """Running several outputs of a stream side by side, as one job."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import SparkSession
@@ -8,6 +8,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cellmeter.session import default_settings, runs_on_one_machine
 
+# Writers of streams that are set up, but not started yet.
+Outputs = list[DataStreamWriter]
+
 STREAM_DEFAULTS = {
     # State grows with the number of devices, so it is kept off the heap and saved as changes.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -25,9 +28,7 @@ STREAM_DEFAULTS = {
 _MIN_CLUSTER_STATE_PARTITIONS = 200
 
 
-def run_outputs(
-    spark: SparkSession, outputs: Sequence[DataStreamWriter], every: str | None = None
-) -> None:
+def run_outputs(spark: SparkSession, outputs: Outputs, every: str | None = None) -> None:
     """Run outputs until they have handled what is waiting, or without end at the interval `every`.
 
     If one of them fails, the others are stopped and its error is raised.
@@ -39,7 +40,7 @@ def run_outputs(
 
 @contextmanager
 def running(
-    spark: SparkSession, outputs: Sequence[DataStreamWriter], every: str | None = None
+    spark: SparkSession, outputs: Outputs, every: str | None = None
 ) -> Iterator[list[StreamingQuery]]:
     """Start the outputs, yield their queries, and stop all of them when the block ends."""
     trigger = {"processingTime": every} if every else {"availableNow": True}

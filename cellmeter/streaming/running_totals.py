@@ -15,7 +15,8 @@ from cellmeter.operators.totals import traffic_totals
 from cellmeter.schemas import ACCOUNT, MESSAGE_POSITION
 from cellmeter.sinks.tables import StreamTarget
 from cellmeter.store import Append
-from cellmeter.streaming.live import Outputs, waiting_for
+from cellmeter.streaming.runner import Outputs
+from cellmeter.streaming.state import waiting_for
 
 
 def device_totals(

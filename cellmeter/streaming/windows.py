@@ -17,7 +17,8 @@ from cellmeter.operators.totals import (
     window_sums,
 )
 from cellmeter.sinks.tables import StreamTarget
-from cellmeter.streaming.live import Outputs, waiting_for
+from cellmeter.streaming.runner import Outputs
+from cellmeter.streaming.state import waiting_for
 
 
 def known_app_totals(

@@ -16,7 +16,7 @@ from cellmeter.sinks.tables import StreamTarget
 from cellmeter.sources.archive import read_archive
 from cellmeter.sources.streams import subscribe
 from cellmeter.streaming import live, running_totals
-from cellmeter.streaming.runner import run_outputs
+from cellmeter.streaming.runner import run_outputs, running
 from tests.support import assert_same_rows, at, frame, rows_of
 
 
@@ -133,13 +133,21 @@ def test_a_guarded_job_outlives_a_clock_that_is_a_year_ahead(spark, topic, targe
     assert_same_rows(antenna_totals(target), [(at("10:00"), 3)])
 
 
-@pytest.mark.parametrize(("delay", "very_late"), [(None, [event("08:00", 2)]), (60, [])])
-def test_a_resend_after_a_restart_is_not_archived_again(spark, topic, target, delay, very_late):
+@pytest.mark.parametrize("memory", [None, 600])
+def test_a_resend_is_not_archived_again_but_a_late_event_is(spark, topic, target, memory):
     resent = b'{"app": "web", "bytes": 1, "antenna_id": "a1", "id": "d1", "timestamp": 1670493600}'
     for delivery in ([event("10:00", 1)] * 2, [resent, event("08:00", 2), b'{"id": "d1"}']):
         topic.send(*delivery)
-        run_outputs(spark, live.archive_once(topic.events(), target, delay))
-    assert_same_rows(archived(target), [event("10:00", 1), *very_late])
+        run_outputs(spark, live.archive_once(topic.events(), target, memory))
+    assert_same_rows(archived(target), [event("10:00", 1), event("08:00", 2)])
+
+
+def test_a_flood_of_copies_is_thinned_out_before_it_reaches_the_state(spark, topic, target):
+    topic.send(*[event("10:00", 1)] * 3000, event("10:00", None), event("10:00", None))
+    with running(spark, live.archive_once(topic.events(), target)) as (query,):
+        query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] == 0
+    assert_same_rows(archived(target), [event("10:00", 1), event("10:00", None)])
 
 
 def test_each_message_lands_in_the_archive_or_the_quarantine(spark, topic, target):
