@@ -1,8 +1,30 @@
-"""Small-file access on whichever file system Spark is configured for (local, HDFS, S3, ...)."""
+"""Files and folders on whichever file system Spark is configured for (local, HDFS, S3, ...)."""
 
 import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from cellmeter.session import default_settings, estimated_bytes
+
+_MIN_FILE_BYTES, _MAX_FILE_BYTES = 2 * 2**20, 256 * 2**20
+
+# Spark merges and splits whole shuffle partitions, so subfolders should rarely share one.
+_PARTITIONS_TO_REBALANCE = 2000
+
+
+def write_partitioned(rows: DataFrame, path: str, folders: Sequence[str]) -> None:
+    """Write Parquet to a new folder, with subfolders by the columns `folders`.
+
+    A small subfolder gets one file, and a crowded one is split over as many tasks as it needs.
+    Files are as large as they can be while all cores still have work.
+    """
+    spark = rows.sparkSession
+    per_core = estimated_bytes(rows) // spark.sparkContext.defaultParallelism
+    size = min(max(per_core, _MIN_FILE_BYTES), _MAX_FILE_BYTES)
+    with default_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": str(size)}):
+        rebalanced = rows.hint("rebalance", _PARTITIONS_TO_REBALANCE, *folders)
+        rebalanced.write.parquet(path, partitionBy=list(folders))
 
 
 class Folder:

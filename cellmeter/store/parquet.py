@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cellmeter.files import Folder
+from cellmeter.files import Folder, write_partitioned
 from cellmeter.schemas import BIGINT, schema_of
 from cellmeter.session import side_by_side
 from cellmeter.store.base import Change, Overwrite, Table, TableStore, Upsert
@@ -169,10 +169,10 @@ class ParquetStore(TableStore):
 
 
 def _writing(rows: DataFrame, path: str, folders: Sequence[str] = ()) -> Callable[[], None]:
-    """The action that writes `rows` to a new folder, in few files per subfolder."""
+    """The action that writes `rows` to a new folder."""
     if folders:
-        rows = rows.hint("rebalance", *folders)
-    return partial(rows.write.partitionBy(*folders).parquet, path)
+        return partial(write_partitioned, rows, path, folders)
+    return partial(rows.write.parquet, path)
 
 
 def _last_overwrite(entries: Sequence[Row]) -> int:
