@@ -1,6 +1,9 @@
 """Subcommands for the batch jobs."""
 
+import logging
 from argparse import Namespace
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +15,9 @@ from cellmeter.jobs.hourly import EVENTS_PER_COMMIT, HourlyJob
 from cellmeter.operators.users import duplicate_ids
 from cellmeter.sources.archive import read_archive
 from cellmeter.store import ParquetStore
+from cellmeter.workspace import cached
+
+_log = logging.getLogger(__name__)
 
 
 def register(commands) -> None:
@@ -82,23 +88,26 @@ def _merge_users(spark: SparkSession, args: Namespace) -> None:
 
 def _hourly(spark: SparkSession, args: Namespace) -> None:
     """Store, or replace, the totals, usage and exceeded quotas of one archived hour."""
-    job, registered = _hourly_job(spark, args)
-    job.run(args.hour, registered)
+    with _hourly_job(spark, args) as (job, registered):
+        job.run(args.hour, registered)
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Run the hourly job for every archived hour that is missing or has gained events."""
-    job, registered = _hourly_job(spark, args)
-    job.backfill(registered, args.events_per_commit)
+    with _hourly_job(spark, args) as (job, registered):
+        job.backfill(registered, args.events_per_commit)
 
 
-def _hourly_job(spark: SparkSession, args: Namespace) -> tuple[HourlyJob, DataFrame]:
+@contextmanager
+def _hourly_job(spark: SparkSession, args: Namespace) -> Iterator[tuple[HourlyJob, DataFrame]]:
+    """The job and its users. Reading those once spares the database and tells Spark their size."""
     store = open_store(spark, args)
-    registered = store.read(args.users_table)
-    if args.unique_users and (repeated := duplicate_ids(registered).count()):
-        raise SystemExit(f"{repeated} ids are listed more than once in {args.users_table.name}")
     targets = (args.totals_table, args.usage_table, args.exceeded_table, args.completed_table)
-    return HourlyJob(store, args.archive, *targets), registered
+    with cached(store.read(args.users_table)) as registered:
+        _log.info("read %d rows of %s", registered.count(), args.users_table.name)
+        if args.unique_users and (repeated := duplicate_ids(registered).count()):
+            raise SystemExit(f"{repeated} ids are listed more than once in {args.users_table.name}")
+        yield HourlyJob(store, args.archive, *targets), registered
 
 
 def _merge_messages(spark: SparkSession, args: Namespace) -> None:

@@ -8,7 +8,10 @@ from cellmeter.sources.dataset import Dataset
 
 
 def traffic_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Events, devices and bytes by day, antenna and app, with all subtotals."""
+    """Events, devices and bytes by day, antenna and app, with all subtotals.
+
+    Lets a dashboard drill down without the archive; distinct devices cannot be added up later.
+    """
     return activity.usage_cube(Dataset(spark, data_dir).events())
 
 
@@ -22,7 +25,10 @@ GROUP BY CUBE (day, antenna_id, app) HAVING events > 0
 
 
 def app_share_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each app's share of an hour's traffic, and its growth over the same hour a day earlier."""
+    """Each app's share of an hour's traffic, and its growth over the same hour a day earlier.
+
+    Shows apps gaining or losing ground, with the daily rhythm taken out.
+    """
     return activity.app_shares(Dataset(spark, data_dir).events())
 
 
@@ -41,7 +47,10 @@ FROM loads AS today LEFT JOIN loads AS earlier
 
 
 def daily_active_devices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The active, new and retained devices of each day."""
+    """The active, new and retained devices of each day.
+
+    Tracks the growth of the network's audience and how well it is kept.
+    """
     return activity.daily_devices(Dataset(spark, data_dir).events())
 
 
@@ -58,7 +67,10 @@ FROM (SELECT unnest(dates) AS day, dates FROM devices) GROUP BY day
 
 
 def device_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each device's usage sessions, which end after five minutes of silence."""
+    """Each device's usage sessions, which end after five minutes of silence.
+
+    Describes use in terms of visits rather than single events.
+    """
     return activity.sessions(Dataset(spark, data_dir).events())
 
 

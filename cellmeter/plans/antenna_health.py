@@ -11,7 +11,10 @@ from cellmeter.sources.dataset import Dataset
 
 
 def devices_by_location_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean, highest and lowest number of connected devices per location and hour."""
+    """The mean, highest and lowest number of connected devices per location and hour.
+
+    Shows which masts need more antennas.
+    """
     data = Dataset(spark, data_dir)
     store = scratch_store(spark)
     summaries.store_location_devices(store, data.readings(), data.antennas())
@@ -28,7 +31,10 @@ FROM readings JOIN antenna_metadata USING (id) WHERE metric = 'devices_count' GR
 
 
 def antenna_errors_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many antennas reported an error, per model, firmware version and hour."""
+    """How many antennas reported an error, per model, firmware version and hour.
+
+    Points to faulty hardware series and bad firmware releases.
+    """
     data = Dataset(spark, data_dir)
     store = scratch_store(spark)
     summaries.store_model_errors(store, data.readings(), data.antennas())
@@ -43,7 +49,10 @@ FROM statuses JOIN antenna_metadata USING (id) WHERE value = 2 GROUP BY 1, 2, 4
 
 
 def antenna_status_percent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The percentage of each antenna's hourly readings that were enabled, disabled or in error."""
+    """The percentage of each antenna's hourly readings that were enabled, disabled or in error.
+
+    The measure of an antenna's availability.
+    """
     store = scratch_store(spark)
     summaries.store_status_percentages(store, Dataset(spark, data_dir).readings())
     return store.read(tables.STATUS_PERCENT)
@@ -60,7 +69,10 @@ FROM statuses GROUP BY 1, 2
 
 
 def antenna_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The intervals in which an antenna was not enabled."""
+    """The intervals in which an antenna was not enabled.
+
+    Gives field service one incident in place of many readings.
+    """
     return outages(Dataset(spark, data_dir).readings())
 
 
@@ -79,7 +91,10 @@ FROM down GROUP BY id, ended_at
 
 
 def antenna_silences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spells of over 15 minutes in which an antenna sent no reading at all."""
+    """The spells of over 15 minutes in which an antenna sent no reading at all.
+
+    An antenna without power or backhaul cannot even report an error.
+    """
     return silences(Dataset(spark, data_dir).readings())
 
 
@@ -95,7 +110,10 @@ FROM heard QUALIFY heard_again_at > last_heard_at + INTERVAL 15 MINUTE
 
 
 def traffic_by_antenna_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The traffic that each antenna carried while enabled, disabled, in error or unheard from."""
+    """The traffic that each antenna carried while enabled, disabled, in error or unheard from.
+
+    Traffic on a disabled antenna means that its reports cannot be trusted.
+    """
     data = Dataset(spark, data_dir)
     return traffic_by_status(data.events(), data.readings())
 

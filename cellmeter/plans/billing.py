@@ -8,7 +8,10 @@ from cellmeter.sources.dataset import Dataset
 
 
 def user_usage_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each account's usage per hour, next to its quota."""
+    """Each account's usage per hour, next to its quota.
+
+    The basis of all billing; an account is one pair of email and quota.
+    """
     data = Dataset(spark, data_dir)
     return quota.hourly_usage(data.events(), data.users())
 
@@ -17,7 +20,10 @@ USER_USAGE_HOURLY_SQL = f"WITH {USAGES} SELECT * FROM usages"
 
 
 def quota_exceeded_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which account went over its quota in which hour."""
+    """Which account went over its quota in which hour.
+
+    These are the accounts to notify or charge. Usage equal to the quota is not over it.
+    """
     return quota.exceeded_quotas(user_usage_hourly(spark, data_dir))
 
 
@@ -27,7 +33,10 @@ WITH {USAGES} SELECT *, 'has_exceeded' AS exceeded FROM usages WHERE quota < usa
 
 
 def quota_exceeded_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exceeded quotas, going by the account that a device had at the time of each event."""
+    """Exceeded quotas, going by the account that a device had at the time of each event.
+
+    Keeps a later change of plan or owner from being applied to earlier traffic.
+    """
     data = Dataset(spark, data_dir)
     usage = quota.hourly_usage_as_of(data.events(), data.users(), data.user_updates())
     return quota.exceeded_quotas(usage)
@@ -57,7 +66,10 @@ FROM billed GROUP BY 1, 3, 4 HAVING quota < usage
 
 
 def quota_crossing_moment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The instant within each exceeded hour at which the account first went over."""
+    """The instant within each exceeded hour at which the account first went over.
+
+    Answers a customer who disputes an overage, and shows when a warning was due.
+    """
     data = Dataset(spark, data_dir)
     return quota.crossing_moments(data.events(), data.users())
 
@@ -76,7 +88,10 @@ FROM running GROUP BY email, quota, hour_start HAVING quota < usage
 
 
 def quota_exceeded_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The runs of consecutive hours in which an account stayed over its quota."""
+    """The runs of consecutive hours in which an account stayed over its quota.
+
+    Tells a one-off burst from lasting overuse.
+    """
     return quota.exceeded_streaks(user_usage_hourly(spark, data_dir))
 
 
@@ -98,7 +113,10 @@ FROM numbered GROUP BY email, quota, streak
 
 
 def monthly_usage_statement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each account's monthly statement: usage, peak hour, and hours and bytes over quota."""
+    """Each account's monthly statement: usage, peak hour, and hours and bytes over quota.
+
+    Holds the figures that an invoice is made from.
+    """
     data = Dataset(spark, data_dir)
     return quota.monthly_statements(data.events(), data.users())
 
@@ -118,7 +136,10 @@ FROM account_hours GROUP BY 1, 2, 3
 
 
 def quota_tier_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well each quota fits its accounts: usual and high usage, and how often it is exceeded."""
+    """How well each quota fits its accounts: usual and high usage, and how often it is exceeded.
+
+    A tier that is exceeded often, or hardly used, is due for a new size.
+    """
     return quota.tier_utilization(user_usage_hourly(spark, data_dir))
 
 
@@ -133,7 +154,10 @@ FROM usages WHERE quota IS NOT NULL AND usage IS NOT NULL GROUP BY quota
 
 
 def quota_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each account, the smallest common quota that would have covered 95% of its hours."""
+    """For each account, the smallest common quota that would have covered 95% of its hours.
+
+    Gives sales a concrete plan to offer, whether larger or smaller.
+    """
     tiers = quota.common_tiers(Dataset(spark, data_dir).users())
     return quota.recommended_quotas(user_usage_hourly(spark, data_dir), tiers)
 
@@ -162,7 +186,10 @@ FROM advised
 
 
 def overage_top_app(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each exceeded hour, the app that used the most of the account's bytes."""
+    """For each exceeded hour, the app that used the most of the account's bytes.
+
+    Lets an overage notice say what caused it.
+    """
     data = Dataset(spark, data_dir)
     return quota.top_app_of_overages(data.events(), data.users())
 
@@ -182,7 +209,10 @@ QUALIFY row_number() OVER (account_hour ORDER BY used DESC, app NULLS LAST) = 1
 
 
 def rolling_hour_peak_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each account's highest usage in any 60 minutes, even ones that straddle two clock hours."""
+    """Each account's highest usage in any 60 minutes, even ones that straddle two clock hours.
+
+    Shows the accounts that stay within their quota only because it resets on the hour.
+    """
     data = Dataset(spark, data_dir)
     return quota.rolling_peaks(data.events(), data.users())
 

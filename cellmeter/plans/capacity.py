@@ -12,7 +12,10 @@ carried AS (SELECT * FROM archived WHERE timestamp IS NOT NULL AND antenna_id IS
 
 
 def traffic_by_map_cell(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily traffic per map cell of a tenth of a degree."""
+    """The daily traffic per map cell of a tenth of a degree.
+
+    The input for a heat map of demand.
+    """
     data = Dataset(spark, data_dir)
     return map_cell_traffic(data.events(), data.antennas())
 
@@ -26,7 +29,10 @@ FROM archived LEFT JOIN positions USING (antenna_id) WHERE timestamp IS NOT NULL
 
 
 def antenna_busy_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each antenna's busiest hour of each day."""
+    """Each antenna's busiest hour of each day.
+
+    An antenna has to be sized for this hour rather than for its average.
+    """
     return antenna_load.busy_hours(Dataset(spark, data_dir).events())
 
 
@@ -44,7 +50,10 @@ FROM loads GROUP BY 1, 2
 
 
 def antenna_p95_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 95th percentile of each antenna's five-minute load per day."""
+    """The 95th percentile of each antenna's five-minute load per day.
+
+    Backhaul links are commonly bought by this measure, which forgives short peaks.
+    """
     return antenna_load.p95_loads(Dataset(spark, data_dir).events())
 
 
@@ -63,7 +72,10 @@ FROM loads GROUP BY 1, 2
 
 
 def antenna_traffic_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hours in which an antenna carried over five times its mean of the day before."""
+    """The hours in which an antenna carried over five times its mean of the day before.
+
+    Such an hour suggests a crowd, abuse, or the failure of a neighbouring antenna.
+    """
     return antenna_load.traffic_spikes(Dataset(spark, data_dir).events())
 
 
@@ -83,7 +95,10 @@ HAVING count(*) >= 3 AND spike.value * count(*) > 5 * sum(earlier.value)
 
 
 def top_devices_per_antenna(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three devices that moved the most bytes on each antenna each day."""
+    """The three devices that moved the most bytes on each antenna each day.
+
+    Shows whether a few devices or a crowd make an antenna busy.
+    """
     return antenna_load.top_devices(Dataset(spark, data_dir).events())
 
 
@@ -103,7 +118,10 @@ QUALIFY place <= 3
 
 
 def antenna_peak_devices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The most devices that were attached to each antenna at the same moment."""
+    """The most devices that were attached to each antenna at the same moment.
+
+    An antenna can run out of connections long before it runs out of bandwidth.
+    """
     return antenna_load.peak_attached_devices(Dataset(spark, data_dir).events())
 
 

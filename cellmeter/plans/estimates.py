@@ -10,22 +10,34 @@ from cellmeter.sources.dataset import Dataset
 
 
 def approx_devices_per_antenna(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated distinct devices that each antenna served per day."""
+    """The estimated distinct devices that each antenna served per day.
+
+    Accurate to a few percent, without shuffling the device ids.
+    """
     return sketches.devices_per_antenna(Dataset(spark, data_dir).events())
 
 
 def approx_app_reach_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each app's estimated daily and seven-day reach, from stored daily sketches."""
+    """Each app's estimated daily and seven-day reach, from stored daily sketches.
+
+    Sketches can be merged, so a week's reach needs no second pass over the events.
+    """
     store = scratch_store(spark)
     store_app_sketches(store, Dataset(spark, data_dir).events())
     return sketches.app_reach(store.read(tables.APP_DEVICE_SKETCHES))
 
 
 def approx_bytes_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated median and tail of event sizes per app."""
+    """The estimated median and tail of event sizes per app.
+
+    Tells chatty apps from those that move bulk data.
+    """
     return sketches.event_size_quantiles(Dataset(spark, data_dir).events())
 
 
 def approx_heavy_devices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The devices that send a large share of a day's events, with estimated counts."""
+    """The devices that send a large share of a day's events, with estimated counts.
+
+    Finds gateways and runaway devices without counting every device.
+    """
     return sketches.heavy_devices(Dataset(spark, data_dir).events())

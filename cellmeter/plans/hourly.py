@@ -26,7 +26,10 @@ from cellmeter.store import Overwrite
 
 
 def enrich_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every archived event of a known device, with its user's name, email and quota."""
+    """Every archived event of a known device, with its user's name, email and quota.
+
+    The starting point for questions about single users; a repeated id repeats its events.
+    """
     data = Dataset(spark, data_dir)
     return enrich(data.events(), data.users())
 
@@ -39,7 +42,10 @@ FROM archived JOIN user_metadata USING (id)
 
 
 def antenna_bytes_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bytes of known users per antenna and hour."""
+    """The bytes of known users per antenna and hour.
+
+    Shows where in the network the billed traffic is carried.
+    """
     data = Dataset(spark, data_dir)
     return hourly_totals(data.events(), data.users(), ["antenna_id"])
 
@@ -53,7 +59,10 @@ FROM paired GROUP BY hour_start, antenna_id
 
 
 def app_bytes_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bytes of known users per app and hour."""
+    """The bytes of known users per app and hour.
+
+    Shows which apps the billed traffic comes from.
+    """
     data = Dataset(spark, data_dir)
     return hourly_totals(data.events(), data.users(), ["app"])
 
@@ -68,7 +77,10 @@ FROM paired GROUP BY hour_start, app
 def hourly_batch_job(
     spark: SparkSession, data_dir: str, hour: str = "2022-12-08T14:25Z"
 ) -> DataFrame:
-    """Run the hourly job for one hour; its three tables, stacked and told apart by `target`."""
+    """Run the hourly job for one hour; its three tables, stacked and told apart by `target`.
+
+    This is what a scheduler starts after every hour, as `cellmeter hourly`.
+    """
     data = Dataset(spark, data_dir)
     job = HourlyJob(scratch_store(spark), data.archive_path)
     job.run(hour, data.users())
@@ -100,7 +112,10 @@ WHERE timestamp = TIMESTAMP '2022-12-08 14:00:00'
 def hourly_batch_rerun(
     spark: SparkSession, data_dir: str, hour: str = "2022-12-08T14:00Z"
 ) -> DataFrame:
-    """The exceeded quotas after running two hours, updating the users and rerunning the second."""
+    """The exceeded quotas after running two hours, updating the users and rerunning the second.
+
+    A correction of the user table must change that hour's results, not add to them.
+    """
     data = Dataset(spark, data_dir)
     store = scratch_store(spark)
     job = HourlyJob(store, data.archive_path)
@@ -128,7 +143,10 @@ WHERE quota < usage
 
 
 def hourly_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the hourly results of the whole archive, and report what each hour holds."""
+    """Store the hourly results of the whole archive, and report what each hour holds.
+
+    Fills a new store, or catches up after the hourly job was down.
+    """
     data = Dataset(spark, data_dir)
     job = HourlyJob(scratch_store(spark), data.archive_path)
     job.backfill(data.users())
@@ -158,7 +176,10 @@ FROM archived_hours LEFT JOIN totals USING (timestamp) LEFT JOIN accounts USING
 
 
 def rebuild_live_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live job's 30-second totals, recomputed from the archive with no event left out."""
+    """The live job's 30-second totals, recomputed from the archive with no event left out.
+
+    Repairs the live table after an outage, or once the stragglers are in.
+    """
     store = scratch_store(spark)
     rebuild_totals(store, Dataset(spark, data_dir).events())
     return store.read(tables.LIVE_TOTALS)
@@ -170,7 +191,10 @@ REBUILD_LIVE_TOTALS_SQL = f"WITH {ARCHIVED}, {live_totals_of('archived')} SELECT
 def late_message_correction(
     spark: SparkSession, data_dir: str, finished_before: str = "2022-12-08T18:00Z"
 ) -> DataFrame:
-    """Merge the topic into the archive's hourly totals; the finished hours that this changed."""
+    """Merge the topic into the archive's hourly totals; the finished hours that this changed.
+
+    Tells those who have already used an hour's totals that they have moved.
+    """
     data = Dataset(spark, data_dir)
     store = scratch_store(spark)
     store.commit(Overwrite(tables.HOURLY_TOTALS, hourly_totals(data.events(), data.users())))
@@ -199,7 +223,10 @@ GROUP BY timestamp, id, type HAVING bool_or(fresh)
 
 
 def live_hourly_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Why each antenna's live and hourly totals differ: unknown devices and repeated users."""
+    """Why each antenna's live and hourly totals differ: unknown devices and repeated users.
+
+    Whatever difference these two do not explain points to lost data.
+    """
     data = Dataset(spark, data_dir)
     return reconcile_totals(data.events(), data.users())
 

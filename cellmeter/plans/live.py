@@ -24,7 +24,10 @@ HOURLY_CUTS = ("2022-12-08T19:00:00", "2022-12-08T20:00:00", "2022-12-08T21:00:0
 
 
 def streaming_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the live job over all messages; the 30-second totals that it stored."""
+    """Run the live job over all messages; the 30-second totals that it stored.
+
+    Dashboards read these totals, and the hourly job reads the archive written alongside.
+    """
     target = scratch_target(spark)
     run_outputs(spark, live.live_job(Dataset(spark, data_dir).event_stream(), target))
     return target.store.read(tables.LIVE_TOTALS)
@@ -62,7 +65,10 @@ LIVE_TOPIC_SUBSCRIPTION_SQL = STREAMING_JOB_SQL
 def streaming_job_restart(
     spark: SparkSession, data_dir: str, stop_at: str = "2022-12-08T20:00:00"
 ) -> DataFrame:
-    """The stored totals of a live job that was stopped at `stop_at` and then restarted."""
+    """The stored totals of a live job that was stopped at `stop_at` and then restarted.
+
+    A deployment or crash must neither lose an open window nor store one twice.
+    """
     target = scratch_target(spark)
     messages = Dataset(spark, data_dir).messages()
     replay_in_deliveries(messages, [stop_at], partial(live.live_job, target=target))
@@ -78,7 +84,10 @@ SELECT * FROM totals WHERE timestamp + INTERVAL 30 SECOND <= {watermark_of("deco
 def stream_antenna_bytes_late_drop(
     spark: SparkSession, data_dir: str, cuts: Sequence[str] = HOURLY_CUTS
 ) -> DataFrame:
-    """The totals per antenna over successive deliveries, with late events set aside."""
+    """The totals per antenna over successive deliveries, with late events set aside.
+
+    A stored total never changes, and the side table shows what it is missing.
+    """
     target = scratch_target(spark)
     job = partial(live.closed_totals_and_late_events, target=target, dimensions=["antenna_id"])
     replay_in_deliveries(Dataset(spark, data_dir).messages(), cuts, job)
@@ -93,7 +102,10 @@ WHERE type = 'antenna_bytes_total' AND timestamp + INTERVAL 30 SECOND <= {waterm
 
 
 def stream_totals_clock_guard(spark: SparkSession, data_dir: str, max_lead: int = 2) -> DataFrame:
-    """The live totals when events stamped ahead of their arrival may not close any window."""
+    """The live totals when events stamped ahead of their arrival may not close any window.
+
+    Without this guard, one wrong clock makes the traffic of all other devices late.
+    """
     target = scratch_target(spark)
     events = without_future_events(Dataset(spark, data_dir).event_stream(), max_lead)
     run_outputs(spark, live.closed_totals(events, target))
@@ -109,7 +121,10 @@ SELECT * FROM totals WHERE timestamp + INTERVAL 30 SECOND <= {watermark_of("plau
 
 
 def stream_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream every message into the archive; the archive as a batch job reads it."""
+    """Stream every message into the archive; the archive as a batch job reads it.
+
+    The archive outlives the topic, and everything else can be recomputed from it.
+    """
     target = scratch_target(spark)
     run_outputs(spark, live.archive_all(Dataset(spark, data_dir).event_stream(), target))
     return read_archive(spark, archive_path(target.root))
@@ -121,7 +136,10 @@ STREAM_ARCHIVE_SQL = f"WITH {DECODED} SELECT timestamp, id, antenna_id, bytes, a
 def stream_dedupe_events(
     spark: SparkSession, data_dir: str, cuts: Sequence[str] = HOURLY_CUTS
 ) -> DataFrame:
-    """The archive after successive deliveries, with each event once however often it was sent."""
+    """The archive after successive deliveries, with each event once however often it was sent.
+
+    A device that misses an acknowledgement resends, and would otherwise be billed twice.
+    """
     target = scratch_target(spark)
     job = partial(live.archive_once, target=target)
     replay_in_deliveries(Dataset(spark, data_dir).messages(), cuts, job)
@@ -136,7 +154,10 @@ FROM decoded WHERE timestamp IS NOT NULL AND id IS NOT NULL
 
 
 def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive only complete events; the messages that were set aside instead, and why."""
+    """Archive only complete events; the messages that were set aside instead, and why.
+
+    The raw payloads let someone trace the faulty firmware and repair the messages.
+    """
     target = scratch_target(spark)
     messages = Dataset(spark, data_dir).message_stream()
     run_outputs(spark, live.archive_or_quarantine(messages, target))
@@ -157,7 +178,10 @@ FROM decoded WHERE bad_fields <> ''
 def stream_to_hourly_handover(
     spark: SparkSession, data_dir: str, hour: str = "2022-12-08T19:00Z"
 ) -> DataFrame:
-    """Archive the topic, then run the hourly job on that archive; its usage, marked if exceeded."""
+    """Archive the topic, then run the hourly job on that archive; its usage, marked if exceeded.
+
+    Covers the whole way from a message to an exceeded quota.
+    """
     data = Dataset(spark, data_dir)
     target = scratch_target(spark)
     run_outputs(spark, live.archive_all(data.event_stream(), target))

@@ -25,7 +25,10 @@ from cellmeter.streaming.runner import run_outputs
 
 
 def stream_enriched_app_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live 30-second totals per app, for known users only."""
+    """The live 30-second totals per app, for known users only.
+
+    Unlike the plain live totals, these add up to the hourly ones.
+    """
     data = Dataset(spark, data_dir)
     target = scratch_target(spark)
     typical = decode_messages(data.messages())
@@ -42,7 +45,10 @@ WHERE type = 'app_bytes_total'
 
 
 def stream_sliding_antenna_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each antenna's load over the last five minutes, once a minute."""
+    """Each antenna's load over the last five minutes, once a minute.
+
+    A steadier signal of congestion than the 30-second totals.
+    """
     target = scratch_target(spark)
     events = Dataset(spark, data_dir).event_stream()
     run_outputs(spark, windows.sliding_antenna_load(events, target))
@@ -62,7 +68,10 @@ FROM placed WHERE window_start + INTERVAL 5 MINUTE <= {watermark_of("decoded")}
 
 
 def stream_hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly totals that the stream rolls up from its own 30-second totals."""
+    """Hourly totals that the stream rolls up from its own 30-second totals.
+
+    They are ready seconds after the hour ends, before the hourly job has started.
+    """
     target = scratch_target(spark)
     run_outputs(spark, windows.hourly_rollup(Dataset(spark, data_dir).event_stream(), target))
     return target.store.read(tables.HOURLY_ROLLUP)
@@ -78,14 +87,20 @@ GROUP BY 1, 2, 4
 
 
 def stream_approx_active_devices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live estimate of the distinct devices that use each app, every 30 seconds."""
+    """The live estimate of the distinct devices that use each app, every 30 seconds.
+
+    A sudden fall shows that an app is down. The state per window has a fixed size.
+    """
     target = scratch_target(spark)
     run_outputs(spark, windows.active_devices(Dataset(spark, data_dir).event_stream(), target))
     return target.store.read(tables.APP_ACTIVE_DEVICES)
 
 
 def stream_device_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sessions that the stream emits once their device has gone quiet."""
+    """The sessions that the stream emits once their device has gone quiet.
+
+    Provides session records about five minutes after a session's last event.
+    """
     target = scratch_target(spark)
     run_outputs(spark, windows.finished_sessions(Dataset(spark, data_dir).event_stream(), target))
     return target.store.read(tables.SESSIONS)
@@ -101,7 +116,10 @@ FROM sessions WHERE ended_at + INTERVAL 5 MINUTE <= {watermark_of("gaps")}
 def stream_user_bytes_upsert(
     spark: SparkSession, data_dir: str, cuts: Sequence[str] = HOURLY_CUTS
 ) -> DataFrame:
-    """Each device's 30-second totals, upserted after every delivery however late its events."""
+    """Each device's 30-second totals, upserted after every delivery however late its events.
+
+    For readers who need complete totals more than final ones.
+    """
     target = scratch_target(spark)
     job = partial(running_totals.device_totals, target=target)
     replay_in_deliveries(Dataset(spark, data_dir).messages(), cuts, job)
@@ -116,7 +134,10 @@ WITH {DECODED}, {live_totals_of("decoded")} SELECT * FROM totals WHERE type = 'u
 def stream_device_state(
     spark: SparkSession, data_dir: str, cuts: Sequence[str] = HOURLY_CUTS
 ) -> DataFrame:
-    """The live table of where each device was last seen and how much it has moved."""
+    """The live table of where each device was last seen and how much it has moved.
+
+    Lets support look up a device without searching the archive.
+    """
     target = scratch_target(spark)
     job = partial(running_totals.device_state, target=target)
     replay_in_deliveries(Dataset(spark, data_dir).messages(), cuts, job)
@@ -136,7 +157,10 @@ QUALIFY row_number() OVER (device ORDER BY timestamp DESC, msg_partition DESC, m
 def stream_quota_alerts(
     spark: SparkSession, data_dir: str, cuts: Sequence[str] = HOURLY_CUTS
 ) -> DataFrame:
-    """One alert per account and hour, raised by the delivery that took it over its quota."""
+    """One alert per account and hour, raised by the delivery that took it over its quota.
+
+    Warns a customer while the hour is still running.
+    """
     data = Dataset(spark, data_dir)
     target = scratch_target(spark)
     typical = decode_messages(data.messages())
@@ -164,7 +188,10 @@ FROM accumulated WHERE quota < so_far GROUP BY email, quota, hour_start
 
 
 def stream_devices_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live mean, highest and lowest number of connected devices per location."""
+    """The live mean, highest and lowest number of connected devices per location.
+
+    Shows crowds gathering at a mast, in windows of five minutes.
+    """
     data = Dataset(spark, data_dir)
     target = scratch_target(spark)
     run_outputs(spark, antennas.location_devices(data.reading_stream(), target, data.antennas()))
@@ -182,7 +209,10 @@ WHERE date + INTERVAL 5 MINUTE <= {watermark_of("counts")} GROUP BY 1, 2
 
 
 def stream_traffic_after_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The events sent within five minutes after their antenna reported an error."""
+    """The events sent within five minutes after their antenna reported an error.
+
+    Identifies the devices that a fault may have affected.
+    """
     data = Dataset(spark, data_dir)
     target = scratch_target(spark)
     outputs = antennas.traffic_after_errors(data.event_stream(), target, data.reading_stream())

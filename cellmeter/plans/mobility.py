@@ -18,7 +18,10 @@ moves AS (
 
 
 def antenna_handovers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often, and by how many devices, each move from one antenna to another was made."""
+    """How often, and by how many devices, each move from one antenna to another was made.
+
+    Frequent targets belong on an antenna's list of neighbours.
+    """
     return mobility.handover_counts(Dataset(spark, data_dir).events())
 
 
@@ -56,7 +59,10 @@ FROM moves WHERE km > 50 GROUP BY id
 
 
 def antenna_handover_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How central each antenna is to the movement of devices, as its PageRank."""
+    """How central each antenna is to the movement of devices, as its PageRank.
+
+    The highest ranks are the antennas whose failure would cut the most journeys.
+    """
     return mobility.handover_rank(Dataset(spark, data_dir).events())
 
 
@@ -89,7 +95,10 @@ SELECT antenna_id, score FROM scores WHERE iteration = 20
 
 
 def antenna_coverage_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The zones of antennas that devices were seen to cross without losing service."""
+    """The zones of antennas that devices were seen to cross without losing service.
+
+    Small zones are islands, and the gaps between zones are candidates for new masts.
+    """
     return mobility.coverage_zones(Dataset(spark, data_dir).events())
 
 
@@ -112,5 +121,8 @@ SELECT antenna_id, min(reached) AS zone_id, count(*) AS zone_size FROM reachable
 
 
 def antenna_tracking_areas(spark: SparkSession, data_dir: str, areas: int = 8) -> DataFrame:
-    """The antennas in areas of similar load, drawn so that few handovers cross a border."""
+    """The antennas in areas of similar load, drawn so that few handovers cross a border.
+
+    Every crossing costs signalling, while an area that is too busy overloads paging.
+    """
     return tracking_areas(Dataset(spark, data_dir).events(), areas)

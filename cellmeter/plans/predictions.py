@@ -14,7 +14,10 @@ from cellmeter.sources.dataset import Dataset
 def predict_quota_exceeded(
     spark: SparkSession, data_dir: str, start: str = "2022-12-07"
 ) -> DataFrame:
-    """From `start` on, how likely an account is, 15 minutes into an hour, to end it over quota."""
+    """From `start` on, how likely an account is, 15 minutes into an hour, to end it over quota.
+
+    Leaves time to warn the customer before the overage.
+    """
     data = Dataset(spark, data_dir)
     return quota_risks(data.events(), data.users(), as_utc(start))
 
@@ -25,13 +28,19 @@ def predict_antenna_errors(
     start: str = "2022-12-08T18:00Z",
     end: str = "2022-12-08T21:00Z",
 ) -> DataFrame:
-    """For error-free hours from `start` to `end`, how likely the antenna is to fail in the next."""
+    """For error-free hours from `start` to `end`, how likely the antenna is to fail in the next.
+
+    Ranks the antennas for preventive maintenance.
+    """
     data = Dataset(spark, data_dir)
     return error_risks(data.readings(), data.antennas(), as_utc(start), as_utc(end))
 
 
 def forecast_app_traffic(spark: SparkSession, data_dir: str, day: str = "2022-12-07") -> DataFrame:
-    """Each app's hourly bytes on `day` as forecast from the week before, beside the actual ones."""
+    """Each app's hourly bytes on `day` as forecast from the week before, beside the actual ones.
+
+    A baseline for planning capacity and for noticing an unusual day.
+    """
     return forecast_day(Dataset(spark, data_dir).events(), as_utc(day))
 
 
@@ -41,5 +50,8 @@ def device_usage_segments(spark: SparkSession, data_dir: str, segments: int = 5)
 
 
 def device_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each device's day departs from normal behaviour, and in what respect."""
+    """How far each device's day departs from normal behaviour, and in what respect.
+
+    The highest scores are the first to examine for fraud or malware.
+    """
     return anomaly_scores(Dataset(spark, data_dir).events())

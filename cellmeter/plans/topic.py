@@ -9,7 +9,10 @@ from cellmeter.sources.dataset import Dataset
 
 
 def parse_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The event of every stored message, with the message's partition and offset."""
+    """The event of every stored message, with the message's partition and offset.
+
+    The position leads from a suspicious event back to its raw message.
+    """
     return decode_messages(Dataset(spark, data_dir).messages()).drop("arrived_at")
 
 

@@ -24,7 +24,10 @@ USER_TABLE_LOAD_SQL = "SELECT id, name, email, quota FROM user_metadata"
 
 
 def user_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored user table after merging the change log into it."""
+    """The stored user table after merging the change log into it.
+
+    Keeps the users current without reloading all of them.
+    """
     data = Dataset(spark, data_dir)
     store = scratch_store(spark)
     provision(store, data.users())
@@ -36,7 +39,10 @@ USER_UPSERT_SQL = f"WITH {UPDATED_USERS} SELECT * FROM updated_users"
 
 
 def user_quota_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From when to when each device had which email and quota."""
+    """From when to when each device had which email and quota.
+
+    An audit trail for questions about past bills.
+    """
     data = Dataset(spark, data_dir)
     store = scratch_store(spark)
     store_account_history(store, data.users(), data.user_updates())
@@ -62,7 +68,10 @@ FROM spells
 
 
 def duplicate_user_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ids that are listed more than once, and so multiply every hourly total."""
+    """The ids that are listed more than once, and so multiply every hourly total.
+
+    `conflicting` marks those that need a decision, as their rows name different accounts.
+    """
     return duplicate_ids(Dataset(spark, data_dir).users())
 
 
@@ -74,7 +83,10 @@ FROM user_metadata WHERE id IS NOT NULL GROUP BY id HAVING copies > 1
 
 
 def unknown_device_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The traffic that the hourly job leaves out because no user has the device's id."""
+    """The traffic that the hourly job leaves out because no user has the device's id.
+
+    Nobody pays for it: these are missing registrations, misspelt ids or intruders.
+    """
     data = Dataset(spark, data_dir)
     return unknown_devices(data.events(), data.users())
 
@@ -90,7 +102,10 @@ FROM archived ANTI JOIN user_metadata USING (id) GROUP BY id
 def idle_users(
     spark: SparkSession, data_dir: str, start: str = "2022-12-06", end: str = "2022-12-09"
 ) -> DataFrame:
-    """The registered devices that sent nothing from `start` to `end`, and their last sighting."""
+    """The registered devices that sent nothing from `start` to `end`, and their last sighting.
+
+    An early sign of customers who are leaving, or of broken devices.
+    """
     data = Dataset(spark, data_dir)
     return idle_devices(data.events(), data.users(), as_utc(start), as_utc(end))
 
@@ -109,7 +124,10 @@ WHERE id IS NOT NULL AND NOT EXISTS (
 
 
 def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The groups of devices that chains of shared emails tie together, and their traffic."""
+    """The groups of devices that chains of shared emails tie together, and their traffic.
+
+    Reveals households and fleets that are spread over several accounts.
+    """
     data = Dataset(spark, data_dir)
     return linked_devices(data.users(), data.events())
 

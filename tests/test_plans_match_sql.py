@@ -26,3 +26,24 @@ def test_on_the_sample_data(spark, sample_dir, name):
 def test_on_awkward_data_without_broadcasts_outside_utc(spark, configure, awkward_dir, name):
     configure("spark.sql.session.timeZone", "Asia/Kathmandu")
     assert assert_matches_statement(spark, name, awkward_dir) > 0
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "hourly_backfill",
+        "stream_to_hourly_handover",
+        "quota_recommendations",
+        "late_loss_by_allowed_delay",
+        "traffic_cube",
+        "linked_accounts",
+        "antenna_handover_rank",
+    ],
+)
+def test_on_empty_tables(spark, empty_dir, name):
+    assert_matches_statement(spark, name, empty_dir)
+
+
+@pytest.mark.parametrize("name", [name for name in PLANS if name not in EXACT_PLANS])
+def test_estimates_and_models_have_no_rows_for_empty_tables(spark, empty_dir, name):
+    assert PLANS[name](spark, empty_dir).collect() == []
