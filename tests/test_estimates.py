@@ -5,11 +5,13 @@ import random
 
 import pytest
 
+from cellmeter.operators import sketches
 from cellmeter.plans import estimates, live_metrics
 from cellmeter.plans.common_sql import ARCHIVED, DECODED, watermark_of
 from cellmeter.schemas import EVENT
+from cellmeter.sources.dataset import Dataset
 from tests import awkward_data
-from tests.support import at, query_duckdb, rows_of, write_rows
+from tests.support import assert_same_rows, at, physical_plan, query_duckdb, rows_of, write_rows
 
 DATED = f"""{ARCHIVED},
 dated AS (SELECT *, timestamp::DATE AS day FROM archived WHERE timestamp NOTNULL AND id NOTNULL)"""
@@ -100,3 +102,16 @@ def test_heavy_devices_are_all_found_and_light_ones_never(spark, data_dir):
     assert {key for key, events in counts.items() if events >= 0.002 * key[2]} <= set(found)
     for key, events in found.items():
         assert abs(events - counts[key]) <= 0.001 * key[2] <= counts[key]
+
+
+@pytest.mark.parametrize("estimate", [sketches.event_size_quantiles, sketches.heavy_devices])
+def test_a_huge_input_is_merged_in_two_steps_to_the_same_result(
+    monkeypatch, spark, sample_dir, estimate
+):
+    events = Dataset(spark, sample_dir).events().repartition(8)
+    in_one_step = estimate(events)
+    monkeypatch.setattr(sketches, "_BYTES_PER_TASK", 1)
+    monkeypatch.setattr(sketches, "_SKETCHES_PER_MERGE", 3)
+    in_two_steps = estimate(events)
+    assert "SPARK_PARTITION_ID" in physical_plan(in_two_steps)
+    assert_same_rows(in_two_steps, in_one_step)

@@ -125,6 +125,14 @@ def test_each_event_is_counted_or_set_aside(
     assert_same_rows(target.store.read(tables.LATE_EVENTS).select("bytes"), zip(late_sizes))
 
 
+def test_an_event_from_before_1970_is_late_even_in_the_first_batch(spark, topic, target):
+    ancient = (at("10:00", -20_000), "d1", "a1", 1, "web")
+    topic.send(ancient, event("10:00", 2), event("10:05", 4))
+    run_outputs(spark, live.closed_totals_and_late_events(topic.events(), target))
+    assert_same_rows(antenna_totals(target), [(at("10:00"), 2)])
+    assert_same_rows(target.store.read(tables.LATE_EVENTS), [ancient])
+
+
 def test_a_guarded_job_outlives_a_clock_that_is_a_year_ahead(spark, topic, target):
     wrong_clock = (at("10:00", 365), "d2", "a1", 99, "web")
     for delivery in ([event("10:00", 1), wrong_clock], [event("10:00:01", 2), event("10:05", 4)]):
