@@ -1,5 +1,6 @@
 """Column expressions that the operators share. A span is a half-open struct (start, end)."""
 
+import json
 import uuid
 from collections.abc import Callable
 
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 
 SPANS = "array<struct<start: long, end: long>>"
 
+_SCAN_BLOCK = 64
+
 
 def attach(rows: DataFrame, fields: Column) -> DataFrame:
     """Add the fields of a struct to `rows`, replacing columns of the same names.
@@ -26,6 +29,35 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def constant(value: list | dict, data_type: str) -> Column:
+    """A nested Python value as one literal."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
+def scan_before(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """For each of an array of longs, all earlier ones folded by `combine`, starting from 0.
+
+    Appending copies an array, so long arrays are scanned in blocks.
+    """
+    zero = F.lit(0).cast("long")
+
+    def scan(items: Column, start: Column) -> Column:
+        def step(done: Column, item: Column) -> Column:
+            return F.array_append(done, combine(F.element_at(done, -1), item))
+
+        return F.slice(F.aggregate(items, F.array(start), step), 1, F.size(items))
+
+    def in_blocks(whole: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.size(whole) + 1, F.lit(_SCAN_BLOCK))
+        return F.transform(firsts, lambda first: F.slice(whole, first, _SCAN_BLOCK))
+
+    def scan_blocks(blocks: Column) -> Column:
+        totals = F.transform(blocks, lambda block: F.aggregate(block, zero, combine))
+        return F.flatten(F.zip_with(blocks, scan(totals, zero), scan))
+
+    return let(let(values, in_blocks), scan_blocks)
+
+
 def span(start: Column, end: Column) -> Column:
     """The span from `start` up to `end`."""
     return F.struct(start.cast("long").alias("start"), end.cast("long").alias("end"))
@@ -45,15 +77,13 @@ def merge_spans(spans: Column) -> Column:
     return let(let(spans, sorted_ends), lambda both: runs(both[0], both[1]))
 
 
-def bytes_between(data: Column, spans: Column) -> Column:
-    """The pieces of binary `data` before, between and after ascending, disjoint byte `spans`."""
-    starts = F.array_prepend(spans["end"], F.lit(0).cast("long"))
-    ends = F.array_append(spans["start"], F.length(data).cast("long"))
-    return F.zip_with(starts, ends, lambda start, end: F.substring(data, start + 1, end - start))
-
-
 def cut_spans(text: Column, spans: Column) -> Column:
     """The UTF-8 bytes of `text` (null: empty) outside of ascending, disjoint byte `spans`."""
-    data = F.coalesce(text, F.lit("")).cast("binary")
-    pieces = let(data, lambda whole: bytes_between(whole, spans))
+
+    def between_spans(data: Column) -> Column:
+        starts = F.array_prepend(spans["end"], F.lit(0).cast("long"))
+        ends = F.array_append(spans["start"], F.length(data).cast("long"))
+        return F.zip_with(starts, ends, lambda at, end: F.substring(data, at + 1, end - at))
+
+    pieces = let(F.coalesce(text, F.lit("")).cast("binary"), between_spans)
     return F.array_join(pieces.cast("array<string>"), "").cast("binary")
