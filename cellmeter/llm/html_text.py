@@ -74,7 +74,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
 def main_text(html: str) -> str:
     """The article of one page."""
-    page = read_page(html.removeprefix("﻿"))
+    page = read_page(html.removeprefix("\ufeff"))
     names = [_names(element) if element.attributes else frozenset() for element in page.elements]
     paragraphs = list(_paragraphs(page, _furniture(page, names)))
     kept = _ScoredTree(page.elements, names, paragraphs).article()

@@ -3,14 +3,21 @@
 Texts, spans and token ids are reported as counts and digests, so that runs are easy to compare.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellmeter.llm import tables
 from cellmeter.llm.bpe import encode_texts
 from cellmeter.llm.decontamination import find_contamination
 from cellmeter.llm.html_text import extract_main_text
+from cellmeter.llm.jaccard import jaccard_components
 from cellmeter.llm.language import identify_language, train_language_model
+from cellmeter.llm.license_templates import FAMILY_NAMES
+from cellmeter.llm.licenses import scan_licenses
+from cellmeter.llm.pii import find_pii, train_pii_model
+from cellmeter.llm.pii_examples import labelled_examples
+from cellmeter.llm.quality import judge_quality
+from cellmeter.llm.repeats import remove_repeats
 
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,12 +28,73 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("doc_id", "held_out", "lang_pred", "score", "ambiguous")
 
 
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses of every document; the base columns count the plain names of four families."""
+    families = [template.label for template in FAMILY_NAMES]
+    named = F.filter("licenses", lambda match: match["label"].isin(families))
+    return scan_licenses(tables.documents(spark, data_dir)).select(
+        "doc_id",
+        "n_words",
+        F.size(named).cast("long").alias("n_base"),
+        F.array_min(named["start"]).alias("first_word"),
+        F.array_max(named["start"]).alias("last_word"),
+        _listed(named["label"]).alias("base_labels"),
+        _listed(F.col("licenses.label")).alias("labels"),
+        F.coalesce(F.array_max("licenses.score"), F.lit(0.0)).alias("score"),
+    )
+
+
 def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
     extracted = extract_main_text(tables.pages(spark, data_dir))
     return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
+def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies that every document belongs to."""
+    return jaccard_components(tables.documents(spark, data_dir))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spans of personal data in every document; counts and digest cover the certain ones."""
+    found = find_pii(tables.documents(spark, data_dir), train_pii_model(labelled_examples(spark)))
+    certain = F.filter("pii", lambda span: span["certain"])
+
+    def count(kind: str) -> Column:
+        of_kind = F.filter(certain, lambda span: span["kind"] == kind)
+        return F.size(of_kind).cast("long").alias(f"n_{kind}")
+
+    def spelled(spans: Column) -> Column:
+        each = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(each, ",")
+
+    return found.select(
+        "doc_id",
+        *map(count, ("email", "ip", "card", "phone")),
+        F.sha2(spelled(certain), 256).alias("base_sha256"),
+        spelled(F.col("pii")).alias("spans"),
+    )
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The statistics of every document, and whether it is good enough to keep."""
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    judged = judge_quality(tables.documents(spark, data_dir))
+    return judged.select("doc_id", *counts, "base_failed", "kept", "distance")
+
+
+def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document lies in 200 bytes that occur twice, and a digest of the rest."""
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return remove_repeats(tables.documents(spark, data_dir)).select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.length("kept_bytes")).alias("n_removed"),
+        F.size("repeated_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
 def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document repeat ten words of a benchmark item, and of which items."""
     docs, benchmark = tables.documents(spark, data_dir), tables.benchmark(spark, data_dir)
@@ -49,3 +117,7 @@ def byte_bpe(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = Non
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def _listed(labels: Column) -> Column:
+    return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
