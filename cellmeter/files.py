@@ -1,12 +1,18 @@
 """Files and folders on whichever file system Spark is configured for (local, HDFS, S3, ...)."""
 
+import bisect
+import re
 import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from cellmeter.session import default_settings, estimated_bytes
 
+# What Spark writes in the name of a partition folder for null.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 _MIN_FILE_BYTES, _MAX_FILE_BYTES = 2 * 2**20, 256 * 2**20
 
 # Spark merges and splits whole shuffle partitions, so subfolders should rarely share one.
@@ -27,6 +33,14 @@ def write_partitioned(rows: DataFrame, path: str, folders: Sequence[str]) -> Non
         rebalanced.write.parquet(path, partitionBy=list(folders))
 
 
+def read_folders(spark: SparkSession, schema: StructType, *paths: str) -> DataFrame:
+    """Read Parquet folders, listing them with one task per core instead of one per folder."""
+    cores = str(spark.sparkContext.defaultParallelism)
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
+    with default_settings(spark, listing):
+        return spark.read.schema(schema).parquet(*paths)
+
+
 class Folder:
     """A folder on a Hadoop file system. Names are relative to it."""
 
@@ -46,6 +60,28 @@ class Folder:
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(self._resolve(name))]
 
+    def partitions(self, name: str) -> dict[int | None, str]:
+        """The folders in a subfolder that is partitioned by an integer column, by their values."""
+        values = {child.partition("=")[2]: child for child in self.children(name) if "=" in child}
+        return {None if text == NULL_PARTITION else int(text): values[text] for text in values}
+
+    def last_number(self, prefix: str) -> int:
+        """The last of the names `prefix`1, `prefix`2 and so on, or 0, found without listing them."""
+        beyond = 1
+        while self.has(f"{prefix}{beyond}"):
+            beyond *= 2
+        numbers = range(1, beyond)
+        return bisect.bisect(numbers, False, beyond // 2, key=lambda n: not self.has(f"{prefix}{n}"))
+
+    def make_folder(self, name: str) -> None:
+        """Create a subfolder and its parents, unless they exist."""
+        self._files.mkdirs(self._resolve(name))
+
+    def move(self, name: str, new_name: str) -> None:
+        """Rename a file or subfolder."""
+        if not self._files.rename(self._resolve(name), self._resolve(new_name)):
+            raise OSError(f"cannot move {self.path}/{name} to {new_name}")
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._resolve(name))
@@ -68,3 +104,28 @@ class Folder:
 
     def _resolve(self, name: str):
         return self._new_path(f"{self.path}/{name}")
+
+
+class Editions:
+    """Successive contents of a dataset, each a plain folder `<root>/v<n>` that any reader can open.
+
+    A new edition takes the place of the last one once Spark has marked it complete. Earlier ones
+    are left for their readers, and for whoever owns the folder to remove.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._root = Folder(spark, root)
+
+    def next_path(self) -> str:
+        """Where to write the next edition."""
+        return f"{self._root.path}/v{max(self._numbers(), default=0) + 1}"
+
+    def current_path(self) -> str:
+        """The newest complete edition."""
+        for number in sorted(self._numbers(), reverse=True):
+            if self._root.has(f"v{number}/_SUCCESS"):
+                return f"{self._root.path}/v{number}"
+        raise LookupError(f"no complete edition in {self._root.path}")
+
+    def _numbers(self) -> list[int]:
+        return [int(name[1:]) for name in self._root.children("") if re.fullmatch(r"v\d+", name)]

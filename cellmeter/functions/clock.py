@@ -50,6 +50,16 @@ def calendar_parts(time: Column | str) -> dict[str, Column]:
     }
 
 
+def hour_number(year: Column, month: Column, day: Column, hour: Column) -> Column:
+    """An hour as the sortable number yyyymmddhh."""
+    return ((year.cast("bigint") * 100 + month) * 100 + day) * 100 + hour
+
+
+def day_start(day: Column | str) -> Column:
+    """The instant at which a UTC date begins."""
+    return F.timestamp_seconds(F.unix_date(day).cast("bigint") * DAY)
+
+
 def plus_seconds(time: Column | str, seconds: Column | int) -> Column:
     """`time` moved by `seconds`, keeping its microseconds."""
     return F.timestamp_micros(F.unix_micros(time) + seconds * MICROS_PER_SECOND)
@@ -81,3 +91,14 @@ def as_utc(moment: datetime | str) -> datetime:
 def hour_containing(moment: datetime | str) -> datetime:
     """The start of the UTC hour that holds `moment`."""
     return as_utc(moment).replace(minute=0, second=0, microsecond=0)
+
+
+def epoch_hour(moment: datetime | str) -> int:
+    """The number, counted from the epoch, of the UTC hour that holds `moment`."""
+    return (as_utc(moment) - datetime.fromtimestamp(0, UTC)) // timedelta(hours=1)
+
+
+def hours_of_month(moment: datetime | str) -> range:
+    """The `epoch_hour` of every hour in the UTC month that holds `moment`."""
+    first = hour_containing(moment).replace(day=1, hour=0)
+    return range(epoch_hour(first), epoch_hour((first + timedelta(days=31)).replace(day=1)))

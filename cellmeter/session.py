@@ -1,5 +1,7 @@
 """Spark sessions and the settings that the jobs work best with."""
 
+import threading
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -13,6 +15,12 @@ SESSION_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+_MOST_THREADS = 16
+
+# How many open blocks rely on each default, by session and setting.
+_default_users: Counter[tuple[int, str]] = Counter()
+_defaults_lock = threading.Lock()
+
 
 def build_session(
     app_name: str = "cellmeter",
@@ -32,18 +40,28 @@ def build_session(
 
 @contextmanager
 def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Apply, inside the block only, those `defaults` that the session has not set itself."""
-    applied = _set_where_unset(spark, defaults)
+    """Apply, inside the block only, those `defaults` that the session has not set itself.
+
+    Blocks that overlap, also in other threads, share the first one's value until the last one ends.
+    """
+    with _defaults_lock:
+        shared = [key for key in defaults if _default_users[id(spark), key]]
+        held = [(id(spark), key) for key in {*shared, *_set_where_unset(spark, defaults)}]
+        _default_users.update(held)
     try:
         yield
     finally:
-        for key in applied:
-            spark.conf.unset(key)
+        with _defaults_lock:
+            _default_users.subtract(held)
+            for entry in held:
+                if not _default_users[entry]:
+                    del _default_users[entry]
+                    spark.conf.unset(entry[1])
 
 
 def side_by_side(spark: SparkSession, actions: Sequence[Callable[[], None]]) -> None:
     """Run independent Spark actions at once, in the caller's job group; raise if any fails."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(_MOST_THREADS) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     for action in started:
         action.result()

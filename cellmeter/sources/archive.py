@@ -2,10 +2,11 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellmeter.functions.clock import as_utc, hour_containing, in_period
+from cellmeter.files import Folder, read_folders
+from cellmeter.functions.clock import as_utc, hour_containing, hour_number, in_period
 from cellmeter.schemas import EVENT, EVENT_COLUMNS, HOUR_FOLDERS
 
 
@@ -15,15 +16,19 @@ def read_archive(
     """The archived events in [start, end), or all of them without bounds.
 
     The archive may be flat, partitioned by year, month, day and hour, or partitioned by the raw
-    timestamp. Folders outside the period are not opened.
+    timestamp. Folders outside the period are not opened, and only the smallest calendar folder that
+    holds the period is listed.
     """
-    events = spark.read.schema(EVENT).parquet(path)
-    if set(HOUR_FOLDERS.names) <= set(events.columns):
-        folder = _hour_number(*map(F.col, HOUR_FOLDERS.names))
-        if start is not None:
-            events = events.where(folder >= _folder_of(start))
-        if end is not None:
-            events = events.where(folder <= _folder_of(end - timedelta(microseconds=1)))
+    first, last = _calendar(start), _calendar(end and end - timedelta(microseconds=1))
+    levels = _shared_levels(Folder(spark, path), first, last) if first and last else []
+    events = read_folders(spark, EVENT, "/".join([path, *levels]))
+    below = HOUR_FOLDERS.names[len(levels) :]
+    if set(below) <= set(events.columns):
+        hour = hour_number(*map(F.lit, first[: len(levels)]), *map(F.col, below))
+        if first:
+            events = events.where(hour >= hour_number(*map(F.lit, first)))
+        if last:
+            events = events.where(hour <= hour_number(*map(F.lit, last)))
     return events.where(in_period("timestamp", start, end)).select(*EVENT_COLUMNS)
 
 
@@ -33,11 +38,18 @@ def read_hour(spark: SparkSession, path: str, moment: datetime | str) -> DataFra
     return read_archive(spark, path, start, start + timedelta(hours=1))
 
 
-def _folder_of(moment: datetime) -> Column:
-    moment = as_utc(moment)
-    return _hour_number(*map(F.lit, (moment.year, moment.month, moment.day, moment.hour)))
+def _calendar(moment: datetime | None) -> tuple[int, ...]:
+    return as_utc(moment).timetuple()[:4] if moment else ()
 
 
-def _hour_number(year: Column, month: Column, day: Column, hour: Column) -> Column:
-    """An hour as the sortable number yyyymmddhh."""
-    return ((year.cast("bigint") * 100 + month) * 100 + day) * 100 + hour
+def _shared_levels(archive: Folder, first: tuple[int, ...], last: tuple[int, ...]) -> list[str]:
+    """The existing folders, from the year down, that hold both hours.
+
+    An archive that Spark's file sink wrote has to be read through its log, from the top.
+    """
+    levels = []
+    for name, value, other in zip(HOUR_FOLDERS.names, first, last, strict=True):
+        if value != other or not archive.has("/".join([*levels, f"{name}={value}"])):
+            break
+        levels.append(f"{name}={value}")
+    return [] if levels and archive.has("_spark_metadata") else levels

@@ -1,4 +1,4 @@
-"""A folder that holds the six input tables as `<name>.parquet` files or folders."""
+"""A folder that holds the input tables as `<name>.parquet` files or folders."""
 
 from dataclasses import dataclass
 
@@ -21,6 +21,7 @@ class Dataset:
 
     spark: SparkSession
     folder: str
+    topic: str = "device_messages"
 
     @property
     def archive_path(self) -> str:
@@ -33,7 +34,7 @@ class Dataset:
 
     def messages(self) -> DataFrame:
         """The stored topic."""
-        return self._spread(self._read("device_messages", schemas.MESSAGE))
+        return self._spread(self._read(self.topic, schemas.MESSAGE))
 
     def users(self) -> DataFrame:
         """The user table as it stood before all updates."""
@@ -51,9 +52,13 @@ class Dataset:
         """What the antennas reported."""
         return self._read("antenna_metrics", schemas.READING)
 
+    def tariffs(self) -> DataFrame:
+        """The price list with all its revisions."""
+        return self._read("tariffs", schemas.TARIFF)
+
     def message_stream(self) -> DataFrame:
         """The stored topic as a stream."""
-        path = self._path("device_messages")
+        path = self._path(self.topic)
         return self._spread(stream_parquet(self.spark, path, schemas.MESSAGE))
 
     def event_stream(self) -> DataFrame:
@@ -72,7 +77,7 @@ class Dataset:
 
     def _spread(self, messages: DataFrame) -> DataFrame:
         """Share out a topic with fewer row groups than there are cores to decode it."""
-        stored = self._read("device_messages", schemas.MESSAGE)
+        stored = self._read(self.topic, schemas.MESSAGE)
         cores = self.spark.sparkContext.defaultParallelism
         if estimated_bytes(stored) < cores * _ROW_GROUP_BYTES and len(stored.inputFiles()) < cores:
             return messages.repartition(cores, *schemas.MESSAGE_POSITION)

@@ -4,6 +4,7 @@ from cellmeter.store.base import (
     Append,
     Change,
     Overwrite,
+    ReplacePeriods,
     SchemaMismatch,
     Table,
     TableStore,
@@ -18,6 +19,7 @@ __all__ = [
     "JdbcStore",
     "Overwrite",
     "ParquetStore",
+    "ReplacePeriods",
     "SchemaMismatch",
     "Table",
     "TableStore",

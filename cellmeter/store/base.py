@@ -4,12 +4,15 @@ import logging
 import re
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType
+
+from cellmeter.functions.clock import HOUR, day_of, day_start, epoch_hour, slot_of
 
 _log = logging.getLogger(__name__)
 
@@ -23,11 +26,11 @@ class SchemaMismatch(ValueError):
 
 @dataclass(frozen=True)
 class Table:
-    """The name and columns of a stored table. A store of files has `folders` by those columns."""
+    """The name and columns of a stored table, and the `time` or date column that partitions it."""
 
     name: str
     schema: StructType
-    folders: tuple[str, ...] = ()
+    time: str | None = None
 
     def __post_init__(self) -> None:
         if not _TABLE_NAME.fullmatch(self.name):
@@ -53,7 +56,25 @@ class Table:
     def empty(self, spark: SparkSession) -> DataFrame:
         """No rows, in this table's schema."""
         nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-        return spark.range(0).select(*nulls)
+        return spark.range(0).select(*nulls).limit(0)
+
+    def hour(self) -> Column:
+        """The UTC hour of a row's `time`, counted from the epoch."""
+        return slot_of(day_start(self.time) if self._is_dated() else self.time, HOUR)
+
+    def hours_of(self, rows: DataFrame) -> list[int | None]:
+        """The different hours that `rows` fall into."""
+        return [hour for (hour,) in rows.select(self.hour()).distinct().collect()]
+
+    def starts_of(self, spark: SparkSession, hours: Sequence[int]) -> DataFrame:
+        """The values that `time` has at the start of `hours`."""
+        listed = F.explode(F.from_json(F.lit(str(list(hours))), "array<bigint>")).alias("hour")
+        start = F.timestamp_seconds(F.col("hour") * HOUR)
+        time = (day_of(start) if self._is_dated() else start).alias(self.time)
+        return spark.range(1, numPartitions=1).select(listed).select(time)
+
+    def _is_dated(self) -> bool:
+        return isinstance(self.schema[self.time].dataType, DateType)
 
 
 @dataclass(frozen=True)
@@ -86,7 +107,19 @@ class Upsert:
     scope: DataFrame | None = None
 
 
-Change = Append | Overwrite | Upsert
+@dataclass(frozen=True)
+class ReplacePeriods:
+    """Make `rows` the content of the periods that start at `hours`, even where it has no rows.
+
+    This is for tables whose `time` is always the start of an hour, a day or a month.
+    """
+
+    table: Table
+    rows: DataFrame
+    hours: Sequence[int]
+
+
+Change = Append | Overwrite | Upsert | ReplacePeriods
 
 
 class TableStore(ABC):
@@ -99,10 +132,23 @@ class TableStore(ABC):
     def create(self, table: Table) -> None:
         """Create the table unless it exists; raise if it exists with other columns."""
 
+    @abstractmethod
+    def table(self, name: str) -> Table:
+        """The existing table of this name."""
+
     @abstractmethod
     def read(self, table: Table) -> DataFrame:
         """The committed rows of an existing table."""
 
+    def read_hours(self, table: Table, hours: Collection[int | None]) -> DataFrame:
+        """The committed rows of some hours, numbered as by `Table.hour`; None is for no time."""
+        wanted = table.hour().isin([hour for hour in hours if hour is not None])
+        return self.read(table).where(wanted | table.hour().isNull() if None in hours else wanted)
+
+    def read_hour(self, table: Table, moment: datetime | str) -> DataFrame:
+        """The committed rows of the UTC hour that holds `moment`."""
+        return self.read_hours(table, [epoch_hour(moment)])
+
     def commit(self, *changes: Change, label: str | None = None) -> bool:
         """Apply changes to different tables together: readers see all of them or none.
 

@@ -7,20 +7,23 @@ their targets. The targets keep exactly their own columns and can be read with p
 
 import itertools
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
-from cellmeter.schemas import STRING, schema_of
-from cellmeter.store.base import Change, Overwrite, Table, TableStore, Upsert
+from cellmeter.functions.clock import HOUR
+from cellmeter.schemas import STRING, TIMESTAMP, schema_of
+from cellmeter.store.base import Change, Overwrite, ReplacePeriods, Table, TableStore, Upsert
 from cellmeter.workspace import cached
 
 _LEDGER = Table("cellmeter_commits", schema_of(commit_id=STRING))
 
 # Databases where Spark stores text as CLOB, which cannot be compared without a cast.
 _CLOB_DATABASES = ("jdbc:db2:", "jdbc:derby:")
+_LONGEST_CAST = 32_672
 
 
 class JdbcStore(TableStore):
@@ -53,9 +56,20 @@ class JdbcStore(TableStore):
         self._write(table.empty(self.spark), table.name, "ignore")
         table.check(self._scan(table).schema)
 
+    def table(self, name: str) -> Table:
+        return Table(name, self._scan(Table(name, schema_of())).schema)
+
     def read(self, table: Table) -> DataFrame:
         return table.conform(self._scan(table))
 
+    def read_hours(self, table: Table, hours: Collection[int | None]) -> DataFrame:
+        rows = super().read_hours(table, hours)
+        if not hours or None in hours or table.schema[table.time].dataType != TIMESTAMP:
+            return rows
+        # Unlike the list of hours, a plain range is handed on to the database.
+        start, end = (F.timestamp_seconds(F.lit(h * HOUR)) for h in (min(hours), max(hours) + 1))
+        return rows.where(F.col(table.time).between(start, end))
+
     def _apply(self, changes: Sequence[Change], commit_id: str) -> bool:
         self._create_ledger()
         with self._transaction() as sql:
@@ -77,19 +91,30 @@ class JdbcStore(TableStore):
         insert = f"INSERT INTO {table.name} ({columns}) SELECT {columns} FROM {staged}"
         if isinstance(change, Overwrite):
             return [f"DELETE FROM {table.name}", insert]
+        if isinstance(change, ReplacePeriods):
+            starts = self._stage(table.starts_of(self.spark, change.hours), cleanup)
+            return [*self._delete_keys(table, [table.time], starts), insert]
         if isinstance(change, Upsert):
+            keys = (change.rows if change.scope is None else change.scope).select(*change.by)
+            self._check_keys(keys)
             if change.scope is not None:
-                staged = self._stage(change.scope.select(*change.by), cleanup)
+                staged = self._stage(keys, cleanup)
             return [*self._delete_keys(table, change.by, staged), insert]
         return [insert]
 
+    def _check_keys(self, keys: DataFrame) -> None:
+        """Refuse text keys that the database could compare only by their beginning."""
+        lengths = [F.octet_length(name) for name, kind in keys.dtypes if kind == "string"]
+        if self._text_is_clob and lengths:
+            if not keys.where(F.greatest(F.lit(0), *lengths) > _LONGEST_CAST).isEmpty():
+                raise ValueError(f"this database cannot compare keys of over {_LONGEST_CAST} bytes")
+
     def _stage(self, rows: DataFrame, cleanup: ExitStack) -> str:
         """Copy rows to a new table, which `cleanup` drops, and return its name."""
         staging = Table(f"cellmeter_stage_{uuid.uuid4().hex}", rows.schema)
         self._write(staging.empty(self.spark), staging.name, "errorifexists")
         cleanup.callback(self._execute, f"DROP TABLE {staging.name}")
-        if not rows.is_cached:
-            cleanup.enter_context(cached(rows))
+        cleanup.enter_context(cached(rows))
         self._write(rows, staging.name, "append")
         # A task that is lost just after its own commit runs again and stages its rows twice.
         with self._transaction() as sql:
@@ -114,11 +139,13 @@ class JdbcStore(TableStore):
         if null:
             return " AND ".join(f"{side} IS NULL" for side in sides)
         if isinstance(column.dataType, StringType):
-            sides = map(self._comparable_text, sides)
+            # Some databases ignore trailing spaces when they compare text.
+            same_length = " = ".join(f"LENGTH({side})" for side in sides)
+            return f"{same_length} AND {' = '.join(map(self._comparable_text, sides))}"
         return " = ".join(sides)
 
     def _comparable_text(self, column: str) -> str:
-        return f"CAST({column} AS VARCHAR(32672))" if self._text_is_clob else column
+        return f"CAST({column} AS VARCHAR({_LONGEST_CAST}))" if self._text_is_clob else column
 
     def _create_ledger(self) -> None:
         ledger = _LEDGER.empty(self.spark)

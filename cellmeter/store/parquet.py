@@ -1,37 +1,44 @@
-"""Result tables as Parquet folders, published through a ledger.
+"""Result tables as Parquet folders, one per UTC hour, published through a ledger of runs.
 
-Plain Parquet cannot replace rows atomically, so no file is ever rewritten. Each commit writes new
-folders and then one small ledger entry, and readers look only at folders that the ledger names:
+A commit writes new folders and then one ledger file. It adds to hours or replaces them whole, so
+reading is a plain scan of the folders that still count:
 
     <root>/<table>/schema.json
-    <root>/<table>/rows/run=<n>/         the rows that run n added
-    <root>/<table>/scope/run=<n>/        the keys that it replaced, if not those of its rows
-    <root>/ledger/<tables>/<label>.json  written last
+    <root>/<table>/rows/<run>/epoch_hour=<h>/  the rows of one run and hour
+    <root>/<table>/manifests/<n>               which hours the table's n-th run wrote and replaced
+    <root>/<table>/hours/<h>/<n>               a pointer from an hour to such a manifest
+    <root>/ledger/<tables>/<label>             the run that completed; written last
 
-Runs are numbered by the writers' clocks, so the commit that started last wins a key.
+A table has one writer at a time. Nothing is ever deleted, so readers keep what they started with.
 """
 
-import itertools
 import json
-import time
-from collections import defaultdict
-from collections.abc import Callable, Sequence
-from contextlib import suppress
+import uuid
+from collections.abc import Collection, Iterable, Iterator, Sequence
+from contextlib import nullcontext, suppress
 from functools import partial
-from operator import attrgetter
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from cellmeter.files import Folder, write_partitioned
-from cellmeter.schemas import BIGINT, schema_of
+from cellmeter.files import Folder, read_folders, write_partitioned
 from cellmeter.session import side_by_side
-from cellmeter.store.base import Change, Overwrite, Table, TableStore, Upsert
+from cellmeter.store.base import Append, Change, Overwrite, ReplacePeriods, Table, TableStore, Upsert
+from cellmeter.workspace import cached
 
-_LEDGER_ENTRY = (
-    "commit string, table string, run bigint, overwrites boolean, by array<string>, keys_in string"
-)
+# A backfill or rebuild of more hours than this gets one pointer, which every hour follows.
+_MOST_POINTERS = 100
+_ANY_HOUR = "any"
+
+
+class _Manifest(NamedTuple):
+    """`folders` pairs hours with their folders. A `replaces` of None replaces every hour."""
+
+    commit: str
+    run: str
+    folders: list[tuple[int | None, str]]
+    replaces: list[int | None] | None
 
 
 class ParquetStore(TableStore):
@@ -42,155 +49,86 @@ class ParquetStore(TableStore):
         self._root = Folder(spark, root)
 
     def create(self, table: Table) -> None:
-        if not self._root.has(_schema_file(table.name)):
+        if not self._root.has(f"{table.name}/schema.json"):
             with suppress(FileExistsError):
-                self._root.publish_text(_schema_file(table.name), table.schema.json())
-        self._check_stored_schema(table)
-
-    def read(self, table: Table) -> DataFrame:
-        self._check_stored_schema(table)
-        return self._rows_of(table, self._entries_in_force(table))
+                described = {"schema": table.schema.jsonValue(), "time": table.time}
+                self._root.publish_text(f"{table.name}/schema.json", json.dumps(described))
+        table.check(self.table(table.name).schema)
 
     def table(self, name: str) -> Table:
-        """The stored table of this name, with the columns that it was created with."""
-        if not self._root.has(_schema_file(name)):
+        if not self._root.has(f"{name}/schema.json"):
             raise LookupError(f"no table {name} in {self._root.path}")
-        schema = json.loads(self._root.read_text(_schema_file(name)))
-        return Table(name, StructType.fromJson(schema))
-
-    def compact(self, table: Table) -> None:
-        """Rewrite a table of many commits as one, so that reading it is a plain scan again.
-
-        The new run is numbered just after those that it merges, so the table's writer can go on
-        meanwhile.
-        """
-        self._check_stored_schema(table)
-        entries = self._entries_in_force(table)
-        if len(entries) > 1:
-            # A compaction that failed may have left a folder behind.
-            taken = self._runs_on_disk(table, "rows")
-            run = next(run for run in itertools.count(entries[-1].run + 1) if run not in taken)
-            merged = Overwrite(table, self._rows_of(table, entries).hint("rebalance"))
-            self._publish([merged], f"{table.name}/compaction-{run}", run)
-
-    def obsolete_paths(self, table: Table) -> list[str]:
-        """The folders and ledger files that an overwrite or compaction has superseded.
-
-        The store never deletes anything. These can go once the queries that read them have ended.
-        """
-        entries = self._entries_in_force(table)
-        oldest = entries[0].run if entries and entries[0].overwrites else 0
-        paths = [
-            self._folder(table, part, run)
-            for part in ("rows", "scope")
-            for run in self._runs_on_disk(table, part)
-            if run < oldest
-        ]
-        for tables in self._ledgers_of(table.name):
-            spent = [self._spent_commits(name) for name in tables.split("+")]
-            commits = [name for name in set.intersection(*spent) if name.startswith(f"{tables}/")]
-            paths += [f"{self._root.path}/{_ledger_file(commit)}" for commit in commits]
-        return sorted(paths)
-
-    def _apply(self, changes: Sequence[Change], commit_id: str) -> bool:
-        if self._root.has(_ledger_file(commit_id)):
-            return False
-        self._publish(changes, commit_id, time.time_ns())
-        return True
-
-    def _publish(self, changes: Sequence[Change], commit_id: str, run: int) -> None:
-        """Write the folders of all changes side by side, and then their ledger file."""
-        writes, entries = [], []
-        for change in changes:
-            table = change.table
-            writes.append(_writing(change.rows, self._folder(table, "rows", run), table.folders))
-            entry = {"commit": commit_id, "table": table.name, "run": run}
-            if isinstance(change, Overwrite):
-                entry.update(overwrites=True)
-            if isinstance(change, Upsert):
-                entry.update(by=list(change.by), keys_in="rows")
-                if change.scope is not None:
-                    keys = change.scope.select(*change.by)
-                    writes.append(_writing(keys, self._folder(table, "scope", run)))
-                    entry.update(keys_in="scope")
-            entries.append(json.dumps(entry))
-        side_by_side(self.spark, writes)
-        self._root.publish_text(_ledger_file(commit_id), "\n".join(entries))
-
-    def _rows_of(self, table: Table, entries: Sequence[Row]) -> DataFrame:
-        if not entries:
-            return table.empty(self.spark)
-        rows = self._scan(table, "rows", [entry.run for entry in entries])
-        upserts = defaultdict(list)
-        for entry in entries[1:]:
-            if entry.by:
-                upserts[tuple(entry.by), entry.keys_in].append(entry.run)
-        for (by, keys_in), runs in upserts.items():
-            rows = _without_replaced(rows, self._scan(table, keys_in, runs), by)
-        return rows.select(*table.schema.names)
-
-    def _entries_in_force(self, table: Table) -> list[Row]:
-        """The table's ledger entries from its last overwrite on."""
-        entries = self._entries(table.name)
-        return entries[_last_overwrite(entries) :]
-
-    def _spent_commits(self, table_name: str) -> set[str]:
-        """The commits before the last overwrite, less the newest, which a stream may yet replay."""
-        entries = self._entries(table_name)
-        return {entry.commit for entry in entries[: _last_overwrite(entries)][:-1]}
-
-    def _entries(self, table_name: str) -> list[Row]:
-        """One entry per commit to the table, oldest first."""
-        ledgers = [f"{self._root.path}/ledger/{tables}" for tables in self._ledgers_of(table_name)]
-        if not ledgers:
-            return []
-        ledger = self.spark.read.schema(_LEDGER_ENTRY).json(ledgers, mode="FAILFAST")
-        return sorted(ledger.where(F.col("table") == table_name).collect(), key=attrgetter("run"))
-
-    def _ledgers_of(self, table_name: str) -> list[str]:
-        return [name for name in self._root.children("ledger") if table_name in name.split("+")]
-
-    def _scan(self, table: Table, part: str, runs: Sequence[int]) -> DataFrame:
-        return (
-            self.spark.read.schema(schema_of(table.schema, run=BIGINT))
-            .option("basePath", f"{self._root.path}/{table.name}/{part}")
-            .parquet(*(self._folder(table, part, run) for run in runs))
-        )
-
-    def _folder(self, table: Table, part: str, run: int) -> str:
-        return f"{self._root.path}/{table.name}/{part}/run={run}"
-
-    def _runs_on_disk(self, table: Table, part: str) -> set[int]:
-        names = self._root.children(f"{table.name}/{part}")
-        return {int(name.removeprefix("run=")) for name in names if name.startswith("run=")}
-
-    def _check_stored_schema(self, table: Table) -> None:
-        table.check(self.table(table.name).schema)
-
-
-def _writing(rows: DataFrame, path: str, folders: Sequence[str] = ()) -> Callable[[], None]:
-    """The action that writes `rows` to a new folder."""
-    if folders:
-        return partial(write_partitioned, rows, path, folders)
-    return partial(rows.write.parquet, path)
-
-
-def _last_overwrite(entries: Sequence[Row]) -> int:
-    return max((index for index, entry in enumerate(entries) if entry.overwrites), default=0)
-
+        described = json.loads(self._root.read_text(f"{name}/schema.json"))
+        return Table(name, StructType.fromJson(described["schema"]), described["time"])
 
-def _schema_file(table_name: str) -> str:
-    return f"{table_name}/schema.json"
+    def read(self, table: Table) -> DataFrame:
+        return self._scan(table, range(self._newest(table), 0, -1))
 
+    def read_hours(self, table: Table, hours: Collection[int | None]) -> DataFrame:
+        pointers = (self._root.children(f"{table.name}/hours/{h}") for h in (*hours, _ANY_HOUR))
+        numbers = {int(name) for names in pointers for name in names}
+        return self._scan(table, sorted(numbers, reverse=True), set(hours))
 
-def _ledger_file(commit_id: str) -> str:
-    return f"ledger/{commit_id}.json"
+    def _scan(self, table: Table, numbers: Iterable[int], hours: set | None = None) -> DataFrame:
+        table.check(self.table(table.name).schema)
+        in_force = self._folders_in_force(table, numbers)
+        paths = [f"{self._root.path}/{path}" for h, path in in_force if hours is None or h in hours]
+        return read_folders(self.spark, table.schema, *paths) if paths else table.empty(self.spark)
+
+    def _folders_in_force(self, table: Table, newest_first: Iterable[int]) -> Iterator[tuple]:
+        replaced = set()
+        for number in newest_first:
+            run = _Manifest(**json.loads(self._root.read_text(f"{table.name}/manifests/{number}")))
+            entry = f"ledger/{run.commit}"
+            if self._root.has(entry) and self._root.read_text(entry) == run.run:
+                yield from ((hour, path) for hour, path in run.folders if hour not in replaced)
+                if run.replaces is None:
+                    return
+                replaced.update(run.replaces)
+
+    def _newest(self, table: Table) -> int:
+        return self._root.last_number(f"{table.name}/manifests/")
 
+    def _apply(self, changes: Sequence[Change], commit_id: str) -> bool:
+        if self._root.has(f"ledger/{commit_id}"):
+            return False
+        run = uuid.uuid4().hex
+        side_by_side(self.spark, [partial(self._stage, change, commit_id, run) for change in changes])
+        self._root.publish_text(f"ledger/{commit_id}", run)
+        return True
 
-def _without_replaced(rows: DataFrame, keys: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Leave out the rows whose key was replaced by a later run."""
-    latest = keys.groupBy(*(F.col(name).alias(f"replaced_{name}") for name in by)).agg(
-        F.max("run").alias("replaced_in")
-    )
-    same_key = [F.col(name).eqNullSafe(F.col(f"replaced_{name}")) for name in by]
-    return rows.join(latest, [*same_key, F.col("run") < F.col("replaced_in")], "left_anti")
+    def _stage(self, change: Change, commit_id: str, run: str) -> None:
+        """Write the rows and manifest of a change. An upsert fails if another run overtook it."""
+        table = change.table
+        if isinstance(change, Append | Overwrite):
+            folders = self._write(table, change.rows, run)
+            number, replaces = self._newest(table) + 1, [] if isinstance(change, Append) else None
+        else:
+            number = self._newest(table) + 1
+            folders, replaces = self._rewrite_hours(change, run)
+        manifest = _Manifest(commit_id, run, folders, replaces)
+        self._root.publish_text(f"{table.name}/manifests/{number}", json.dumps(manifest._asdict()))
+        hours = {hour for hour, _ in folders}.union(replaces or ())
+        for hour in [_ANY_HOUR] if replaces is None or len(hours) > _MOST_POINTERS else hours:
+            self._root.make_folder(f"{table.name}/hours/{hour}/{number}")
+
+    def _rewrite_hours(self, change: Upsert | ReplacePeriods, run: str) -> tuple[list, list | None]:
+        table = change.table
+        if isinstance(change, ReplacePeriods):
+            return self._write(table, change.rows, run, change.hours), change.hours
+        with cached(change.rows) if change.scope is None else nullcontext(change.scope) as keys:
+            hours = table.hours_of(keys) if table.time in change.by else None
+            stored = self.read(table) if hours is None else self.read_hours(table, hours)
+            keys = keys.select(*(keys[name].alias(name) for name in change.by))
+            kept = stored.join(keys, [stored[n].eqNullSafe(keys[n]) for n in change.by], "left_anti")
+            return self._write(table, change.rows.union(kept), run, hours), hours
+
+    def _write(self, table: Table, rows: DataFrame, run: str, hours: list | None = None) -> list:
+        """Write the folders of a run. Rows that are known to share one hour need no shuffle."""
+        folder = f"{table.name}/rows/{run}"
+        if table.time is None or (hours and len(hours) == 1):
+            rows.write.parquet(f"{self._root.path}/{folder}")
+            return [(hours[0] if hours else None, folder)]
+        by_hour = rows.withColumn("epoch_hour", table.hour())
+        write_partitioned(by_hour, f"{self._root.path}/{folder}", ["epoch_hour"])
+        return [(hour, f"{folder}/{name}") for hour, name in self._root.partitions(folder).items()]

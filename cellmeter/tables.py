@@ -6,7 +6,6 @@ from cellmeter.schemas import (
     DATE,
     DOUBLE,
     EVENT,
-    HOUR_FOLDERS,
     INT,
     MESSAGE,
     STRING,
@@ -32,10 +31,10 @@ _LOCATION_DEVICES = schema_of(
 
 # The five tables of every installation.
 USERS = Table("user_metadata", USER)
-LIVE_TOTALS = Table("bytes", _TOTALS)
-HOURLY_TOTALS = Table("bytes_hourly", _TOTALS)
-HOURLY_USAGE = Table("user_quota_limit", _USAGE)
-EXCEEDED = Table("exceed", _EXCEEDED)
+LIVE_TOTALS = Table("bytes", _TOTALS, "timestamp")
+HOURLY_TOTALS = Table("bytes_hourly", _TOTALS, "timestamp")
+HOURLY_USAGE = Table("user_quota_limit", _USAGE, "timestamp")
+EXCEEDED = Table("exceed", _EXCEEDED, "timestamp")
 
 # Bookkeeping of the hourly job and of its corrections.
 COMPLETED_HOURS = Table("completed_hours", schema_of(timestamp=TIMESTAMP, events=BIGINT))
@@ -44,47 +43,78 @@ CORRECTIONS = Table(
     "bytes_hourly_corrections",
     schema_of(timestamp=TIMESTAMP, id=STRING, type=STRING, old_value=BIGINT, value=BIGINT),
 )
+MERGED_EVENTS = Table("merged_events", EVENT, "timestamp")
 
-# The long-term copy of the archive.
-HISTORICAL = Table("historical", schema_of(EVENT, HOUR_FOLDERS), tuple(HOUR_FOLDERS.names))
+_INVOICE = schema_of(
+    email=STRING,
+    quota=BIGINT,
+    month=DATE,
+    overage_bytes=BIGINT,
+    fee_cents=BIGINT,
+    overage_cents=BIGINT,
+    total_cents=BIGINT,
+    status=STRING,
+)
+INVOICES = Table("invoices", _INVOICE, "month")
+UNPRICED_INVOICES = INVOICES.named("unpriced_invoices")
+
+# The archive under retention: recent events, and hourly sums of the older ones.
+RAW_TIER = Table("raw_events", schema_of(EVENT, hour=TIMESTAMP), "hour")
+SUMMARY_TIER = Table(
+    "event_summaries",
+    schema_of(hour=TIMESTAMP, antenna_id=STRING, app=STRING, bytes=BIGINT, events=BIGINT),
+    "hour",
+)
 
 USER_HISTORY = Table(
     "user_history",
     schema_of(id=STRING, email=STRING, quota=BIGINT, valid_from=TIMESTAMP, valid_to=TIMESTAMP),
 )
-APP_DEVICE_SKETCHES = Table("app_device_sketches", schema_of(app=STRING, day=DATE, sketch=BINARY))
+APP_DEVICE_SKETCHES = Table(
+    "app_device_sketches", schema_of(app=STRING, day=DATE, sketch=BINARY), "day"
+)
 
 # Antenna health.
-LIVE_LOCATION_DEVICES = Table("antenna_agg", _LOCATION_DEVICES)
-HOURLY_LOCATION_DEVICES = Table("antenna_1h_agg", _LOCATION_DEVICES)
+LIVE_LOCATION_DEVICES = Table("antenna_agg", _LOCATION_DEVICES, "date")
+HOURLY_LOCATION_DEVICES = Table("antenna_1h_agg", _LOCATION_DEVICES, "date")
 MODEL_ERRORS = Table(
     "antenna_errors_agg",
     schema_of(model=STRING, version=STRING, antennas_num=BIGINT, date=TIMESTAMP),
+    "date",
 )
 STATUS_PERCENT = Table(
     "antenna_percent_agg",
     schema_of(date=TIMESTAMP, id=STRING, enable=DOUBLE, disable=DOUBLE, error=DOUBLE),
+    "date",
 )
 
 # Further outputs of the live job.
-QUARANTINE = Table("quarantine", schema_of(MESSAGE, reason=STRING, bad_fields=STRING))
-LATE_EVENTS = Table("late_events", EVENT)
-KNOWN_APP_TOTALS = Table("known_app_bytes", _TOTALS)
-RUNNING_DEVICE_TOTALS = Table("running_device_bytes", _TOTALS)
-HOURLY_ROLLUP = Table("bytes_rollup", schema_of(_TOTALS, peak_value=BIGINT, windows=BIGINT))
-QUOTA_ALERTS = Table("quota_alerts", schema_of(_EXCEEDED, delivery=INT))
+QUARANTINE = Table("quarantine", schema_of(MESSAGE, reason=STRING, bad_fields=STRING), "arrived_at")
+LATE_EVENTS = Table("late_events", EVENT, "timestamp")
+KNOWN_APP_TOTALS = Table("known_app_bytes", _TOTALS, "timestamp")
+RUNNING_DEVICE_TOTALS = Table("running_device_bytes", _TOTALS, "timestamp")
+RUNNING_LATE_EVENTS = LATE_EVENTS.named("running_late_events")
+HOURLY_ROLLUP = Table(
+    "bytes_rollup", schema_of(_TOTALS, peak_value=BIGINT, windows=BIGINT), "timestamp"
+)
+QUOTA_ALERTS = Table("quota_alerts", schema_of(_EXCEEDED, delivery=INT), "timestamp")
+RUNNING_USAGE = HOURLY_USAGE.named("running_usage")
 SLIDING_LOAD = Table(
     "antenna_sliding_load",
     schema_of(antenna_id=STRING, timestamp=TIMESTAMP, events=BIGINT, value=BIGINT),
+    "timestamp",
 )
 APP_ACTIVE_DEVICES = Table(
-    "app_active_devices", schema_of(app=STRING, timestamp=TIMESTAMP, events=BIGINT, devices=BIGINT)
+    "app_active_devices",
+    schema_of(app=STRING, timestamp=TIMESTAMP, events=BIGINT, devices=BIGINT),
+    "timestamp",
 )
 SESSIONS = Table(
     "device_sessions",
     schema_of(
         id=STRING, started_at=TIMESTAMP, ended_at=TIMESTAMP, events=BIGINT, total_bytes=BIGINT
     ),
+    "ended_at",
 )
 DEVICE_STATE = Table(
     "device_state",
@@ -108,4 +138,5 @@ TRAFFIC_AFTER_ERRORS = Table(
         antenna_id=STRING,
         bytes=BIGINT,
     ),
+    "timestamp",
 )

@@ -38,7 +38,10 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` for the several uses inside the block, and release them afterwards."""
+    """Keep `rows` for the several uses inside the block, and release them unless kept before."""
+    if rows.storageLevel.useMemory:
+        yield rows
+        return
     # Otherwise few rows would keep all shuffle partitions, and be written as that many files.
     coalescing = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
     with default_settings(rows.sparkSession, coalescing):

@@ -19,7 +19,10 @@ APPS = ["web", "web", "Web", "web ", "", "café", "café", 'say "hi"', "Ａ", N
 SIZES = [None, 0, 0, 1, 5, 5, 10, 10, 50, 100, -5, -60, 3_000_000_000]
 EMAILS = [f"u{n}@example.com" for n in range(6)] + ["U1@example.com", "", "  ", None]
 QUOTAS = [10, 10, 50, 100, 0, -1, 10**12, None]
+CLOCK_ERRORS = {"d1": 35, "d2": 365 * 86_400, "d3": -7200}
 LOCATIONS = [
+    "40.01, -3.71",
+    "40.0,-3.7",
     "40.0, -3.7",
     "40.05,-3.70",
     " 41.3 ,  2.1 ",
@@ -37,7 +40,7 @@ LOCATIONS = [
 
 
 def write_tables(folder: Path, size: int = 1500, seed: int = 7) -> str:
-    """Write the six tables with about `size` events each, and return their folder."""
+    """Write the input tables with about `size` events each, and return their folder."""
     rng = random.Random(seed)
 
     def repeated(make, count):
@@ -46,6 +49,7 @@ def write_tables(folder: Path, size: int = 1500, seed: int = 7) -> str:
 
     updates = [(*_user(rng), n, _archive_time(rng), rng.random() < 0.25) for n in range(size // 60)]
     updates += [(row[0], *_user(rng)[1:], -1 - row[4], row[5], False) for row in updates[::3]]
+    tariffs = [_tariff(random.Random(number), number) for number in range(size // 50)]
     tables = {
         "traffic_archive": (repeated(_event, size), schemas.EVENT),
         "device_messages": (_messages(rng, size), schemas.MESSAGE),
@@ -53,6 +57,8 @@ def write_tables(folder: Path, size: int = 1500, seed: int = 7) -> str:
         "user_updates": (updates + updates[::4], schemas.USER_UPDATE),
         "antenna_metadata": (repeated(_antenna, size // 75), schemas.ANTENNA),
         "antenna_metrics": (repeated(_reading, size), schemas.READING),
+        "wrong_clock_messages": (_messages(rng, size, CLOCK_ERRORS), schemas.MESSAGE),
+        "tariffs": (tariffs + tariffs[::4], schemas.TARIFF),
     }
     for name, (rows, schema) in tables.items():
         rng.shuffle(rows)
@@ -90,11 +96,23 @@ def _antenna(rng):
 
 def _reading(rng):
     time = None if rng.random() < 0.03 else _near_an_edge(rng, at("12:00"), 10)
+    time = _sometimes_in_1969(rng, time)
     metric = rng.choice(["status"] * 5 + ["devices_count"] * 3 + ["STATUS", None])
     return time, rng.choice(ANTENNAS), metric, rng.choice([1, 1, 1, 1, 0, 2, 9, -7, None])
 
 
-def _messages(rng, count):
+def _sometimes_in_1969(rng, time):
+    long_ago = _near_an_edge(rng, datetime(1969, 12, 31, 22, tzinfo=UTC), 1)
+    return long_ago if rng.random() < 0.08 else time
+
+
+def _tariff(rng, number):
+    valid_from = _archive_time(rng) if number % 3 else at("00:00", -37)
+    prices = rng.choice([0, 999, 999, None]), rng.choice([0, 7, 400_000, -3, 10**10])
+    return number, valid_from, rng.choice([10, 10, 50, 100, 4_000_000_000, None]), *prices
+
+
+def _messages(rng, count, clock_errors=None):
     offsets = dict.fromkeys(range(3), 65_000)
     messages = []
     for _ in range(count):
@@ -102,13 +120,15 @@ def _messages(rng, count):
         offsets[partition] += rng.choice([1] * 20 + [2, 7, 200_000])
         arrived = _near_an_edge(rng, at("18:00"), 4)
         resent = [row[3] for row in messages[-9:] if row[2] <= arrived and rng.random() < 0.02]
-        value = resent[0] if resent else _payload(rng, arrived)
+        value = resent[0] if resent else _payload(rng, arrived, clock_errors or {})
         messages.append((partition, offsets[partition], arrived, value))
     return messages
 
 
-def _payload(rng, arrived):
+def _payload(rng, arrived, clock_errors):
+    device = rng.choice([*DEVICES, 17])
     time = arrived - timedelta(seconds=rng.choice([0, 0, 0, 0, 10, 30, 60, 300, 3600, 90_000]))
+    time = _sometimes_in_1969(rng, time + timedelta(seconds=clock_errors.get(device, 0)))
     written = [
         int(time.timestamp()),
         time.isoformat().replace("+00:00", "Z"),
@@ -117,7 +137,7 @@ def _payload(rng, arrived):
     ]
     fields = {
         "timestamp": rng.choice(written * 9 + ["unset", "2022-02-30T10:00:00Z", 1.5, False, None]),
-        "id": rng.choice([*DEVICES, 17]),
+        "id": device,
         "antenna_id": rng.choice(ANTENNAS),
         "bytes": rng.choice([*SIZES, *SIZES, "5", 5.5, True, 2**63]),
         "app": rng.choice([*APPS, True]),

@@ -22,6 +22,9 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch}",
+            "spark.eventLog.compress": "false",
+            "spark.eventLog.rolling.enabled": "false",
+            "spark.sql.maxMetadataStringLength": "400",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         },
@@ -54,18 +57,23 @@ def no_broadcast(configure):
 
 
 @pytest.fixture(scope="session")
-def tiny_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def sample_data():
+    return os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR names no sample data")
 
 
 @pytest.fixture(scope="session")
-def sample_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def tiny_dir(sample_data):
+    return f"{sample_data}/sf0.001"
 
 
 @pytest.fixture(scope="session")
-def large_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+def sample_dir(sample_data):
+    return f"{sample_data}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def large_dir(sample_data):
+    return f"{sample_data}/sf0.1"
 
 
 @pytest.fixture(scope="session")

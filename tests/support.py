@@ -26,6 +26,8 @@ INPUT_TABLES = (
     "user_updates",
     "antenna_metadata",
     "antenna_metrics",
+    "wrong_clock_messages",
+    "tariffs",
 )
 
 

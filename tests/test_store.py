@@ -1,14 +1,25 @@
 """What every table store promises, and what is particular to each."""
 
-from pathlib import Path
+import time
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from cellmeter.functions.clock import epoch_hour
 from cellmeter.schemas import BIGINT, STRING, TIMESTAMP, schema_of
-from cellmeter.store import Append, JdbcStore, Overwrite, SchemaMismatch, Table, Upsert
-from tests.support import assert_same_rows, at, frame
-
+from cellmeter.store import (
+    Append,
+    JdbcStore,
+    Overwrite,
+    ReplacePeriods,
+    SchemaMismatch,
+    Table,
+    Upsert,
+)
+from tests.support import assert_same_rows, at, frame, physical_plan
+
+TIMED = Table("timed", schema_of(timestamp=TIMESTAMP, value=BIGINT), "timestamp")
 COUNTS = Table("counts", schema_of(key=STRING, value=BIGINT))
 OTHER = COUNTS.named("other_counts")
 
@@ -18,6 +29,12 @@ def counts(spark):
     return lambda *rows: frame(spark, rows, COUNTS.schema).coalesce(2)
 
 
+@pytest.fixture
+def timed(spark):
+    """Rows from (time of day, value)."""
+    return lambda *rows: frame(spark, [(t and at(t), value) for t, value in rows], TIMED.schema)
+
+
 def failing(rows):
     return rows.withColumn("value", F.raise_error("the disk is full").cast("bigint"))
 
@@ -99,20 +116,56 @@ def test_a_parquet_reader_keeps_the_rows_that_it_started_with(store, counts):
     assert_same_rows(reader, [("old", 1)])
 
 
-def test_compaction_keeps_rows_and_labels_and_names_the_paths_it_frees(store, counts, tmp_path):
-    store.commit(Append(COUNTS, counts(("a", 1))), label="alone")
-    store.commit(Append(COUNTS, counts(("b", 2))), Append(OTHER, counts()), label="shared")
-    store.commit(Upsert(COUNTS, counts(("a", 3)), by=["key"]), label="newest")
-    before = set((tmp_path / "tables/counts/rows").iterdir())
-    assert store.obsolete_paths(COUNTS) == []
-
-    store.compact(COUNTS)
-    store.commit(Append(COUNTS, counts(("a", 3))), label="newest")
-    assert_same_rows(store.read(COUNTS), [("a", 3), ("b", 2)])
-    assert len(store.read(COUNTS).inputFiles()) == 1
-    obsolete = set(map(Path, store.obsolete_paths(COUNTS)))
-    assert obsolete == before | {tmp_path / "tables/ledger/counts/alone.json"}
-    assert all(path.exists() for path in obsolete)
+def test_hours_are_added_to_replaced_and_emptied_one_by_one(any_store, timed):
+    any_store.commit(Overwrite(TIMED, timed(("09:00", 1), ("10:00", 2), ("11:00", 3), (None, 4))))
+    any_store.commit(Append(TIMED, timed(("09:30", 5), ("09:45", 6), ("10:00", 7))))
+    replaced = [epoch_hour(at("10:00")), epoch_hour(at("11:00"))]
+    any_store.commit(ReplacePeriods(TIMED, timed(("10:00", 8)), replaced))
+    any_store.commit(Upsert(TIMED, timed(("09:45", 9)), by=["timestamp"]))
+    assert_same_rows(any_store.read(TIMED).select("value"), zip([1, 4, 5, 8, 9]))
+    for hour, values in {"09:10": [1, 5, 9], "10:00": [8], "11:00": []}.items():
+        assert_same_rows(any_store.read_hour(TIMED, at(hour)).select("value"), zip(values))
+    assert_same_rows(any_store.read_hours(TIMED, [None]), [(None, 4)])
+
+
+def test_an_upsert_rewrites_only_its_hours_and_reading_is_a_plain_scan(store, timed):
+    store.commit(Append(TIMED, timed(("09:00", 1), ("10:00", 2))))
+    untouched = store.read_hour(TIMED, at("09:00")).inputFiles()
+    store.commit(Upsert(TIMED, timed(("10:00", 3)), by=["timestamp"]))
+    assert store.read_hour(TIMED, at("09:00")).inputFiles() == untouched
+    assert "Join" not in physical_plan(store.read(TIMED))
+
+
+def test_opening_an_hour_takes_the_same_steps_however_old_the_table_is(monkeypatch, store, timed):
+    def steps_to_open():
+        resolve = Mock(wraps=store._root._resolve)
+        with monkeypatch.context() as patch:
+            patch.setattr(store._root, "_resolve", resolve)
+            assert_same_rows(store.read_hour(TIMED, at("00:00")), [(at("00:00"), 0)])
+        return resolve.call_args_list
+
+    store.commit(Append(TIMED, timed(("00:00", 0))))
+    when_new = steps_to_open()
+    for hour in range(1, 12):
+        store.commit(Append(TIMED, timed((f"{hour:02}:00", hour))))
+    assert steps_to_open() == when_new
+    assert store.read(TIMED).count() == 12
+
+
+def test_a_commit_counts_even_if_the_clock_was_set_back(monkeypatch, store, counts):
+    store.commit(Overwrite(COUNTS, counts(("old", 1))))
+    monkeypatch.setattr(time, "time_ns", lambda: 0)
+    store.commit(Overwrite(COUNTS, counts(("new", 2))))
+    assert_same_rows(store.read(COUNTS), [("new", 2)])
+
+
+def test_a_database_compares_text_keys_whole_or_refuses_them(spark, jdbc_url, counts):
+    store, longest = JdbcStore(spark, jdbc_url), "x" * 32_672
+    store.commit(Append(COUNTS, counts(("a ", 1), (longest + "y", 2))))
+    store.commit(Upsert(COUNTS, counts(("a", 3), (longest, 4)), by=["key"]))
+    with pytest.raises(ValueError, match="cannot compare"):
+        store.commit(Upsert(COUNTS, counts((longest + "z", 5)), by=["key"]))
+    assert_same_rows(store.read(COUNTS).select("value"), zip([1, 2, 3, 4]))
 
 
 def test_a_database_table_is_read_whole_by_several_tasks(spark, jdbc_url):

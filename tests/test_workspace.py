@@ -1,8 +1,11 @@
 """Intermediate tables go to the folder that the cluster shares."""
 
+from contextlib import ExitStack
+
 import pytest
 
 from cellmeter import workspace
+from cellmeter.session import default_settings
 
 
 def test_materialized_rows_lie_under_the_checkpoint_setting(spark):
@@ -25,3 +28,13 @@ def test_cached_rows_are_released_even_after_an_error(spark):
         assert rows.storageLevel.useMemory
         raise InterruptedError
     assert not rows.storageLevel.useMemory
+
+
+def test_overlapping_blocks_do_not_unset_each_others_defaults(spark):
+    key = "spark.sql.files.maxRecordsPerFile"
+    with ExitStack() as first:
+        first.enter_context(default_settings(spark, {key: "5"}))
+        with default_settings(spark, {key: "5"}):
+            first.close()
+            assert spark.conf.get(key) == "5"
+    assert spark.conf.get(key, None) is None
