@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cellmeter import schemas, tables
 from cellmeter.cli.options import add_command, add_pairs, add_store, add_table, open_store
-from cellmeter.operators.decode import decode_messages, without_future_events
+from cellmeter.operators.decode import decode_messages
 from cellmeter.operators.totals import LIVE_DELAY
 from cellmeter.sinks.tables import StreamTarget
-from cellmeter.sources.archive import read_archive
 from cellmeter.sources.streams import stream_parquet, subscribe
 from cellmeter.streaming import antennas, live, running_totals, windows
 from cellmeter.streaming.runner import Outputs, run_outputs
+from cellmeter.streaming.state import StreamClock
 
+_MAX_CLOCK_LEAD = 2
 _ARCHIVES = ("all", "complete", "distinct", "none")
 _TOTALS = {"drop": live.closed_totals, "keep": live.closed_totals_and_late_events}
 _EXTRAS = (
@@ -58,19 +59,19 @@ def register(commands) -> None:
     parser.add_argument(
         "--max-clock-lead",
         type=int,
+        default=_MAX_CLOCK_LEAD,
         metavar="SECONDS",
-        help="only archive the events that are stamped further ahead of their arrival",
+        help="events stamped further ahead of their arrival close no window; default: %(default)s",
     )
 
     parser.add_argument("--also", nargs="+", choices=_EXTRAS, default=[], help="further outputs")
     parser.add_argument("--readings", help="a folder that Parquet antenna readings arrive in")
     parser.add_argument("--antennas", help="Parquet antenna register")
-    parser.add_argument("--typical-events", help="archived events that show the busiest devices")
     parser.add_argument(
         "--forget-after",
         type=int,
         metavar="SECONDS",
-        help="bound the state of running-totals, quota-alerts and --archive distinct",
+        help="bound the state of running-totals; later events go to the table running_late_events",
     )
 
 
@@ -84,12 +85,10 @@ def _live(spark: SparkSession, args: Namespace) -> None:
     target = StreamTarget(args.root, open_store(spark, args))
 
     outputs = _archive(messages, target, args)
-    events = decode_messages(messages)
-    if args.max_clock_lead is not None:
-        events = without_future_events(events, args.max_clock_lead)
-    outputs += _TOTALS[args.late](events, target, args.totals_table, args.delay)
+    events, clock = decode_messages(messages), StreamClock(args.delay, args.max_clock_lead)
+    outputs += _TOTALS[args.late](events, target, args.totals_table, clock)
     for name in dict.fromkeys(args.also):
-        outputs += _extra(name, events, target, args)
+        outputs += _extra(name, events, target, clock, args)
     run_outputs(spark, outputs, None if args.once else args.every)
 
 
@@ -100,12 +99,14 @@ def _archive(messages: DataFrame, target: StreamTarget, args: Namespace) -> Outp
         case "complete":
             return live.archive_or_quarantine(messages, target)
         case "distinct":
-            return live.archive_once(decode_messages(messages), target, args.forget_after)
+            return live.archive_once(decode_messages(messages), target)
         case _:
             return []
 
 
-def _extra(name: str, events: DataFrame, target: StreamTarget, args: Namespace) -> Outputs:
+def _extra(
+    name: str, events: DataFrame, target: StreamTarget, clock: StreamClock, args: Namespace
+) -> Outputs:
     spark = events.sparkSession
 
     def path(option: str) -> str:
@@ -117,31 +118,30 @@ def _extra(name: str, events: DataFrame, target: StreamTarget, args: Namespace)
     def users() -> DataFrame:
         return target.store.read(args.users_table)
 
-    def typical() -> DataFrame | None:
-        return read_archive(spark, args.typical_events) if args.typical_events else None
-
     match name:
         case "known-apps":
-            return windows.known_app_totals(events, target, users(), typical(), args.delay)
+            return windows.known_app_totals(events, target, users(), clock)
         case "sliding-load":
-            return windows.sliding_antenna_load(events, target, delay=args.delay)
+            return windows.sliding_antenna_load(events, target, clock=clock)
         case "hourly-rollup":
-            return windows.hourly_rollup(events, target, args.delay)
+            return windows.hourly_rollup(events, target, clock)
         case "active-devices":
-            return windows.active_devices(events, target, args.delay)
+            return windows.active_devices(events, target, clock)
         case "sessions":
-            return windows.finished_sessions(events, target, delay=args.delay)
+            return windows.finished_sessions(events, target, clock=clock)
+        case "running-totals" if args.forget_after is None:
+            return running_totals.device_totals(events, target)
         case "running-totals":
-            return running_totals.device_totals(events, target, args.forget_after)
+            patient = StreamClock(args.forget_after, clock.max_lead)
+            return running_totals.device_totals(events, target, patient)
         case "device-state":
             return running_totals.device_state(events, target)
         case "quota-alerts":
-            delay = args.forget_after
-            return running_totals.quota_alerts(events, target, users(), typical(), delay)
+            return running_totals.quota_alerts(events, target, users())
         case "location-devices":
             register = spark.read.schema(schemas.ANTENNA).parquet(path("antennas"))
-            return antennas.location_devices(readings(), target, register, delay=args.delay)
+            return antennas.location_devices(readings(), target, register, delay=clock.delay)
         case "traffic-after-errors":
-            return antennas.traffic_after_errors(events, target, readings(), delay=args.delay)
+            return antennas.traffic_after_errors(events, target, readings(), clock=clock)
         case _:
-            return live.console_totals(events, args.delay)
+            return live.console_totals(events, clock)

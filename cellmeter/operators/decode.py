@@ -6,7 +6,6 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellmeter.functions.clock import plus_seconds
 from cellmeter.functions.json_values import json_integer, json_timestamp
 from cellmeter.schemas import EVENT_COLUMNS, MESSAGE
 
@@ -45,15 +44,6 @@ def rejected_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def without_future_events(events: DataFrame, max_lead: int) -> DataFrame:
-    """Leave out decoded events that are stamped over `max_lead` seconds after their arrival.
-
-    A stream closes windows by the newest event time that it has seen. Unchecked, one device whose
-    clock is a year ahead would make all other traffic late for a year.
-    """
-    return events.where(F.col("timestamp") <= plus_seconds("arrived_at", max_lead))
-
-
 def _decode(messages: DataFrame) -> DataFrame:
     json = F.from_json(F.col("value").cast("string"), _JSON_FIELDS, _JSON_OPTIONS)
     event = F.struct(

@@ -14,6 +14,7 @@ READINGS = f"""readings AS (
     {_in_utc("antenna_metrics", "timestamp")}
     WHERE id IS NOT NULL AND timestamp IS NOT NULL AND value IS NOT NULL
 )"""
+REVISIONS = f"revisions AS ({_in_utc('tariffs', 'valid_from')} WHERE COLUMNS(*) IS NOT NULL)"
 
 STATUSES = f"""{READINGS},
 statuses AS (SELECT * FROM readings WHERE metric = 'status' AND value IN (0, 1, 2))"""
@@ -74,6 +75,7 @@ decoded AS (
         doc ->> '$.app' AS app
     FROM documents
 )"""
+DECODED_WRONG_CLOCKS = DECODED.replace("device_messages", "wrong_clock_messages")
 
 
 def live_totals_of(events: str) -> str:

@@ -7,9 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cellmeter import tables
 from cellmeter.jobs.hourly import HourlyJob
-from cellmeter.operators.decode import decode_messages, without_future_events
+from cellmeter.operators.decode import decode_messages
 from cellmeter.operators.quota import USAGE_COLUMNS
-from cellmeter.plans.common_sql import DECODED, delivered_at, live_totals_of, watermark_of
+from cellmeter.plans.common_sql import (
+    DECODED,
+    DECODED_WRONG_CLOCKS,
+    delivered_at,
+    live_totals_of,
+    watermark_of,
+)
 from cellmeter.plans.scratch import scratch_target
 from cellmeter.sinks.archive import archive_path
 from cellmeter.sources.archive import read_archive
@@ -18,6 +24,7 @@ from cellmeter.sources.streams import subscribe
 from cellmeter.streaming import live
 from cellmeter.streaming.replay import replay_in_deliveries
 from cellmeter.streaming.runner import run_outputs, running
+from cellmeter.streaming.state import StreamClock
 
 # The arrival times, in UTC, at which the sample topic is cut into four hourly deliveries.
 HOURLY_CUTS = ("2022-12-08T19:00:00", "2022-12-08T20:00:00", "2022-12-08T21:00:00")
@@ -101,21 +108,23 @@ WHERE type = 'antenna_bytes_total' AND timestamp + INTERVAL 30 SECOND <= {waterm
 """
 
 
-def stream_totals_clock_guard(spark: SparkSession, data_dir: str, max_lead: int = 2) -> DataFrame:
+def stream_totals_clock_guard(
+    spark: SparkSession, data_dir: str, topic: str = "wrong_clock_messages", max_lead: int = 2
+) -> DataFrame:
     """The live totals when events stamped ahead of their arrival may not close any window.
 
-    Without this guard, one wrong clock makes the traffic of all other devices late.
+    Without this guard, one wrong clock makes the traffic of all other devices late. Such events
+    still count, in the windows that their stamps name, once the other events have closed those.
     """
     target = scratch_target(spark)
-    events = without_future_events(Dataset(spark, data_dir).event_stream(), max_lead)
-    run_outputs(spark, live.closed_totals(events, target))
+    events = Dataset(spark, data_dir, topic).event_stream()
+    run_outputs(spark, live.closed_totals(events, target, clock=StreamClock(max_lead=max_lead)))
     return target.store.read(tables.LIVE_TOTALS)
 
 
 STREAM_TOTALS_CLOCK_GUARD_SQL = f"""
-WITH {DECODED},
-plausible AS (SELECT * FROM decoded WHERE timestamp <= arrived_at + INTERVAL 2 SECOND),
-{live_totals_of("plausible")}
+WITH {DECODED_WRONG_CLOCKS}, {live_totals_of("decoded")},
+plausible AS (SELECT * FROM decoded WHERE timestamp <= arrived_at + INTERVAL 2 SECOND)
 SELECT * FROM totals WHERE timestamp + INTERVAL 30 SECOND <= {watermark_of("plausible")}
 """
 

@@ -6,7 +6,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from cellmeter import tables
-from cellmeter.operators.decode import decode_messages
 from cellmeter.plans.common_sql import (
     DECODED,
     READINGS,
@@ -31,8 +30,7 @@ def stream_enriched_app_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = Dataset(spark, data_dir)
     target = scratch_target(spark)
-    typical = decode_messages(data.messages())
-    run_outputs(spark, windows.known_app_totals(data.event_stream(), target, data.users(), typical))
+    run_outputs(spark, windows.known_app_totals(data.event_stream(), target, data.users()))
     return target.store.read(tables.KNOWN_APP_TOTALS)
 
 
@@ -163,10 +161,7 @@ def stream_quota_alerts(
     """
     data = Dataset(spark, data_dir)
     target = scratch_target(spark)
-    typical = decode_messages(data.messages())
-    job = partial(
-        running_totals.quota_alerts, target=target, users=data.users(), typical_events=typical
-    )
+    job = partial(running_totals.quota_alerts, target=target, users=data.users())
     replay_in_deliveries(data.messages(), cuts, job)
     return target.store.read(tables.QUOTA_ALERTS)
 

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from cellmeter.files import Folder
+from cellmeter.sinks.batches import batch_label, batch_writer, discard
 from cellmeter.store import Append, Change, Table, TableStore, Upsert
+from cellmeter.workspace import cached
 
 
 @dataclass(frozen=True)
@@ -23,6 +25,13 @@ class StreamTarget:
         """The checkpoint folder of the stream that feeds `table`."""
         return f"{self.root}/table_checkpoints/{table.name}"
 
+    def fixed_at_first_start(self, table: Table, name: str, value: int) -> int:
+        """A number that the state of a stream depends on: `value` at first, and then that again."""
+        checkpoint = Folder(self.store.spark, self.checkpoint(table))
+        if not checkpoint.has(name):
+            checkpoint.publish_text(name, str(value))
+        return int(checkpoint.read_text(name))
+
     def late_limit(self, table: Table, batch_id: int) -> Column:
         """The time by which Spark drops late rows in a batch: the watermark of the batch before."""
         if batch_id == 0:
@@ -32,17 +41,20 @@ class StreamTarget:
         return F.timestamp_millis(F.lit(json.loads(metadata)["batchWatermarkMs"]))
 
     def appending(
-        self,
-        rows: DataFrame,
-        table: Table,
-        finish: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+        self, rows: DataFrame, table: Table, finish: Callable[[DataFrame], DataFrame] | None = None
     ) -> DataStreamWriter:
         """Append final rows to `table`, after passing each micro-batch through `finish`."""
 
         def write(batch: DataFrame, batch_id: int) -> None:
-            self.commit_batch(batch, batch_id, Append(table, finish(batch)))
+            self.commit_batch(batch, batch_id, Append(table, batch))
+
+        def finish_and_write(batch: DataFrame, batch_id: int) -> None:
+            # A join with an empty table could skip the batch, whose state would then not be saved.
+            with cached(batch):
+                batch.count()
+                write(finish(batch), batch_id)
 
-        return self.writer(rows, table, "append", write)
+        return self.writer(rows, table, "append", finish_and_write if finish else write)
 
     def upserting(self, rows: DataFrame, table: Table, by: Sequence[str]) -> DataStreamWriter:
         """Keep the latest value of each row of a running aggregate in `table`."""
@@ -57,17 +69,9 @@ class StreamTarget:
     ) -> DataStreamWriter:
         """Feed `table` through `write`, which is to end in `commit_batch`."""
         self.store.create(table)
-        return (
-            rows.writeStream.outputMode(mode)
-            .option("checkpointLocation", self.checkpoint(table))
-            .foreachBatch(write)
-        )
+        return batch_writer(rows, mode, self.checkpoint(table), write)
 
     def commit_batch(self, batch: DataFrame, batch_id: int, *changes: Change) -> None:
         """Commit the changes of a micro-batch, unless it is a replay of one that was stored."""
-        # The query id lives in the checkpoint: it survives restarts, and a new checkpoint, whose
-        # batches count from zero again, has a new one.
-        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        if not self.store.commit(*changes, label=f"{query_id}-{batch_id}"):
-            # Stateful operators save their state only when the batch is computed.
-            batch.write.format("noop").mode("append").save()
+        if not self.store.commit(*changes, label=batch_label(batch, batch_id)):
+            discard(batch)

@@ -1,21 +1,29 @@
 """Live outputs on the stream of antenna readings."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellmeter import tables
-from cellmeter.functions.clock import MINUTE, slot_of
+from cellmeter.functions.clock import MINUTE, plus_seconds, slot_of
 from cellmeter.operators.antenna_health import (
     device_count_readings,
     device_counts_by_antenna,
     device_counts_by_location,
-    error_readings,
+    is_error,
 )
 from cellmeter.operators.totals import LIVE_DELAY
 from cellmeter.schemas import MESSAGE_POSITION
 from cellmeter.sinks.tables import StreamTarget
-from cellmeter.streaming.runner import Outputs
-from cellmeter.streaming.state import thin_out_copies, waiting_for
+from cellmeter.streaming.runner import Outputs, state_partitions
+from cellmeter.streaming.state import StreamClock, in_event_time
+
+# The share of all events that one antenna may carry without crowding a task.
+_BUSIEST_SHARE = 1 / 3
+
+# Slots are this many times as long as an error's reach, so that most errors stay within one.
+_REACHES_PER_SLOT = 6
 
 
 def location_devices(
@@ -26,10 +34,10 @@ def location_devices(
     delay: int = LIVE_DELAY,
 ) -> Outputs:
     """The mean, highest and lowest number of connected devices per location and closed window."""
-    counts = waiting_for(device_count_readings(readings), delay)
+    counts = StreamClock(delay).watch(device_count_readings(readings))
     return [
         target.appending(
-            device_counts_by_antenna(counts, seconds),
+            in_event_time(device_counts_by_antenna(counts, seconds)),
             tables.LIVE_LOCATION_DEVICES,
             lambda closed: device_counts_by_location(closed, antennas),
         )
@@ -41,27 +49,28 @@ def traffic_after_errors(
     target: StreamTarget,
     readings: DataFrame,
     seconds: int = 5 * MINUTE,
-    delay: int = LIVE_DELAY,
-    salts: int = 8,
+    clock: StreamClock = StreamClock(),
 ) -> Outputs:
     """Pair each event with the errors that its antenna reported in the `seconds` up to it.
 
-    The two streams are joined on antenna, time slot and one of `salts` salts. That spreads a busy
-    antenna over tasks and lets an event meet only errors close to it; in return each of the far
-    fewer errors is copied to every salt of the two slots that it reaches into.
+    The two streams are joined on antenna, time slot and a salt. That spreads a busy antenna over
+    tasks and lets an event meet only errors close to it; in return each of the far fewer errors is
+    copied to every salt. Their number follows the cluster's size when the job first starts.
     """
-    traffic = waiting_for(events.dropna(subset=["timestamp", "antenna_id"]), delay).withColumns(
+    fitting = math.ceil(state_partitions(events.sparkSession) * _BUSIEST_SHARE)
+    salts = target.fixed_at_first_start(tables.TRAFFIC_AFTER_ERRORS, "salts", fitting)
+    slot_seconds = _REACHES_PER_SLOT * seconds
+    traffic = clock.watch(events.dropna(subset=["timestamp", "antenna_id"])).withColumns(
         {
-            "slot": slot_of("timestamp", seconds),
+            "slot": slot_of("timestamp", slot_seconds),
             "salt": F.pmod(F.hash(*MESSAGE_POSITION), F.lit(salts)),
         }
     )
-    first_slot = slot_of("error_at", seconds)
+    reach = (slot_of(plus_seconds("error_at", later), slot_seconds) for later in (0, seconds))
     errors = (
-        waiting_for(thin_out_copies(error_readings(readings)), delay)
-        .dropDuplicates()
+        _distinct_errors(readings, clock.delay)
         .select(F.col("id").alias("error_antenna"), F.col("timestamp").alias("error_at"))
-        .withColumn("error_slot", F.explode(F.array(first_slot, first_slot + 1)))
+        .withColumn("error_slot", F.explode(F.sequence(*reach)))
         .withColumn("error_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     )
     soon_after = F.expr(
@@ -69,4 +78,17 @@ def traffic_after_errors(
         f" AND timestamp >= error_at AND timestamp < error_at + INTERVAL {seconds} SECONDS"
     )
     pairs = traffic.join(errors, soon_after).select(*tables.TRAFFIC_AFTER_ERRORS.schema.names)
-    return [target.appending(pairs, tables.TRAFFIC_AFTER_ERRORS)]
+    return [target.appending(in_event_time(pairs), tables.TRAFFIC_AFTER_ERRORS)]
+
+
+def _distinct_errors(readings: DataFrame, delay: int) -> DataFrame:
+    """(id, timestamp) of each error.
+
+    Every reading moves the watermark, so state is also evicted while all antennas are healthy.
+    """
+    watched = StreamClock(delay).watch(readings.dropna(subset=["id", "timestamp"]))
+    # Spark moves a filter in front of the watermark unless it depends on the time.
+    errors = watched.where(F.when(is_error(), F.col("timestamp")) == F.col("timestamp"))
+    # Copies are first dropped per source task, so that a flood of them never meets in one task.
+    per_task = errors.select("id", "timestamp", F.spark_partition_id().alias("task"))
+    return per_task.dropDuplicates().drop("task").dropDuplicates()

@@ -10,15 +10,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellmeter import tables
-from cellmeter.functions.clock import plus_seconds, slot_start
 from cellmeter.operators.decode import complete_events, rejected_messages
-from cellmeter.operators.totals import LIVE_DELAY, LIVE_DIMENSIONS, LIVE_WINDOW, traffic_totals
+from cellmeter.operators.totals import LIVE_DIMENSIONS, traffic_totals
 from cellmeter.schemas import EVENT_COLUMNS
-from cellmeter.sinks.archive import archive_sink, gather_stragglers
+from cellmeter.sinks.archive import archive_sink
 from cellmeter.sinks.tables import StreamTarget
-from cellmeter.store import Append, Table
+from cellmeter.store import Table
+from cellmeter.streaming.late import totals_and_late_events
 from cellmeter.streaming.runner import Outputs
-from cellmeter.streaming.state import thin_out_copies, waiting_for
+from cellmeter.streaming.state import StreamClock, in_event_time
 from cellmeter.workspace import cached, scratch_folder
 
 
@@ -29,7 +29,7 @@ def live_job(events: DataFrame, target: StreamTarget, table: Table = tables.LIVE
 
 def archive_all(events: DataFrame, target: StreamTarget) -> Outputs:
     """Archive every event, empty, late and repeated ones included."""
-    return [archive_sink(gather_stragglers(events), target.root)]
+    return [archive_sink(events, target.root)]
 
 
 def archive_or_quarantine(messages: DataFrame, target: StreamTarget) -> Outputs:
@@ -38,69 +38,47 @@ def archive_or_quarantine(messages: DataFrame, target: StreamTarget) -> Outputs:
     return [*archive_all(complete_events(messages), target), quarantine]
 
 
-def archive_once(events: DataFrame, target: StreamTarget, memory: int | None = None) -> Outputs:
+def archive_once(events: DataFrame, target: StreamTarget) -> Outputs:
     """Archive each distinct event that has a time and an id once, however often it is sent.
 
-    No event is too late. Events are remembered for ever, or for `memory` seconds after the job saw
-    them; a resend that comes later than that may be archived again.
+    No event is too late, so all are remembered, on disk. Unlike `dropDuplicates`, an aggregate
+    merges copies before they shuffle, so a device stuck in a resend loop floods no task.
     """
-    thinned = thin_out_copies(events.select(*EVENT_COLUMNS).dropna(subset=["timestamp", "id"]))
-    if memory is None:
-        return [archive_sink(thinned.dropDuplicates(), target.root)]
-    distinct = (
-        thinned.withColumn("seen_at", F.current_timestamp())
-        .withWatermark("seen_at", f"{memory} seconds")
-        .dropDuplicatesWithinWatermark(list(EVENT_COLUMNS))
+    first_seen = (
+        events.dropna(subset=["timestamp", "id"])
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy(*EVENT_COLUMNS)
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("in_this_batch_only"))
+        .where("in_this_batch_only")
     )
-    return [archive_sink(distinct, target.root)]
+    return [archive_sink(first_seen, target.root, mode="update")]
 
 
 def closed_totals(
     events: DataFrame,
     target: StreamTarget,
     table: Table = tables.LIVE_TOTALS,
-    delay: int = LIVE_DELAY,
+    clock: StreamClock = StreamClock(),
 ) -> Outputs:
-    """Append each window's totals once, when an event `delay` seconds past its end was seen."""
-    return [target.appending(traffic_totals(waiting_for(events, delay)), table)]
+    """Append each window's totals once, when the `clock` closes it."""
+    return [target.appending(in_event_time(traffic_totals(clock.watch(events))), table)]
 
 
 def closed_totals_and_late_events(
     events: DataFrame,
     target: StreamTarget,
     table: Table = tables.LIVE_TOTALS,
-    delay: int = LIVE_DELAY,
+    clock: StreamClock = StreamClock(),
     dimensions: Sequence[str] = LIVE_DIMENSIONS,
 ) -> Outputs:
-    """Like `closed_totals`, and keep the events that came too late for them in a side table.
-
-    Totals and events travel in the same query and are judged by the same watermark, so every timed
-    event is either counted or set aside, wherever the micro-batches are cut.
-    """
-    totals = traffic_totals(waiting_for(events, delay), dimensions)
-    both = totals.select(F.struct("*").alias("total")).unionByName(
-        events.select(F.struct(*EVENT_COLUMNS).alias("event")), allowMissingColumns=True
-    )
-    window_end = plus_seconds(slot_start("event.timestamp", LIVE_WINDOW), LIVE_WINDOW)
-    is_total = F.col("total").isNotNull()
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        is_late = window_end <= target.late_limit(table, batch_id)
-        with cached(batch.where(is_total | is_late)) as kept:
-            target.commit_batch(
-                kept,
-                batch_id,
-                Append(table, kept.where(is_total).select("total.*")),
-                Append(tables.LATE_EVENTS, kept.where(~is_total).select("event.*")),
-            )
-
-    target.store.create(tables.LATE_EVENTS)
-    return [target.writer(both, table, "append", write)]
+    """Like `closed_totals`, and keep the events that came too late for them in a side table."""
+    both = (table, tables.LATE_EVENTS)
+    return [totals_and_late_events(events, target, both, clock, dimensions, "append")]
 
 
-def console_totals(events: DataFrame, delay: int = LIVE_DELAY) -> Outputs:
+def console_totals(events: DataFrame, clock: StreamClock = StreamClock()) -> Outputs:
     """Print the first totals per device of each micro-batch, to watch a job while debugging."""
-    totals = traffic_totals(waiting_for(events, delay), ["id"])
+    totals = in_event_time(traffic_totals(clock.watch(events), ["id"]))
     checkpoint = scratch_folder(events.sparkSession, "console")
 
     def show(batch: DataFrame, _batch_id: int) -> None:

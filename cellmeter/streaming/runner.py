@@ -44,7 +44,7 @@ def running(
 ) -> Iterator[list[StreamingQuery]]:
     """Start the outputs, yield their queries, and stop all of them when the block ends."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    defaults = {**STREAM_DEFAULTS, "spark.sql.shuffle.partitions": str(_state_partitions(spark))}
+    defaults = {**STREAM_DEFAULTS, "spark.sql.shuffle.partitions": str(state_partitions(spark))}
     with ExitStack() as cleanup:
         queries = []
         with default_settings(spark, defaults):
@@ -54,7 +54,7 @@ def running(
         yield queries
 
 
-def _state_partitions(spark: SparkSession) -> int:
+def state_partitions(spark: SparkSession) -> int:
     """One state partition per core; a checkpoint keeps the number that it started with."""
     cores = spark.sparkContext.defaultParallelism
     return cores if runs_on_one_machine(spark) else max(cores, _MIN_CLUSTER_STATE_PARTITIONS)

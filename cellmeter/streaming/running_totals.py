@@ -1,30 +1,33 @@
-"""Live outputs that keep running totals and react as soon as a message changes one.
-
-By default no event is too late for them, so the state of a window is kept for ever, on disk. A
-`delay` in seconds bounds the state, and drops the events that come later than that.
-"""
+"""Live outputs that keep running totals and react as soon as a message changes one."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellmeter import tables
-from cellmeter.functions.clock import HOUR, plus_seconds
-from cellmeter.operators.accounts import billed_events
-from cellmeter.operators.quota import ACCOUNT_HOUR, USAGE_COLUMNS, exceeded_quotas
-from cellmeter.operators.totals import traffic_totals
-from cellmeter.schemas import ACCOUNT, MESSAGE_POSITION
+from cellmeter.operators.quota import ACCOUNT_HOUR, exceeded_quotas, hourly_usage, is_over_quota
+from cellmeter.operators.totals import added_up, traffic_totals
+from cellmeter.schemas import MESSAGE_POSITION
 from cellmeter.sinks.tables import StreamTarget
-from cellmeter.store import Append
+from cellmeter.store import Append, ReplacePeriods
+from cellmeter.streaming.late import totals_and_late_events
 from cellmeter.streaming.runner import Outputs
-from cellmeter.streaming.state import waiting_for
+from cellmeter.streaming.state import StreamClock
+from cellmeter.workspace import cached
 
 
 def device_totals(
-    events: DataFrame, target: StreamTarget, delay: int | None = None
+    events: DataFrame, target: StreamTarget, clock: StreamClock | None = None
 ) -> Outputs:
-    """Keep each device's 30-second totals current, upserting those that a delivery changes."""
-    totals = traffic_totals(waiting_for(events, delay), ["id"])
-    return [target.upserting(totals, tables.RUNNING_DEVICE_TOTALS, by=["timestamp", "id"])]
+    """Keep each device's 30-second totals current, upserting those that a delivery changes.
+
+    Without a `clock` no event is too late, so every window stays in the state, on disk. With one,
+    closed windows are forgotten, and events that still come for them go to a side table.
+    """
+    table = tables.RUNNING_DEVICE_TOTALS
+    if clock is None:
+        return [target.upserting(traffic_totals(events, ["id"]), table, by=["timestamp", "id"])]
+    both = (table, tables.RUNNING_LATE_EVENTS)
+    return [totals_and_late_events(events, target, both, clock, ["id"], "update")]
 
 
 def device_state(events: DataFrame, target: StreamTarget) -> Outputs:
@@ -49,35 +52,30 @@ def device_state(events: DataFrame, target: StreamTarget) -> Outputs:
     return [target.upserting(state, tables.DEVICE_STATE, by=["id"])]
 
 
-def quota_alerts(
-    events: DataFrame,
-    target: StreamTarget,
-    users: DataFrame,
-    typical_events: DataFrame | None = None,
-    delay: int | None = None,
-) -> Outputs:
+def quota_alerts(events: DataFrame, target: StreamTarget, users: DataFrame) -> Outputs:
     """Append one alert per account and hour, in the micro-batch that takes it over its quota.
 
-    Only positive byte counts add to the usage, so an alert never has to be taken back. `delivery`
-    numbers the micro-batches from 1. `typical_events`, such as a recent part of the archive, show
-    which devices to salt when the user table is too large to broadcast.
+    Each batch is summed per device before it meets the users, and added to the stored usage of the
+    hours that it touches. The stream thus keeps no state, and no event is too late. Only positive
+    byte counts add to the usage, so an alert never has to be taken back. `delivery` numbers the
+    micro-batches from 1.
     """
-    metered = waiting_for(events.where(F.col("bytes") > 0), delay)
-    usage = (
-        billed_events(metered, users.dropna(subset="quota"), typical_events)
-        .groupBy(*ACCOUNT, F.window("timestamp", "1 hour"))
-        .agg(F.sum("bytes").alias("usage"))
-        .withColumn("timestamp", F.col("window.start"))
-        .select(*USAGE_COLUMNS)
-    )
+    running = tables.RUNNING_USAGE
 
-    def write(over_quota: DataFrame, batch_id: int) -> None:
-        raised = target.store.read(tables.QUOTA_ALERTS)
-        if delay is not None:
-            closed_until = target.late_limit(tables.QUOTA_ALERTS, batch_id)
-            raised = raised.where(F.col("timestamp") > plus_seconds(closed_until, -HOUR))
-        same = [over_quota[name].eqNullSafe(raised[name]) for name in ACCOUNT_HOUR]
-        new = over_quota.join(raised, same, "left_anti").withColumn("delivery", F.lit(batch_id + 1))
-        target.commit_batch(over_quota, batch_id, Append(tables.QUOTA_ALERTS, new))
+    def write(batch: DataFrame, batch_id: int) -> None:
+        with cached(hourly_usage(batch, users.dropna(subset="quota"))) as added:
+            hours = running.hours_of(added)
+            stored = target.store.read_hours(running, hours)
+            with cached(added_up(stored, added, ACCOUNT_HOUR, "usage")) as usage:
+                crossed = usage.where(~is_over_quota("before").eqNullSafe(True))
+                alerts = exceeded_quotas(crossed.select(*added.columns))
+                target.commit_batch(
+                    added,
+                    batch_id,
+                    ReplacePeriods(running, usage.select(*added.columns), hours),
+                    Append(tables.QUOTA_ALERTS, alerts.withColumn("delivery", F.lit(batch_id + 1))),
+                )
 
-    return [target.writer(exceeded_quotas(usage), tables.QUOTA_ALERTS, "update", write)]
+    target.store.create(running)
+    metered = events.where(F.col("bytes") > 0).select("id", "timestamp", "bytes")
+    return [target.writer(metered, tables.QUOTA_ALERTS, "append", write)]

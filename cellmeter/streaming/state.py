@@ -1,27 +1,52 @@
-"""Steps that decide what a stream keeps in its state, and for how long."""
+"""How a stream tells the time, which decides what it keeps in its state and for how long.
 
-from collections.abc import Iterator
+Spark's watermark starts at 1970 and would drop everything older, even in the first batch. Stateful
+steps therefore run on stream time, which is event time moved some two thousand years on.
+"""
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
 
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-def waiting_for(rows: DataFrame, delay: int | None) -> DataFrame:
-    """Wait `delay` seconds of event time for late rows; None waits, and keeps state, for ever."""
-    return rows if delay is None else rows.withWatermark("timestamp", f"{delay} seconds")
+from cellmeter.functions.clock import DAY, plus_seconds
+from cellmeter.operators.totals import LIVE_DELAY
 
+# The days are divisible by 1 to 16, so windows of any usual length keep their edges.
+_SHIFT_SECONDS = 720_720 * DAY
 
-def thin_out_copies(rows: DataFrame) -> DataFrame:
-    """Keep every distinct row, but drop most of its copies, without a shuffle or any state.
 
-    On a stream, `dropDuplicates` sends every copy of a row to the one task that holds its state.
-    This step goes before it, so that a device stuck in a resend loop cannot flood that task.
+@dataclass(frozen=True)
+class StreamClock:
+    """Closes a window `delay` seconds after its end, going by the newest event time seen.
+
+    Unguarded, one device whose clock is a year ahead makes all other traffic late for a year. With
+    `max_lead`, an event stamped more seconds than that after its `arrived_at` closes nothing. It
+    still counts in its own window.
     """
 
-    # Being nested, this function is sent to the executors, which need not have the package.
-    def distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            copies = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-            yield from copies.aggregate([]).to_batches()
+    delay: int = LIVE_DELAY
+    max_lead: int | None = None
+
+    def watch(self, rows: DataFrame) -> DataFrame:
+        """Put `timestamp` on stream time, with a watermark. `in_event_time` undoes the move."""
+        moved, delay = plus_seconds("timestamp", _SHIFT_SECONDS), f"{self.delay} seconds"
+        if self.max_lead is None:
+            return rows.withColumn("timestamp", moved).withWatermark("timestamp", delay)
+        plausible = F.col("timestamp") <= plus_seconds("arrived_at", self.max_lead)
+        trusted = F.when(plausible, moved).otherwise(F.timestamp_seconds(F.lit(0)))
+        watched = rows.withColumn("trusted", trusted).withWatermark("trusted", delay)
+        # Stateful steps apply the watermark to the column that bears its mark.
+        marked = moved.alias("timestamp", metadata=watched.schema["trusted"].metadata)
+        return watched.select(marked, *rows.drop("timestamp").columns)
+
+
+def event_time(stream_time: Column | str) -> Column:
+    """The event time that a stream time stands for."""
+    return plus_seconds(stream_time, -_SHIFT_SECONDS)
+
 
-    return rows.mapInArrow(distinct_per_batch, rows.schema)
+def in_event_time(rows: DataFrame) -> DataFrame:
+    """Move all timestamp columns of a stateful step's result back from stream time."""
+    times = [name for name, kind in rows.dtypes if kind == "timestamp"]
+    return rows.withColumns({name: event_time(name) for name in times})

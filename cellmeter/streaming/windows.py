@@ -8,35 +8,30 @@ from cellmeter.functions.clock import MINUTE
 from cellmeter.operators.accounts import listings, once_per_listing
 from cellmeter.operators.activity import SESSION_GAP
 from cellmeter.operators.sketches import device_sketch
-from cellmeter.operators.skew import balanced_join
-from cellmeter.operators.totals import (
-    LIVE_DELAY,
-    LIVE_DIMENSIONS,
-    LIVE_WINDOW,
-    traffic_totals,
-    window_sums,
-)
+from cellmeter.operators.totals import LIVE_DIMENSIONS, LIVE_WINDOW, traffic_totals, window_sums
 from cellmeter.sinks.tables import StreamTarget
 from cellmeter.streaming.runner import Outputs
-from cellmeter.streaming.state import waiting_for
+from cellmeter.streaming.state import StreamClock, in_event_time
 
 
 def known_app_totals(
-    events: DataFrame,
-    target: StreamTarget,
-    users: DataFrame,
-    typical_events: DataFrame | None = None,
-    delay: int = LIVE_DELAY,
+    events: DataFrame, target: StreamTarget, users: DataFrame, clock: StreamClock = StreamClock()
 ) -> Outputs:
     """30-second totals per app, with events paired with users as in the hourly job.
 
-    The watermark comes before the join, so that unknown devices also move event time on.
-    `typical_events` show which devices to salt when the user table is too large to broadcast.
+    Each device's bytes are summed in the stream, and only closed sums are joined with the users. A
+    gateway thus brings one row per app and window to the join, and unknown devices close windows.
     """
-    identified = events.dropna(subset="id").select("timestamp", "id", "app", "bytes")
-    traffic = waiting_for(identified, delay)
-    known = once_per_listing(balanced_join(traffic, listings(users), "id", typical=typical_events))
-    return [target.appending(traffic_totals(known, ["app"]), tables.KNOWN_APP_TOTALS)]
+    by_device = (
+        clock.watch(events.dropna(subset="id"))
+        .groupBy("id", "app", F.window("timestamp", f"{LIVE_WINDOW} seconds"))
+        .agg(F.sum("bytes").alias("bytes"))
+    )
+
+    def of_known_users(closed: DataFrame) -> DataFrame:
+        return traffic_totals(once_per_listing(closed.join(listings(users), "id")), ["app"])
+
+    return [target.appending(_stamped(by_device), tables.KNOWN_APP_TOTALS, of_known_users)]
 
 
 def sliding_antenna_load(
@@ -44,20 +39,22 @@ def sliding_antenna_load(
     target: StreamTarget,
     seconds: int = 5 * MINUTE,
     slide: int = MINUTE,
-    delay: int = LIVE_DELAY,
+    clock: StreamClock = StreamClock(),
 ) -> Outputs:
     """Each antenna's events and bytes in windows of `seconds`, one starting every `slide`."""
     load = (
-        waiting_for(events, delay)
+        clock.watch(events)
         .groupBy("antenna_id", F.window("timestamp", f"{seconds} seconds", f"{slide} seconds"))
         .agg(F.count("*").alias("events"), F.sum("bytes").alias("value"))
     )
     return [target.appending(_stamped(load), tables.SLIDING_LOAD)]
 
 
-def hourly_rollup(events: DataFrame, target: StreamTarget, delay: int = LIVE_DELAY) -> Outputs:
+def hourly_rollup(
+    events: DataFrame, target: StreamTarget, clock: StreamClock = StreamClock()
+) -> Outputs:
     """Hourly totals built from the 30-second totals, with the peak and number of those."""
-    events = waiting_for(events, delay)
+    events = clock.watch(events)
     hours = (
         window_sums(events, LIVE_DIMENSIONS, LIVE_WINDOW)
         .groupBy(F.window("window", "1 hour"), "type", "id")
@@ -70,10 +67,12 @@ def hourly_rollup(events: DataFrame, target: StreamTarget, delay: int = LIVE_DEL
     return [target.appending(_stamped(hours), tables.HOURLY_ROLLUP)]
 
 
-def active_devices(events: DataFrame, target: StreamTarget, delay: int = LIVE_DELAY) -> Outputs:
+def active_devices(
+    events: DataFrame, target: StreamTarget, clock: StreamClock = StreamClock()
+) -> Outputs:
     """The exact events and estimated distinct devices per app and 30-second window."""
     active = (
-        waiting_for(events.dropna(subset="id"), delay)
+        clock.watch(events.dropna(subset="id"))
         .groupBy("app", F.window("timestamp", f"{LIVE_WINDOW} seconds"))
         .agg(F.count("*").alias("events"), F.hll_sketch_estimate(device_sketch()).alias("devices"))
     )
@@ -81,11 +80,14 @@ def active_devices(events: DataFrame, target: StreamTarget, delay: int = LIVE_DE
 
 
 def finished_sessions(
-    events: DataFrame, target: StreamTarget, gap: int = SESSION_GAP, delay: int = LIVE_DELAY
+    events: DataFrame,
+    target: StreamTarget,
+    gap: int = SESSION_GAP,
+    clock: StreamClock = StreamClock(),
 ) -> Outputs:
     """Each device's session, once no event within `gap` seconds can extend it any more."""
     sessions = (
-        waiting_for(events.dropna(subset=["id", "timestamp"]), delay)
+        clock.watch(events.dropna(subset=["id", "timestamp"]))
         .groupBy("id", F.session_window("timestamp", f"{gap} seconds"))
         .agg(
             F.min("timestamp").alias("started_at"),
@@ -95,9 +97,9 @@ def finished_sessions(
         )
         .drop("session_window")
     )
-    return [target.appending(sessions, tables.SESSIONS)]
+    return [target.appending(in_event_time(sessions), tables.SESSIONS)]
 
 
 def _stamped(windowed: DataFrame) -> DataFrame:
-    """Replace the `window` of an aggregate by its start, as `timestamp`."""
-    return windowed.withColumn("timestamp", F.col("window.start")).drop("window")
+    """Replace the `window` of an aggregate by its start in event time, as `timestamp`."""
+    return in_event_time(windowed.withColumn("timestamp", F.col("window.start")).drop("window"))

@@ -9,15 +9,16 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from cellmeter import tables
-from cellmeter.operators.decode import without_future_events
-from cellmeter.schemas import MESSAGE, USER
+from cellmeter.files import Folder
+from cellmeter.schemas import MESSAGE, READING, USER
 from cellmeter.sinks.archive import archive_path
 from cellmeter.sinks.tables import StreamTarget
 from cellmeter.sources.archive import read_archive
-from cellmeter.sources.streams import subscribe
-from cellmeter.streaming import live, running_totals
+from cellmeter.sources.streams import stream_parquet, subscribe
+from cellmeter.streaming import antennas, live, running_totals
 from cellmeter.streaming.runner import run_outputs, running
-from tests.support import assert_same_rows, at, frame, rows_of
+from cellmeter.streaming.state import StreamClock
+from tests.support import assert_same_rows, at, frame, rows_of, write_rows
 
 
 def event(time, size):
@@ -125,39 +126,90 @@ def test_each_event_is_counted_or_set_aside(
     assert_same_rows(target.store.read(tables.LATE_EVENTS).select("bytes"), zip(late_sizes))
 
 
-def test_an_event_from_before_1970_is_late_even_in_the_first_batch(spark, topic, target):
+def test_an_event_from_before_1970_counts_until_its_window_is_closed(spark, topic, target):
     ancient = (at("10:00", -20_000), "d1", "a1", 1, "web")
-    topic.send(ancient, event("10:00", 2), event("10:05", 4))
-    run_outputs(spark, live.closed_totals_and_late_events(topic.events(), target))
-    assert_same_rows(antenna_totals(target), [(at("10:00"), 2)])
+    for delivery in ([ancient, event("10:00", 2), event("10:05", 4)], [ancient]):
+        topic.send(*delivery)
+        run_outputs(spark, live.closed_totals_and_late_events(topic.events(), target))
+    assert_same_rows(antenna_totals(target), [(ancient[0], 1), (at("10:00"), 2)])
     assert_same_rows(target.store.read(tables.LATE_EVENTS), [ancient])
 
 
-def test_a_guarded_job_outlives_a_clock_that_is_a_year_ahead(spark, topic, target):
-    wrong_clock = (at("10:00", 365), "d2", "a1", 99, "web")
-    for delivery in ([event("10:00", 1), wrong_clock], [event("10:00:01", 2), event("10:05", 4)]):
+def test_a_guarded_job_counts_events_from_the_future_but_lets_them_close_nothing(
+    spark, topic, target
+):
+    a_year_ahead = (at("10:00", 365), "d2", "a1", 99, "web")
+    deliveries = {
+        "10:00": [event("10:00", 1), event("10:00:05", 8), a_year_ahead],
+        "10:05": [event("10:00:01", 2), event("10:05", 4)],
+    }
+    for arrival, delivery in deliveries.items():
+        topic.send(*delivery, arrived_at=at(arrival))
+        run_outputs(spark, live.closed_totals(topic.events(), target, clock=StreamClock(max_lead=2)))
+    assert_same_rows(antenna_totals(target), [(at("10:00"), 11)])
+
+
+@pytest.mark.parametrize(("stamp", "closed"), [("10:00:40", 1), ("10:00:40.000001", 0)])
+def test_an_event_may_lead_its_arrival_by_exactly_the_limit(spark, topic, target, stamp, closed):
+    topic.send(event("10:00", 1), event(stamp, 2), arrived_at=at("10:00:38"))
+    run_outputs(spark, live.closed_totals(topic.events(), target, clock=StreamClock(max_lead=2)))
+    assert antenna_totals(target).count() == closed
+
+
+def test_running_totals_that_forget_set_later_events_aside(spark, topic, target):
+    for delivery in ([event("10:00", 1), event("12:00", 2)], [event("10:00", 4), event("11:30", 8)]):
         topic.send(*delivery)
-        run_outputs(spark, live.closed_totals(without_future_events(topic.events(), 60), target))
-    assert_same_rows(antenna_totals(target), [(at("10:00"), 3)])
+        run_outputs(spark, running_totals.device_totals(topic.events(), target, StreamClock(3600)))
+    assert_same_rows(target.store.read(tables.RUNNING_DEVICE_TOTALS)[["value"]], zip([1, 2, 8]))
+    assert_same_rows(target.store.read(tables.RUNNING_LATE_EVENTS), [event("10:00", 4)])
 
 
-@pytest.mark.parametrize("memory", [None, 600])
-def test_a_resend_is_not_archived_again_but_a_late_event_is(spark, topic, target, memory):
+def test_traffic_leaves_the_join_state_while_all_antennas_are_healthy(spark, topic, target, tmp_path):
+    healthy = write_rows(tmp_path / "readings.parquet", [(at("12:00"), "a1", "status", 1)], READING)
+    topic.send(event("10:00", 1), event("11:00", 2), event("12:00", 4))
+    readings = stream_parquet(spark, healthy, READING)
+    with running(spark, antennas.traffic_after_errors(topic.events(), target, readings)) as (query,):
+        query.awaitTermination()
+    (join,) = (step for step in query.lastProgress.stateOperators if "Join" in step.operatorName)
+    assert query.lastProgress.eventTime["watermark"].endswith("T11:59:50.000Z")
+    assert join.numRowsRemoved == 2
+
+
+def test_a_resend_is_not_archived_again_but_a_late_event_is(spark, topic, target):
     resent = b'{"app": "web", "bytes": 1, "antenna_id": "a1", "id": "d1", "timestamp": 1670493600}'
     for delivery in ([event("10:00", 1)] * 2, [resent, event("08:00", 2), b'{"id": "d1"}']):
         topic.send(*delivery)
-        run_outputs(spark, live.archive_once(topic.events(), target, memory))
+        run_outputs(spark, live.archive_once(topic.events(), target))
     assert_same_rows(archived(target), [event("10:00", 1), event("08:00", 2)])
 
 
-def test_a_flood_of_copies_is_thinned_out_before_it_reaches_the_state(spark, topic, target):
+def test_a_flood_of_copies_is_merged_before_it_is_shuffled(capsys, spark, topic, target):
     topic.send(*[event("10:00", 1)] * 3000, event("10:00", None), event("10:00", None))
     with running(spark, live.archive_once(topic.events(), target)) as (query,):
         query.awaitTermination()
-    assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] == 0
+    query.explain()
+    plan = capsys.readouterr().out
+    assert plan.index("Exchange") < plan.index("partial_min") and "Arrow" not in plan
     assert_same_rows(archived(target), [event("10:00", 1), event("10:00", None)])
 
 
+@pytest.mark.parametrize("archive", [live.archive_all, live.archive_once])
+def test_a_crash_between_two_moves_archives_nothing_twice(monkeypatch, spark, topic, target, archive):
+    def move_all_but_one_hour(folder, name, new_name, move=Folder.move):
+        if "hour=11" in new_name:
+            raise OSError("power cut")
+        move(folder, name, new_name)
+
+    events = [event("10:00", 1), event("11:00", 2), event("10:00", 4)]
+    topic.send(*events[:2])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
+        patch.setattr(Folder, "move", move_all_but_one_hour)
+        run_outputs(spark, archive(topic.events(), target))
+    topic.send(events[2])
+    run_outputs(spark, archive(topic.events(), target))
+    assert_same_rows(archived(target), events)
+
+
 def test_each_message_lands_in_the_archive_or_the_quarantine(spark, topic, target):
     topic.send(event("10:00", 1), b"\xff", b'{"id": "d1"}')
     run_outputs(spark, live.archive_or_quarantine(topic.messages(), target))
@@ -166,18 +218,18 @@ def test_each_message_lands_in_the_archive_or_the_quarantine(spark, topic, targe
     assert_same_rows(set_aside, [(b"\xff", "unreadable"), (b'{"id": "d1"}', "incomplete")])
 
 
-def test_a_micro_batch_adds_one_file_to_an_hour_of_stragglers(spark, topic, target):
+@pytest.mark.parametrize("archive", [live.archive_all, live.archive_once])
+def test_a_micro_batch_adds_one_file_to_an_hour_of_stragglers(spark, topic, target, archive):
     for size in range(6):
         topic.send(event("10:00", size), event("11:00", size))
-    run_outputs(spark, live.archive_all(topic.events(), target))
+    run_outputs(spark, archive(topic.events(), target))
     folders = Counter(Path(file).parent.name for file in archived(target).inputFiles())
     assert folders == {"hour=10": 1, "hour=11": 1}
 
 
-@pytest.mark.parametrize("delay", [None, 7200])
-def test_an_alert_is_raised_once_and_never_changed(monkeypatch, spark, topic, target, delay):
+def test_an_alert_is_raised_once_and_never_changed(monkeypatch, spark, topic, target):
     users = frame(spark, [("d1", "Ana", None, 10)], USER)
-    outputs = running_totals.quota_alerts(topic.events(), target, users, delay=delay)
+    outputs = running_totals.quota_alerts(topic.events(), target, users)
     topic.send(event("10:00", 10), event("10:01", -5))
     run_outputs(spark, outputs)
     topic.send(event("10:30", 1))
