@@ -2,14 +2,14 @@
 
 from collections.abc import Mapping
 
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Hashing keeps the model this small however many different categories the data holds.
-_HASHED_FEATURES = 4096
+_ALL_CATEGORIES = 2**31 - 1
 
 
 def with_probability(
@@ -17,21 +17,26 @@ def with_probability(
 ) -> DataFrame:
     """Learn the boolean `actual` from `history`, and add its `probability` to `cases`.
 
-    The model is a logistic regression on `features`, of which texts are categories and nulls are
-    left out. `prior_weight` pulls the coefficients towards zero, and fades as the history grows.
+    The model is a logistic regression on `features`, in which every text value has a coefficient
+    of its own and nulls are left out. `prior_weight` pulls the coefficients towards zero, and fades
+    as the history grows.
+
     A history that lacks one of the outcomes gives every case its smoothed base rate.
     """
     known, positive = history.agg(F.count("*"), F.count_if("actual")).first()
     if positive in (0, known):
         return cases.withColumn("probability", F.lit((positive + 1) / (known + 2)))
 
-    inputs = {f"feature_{name}": feature for name, feature in features.items()}
-    hasher = FeatureHasher(
-        numFeatures=_HASHED_FEATURES, inputCols=list(inputs), outputCol="features"
-    )
-    training = hasher.transform(history.withColumns(inputs))
-    model = LogisticRegression(regParam=prior_weight / known, standardization=False, tol=1e-4).fit(
-        training.withColumn("label", F.col("actual").cast("double"))
-    )
-    scored = model.transform(hasher.transform(cases.withColumns(inputs)))
+    kinds = dict(history.select(*(value.alias(name) for name, value in features.items())).dtypes)
+    texts = [name for name in features if kinds[name] == "string"]
+    numbers = {f"feature_{n}": F.coalesce(features[n], F.lit(0)) for n in features if n not in texts}
+    values = F.array(*(F.concat(F.lit(f"{name}="), features[name]) for name in texts))
+    inputs = {**numbers, "categories": F.array_compact(values.cast("array<string>"))}
+    stages = [
+        CountVectorizer(vocabSize=_ALL_CATEGORIES, inputCol="categories", outputCol="one_hot"),
+        VectorAssembler(inputCols=[*numbers, "one_hot"], outputCol="features"),
+        LogisticRegression(regParam=prior_weight / known, standardization=False, tol=1e-4),
+    ]
+    training = history.withColumns({**inputs, "label": F.col("actual").cast("double")})
+    scored = Pipeline(stages=stages).fit(training).transform(cases.withColumns(inputs))
     return scored.select(*cases.columns, vector_to_array("probability")[1].alias("probability"))

@@ -1,20 +1,21 @@
 """Segmenting devices by the mix of apps that they use.
 
 A device's profile is the share of its events that each app has. MLlib's k-means finds the segments
-on vectors of bounded length, in which rare apps may share a dimension. Exact k-means steps over
-the full profiles then measure the distances and move any devices that this misplaced.
+on sparse vectors with a dimension for every app. Further k-means steps then measure the distances
+to the final means, and move any devices that are still misplaced.
 """
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cellmeter.operators.ordered import with_running_total
 from cellmeter.operators.skew import balanced_join
+from cellmeter.schemas import schema_of
+from cellmeter.session import shuffle_partitions
 from cellmeter.workspace import materialize
 
-_MAX_DIMENSIONS = 128
-
 # An unlucky start spends its segments on a few outliers, so the best of several is kept.
 _STARTS = 2
 
@@ -57,29 +58,36 @@ def usage_segments(
 
 
 def _first_assignment(profiles: DataFrame, segments: int, seed: int) -> DataFrame:
-    """(id, segment) by k-means. Common apps have a dimension each; the rest are hashed to those."""
-    popular = profiles.groupBy("app").count().orderBy(F.desc("count"), "app").limit(_MAX_DIMENSIONS)
-    apps = [row.app for row in popular.collect()]
-    position = F.nullif(F.array_position(F.lit(apps), F.col("app")), F.lit(0)) - 1
-    dimension = F.coalesce(position, F.pmod(F.xxhash64("app"), F.lit(len(apps)))).cast("int")
-    shares = F.transform(
-        F.sequence(F.lit(0), F.lit(len(apps) - 1)),
-        lambda index: F.coalesce(F.try_element_at("shares", index), F.lit(0.0)),
-    )
-    vectors = materialize(
-        profiles.groupBy("id", dimension.alias("dimension"))
-        .agg(F.sum("share").alias("share"))
-        .groupBy("id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("dimension", "share"))).alias("shares"))
-        .select("id", shares.alias("shares")),
-        "vectors",
-    ).withColumn("features", array_to_vector("shares"))
+    """(id, segment) by k-means."""
+    vectors = materialize(_sparse_vectors(profiles), "vectors")
     kmeans = KMeans(k=segments, tol=1e-3, predictionCol="segment")
     models = [kmeans.setSeed(seed + start).fit(vectors) for start in range(_STARTS)]
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(vectors).select("id", "segment")
 
 
+def _sparse_vectors(profiles: DataFrame) -> DataFrame:
+    """(id, features). JSON is the one way to build a sparse vector with built-in functions."""
+    app_slice = F.pmod(F.xxhash64("app"), F.lit(shuffle_partitions(profiles.sparkSession)))
+    apps = profiles.select("app").distinct().withColumns({"slice": app_slice, "one": F.lit(1)})
+    numbered = materialize(with_running_total(apps, [], ["app"], "one"), "apps")
+    entry = F.struct((F.col("running_total") - 1).alias("index"), "share")
+    sparse = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(numbered.count()).alias("size"),
+        F.col("entries.index").alias("indices"),
+        F.col("entries.share").alias("values"),
+    )
+    as_json = F.to_json(F.struct(sparse.alias("features")))
+    return (
+        balanced_join(profiles, numbered, "app")
+        .groupBy("id")
+        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+        .select("id", F.from_json(as_json, schema_of(features=VectorUDT())).alias("parsed"))
+        .select("id", "parsed.features")
+    )
+
+
 def _measure(profiles: DataFrame, members: DataFrame, segments: int) -> tuple[DataFrame, list[int]]:
     """The members with their squared distances to all means (`squares`), and the empty segments."""
     sizes = dict(members.groupBy("segment").count().collect())

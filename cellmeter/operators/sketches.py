@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellmeter.functions.clock import day_of
-from cellmeter.session import estimated_bytes
 
 # HyperLogLog with 2^12 buckets: at most 4 KB per sketch and a standard error of 1.6%.
 _SKETCH_BITS = 12
@@ -16,7 +15,6 @@ _SKETCH_BITS = 12
 _QUANTILE_SKETCH_SIZE = 16_384
 
 _SKETCHES_PER_MERGE = 1000
-_BYTES_PER_TASK = 128 * 2**20
 
 
 def device_sketch() -> Column:
@@ -97,14 +95,11 @@ def heavy_devices(events: DataFrame, share: float = 0.002) -> DataFrame:
 def _summarize(rows: DataFrame, key: str, sketch: Column, merge: Column) -> DataFrame:
     """The `events` and one large `sketch` per key.
 
-    Every scanning task yields a sketch. If they are too many for one task, they merge in two steps.
+    Every scanning task yields a sketch. They merge in two steps, so that no task gets them all.
     """
-    summary = F.count("*").alias("events"), sketch.alias("sketch")
-    if estimated_bytes(rows) <= _SKETCHES_PER_MERGE * _BYTES_PER_TASK:
-        return rows.groupBy(key).agg(*summary)
     return (
         rows.groupBy(key, F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE))
-        .agg(*summary)
+        .agg(F.count("*").alias("events"), sketch.alias("sketch"))
         .groupBy(key)
         .agg(F.sum("events").alias("events"), merge.alias("sketch"))
     )

@@ -105,13 +105,9 @@ def test_heavy_devices_are_all_found_and_light_ones_never(spark, data_dir):
 
 
 @pytest.mark.parametrize("estimate", [sketches.event_size_quantiles, sketches.heavy_devices])
-def test_a_huge_input_is_merged_in_two_steps_to_the_same_result(
-    monkeypatch, spark, sample_dir, estimate
-):
+def test_the_size_of_the_merge_steps_changes_no_result(monkeypatch, spark, sample_dir, estimate):
     events = Dataset(spark, sample_dir).events().repartition(8)
-    in_one_step = estimate(events)
-    monkeypatch.setattr(sketches, "_BYTES_PER_TASK", 1)
+    in_one_group = estimate(events)
     monkeypatch.setattr(sketches, "_SKETCHES_PER_MERGE", 3)
-    in_two_steps = estimate(events)
-    assert "SPARK_PARTITION_ID" in physical_plan(in_two_steps)
-    assert_same_rows(in_two_steps, in_one_step)
+    assert "SPARK_PARTITION_ID" in physical_plan(in_one_group)
+    assert_same_rows(estimate(events), in_one_group)

@@ -140,6 +140,14 @@ def test_a_segment_stays_empty_only_for_lack_of_profiles(spark, profiles):
     assert tuple(segments) == (profiles, 0)
 
 
+def test_rare_apps_tell_segments_apart_among_hundreds_of_apps(spark):
+    uses = [(f"wide{device}", f"common{app}") for device in range(20) for app in range(300)]
+    uses += [(f"fan{app}-{device}", f"rare{app}") for app in range(4) for device in range(5)]
+    events = frame(spark, [(None, id, None, None, app) for id, app in uses], EVENT)
+    segments = usage_segments(events).agg(F.count_distinct("segment"), F.max("distance")).first()
+    assert tuple(segments) == (5, pytest.approx(0, abs=1e-6))
+
+
 def test_planted_anomalies_get_the_highest_scores_and_the_right_reasons(spark):
     rng = random.Random(8)
     planted = {

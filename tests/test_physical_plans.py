@@ -26,7 +26,7 @@ def archive_columns(plan):
         ("live_hourly_reconciliation", {"timestamp", "id", "antenna_id", "bytes"}, 2),
         ("monthly_usage_statement", {"timestamp", "id", "bytes"}, 3),
         ("antenna_p95_load", {"timestamp", "antenna_id", "bytes"}, 2),
-        ("approx_bytes_quantiles", {"app", "bytes"}, 1),
+        ("approx_bytes_quantiles", {"app", "bytes"}, 2),
     ],
 )
 def test_one_narrow_scan_of_the_archive(spark, sample_dir, name, columns, shuffles):
