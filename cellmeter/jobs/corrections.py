@@ -1,5 +1,7 @@
 """Putting stored totals right after events have arrived too late for them."""
 
+from collections.abc import Sequence
+from contextlib import ExitStack
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -8,9 +10,10 @@ from pyspark.sql import functions as F
 from cellmeter import tables
 from cellmeter.functions.clock import in_period
 from cellmeter.operators.decode import decode_messages
-from cellmeter.operators.skew import balanced_join
-from cellmeter.operators.totals import hourly_totals, traffic_totals
-from cellmeter.store import Append, Overwrite, Table, TableStore, Upsert
+from cellmeter.operators.quota import ACCOUNT_HOUR, USAGE_COLUMNS, exceeded_quotas, hourly_usage
+from cellmeter.operators.totals import added_up, hourly_totals, traffic_totals
+from cellmeter.schemas import EVENT_COLUMNS
+from cellmeter.store import Append, Overwrite, ReplacePeriods, Table, TableStore
 from cellmeter.workspace import cached, materialize
 
 
@@ -25,38 +28,44 @@ def merge_messages(
     users: DataFrame,
     finished_before: datetime,
     table: Table = tables.HOURLY_TOTALS,
+    quota_tables: tuple[Table, Table] | None = (tables.HOURLY_USAGE, tables.EXCEEDED),
 ) -> None:
-    """Add messages that the hourly totals do not yet include, without reading the archive again.
+    """Add messages that the hourly results do not yet include, without reading the archive again.
 
-    Changed totals of hours before `finished_before`, which people may already have used, are
-    also logged in the corrections table. The positions of the merged messages are committed along
-    with the totals, so no message is ever merged twice.
+    The totals change, and so do usage and exceeded quotas unless `quota_tables` is None. Changed
+    totals of hours before `finished_before`, which people may already have used, are also logged in
+    the corrections table. The same commit stores the positions of the messages, so that none is
+    merged twice, and their events, so that running an hour again does not lose them.
     """
-    store.create(table)
     store.create(tables.MERGED_OFFSETS)
-    fresh = _not_yet_merged(messages, store.read(tables.MERGED_OFFSETS))
-    with cached(hourly_totals(decode_messages(fresh), users)) as additions:
-        hours = materialize(additions.select("timestamp").distinct(), "touched-hours")
-        touched = balanced_join(store.read(table), hours, "timestamp")
-        merged = (
-            touched.withColumn("stored", F.lit(True))
-            .unionByName(additions.withColumn("stored", F.lit(False)))
-            .groupBy(*tables.TOTALS_KEY)
-            .agg(
-                F.sum(F.when(F.col("stored"), F.col("value"))).alias("old_value"),
-                F.sum("value").alias("value"),
-                F.bool_and("stored").alias("unchanged"),
-            )
-            .where(~F.col("unchanged"))
-            .drop("unchanged")
-        )
-        with cached(merged):
-            corrections = merged.where(in_period("timestamp", None, finished_before))
-            store.commit(
-                Upsert(table, merged.drop("old_value"), by=tables.TOTALS_KEY),
-                Append(tables.CORRECTIONS, corrections),
-                Append(tables.MERGED_OFFSETS, _bitmaps(fresh)),
-            )
+    unseen = _not_yet_merged(messages, store.read(tables.MERGED_OFFSETS))
+    fresh = materialize(decode_messages(unseen), "fresh-messages")
+    events = fresh.dropna(subset="timestamp").select(*EVENT_COLUMNS)
+    hours = table.hours_of(events)
+
+    with ExitStack() as caches:
+
+        def merged_into(target: Table, added: DataFrame, keys: Sequence[str], amount: str):
+            store.create(target)
+            sums = added_up(store.read_hours(target, hours), added, keys, amount)
+            return caches.enter_context(cached(sums))
+
+        totals = merged_into(table, hourly_totals(events, users), tables.TOTALS_KEY, "value")
+        changed = totals.where(F.col("touched") & in_period("timestamp", None, finished_before))
+        corrections = changed.drop("touched").withColumnRenamed("before", "old_value")
+        changes = [
+            ReplacePeriods(table, totals.select(*table.schema.names), hours),
+            Append(tables.CORRECTIONS, corrections),
+            Append(tables.MERGED_OFFSETS, _bitmaps(fresh)),
+            Append(tables.MERGED_EVENTS, events),
+        ]
+        if quota_tables:
+            usage_table, exceeded_table = quota_tables
+            usage = merged_into(usage_table, hourly_usage(events, users), ACCOUNT_HOUR, "usage")
+            usage = usage.select(*USAGE_COLUMNS)
+            changes.append(ReplacePeriods(usage_table, usage, hours))
+            changes.append(ReplacePeriods(exceeded_table, exceeded_quotas(usage), hours))
+        store.commit(*changes)
 
 
 def _not_yet_merged(messages: DataFrame, merged: DataFrame) -> DataFrame:

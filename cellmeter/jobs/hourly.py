@@ -9,21 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellmeter import tables
-from cellmeter.functions.clock import (
-    DAY,
-    HOUR,
-    hour_containing,
-    hour_start,
-    in_period,
-    slot_of,
-    time_literal,
-)
+from cellmeter.functions.clock import DAY, HOUR, epoch_hour, hour_start, in_period, slot_of
 from cellmeter.operators.ordered import with_running_total
 from cellmeter.operators.quota import exceeded_quotas, hourly_usage
-from cellmeter.operators.skew import balanced_join
 from cellmeter.operators.totals import TOTAL_TYPES, hourly_sums
 from cellmeter.sources.archive import read_archive, read_hour
-from cellmeter.store import Table, TableStore, Upsert
+from cellmeter.store import Overwrite, ReplacePeriods, Table, TableStore, Upsert
 from cellmeter.workspace import cached, materialize
 
 _log = logging.getLogger(__name__)
@@ -37,7 +28,8 @@ class HourlyJob:
     """Computes hours of the archive at `archive_path` and stores them in `store`.
 
     All tables of an hour change in one commit that replaces whatever that hour had before, so any
-    hour can be run again, and readers never see a mix of two runs.
+    hour can be run again, and readers never see a mix of two runs. Messages that were merged into
+    an hour stay counted, unless the archive now has their events itself.
     """
 
     store: TableStore
@@ -49,20 +41,15 @@ class HourlyJob:
 
     def run(self, moment: datetime | str, users: DataFrame) -> None:
         """Store the results of the UTC hour that holds `moment`."""
-        spark = self.store.spark
-        events = read_hour(spark, self.archive_path, moment)
-        hour = spark.range(1, numPartitions=1).select(
-            time_literal(hour_containing(moment)).alias("timestamp"),
-            F.lit(events.count()).cast("bigint").alias("events"),
-        )
-        self._replace(hour, events, users)
+        events = read_hour(self.store.spark, self.archive_path, moment)
+        self._replace(events, users, [epoch_hour(moment)])
 
     def backfill(self, users: DataFrame, events_per_commit: int = EVENTS_PER_COMMIT) -> int:
         """Store every archived hour that is not complete, and return the number of commits.
 
         An hour is complete once it was stored from as many events as the archive now has for it.
-        Hours are computed together, about `events_per_commit` events at a time, so a stop loses
-        only the batch in progress.
+        One pass over the timestamps finds the others. They are computed together, about
+        `events_per_commit` events at a time, so a stop loses only the batch in progress.
         """
         spark = self.store.spark
         self._create_tables()
@@ -75,11 +62,15 @@ class HourlyJob:
         periods = _batches(pending, events_per_commit)
         for number, (start, end) in enumerate(periods, 1):
             _log.info("backfilling %s to %s, batch %d of %d", start, end, number, len(periods))
-            hours = pending.where(in_period("timestamp", start, end))
+            hours = self.totals.hours_of(pending.where(in_period("timestamp", start, end)))
             events = read_archive(spark, self.archive_path, start, end)
-            self._replace(hours, _in_hours(events, hours), users)
+            self._replace(events.where(self.totals.hour().isin(hours)), users, hours)
         return len(periods)
 
+    def rebuild(self, users: DataFrame) -> None:
+        """Replace all results by those of the whole archive, as after a correction of the users."""
+        self._replace(read_archive(self.store.spark, self.archive_path), users)
+
     def summary(self) -> DataFrame:
         """Per complete hour: its events, and the rows and bytes that are stored for it."""
         read = self.store.read
@@ -108,33 +99,49 @@ class HourlyJob:
         for table in (self.totals, self.usage, self.exceeded, self.completed):
             self.store.create(table)
 
-    def _replace(self, hours: DataFrame, events: DataFrame, users: DataFrame) -> None:
-        """Replace the results of `hours` (timestamp, events) with those of their `events`."""
-        replacing = partial(Upsert, by=["timestamp"], scope=hours)
+    def _replace(self, archived: DataFrame, users: DataFrame, hours: list[int] | None = None) -> None:
+        """Replace the results of some `hours`, or of all, with those of their events."""
         is_device = F.col("type") == TOTAL_TYPES["id"]
+        merged = self._merged_but_not_archived(archived, hours)
         with (
-            cached(hourly_sums(events, users)) as sums,
+            cached(hourly_sums(archived.unionByName(merged), users)) as sums,
             cached(hourly_usage(sums.where(is_device), users)) as usage,
         ):
+            totals = sums.where(F.col("known") & ~is_device).select(*self.totals.schema.names)
+            starts = self.totals.starts_of(self.store.spark, hours or [])
+            counts = (
+                sums.where(F.col("type") == TOTAL_TYPES["app"])
+                .select("timestamp", "events")
+                .union(merged.select(hour_start("timestamp"), F.lit(-1)))
+                .union(starts.select("timestamp", F.lit(0)))
+                .groupBy("timestamp")
+                .agg(F.sum("events").alias("events"))
+            )
+            replacing = Overwrite if hours is None else partial(ReplacePeriods, hours=hours)
+            recording = Overwrite if hours is None else partial(Upsert, by=["timestamp"], scope=starts)
             self.store.commit(
-                replacing(self.totals, sums.where(~is_device).drop("bytes")),
+                replacing(self.totals, totals),
                 replacing(self.usage, usage),
                 replacing(self.exceeded, exceeded_quotas(usage)),
-                replacing(self.completed, hours),
+                recording(self.completed, counts),
             )
 
+    def _merged_but_not_archived(self, archived: DataFrame, hours: list[int] | None) -> DataFrame:
+        """The events of merged messages beyond the archive's own copies of the same events."""
+        table = tables.MERGED_EVENTS
+        self.store.create(table)
+        merged = self.store.read(table) if hours is None else self.store.read_hours(table, hours)
+        if merged.isEmpty():
+            return merged
+        same = [archived[name].eqNullSafe(merged[name]) for name in merged.columns]
+        return materialize(merged.exceptAll(archived.join(merged, same, "semi")), "merged-events")
+
 
 def _events_per_hour(events: DataFrame) -> DataFrame:
     hour = hour_start("timestamp").alias("timestamp")
     return events.dropna(subset="timestamp").groupBy(hour).agg(F.count("*").alias("events"))
 
 
-def _in_hours(events: DataFrame, hours: DataFrame) -> DataFrame:
-    wanted = hours.select(F.col("timestamp").alias("hour"))
-    placed = events.withColumn("hour", hour_start("timestamp"))
-    return balanced_join(placed, wanted, "hour").drop("hour")
-
-
 def _batches(hours: DataFrame, events_per_batch: int) -> list[tuple[datetime | None, ...]]:
     """Cover `hours` with periods [start, end) that each hold about `events_per_batch` events."""
     days = hours.withColumn("slice", slot_of("timestamp", DAY))

@@ -1,34 +1,42 @@
 """Jobs that keep hourly and daily summary tables.
 
-Each takes whole hours or days of input, and replaces the periods that it has results for.
+Each takes whole hours or days of input, and replaces those periods, even with no rows.
 """
 
 from pyspark.sql import DataFrame
 
 from cellmeter import tables
+from cellmeter.functions.clock import day_of
 from cellmeter.operators import antenna_health
 from cellmeter.operators.sketches import app_sketches
-from cellmeter.store import TableStore, Upsert
+from cellmeter.store import ReplacePeriods, Table, TableStore
 
 
 def store_location_devices(store: TableStore, readings: DataFrame, antennas: DataFrame) -> None:
     """Store the connected devices per location and hour."""
     rows = antenna_health.hourly_location_devices(readings, antennas)
-    store.commit(Upsert(tables.HOURLY_LOCATION_DEVICES, rows, by=["date"]))
+    _replace_hours(store, tables.HOURLY_LOCATION_DEVICES, rows, readings)
 
 
 def store_model_errors(store: TableStore, readings: DataFrame, antennas: DataFrame) -> None:
     """Store the number of failing antennas per model, version and hour."""
     rows = antenna_health.errors_by_model(readings, antennas)
-    store.commit(Upsert(tables.MODEL_ERRORS, rows, by=["date"]))
+    _replace_hours(store, tables.MODEL_ERRORS, rows, readings)
 
 
 def store_status_percentages(store: TableStore, readings: DataFrame) -> None:
     """Store the share of each status per antenna and hour."""
     rows = antenna_health.status_percentages(readings)
-    store.commit(Upsert(tables.STATUS_PERCENT, rows, by=["date"]))
+    _replace_hours(store, tables.STATUS_PERCENT, rows, readings)
 
 
 def store_app_sketches(store: TableStore, events: DataFrame) -> None:
     """Store one sketch of the devices per app and day, from which reach is estimated."""
-    store.commit(Upsert(tables.APP_DEVICE_SKETCHES, app_sketches(events), by=["day"]))
+    table = tables.APP_DEVICE_SKETCHES
+    days = table.hours_of(events.select(day_of("timestamp").alias("day")).dropna())
+    store.commit(ReplacePeriods(table, app_sketches(events), days))
+
+
+def _replace_hours(store: TableStore, table: Table, rows: DataFrame, readings: DataFrame) -> None:
+    hours = table.hours_of(readings.select("timestamp").toDF(table.time).dropna())
+    store.commit(ReplacePeriods(table, rows, hours))

@@ -10,15 +10,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellmeter.functions.clock import hour_start
-from cellmeter.operators.skew import balanced_join, fits_broadcast
+from cellmeter.operators.skew import adaptive_join, fits_broadcast
 from cellmeter.schemas import ACCOUNT
 
 _MAX_COPIES_PER_EVENT = 8
 
 
 def enrich(events: DataFrame, users: DataFrame) -> DataFrame:
-    """One row per pair of an event and a user row, with the user's name, email and quota."""
-    return balanced_join(events, users, "id").select(*events.columns, "name", *ACCOUNT)
+    """One row per pair of an event and a user row, with the user's name, email and quota.
+
+    Spark broadcasts a small user table, and otherwise splits a gateway's partition as it joins.
+    """
+    return events.join(users, "id").select(*events.columns, "name", *ACCOUNT)
 
 
 def listings(users: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -36,13 +39,14 @@ def listed_by_hour(
 ) -> DataFrame:
     """Rows whose `bytes` add up to those of the timed events, with the `listings` of their `id`.
 
-    They have the hour as `timestamp`, and the event columns `by`. If the listings are too large to
-    broadcast, each device's events are summed first, which shrinks the shuffle of the join.
+    They have the hour as `timestamp`, the event columns `by`, and the number of `events` that they
+    stand for. If the listings are too large to broadcast, each device's events are summed first,
+    which leaves even a gateway only a few rows per hour to be joined.
     """
-    listed, hourly = listings(users), _by_hour(events, by)
-    if not fits_broadcast(listed):
-        hourly = _summed(hourly)
-    return balanced_join(hourly, listed, "id", how, typical=events)
+    listed, hourly = listings(users), _by_hour(events, by).withColumn("events", F.lit(1))
+    if fits_broadcast(listed):
+        return hourly.join(F.broadcast(listed), "id", how)
+    return _summed(hourly, "bytes", "events").join(listed, "id", how)
 
 
 def billed_by_hour(events: DataFrame, users: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -56,18 +60,16 @@ def billed_by_hour(events: DataFrame, users: DataFrame, by: Sequence[str] = ())
     listed_often = listings(users).where(F.col("listings") > _MAX_COPIES_PER_EVENT)
     if fits_broadcast(listed) and listed_often.isEmpty():
         return once_per_listing(hourly.join(F.broadcast(listed), "id"))
-    return once_per_listing(_summed(hourly).join(listed, "id"))
+    return once_per_listing(_summed(hourly, "bytes").join(listed, "id"))
 
 
-def billed_events(
-    events: DataFrame, users: DataFrame, typical: DataFrame | None = None
-) -> DataFrame:
+def billed_events(events: DataFrame, users: DataFrame) -> DataFrame:
     """The `bytes` that each event adds to each of its accounts, at its exact `timestamp`.
 
-    Events without time or bytes are left out. For `typical`, see `balanced_join`.
+    Events without time or bytes are left out.
     """
     metered = events.select("id", "timestamp", "bytes").dropna()
-    paired = balanced_join(metered, listings(users, ACCOUNT), "id", typical=typical)
+    paired = adaptive_join(metered, listings(users, ACCOUNT), "id")
     return once_per_listing(paired).select(*ACCOUNT, "timestamp", "bytes")
 
 
@@ -76,5 +78,5 @@ def _by_hour(events: DataFrame, by: Sequence[str]) -> DataFrame:
     return events.dropna(subset="timestamp").select("id", hour, *by, "bytes")
 
 
-def _summed(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*rows.drop("bytes").columns).agg(F.sum("bytes").alias("bytes"))
+def _summed(rows: DataFrame, *sums: str) -> DataFrame:
+    return rows.groupBy(*rows.drop(*sums).columns).agg(*(F.sum(name).alias(name) for name in sums))

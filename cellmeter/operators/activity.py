@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellmeter.functions.clock import HOUR, MINUTE, day_of, hour_start, plus_seconds, slot_of
+from cellmeter.workspace import materialize
 
 # A device that is silent for more than this many seconds starts a new session.
 SESSION_GAP = 5 * MINUTE
@@ -80,7 +81,7 @@ def sessions(events: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     No session can end inside a time slot of `gap` seconds. Sessions are therefore found among one
     summary per device and slot, of which even a gateway has only a few hundred a day.
     """
-    usage = (
+    usage = materialize(
         events.dropna(subset=["id", "timestamp"])
         .groupBy("id", slot_of("timestamp", gap).alias("slot"), "antenna_id", "app")
         .agg(
@@ -88,14 +89,14 @@ def sessions(events: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
             F.max("timestamp").alias("last"),
             F.count("*").alias("events"),
             F.sum("bytes").alias("bytes"),
-        )
+        ),
+        "slot-usage",
     )
     in_order = Window.partitionBy("id").orderBy("slot")
     after_gap = F.col("first") > plus_seconds(F.lag("last").over(in_order), gap)
     slot_sessions = (
-        events.dropna(subset=["id", "timestamp"])
-        .groupBy("id", slot_of("timestamp", gap).alias("slot"))
-        .agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("last"))
+        usage.groupBy("id", "slot")
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"))
         .withColumn("after_gap", after_gap)
         .select("id", "slot", F.count_if("after_gap").over(in_order).alias("session"))
     )

@@ -1,15 +1,18 @@
 """What antennas report about themselves: status, outages and connected devices."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellmeter.functions.clock import HOUR, MINUTE, hour_start, plus_seconds
+from cellmeter.functions.clock import HOUR, MINUTE, hour_start, plus_seconds, time_literal
 from cellmeter.operators.ordered import (
     in_time_slices,
     with_latest_change,
     with_previous,
     with_running_total,
 )
+from cellmeter.workspace import materialize
 
 # The values of the `status` metric. Where readings conflict, the greater value counts.
 DISABLED, ENABLED, ERROR = 0, 1, 2
@@ -21,9 +24,14 @@ def status_readings(readings: DataFrame) -> DataFrame:
     return _of_metric(readings, "status").where(F.col("value").isin(*STATUS_NAMES))
 
 
+def is_error() -> Column:
+    """Whether a reading reports an error."""
+    return (F.col("metric") == "status") & (F.col("value") == ERROR)
+
+
 def error_readings(readings: DataFrame) -> DataFrame:
     """When which antenna reported an error, as (timestamp, id)."""
-    return status_readings(readings).where(F.col("value") == ERROR).drop("value")
+    return readings.where(is_error()).select("timestamp", "id").dropna()
 
 
 def device_count_readings(readings: DataFrame) -> DataFrame:
@@ -129,18 +137,34 @@ def outages(readings: DataFrame) -> DataFrame:
     )
 
 
-def silences(readings: DataFrame, max_gap: int = 15 * MINUTE) -> DataFrame:
-    """The gaps of over `max_gap` seconds between an antenna's readings of any metric.
+def silences(
+    readings: DataFrame, max_gap: int = 15 * MINUTE, as_of: datetime | None = None
+) -> DataFrame:
+    """The spells of over `max_gap` seconds in which an antenna sent no reading of any metric.
 
-    An antenna that loses power reports no error, so `outages` cannot see it.
+    An antenna that loses power reports no error, so `outages` cannot see it. One that is still
+    silent at `as_of`, by default the time of the newest reading, has a null `heard_again_at`, and
+    its `silent_seconds` count up to then.
     """
-    heard = in_time_slices(readings.select("id", "timestamp").dropna(), ["id"])
+    heard = readings.select("id", "timestamp").dropna()
+    if as_of is not None:
+        heard = heard.where(F.col("timestamp") <= time_literal(as_of))
+    last = materialize(heard.groupBy("id").agg(F.max("timestamp").alias("last_heard_at")), "heard")
+    if as_of is None:
+        newest = last.agg(F.max(F.unix_micros("last_heard_at"))).first()[0]
+        now = F.timestamp_micros(F.lit(newest or 0))
+    else:
+        now = time_literal(as_of)
+
     overdue = F.col("timestamp") > plus_seconds("previous.timestamp", max_gap)
-    return with_previous(heard, ["id"], ["timestamp"], where=overdue).select(
+    ended = with_previous(in_time_slices(heard, ["id"]), ["id"], ["timestamp"], overdue).select(
         "id",
         F.col("previous.timestamp").alias("last_heard_at"),
         F.col("timestamp").alias("heard_again_at"),
     )
+    lasting = last.where(now > plus_seconds("last_heard_at", max_gap))
+    seconds = F.unix_seconds(F.coalesce("heard_again_at", now)) - F.unix_seconds("last_heard_at")
+    return ended.unionByName(lasting, allowMissingColumns=True).withColumn("silent_seconds", seconds)
 
 
 def traffic_by_status(
@@ -150,12 +174,11 @@ def traffic_by_status(
     traffic = events.dropna(subset=["antenna_id", "timestamp"]).select(
         "antenna_id", "timestamp", "id", "bytes", F.lit(1).alias("events")
     )
-    changes = status_readings(readings).withColumnRenamed("id", "antenna_id")
+    changes = materialize(status_readings(readings).withColumnRenamed("id", "antenna_id"), "status")
     names = F.create_map(*(F.lit(part) for entry in STATUS_NAMES.items() for part in entry))
-    fresh = F.col("timestamp") <= plus_seconds("change.timestamp", max_age)
-    status = F.when(fresh, names[F.col("change.value")]).otherwise("unknown")
+    status = F.coalesce(names[F.col("change.value")], F.lit("unknown"))
     return (
-        with_latest_change(traffic, changes, "antenna_id", sums=["events", "bytes"])
+        with_latest_change(traffic, changes, "antenna_id", ["events", "bytes"], max_age)
         .groupBy("antenna_id", status.alias("status"))
         .agg(
             F.sum("events").alias("events"),

@@ -1,14 +1,14 @@
 """How devices move between antennas."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellmeter.functions.clock import MINUTE, plus_seconds
+from cellmeter.functions.clock import MINUTE, day_of, hour_of_day, hour_start, plus_seconds
 from cellmeter.functions.geo import great_circle_km
 from cellmeter.operators.geography import antenna_positions
 from cellmeter.operators.graph import label_components, pagerank
 from cellmeter.operators.ordered import in_time_slices, with_previous
-from cellmeter.operators.skew import balanced_join
+from cellmeter.operators.skew import adaptive_join
 
 # Sightings that are further apart than this many seconds say nothing about movement.
 MAX_MOVE_SECONDS = 5 * MINUTE
@@ -40,7 +40,7 @@ def impossible_jumps(events: DataFrame, antennas: DataFrame, min_km: float = 50.
     """
     positions = antenna_positions(antennas).select("antenna_id", "lat", "lon")
     sightings = _sightings(events)
-    located = balanced_join(sightings, positions, "antenna_id")
+    located = adaptive_join(sightings, positions, "antenna_id")
     km = great_circle_km(*map(F.col, ("previous.lat", "previous.lon", "lat", "lon")))
     return (
         _moves(located, typical=sightings)
@@ -80,6 +80,31 @@ def coverage_zones(events: DataFrame, min_devices: int = 2) -> DataFrame:
     )
 
 
+def commutes(events: DataFrame) -> DataFrame:
+    """The number of `devices` per pair of `home_antenna` and `work_antenna`.
+
+    Home is the antenna on which a device was seen in most hours from 19:00 to 07:00 UTC, and work
+    likewise from 09:00 to 17:00 on Monday to Friday. Ties go to the smaller id; null is unknown.
+    """
+    hour = hour_of_day("hour")
+    at_home, at_work = ~hour.between(7, 18), hour.between(9, 16) & (F.weekday(day_of("hour")) < 5)
+
+    def favourite(hours: str) -> Column:
+        return F.min(F.when(F.col(hours) > 0, F.struct(-F.col(hours), "antenna_id")))["antenna_id"]
+
+    return (
+        _sightings(events)
+        .select("id", "antenna_id", hour_start("timestamp").alias("hour"))
+        .distinct()
+        .groupBy("id", "antenna_id")
+        .agg(F.count_if(at_home).alias("home"), F.count_if(at_work).alias("work"))
+        .groupBy("id")
+        .agg(favourite("home").alias("home_antenna"), favourite("work").alias("work_antenna"))
+        .groupBy("home_antenna", "work_antenna")
+        .agg(F.count("*").alias("devices"))
+    )
+
+
 def _sightings(events: DataFrame) -> DataFrame:
     return events.select("id", "timestamp", "antenna_id").dropna()
 

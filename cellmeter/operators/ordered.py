@@ -10,10 +10,12 @@ A sliced table has a column `slice` that is never null and never falls along the
 """
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from cellmeter.functions.clock import plus_seconds
 from cellmeter.operators.skew import hot_hashes, max_hot_keys
 
 # The widest time slices span 2^36 microseconds, about 19 hours.
@@ -32,17 +34,8 @@ def in_time_slices(
 
     Hot slices are looked up in `typical`, if that is a cheaper table of the same keys and times.
     """
-    bits_per_cut = max_hot_keys(rows.sparkSession).bit_length() - 1
-    wide, narrow, finest = (
-        F.shiftleft(F.shiftright(F.unix_micros("timestamp"), bits), bits)
-        for bits in (_WIDE_SLICE_BITS - cuts * bits_per_cut for cuts in range(3))
-    )
-    wide_hash, narrow_hash = F.xxhash64(*keys, wide), F.xxhash64(*keys, narrow)
-    busy, bursts = hot_hashes(rows if typical is None else typical, wide_hash, narrow_hash)
-    if bursts:
-        rows = _merge_copies(rows, sums)
-    within_busy = F.when(narrow_hash.isin(bursts), finest).otherwise(narrow)
-    return rows.withColumn("slice", F.when(wide_hash.isin(busy), within_busy).otherwise(wide))
+    slicing = _Slicing(rows if typical is None else typical, keys)
+    return slicing.of(rows, sums)
 
 
 def with_previous(
@@ -126,30 +119,37 @@ def peak_level(
 
 
 def with_latest_change(
-    events: DataFrame, changes: DataFrame, key: str, sums: Sequence[str]
+    events: DataFrame, changes: DataFrame, key: str, sums: Sequence[str], max_age: int | None = None
 ) -> DataFrame:
     """As-of join: add `change`, the key's last change at or before each event, or null.
 
     Both sides have non-null `key` and `timestamp`. `change` is a struct of the change's
     `timestamp` and its other columns; among changes at one instant, the greatest struct wins.
     Events that differ only in the columns `sums` may come back as one row with their sums.
+
+    A change lapses after `max_age` seconds, if given. The slices that it can reach then follow from
+    its own time, which saves a pass over the events.
     """
     change = F.struct("timestamp", *changes.drop(key, "timestamp").columns).alias("change")
     both = events.withColumn("_event", F.lit(True)).unionByName(
         changes.select(key, "timestamp", change, F.lit(False).alias("_event")),
         allowMissingColumns=True,
     )
-    sliced = in_time_slices(both, [key], sums)
+    slicing = _Slicing(both, [key])
+    sliced = slicing.of(both, sums)
     # A slice's last change is filed just after the slice's start, where only later slices see it.
     closings = (
         sliced.where(~F.col("_event"))
         .groupBy(key, (F.col("slice") + 1).alias("slice"))
         .agg(F.max("change").alias("change"))
     )
+    if max_age is None:
+        reached, in_force = sliced.where("_event").select(key, "slice").distinct(), F.lit(True)
+    else:
+        reached = slicing.within(closings.select(key, "change.timestamp"), max_age)
+        in_force = F.col("timestamp") <= plus_seconds("change.timestamp", max_age)
     openings = (
-        sliced.where("_event")
-        .select(key, "slice", "_event")
-        .distinct()
+        reached.withColumn("_event", F.lit(True))
         .unionByName(closings, allowMissingColumns=True)
         .withColumn("change", F.max("change").over(Window.partitionBy(key).orderBy("slice")))
         .where(F.col("_event") & F.col("change").isNotNull())
@@ -160,10 +160,47 @@ def with_latest_change(
         sliced.unionByName(openings, allowMissingColumns=True)
         .withColumn("change", F.max("change").over(_in_slice([key], "timestamp")))
         .where("_event")
+        .withColumn("change", F.when(in_force, F.col("change")))
         .drop("slice", "_event")
     )
 
 
+class _Slicing:
+    """Three widths of time slices, and which wide and narrow slices of some rows are hot."""
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        bits_per_cut = max_hot_keys(rows.sparkSession).bit_length() - 1
+        self._keys = keys
+        self._bits = [_WIDE_SLICE_BITS - cuts * bits_per_cut for cuts in range(3)]
+        hashes = (F.xxhash64(*keys, self._start("timestamp", cuts)) for cuts in range(2))
+        self._hot = hot_hashes(rows, *hashes)
+
+    def of(self, rows: DataFrame, sums: Sequence[str]) -> DataFrame:
+        """`rows` with their `slice`."""
+        wide, narrow, finest = (self._start("timestamp", cuts) for cuts in range(3))
+        if self._hot[1]:
+            rows = _merge_copies(rows, sums)
+        within_busy = F.when(self._is_hot(narrow, 1), finest).otherwise(narrow)
+        return rows.withColumn("slice", F.when(self._is_hot(wide, 0), within_busy).otherwise(wide))
+
+    def within(self, rows: DataFrame, seconds: int) -> DataFrame:
+        """Different keys and slices, among them all that lie up to `seconds` after a row."""
+        start = F.col("slice")
+        bounds = (self._start(plus_seconds("timestamp", later), 0) for later in (0, seconds))
+        wide = F.explode(F.sequence(*bounds, F.lit(2 ** self._bits[0])))
+        slices = rows.select(*self._keys, wide.alias("slice")).distinct()
+        for cuts, (bits, finer) in enumerate(pairwise(self._bits)):
+            last = F.when(self._is_hot(start, cuts), start + 2**bits - 1).otherwise(start)
+            slices = slices.withColumn("slice", F.explode(F.sequence(start, last, F.lit(2**finer))))
+        return slices
+
+    def _start(self, time: Column | str, cuts: int) -> Column:
+        return F.shiftleft(F.shiftright(F.unix_micros(time), self._bits[cuts]), self._bits[cuts])
+
+    def _is_hot(self, start: Column, cuts: int) -> Column:
+        return F.xxhash64(*self._keys, start).isin(self._hot[cuts])
+
+
 def _merge_copies(rows: DataFrame, sums: Sequence[str]) -> DataFrame:
     if not sums:
         return rows.distinct()

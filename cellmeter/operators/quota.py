@@ -3,20 +3,19 @@
 An account is one (email, quota) pair; null counts as a value in both.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellmeter.functions.clock import HOUR, day_of, hour_start, plus_seconds, slot_of
-from cellmeter.operators.accounts import billed_by_hour, billed_events, listings
+from cellmeter.operators.accounts import billed_by_hour, billed_events, listings, once_per_listing
 from cellmeter.operators.ordered import (
     in_time_slices,
     peak_level,
     with_latest_change,
+    with_previous,
     with_running_total,
 )
-from cellmeter.operators.skew import balanced_join
+from cellmeter.operators.skew import adaptive_join, balanced_join
 from cellmeter.schemas import ACCOUNT
 from cellmeter.workspace import materialize
 
@@ -32,6 +31,11 @@ def is_over_quota(usage: str = "usage") -> Column:
     return F.col(usage) > F.col("quota")
 
 
+def overage() -> Column:
+    """The bytes by which a usage is above the quota, or 0."""
+    return F.when(is_over_quota(), F.col("usage") - F.col("quota")).otherwise(0)
+
+
 def hourly_usage(events: DataFrame, users: DataFrame) -> DataFrame:
     """Each account's bytes per UTC hour, as (email, usage, quota, timestamp)."""
     return _sum_usage(billed_by_hour(events, users))
@@ -72,8 +76,11 @@ def hourly_usage_as_of(events: DataFrame, users: DataFrame, updates: DataFrame)
 
 
 def crossing_moments(events: DataFrame, users: DataFrame) -> DataFrame:
-    """For each exceeded hour, the first instant at which the usage so far was over quota."""
-    billed = billed_events(events, users.dropna(subset="quota"))
+    """For each exceeded hour, the first instant at which the usage so far was over quota.
+
+    One pass finds those hours, and only their events are then put in order.
+    """
+    billed = materialize(_billed_in_exceeded_hours(events, users), "exceeding-events")
     sliced = in_time_slices(billed, ACCOUNT, ["bytes"]).withColumn("hour", hour_start("timestamp"))
     crossing = F.when(is_over_quota("running_total"), F.col("timestamp"))
     return (
@@ -102,7 +109,7 @@ def exceeded_streaks(usage: DataFrame) -> DataFrame:
             F.min("timestamp").alias("first_hour"),
             F.max("timestamp").alias("last_hour"),
             F.count("*").alias("hours"),
-            F.sum(_overage()).alias("overage_bytes"),
+            F.sum(overage()).alias("overage_bytes"),
         )
         .drop("streak")
     )
@@ -130,7 +137,7 @@ def monthly_statements(events: DataFrame, users: DataFrame) -> DataFrame:
         F.count("id").alias("devices"),
         F.count("timestamp").alias("active_hours"),
         F.count_if(is_over_quota()).alias("exceeded_hours"),
-        F.sum(_overage()).alias("overage_bytes"),
+        F.sum(overage()).alias("overage_bytes"),
     )
 
 
@@ -161,37 +168,32 @@ def tier_utilization(usage: DataFrame) -> DataFrame:
     )
 
 
-def common_tiers(users: DataFrame, min_percent: int = 2) -> list[int]:
-    """The positive quotas that at least `min_percent` of the user rows have, in ascending order."""
-    common = F.col("count") * 100 >= users.count() * min_percent
-    tiers = users.where(F.col("quota") > 0).groupBy("quota").count().where(common)
-    return sorted(tier.quota for tier in tiers.take(100 // min_percent))
+def recommended_quotas(usage: DataFrame, tiers: DataFrame, percent: int = 95) -> DataFrame:
+    """Per account, the smallest of the different `tiers` that covers `percent` of its hours.
 
-
-def recommended_quotas(usage: DataFrame, tiers: Sequence[int], percent: int = 95) -> DataFrame:
-    """Per account, the smallest of `tiers` that covers `percent` of its hours; null if none does.
-
-    `exceeded_hours` are those over the present quota, and `hours_left_over` those that would still
-    be over the recommended one.
+    It is null if none does. `exceeded_hours` are those over the present quota, and
+    `hours_left_over` those that would still be over the recommended one.
     """
-
-    def outcome(tier: int) -> Column:
-        over = F.count_if(F.col("usage") > tier)
-        return F.struct(F.lit(tier).cast("bigint").alias("tier"), over.alias("over"))
-
-    outcomes = F.array(*map(outcome, tiers)).cast("array<struct<tier: bigint, over: bigint>>")
-    tolerated = F.col("active_hours") * (100 - percent)
-    best = F.array_min(F.filter("outcomes", lambda tried: tried["over"] * 100 <= tolerated))
-    return (
+    covered = F.expr(f"int(({percent} * active_hours + 99) div 100)")
+    accounts = (
         usage.dropna(subset="usage")
         .groupBy(*ACCOUNT)
         .agg(
             F.count("*").alias("active_hours"),
             F.count_if(is_over_quota()).alias("exceeded_hours"),
-            outcomes.alias("outcomes"),
+            # An account has one value per hour, however much traffic it has.
+            F.sort_array(F.collect_list("usage")).alias("hours"),
         )
-        .withColumns({"recommended_quota": best["tier"], "hours_left_over": best["over"]})
-        .drop("outcomes")
+        .withColumn("needed", F.element_at("hours", covered))
+        .withColumn("band", _percent_band("needed"))
+    )
+    tier = F.array_min(F.filter("tiers", lambda offered: offered >= F.col("needed")))
+    left_over = F.size(F.filter("hours", lambda used: used > F.col("recommended_quota")))
+    return (
+        adaptive_join(accounts, _tiers_by_band(tiers), "band", "left")
+        .withColumn("recommended_quota", tier)
+        .withColumn("hours_left_over", F.when(tier.isNotNull(), left_over.cast("bigint")))
+        .drop("band", "hours", "needed", "tiers")
     )
 
 
@@ -236,6 +238,33 @@ def rolling_peaks(events: DataFrame, users: DataFrame, seconds: int = HOUR) -> D
     )
 
 
+def _billed_in_exceeded_hours(events: DataFrame, users: DataFrame) -> DataFrame:
+    """Like `billed_events`, but only for the hours that an account ends over its quota."""
+    account = F.struct(*ACCOUNT).alias("account")
+    device_hour = F.struct("id", hour_start("timestamp").alias("hour")).alias("device_hour")
+    exceeded = hourly_usage(events, users).where(is_over_quota()).select(account, "timestamp")
+    payers = adaptive_join(listings(users, ACCOUNT).select("*", account), exceeded, "account")
+    metered = events.dropna(subset=["id", "timestamp", "bytes"])
+    paired = adaptive_join(
+        metered.select(device_hour, "timestamp", "bytes"),
+        payers.select(device_hour, *ACCOUNT, "listings"),
+        "device_hour",
+    )
+    return once_per_listing(paired).drop("device_hour")
+
+
+def _tiers_by_band(tiers: DataFrame) -> DataFrame:
+    """Per `_percent_band` of usages, the `tiers` that are the smallest to cover one of them."""
+    sliced = tiers.toDF("tier").withColumn("slice", _percent_band("tier"))
+    ordered = with_previous(sliced, [], ["tier"], where=F.lit(True))
+    return (
+        ordered.withColumn("above", F.coalesce("previous.tier", F.lit(-(2**63))))
+        .withColumn("band", F.explode(F.sequence(_percent_band("above"), _percent_band("tier"))))
+        .groupBy("band")
+        .agg(F.collect_list("tier").alias("tiers"))
+    )
+
+
 def _sum_unchanged_hours(events: DataFrame, updates: DataFrame) -> DataFrame:
     """(id, timestamp, bytes) per hour, or per instant in the hours in which the id is updated."""
 
@@ -260,7 +289,3 @@ def _sum_usage(billed: DataFrame) -> DataFrame:
 def _percent_band(value: str) -> Column:
     """Numbers bands along a value of any size or sign, each about one percent wide."""
     return F.floor(F.signum(value) * F.log1p(F.abs(F.col(value).cast("double"))) * 100)
-
-
-def _overage() -> Column:
-    return F.when(is_over_quota(), F.col("usage") - F.col("quota")).otherwise(0)

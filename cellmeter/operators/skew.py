@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellmeter.session import broadcast_limit, estimated_bytes, shuffle_partitions
+from cellmeter.workspace import materialize
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -57,15 +58,24 @@ def balanced_join(
 
     A dimension within the broadcast limit is broadcast; beyond it, the hot keys are salted. They
     are looked up in `typical`, a table with keys like those of `facts` that is cheaper to scan, or
-    else in `facts`. A stream cannot be scanned ahead and goes unsalted without such a table.
+    else in `facts`.
     """
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), key, how)
-    typical = facts if typical is None else typical
-    (hot,) = [[]] if typical.isStreaming else hot_hashes(typical, F.xxhash64(key))
+    (hot,) = hot_hashes(facts if typical is None else typical, F.xxhash64(key))
     return salted_join(facts, dimension, key, hot, how)
 
 
+def adaptive_join(facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Like `balanced_join`, for facts that are too costly to scan for their hot keys.
+
+    Spark splits the crowded partitions of a join while it runs, but only if both sides come straight
+    from a shuffle. A computed dimension beyond the broadcast limit is therefore stored first.
+    """
+    sized = dimension if fits_broadcast(dimension) else materialize(dimension, "dimension")
+    return facts.join(sized, key, how)
+
+
 def salted_join(
     facts: DataFrame, dimension: DataFrame, key: str, hot: list[int], how: str = "inner"
 ) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellmeter.functions.clock import HOUR, MICROS_PER_SECOND, MINUTE, slot_of
+from cellmeter.functions.clock import MICROS_PER_SECOND, MINUTE, slot_of
 from cellmeter.operators.decode import decode_messages
 from cellmeter.operators.ordered import with_previous
 from cellmeter.operators.totals import LIVE_WINDOW
@@ -32,24 +32,39 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
     )
 
 
-def clock_errors(events: DataFrame, max_lead: int = 2, max_lag: int = HOUR) -> DataFrame:
-    """The devices whose decoded events are stamped far from the time of their arrival.
+def clock_errors(
+    events: DataFrame, max_lead: int = 2, max_lag: int = MINUTE, min_events: int = 3
+) -> DataFrame:
+    """The devices whose clock is wrong, judged by how their decoded events are typically stamped.
 
-    An event is `ahead` by over `max_lead` seconds, which closes live windows early for everybody,
-    or `behind` by over `max_lag`, which bills it to an hour that is already finished.
+    `offset_seconds` is the median of stamp less arrival, taken up to whole seconds. A clock is
+    `ahead` if that is over `max_lead`. A lag may also be the network's fault, so a clock is `behind`
+    only if it lags by over `max_lag` and `min_events` events agree on the offset to within that.
+    `late_deliveries` counts apart the events that lag the device's own offset by more.
     """
     lead = (F.unix_micros("timestamp") - F.unix_micros("arrived_at")) / MICROS_PER_SECOND
+    device = Window.partitionBy("id")
+    past_half = 2 * F.sum("count").over(device.orderBy("lead")) > F.sum("count").over(device)
+    offset, deviation = F.col("offset_seconds"), F.col("lead") - F.col("offset_seconds")
+
+    def events_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("count")).otherwise(0))
+
+    agreed = events_where(F.abs(deviation) <= max_lag) >= min_events
+    clock = F.when(offset > max_lead, "ahead").when((offset < -max_lag) & agreed, "behind")
     return (
         events.dropna(subset=["id", "timestamp"])
-        .groupBy("id")
+        .groupBy("id", F.ceil(lead).alias("lead"))
+        .count()
+        .withColumn("past_half", past_half)
+        .withColumn("offset_seconds", F.min(F.when(F.col("past_half"), F.col("lead"))).over(device))
+        .groupBy("id", "offset_seconds")
         .agg(
-            F.count("*").alias("events"),
-            F.count_if(lead > max_lead).alias("ahead"),
-            F.count_if(-lead > max_lag).alias("behind"),
-            F.max(lead).alias("max_lead_seconds"),
-            F.max(-lead).alias("max_lag_seconds"),
+            clock.alias("clock"),
+            F.sum("count").alias("events"),
+            events_where(deviation < -max_lag).alias("late_deliveries"),
         )
-        .where(F.col("ahead") + F.col("behind") > 0)
+        .dropna(subset="clock")
     )
 
 

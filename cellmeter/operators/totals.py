@@ -55,15 +55,32 @@ def hourly_sums(events: DataFrame, users: DataFrame) -> DataFrame:
     """The `hourly_totals` per antenna, app and device, from one scan and one aggregation.
 
     Next to `value`, which counts an event once per listing, `bytes` counts it just once. The rows
-    per device can thus stand in for the events when usage is billed to accounts.
+    per device can thus stand in for the events when usage is billed to accounts. `events` also
+    counts those of unknown devices, and a row that has only such events is not `known`.
     """
-    listed = listed_by_hour(events, users, HOURLY_DIMENSIONS)
+    listed = listed_by_hour(events, users, HOURLY_DIMENSIONS, how="left")
     return (
-        _unpivoted(listed, LIVE_DIMENSIONS, "timestamp", "bytes", "listings")
+        _unpivoted(listed, LIVE_DIMENSIONS, "timestamp", "bytes", "events", "listings")
         .groupBy("timestamp", "id", "type")
         .agg(
             F.sum(F.col("bytes") * F.col("listings")).alias("value"),
-            F.sum("bytes").alias("bytes"),
+            F.sum(F.when(F.col("listings").isNotNull(), F.col("bytes"))).alias("bytes"),
+            F.sum("events").alias("events"),
+            (F.count("listings") > 0).alias("known"),
+        )
+    )
+
+
+def added_up(stored: DataFrame, added: DataFrame, keys: Sequence[str], amount: str) -> DataFrame:
+    """Per key of either table: the sum of `amount`, what it was `before`, and if it is `touched`."""
+    return (
+        added.withColumn("touched", F.lit(True))
+        .unionByName(stored.withColumn("touched", F.lit(False)))
+        .groupBy(*keys)
+        .agg(
+            F.sum(amount).alias(amount),
+            F.sum(F.when(~F.col("touched"), F.col(amount))).alias("before"),
+            F.bool_or("touched").alias("touched"),
         )
     )
 

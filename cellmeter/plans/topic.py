@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cellmeter.operators.decode import decode_messages
 from cellmeter.operators.topic_health import clock_errors, late_losses, offset_gaps
-from cellmeter.plans.common_sql import DECODED, MESSAGES
+from cellmeter.plans.common_sql import DECODED, DECODED_WRONG_CLOCKS, MESSAGES
 from cellmeter.sources.dataset import Dataset
 
 
@@ -38,21 +38,28 @@ QUALIFY missing > 0
 """
 
 
-def device_clock_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The devices whose events are stamped ahead of their arrival, or over an hour behind it."""
-    return clock_errors(decode_messages(Dataset(spark, data_dir).messages()))
+def device_clock_errors(
+    spark: SparkSession, data_dir: str, topic: str = "wrong_clock_messages"
+) -> DataFrame:
+    """The devices whose clock is typically ahead or behind, and by how much.
+
+    Their traffic lands in the wrong windows and hours. Late deliveries are counted apart.
+    """
+    return clock_errors(decode_messages(Dataset(spark, data_dir, topic).messages()))
 
 
 DEVICE_CLOCK_ERRORS_SQL = f"""
-WITH {DECODED},
-leads AS (
-    SELECT id, date_diff('microsecond', arrived_at, timestamp) / 1000000 AS seconds
-    FROM decoded WHERE id IS NOT NULL AND timestamp IS NOT NULL
-)
-SELECT id, count(*) AS events, count(*) FILTER (seconds > 2) AS ahead,
-    count(*) FILTER (seconds < -3600) AS behind, max(seconds) AS max_lead_seconds,
-    -min(seconds) AS max_lag_seconds
-FROM leads GROUP BY id HAVING ahead + behind > 0
+WITH {DECODED_WRONG_CLOCKS},
+devices AS (
+    SELECT id, count(*) AS events,
+        list_sort(list(ceil(date_diff('microsecond', arrived_at, timestamp) / 1e6)::BIGINT)) AS leads
+    FROM decoded WHERE id IS NOT NULL AND timestamp IS NOT NULL GROUP BY id
+),
+medians AS (SELECT *, leads[events // 2 + 1] AS typical FROM devices)
+SELECT id, typical AS offset_seconds, if(typical > 0, 'ahead', 'behind') AS clock, events,
+    len([x FOR x IN leads IF x < typical - 60]) AS late_deliveries
+FROM medians
+WHERE typical > 2 OR typical < -60 AND len([x FOR x IN leads IF abs(x - typical) <= 60]) >= 3
 """
 
 

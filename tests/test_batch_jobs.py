@@ -3,14 +3,15 @@
 from datetime import UTC, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from cellmeter import tables
 from cellmeter.jobs.corrections import merge_messages, rebuild_totals
 from cellmeter.jobs.hourly import HourlyJob
-from cellmeter.jobs.summaries import store_status_percentages
+from cellmeter.jobs.summaries import store_model_errors, store_status_percentages
 from cellmeter.jobs.users import merge_user_updates, provision
 from cellmeter.operators.totals import hourly_totals
-from cellmeter.schemas import EVENT, MESSAGE, READING, USER, USER_UPDATE
+from cellmeter.schemas import ANTENNA, EVENT, MESSAGE, READING, USER, USER_UPDATE
 from cellmeter.store import Overwrite
 from tests.support import assert_same_rows, at, frame, payload, write_rows
 
@@ -114,6 +115,24 @@ def test_overlapping_merges_of_messages_equal_a_full_recomputation(spark, any_st
     assert_same_rows(corrected, [(at("13:00"), "a0", None, 17), (at("13:00"), None, None, 17)])
 
 
+def test_merged_messages_outlive_a_rerun_and_count_once_when_archived(spark, store, archive, users):
+    job, late = HourlyJob(store, str(archive)), (at("15:30"), "d1", "a1", 11, "web")
+
+    def assert_counted_once(archived_events):
+        hour = job.summary().where(F.col("timestamp") == at("15:00"))
+        assert_same_rows(hour, [(at("15:00"), archived_events, 1, 1, 1, 1, 11)])
+        assert_same_rows(store.read_hour(job.exceeded, at("15:00")).select("usage"), [(11,)])
+
+    job.run(at("15:00"), users)
+    merge_messages(store, frame(spark, [(0, 0, late[0], payload(*late))], MESSAGE), users, late[0])
+    assert_counted_once(archived_events=1)
+    job.run(at("15:00"), users)
+    assert_counted_once(archived_events=1)
+    write_rows(archive / "late.parquet", [late], EVENT)
+    job.rebuild(users)
+    assert_counted_once(archived_events=2)
+
+
 def test_provisioning_again_doubles_no_user_and_keeps_results(spark, any_store, users):
     provision(any_store, users)
     rebuild_totals(any_store, frame(spark, EVENTS, EVENT))
@@ -149,3 +168,11 @@ def test_a_summary_replaces_the_hours_that_it_has_readings_for(spark, store):
         store_status_percentages(store, frame(spark, readings, READING))
     expected = [(at("10:00"), "a1", 100.0, 0.0, 0.0), (at("11:00"), "a2", 0.0, 25.0, 75.0)]
     assert_same_rows(store.read(tables.STATUS_PERCENT), expected)
+
+
+def test_an_hour_corrected_to_no_errors_loses_its_error_row(spark, store):
+    antennas = frame(spark, [("a1", "m1", "1.0", None)], ANTENNA)
+    for statuses in ([("10:00", 2), ("11:00", 2)], [("11:00", 1)]):
+        readings = [(at(time), "a1", "status", value) for time, value in statuses]
+        store_model_errors(store, frame(spark, readings, READING), antennas)
+    assert_same_rows(store.read(tables.MODEL_ERRORS), [("m1", "1.0", 1, at("10:00"))])

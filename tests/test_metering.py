@@ -91,10 +91,11 @@ def test_a_change_within_an_hour_splits_it_between_accounts(spark):
 
 
 @pytest.mark.parametrize(
-    ("tiers", "advice"), [([10, 19, 50], (19, 1)), ([18], (None, None)), ([], (None, None))]
+    ("tiers", "advice"),
+    [([10, 19, 50], (19, 1)), ([18, 2**62], (2**62, 0)), ([18], (None, None)), ([], (None, None))],
 )
 def test_the_recommended_quota_tolerates_one_hour_in_twenty(spark, tiers, advice):
     events = traffic(spark, *((f"{hour:02}:00", hour) for hour in range(1, 21)))
     usage = quota.hourly_usage(events, frame(spark, ONE_USER, USER))
     expected = [("a@example.com", 10, 20, 10, *advice)]
-    assert_same_rows(quota.recommended_quotas(usage, tiers), expected)
+    assert_same_rows(quota.recommended_quotas(usage, frame(spark, zip(tiers), "tier long")), expected)

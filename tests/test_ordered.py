@@ -83,17 +83,19 @@ def test_peak_levels(spark, rows):
     assert_same_rows(peaks, expected.values())
 
 
-def test_as_of_join(spark, rows):
+@pytest.mark.parametrize("max_age", [None, 900, 200_000])
+def test_as_of_join(spark, rows, max_age):
     events = [(key or "hot", time, value) for key, time, value in rows]
     changes = events[::7] + [(key, time, 0) for key, time, _ in events[::21]]
     changes += ordinary_rows(random.Random(3), 100)
     joined = ordered.with_latest_change(
-        frame(spark, events, SCHEMA), frame(spark, changes, SCHEMA), "key", sums=["value"]
+        frame(spark, events, SCHEMA), frame(spark, changes, SCHEMA), "key", ["value"], max_age
     )
 
     def latest(key, time):
         known = [change[1:] for change in changes if change[0] == key and change[1] <= time]
-        return max(known, default=(None, None))
+        fresh = [c for c in known if not max_age or time - c[0] <= timedelta(seconds=max_age)]
+        return max(fresh, default=(None, None))
 
     expected = {(key, time, *latest(key, time)) for key, time, _ in events}
     assert_same_rows(joined.select("key", "timestamp", "change.*").distinct(), expected)
