@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cellmeter import schemas, tables
 from cellmeter.cli.options import add_command, add_store, add_table, open_store
-from cellmeter.functions.clock import as_utc
-from cellmeter.jobs import archive, corrections, summaries, users
+from cellmeter.functions.clock import as_utc, hours_of_month
+from cellmeter.jobs import archive, billing, corrections, erasure, retention, summaries, users
 from cellmeter.jobs.hourly import EVENTS_PER_COMMIT, HourlyJob
+from cellmeter.jobs.publish import publish_tables
 from cellmeter.operators.users import duplicate_ids
 from cellmeter.sources.archive import read_archive
-from cellmeter.store import ParquetStore
 from cellmeter.workspace import cached
 
 _log = logging.getLogger(__name__)
@@ -31,6 +31,7 @@ def register(commands) -> None:
     hourly = add_command(commands, "hourly", _hourly)
     hourly.add_argument("--hour", required=True, type=as_utc, help="any ISO 8601 time in the hour")
     backfill = add_command(commands, "backfill", _backfill)
+    backfill.add_argument("--all", action="store_true", help="also redo complete hours, in one commit")
     backfill.add_argument("--events-per-commit", type=int, default=EVENTS_PER_COMMIT)
     for parser in (hourly, backfill):
         add_table(parser, "--totals-table", tables.HOURLY_TOTALS)
@@ -56,17 +57,33 @@ def register(commands) -> None:
     antennas.add_argument("--antennas", required=True, help="Parquet antenna register")
 
     historical = add_command(commands, "write-historical", _write_historical)
-    historical.add_argument("--to", required=True, help="the folder that `historical` lies in")
+    historical.add_argument("--to", required=True, help="the folder of its editions")
     compact = add_command(commands, "compact-archive", _compact_archive)
     compact.add_argument("--to", required=True, help="a folder that does not exist yet")
 
-    tidy = add_command(commands, "compact-table", _compact_table)
-    tidy.add_argument("--store", required=True, help="the folder of the tables")
-    tidy.add_argument("--table", required=True, help="the name of the table")
+    erase = add_command(commands, "erase-users", _erase_users)
+    erase.add_argument("--updates", required=True, help="Parquet change log of the user table")
+    erase.add_argument("--to", required=True, help="a folder that does not exist yet")
 
-    for parser in (provision, merge, hourly, backfill, correct, rebuild, antennas):
+    retain = add_command(commands, "retention", _retention)
+    retain.add_argument("--cutoff", required=True, type=as_utc, help="sum up events before this")
+    retain.add_argument(
+        "--add", nargs=2, metavar=("ARCHIVE", "LABEL"), help="events to take in first, once per label"
+    )
+
+    bill = add_command(commands, "bill", _bill)
+    bill.add_argument("--month", required=True, type=as_utc, help="any ISO 8601 date in the month")
+    bill.add_argument("--tariffs", required=True, help="Parquet price list")
+    add_table(bill, "--usage-table", tables.HOURLY_USAGE)
+
+    publish = add_command(commands, "publish", _publish)
+    publish.add_argument("--tables", required=True, nargs="+", metavar="NAME")
+    publish.add_argument("--to", required=True, help="the folder that readers are pointed into")
+
+    storing = (provision, merge, hourly, backfill, correct, rebuild, antennas, retain, bill, publish)
+    for parser in (*storing, erase):
         add_store(parser)
-    for parser in (hourly, backfill, rebuild, historical, compact):
+    for parser in (hourly, backfill, rebuild, historical, compact, erase):
         parser.add_argument("--archive", required=True, help="the archive, such as <root>/data")
 
 
@@ -95,7 +112,10 @@ def _hourly(spark: SparkSession, args: Namespace) -> None:
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Run the hourly job for every archived hour that is missing or has gained events."""
     with _hourly_job(spark, args) as (job, registered):
-        job.backfill(registered, args.events_per_commit)
+        if args.all:
+            job.rebuild(registered)
+        else:
+            job.backfill(registered, args.events_per_commit)
 
 
 @contextmanager
@@ -135,8 +155,8 @@ def _summarize_antennas(spark: SparkSession, args: Namespace) -> None:
 
 
 def _write_historical(spark: SparkSession, args: Namespace) -> None:
-    """Copy the archive to folders by year, month, day and hour."""
-    archive.write_historical(ParquetStore(spark, args.to), read_archive(spark, args.archive))
+    """Copy the archive to folders by year, month, day and hour, and print the copy's path."""
+    print(archive.write_historical(read_archive(spark, args.archive), args.to))
 
 
 def _compact_archive(spark: SparkSession, args: Namespace) -> None:
@@ -144,10 +164,31 @@ def _compact_archive(spark: SparkSession, args: Namespace) -> None:
     archive.write_compacted(read_archive(spark, args.archive), args.to)
 
 
-def _compact_table(spark: SparkSession, args: Namespace) -> None:
-    """Merge the commits of a Parquet table, and print the paths that are no longer needed."""
-    store = ParquetStore(spark, args.store)
-    table = store.table(args.table)
-    store.compact(table)
-    for path in store.obsolete_paths(table):
-        print(path)
+def _erase_users(spark: SparkSession, args: Namespace) -> None:
+    """Copy the archive and the user table without the users that a change log has deleted."""
+    updates = spark.read.schema(schemas.USER_UPDATE).parquet(args.updates)
+    registered = open_store(spark, args).read(args.users_table)
+    erasure.erase_users(read_archive(spark, args.archive), registered, updates, args.to)
+
+
+def _retention(spark: SparkSession, args: Namespace) -> None:
+    """Fold the stored events before a cutoff into hourly sums without device ids."""
+    store = open_store(spark, args)
+    if args.add:
+        path, label = args.add
+        retention.retain_events(store, read_archive(spark, path), label)
+    retention.apply_retention(store, args.cutoff)
+
+
+def _bill(spark: SparkSession, args: Namespace) -> None:
+    """Store, or replace, the invoices for one month of the stored hourly usage."""
+    store = open_store(spark, args)
+    usage = store.read_hours(args.usage_table, hours_of_month(args.month))
+    billing.bill_months(store, usage, spark.read.schema(schemas.TARIFF).parquet(args.tariffs))
+
+
+def _publish(spark: SparkSession, args: Namespace) -> None:
+    """Write stored tables as plain Parquet folders, and print each name with its current folder."""
+    store = open_store(spark, args)
+    for name, path in publish_tables(store, [*map(store.table, args.tables)], args.to).items():
+        print(name, path)

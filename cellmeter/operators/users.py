@@ -56,15 +56,12 @@ def updated_ids(updates: DataFrame) -> DataFrame:
 
 def updated_users(updates: DataFrame) -> DataFrame:
     """The one user row that each id of a change log ends with; none if it ends deleted."""
-    last = F.max(F.struct("changed_at", "update_id", "deleted", "name", *ACCOUNT))
-    return (
-        updates.dropna(subset="id")
-        .groupBy("id")
-        .agg(last.alias("last"))
-        .select("id", "last.*")
-        .where(~F.col("deleted"))
-        .select(*USER.names)
-    )
+    return _last_updates(updates).where(~F.col("deleted")).select(*USER.names)
+
+
+def deleted_ids(updates: DataFrame) -> DataFrame:
+    """The ids whose last update in a change log is a deletion."""
+    return _last_updates(updates).where("deleted").select("id")
 
 
 def account_history(users: DataFrame, updates: DataFrame) -> DataFrame:
@@ -109,3 +106,8 @@ def linked_devices(users: DataFrame, events: DataFrame) -> DataFrame:
         F.count("*").alias("group_size"),
         F.coalesce(F.sum("bytes"), F.lit(0)).alias("group_bytes"),
     )
+
+
+def _last_updates(updates: DataFrame) -> DataFrame:
+    last = F.max(F.struct("changed_at", "update_id", "deleted", "name", *ACCOUNT))
+    return updates.dropna(subset="id").groupBy("id").agg(last.alias("last")).select("id", "last.*")

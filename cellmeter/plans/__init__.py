@@ -1,4 +1,4 @@
-"""Ready-made reports and job runs over a folder of the six input tables.
+"""Ready-made reports and job runs over a folder of the input tables.
 
 Every plan is a function of `(spark, data_dir)` that returns a DataFrame. A plan that runs a job
 does so in a new scratch folder, and returns what the job stored there. Times and other options

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cellmeter import tables
+from cellmeter.functions.clock import as_utc
 from cellmeter.jobs import summaries
 from cellmeter.operators.antenna_health import outages, silences, traffic_by_status
-from cellmeter.plans.common_sql import ARCHIVED, READINGS, STATUSES
+from cellmeter.operators.resilience import affected_devices, fallback_neighbours
+from cellmeter.plans.common_sql import ARCHIVED, POSITIONS, READINGS, STATUSES
 from cellmeter.plans.scratch import scratch_store
 from cellmeter.sources.dataset import Dataset
 
@@ -90,22 +92,83 @@ FROM down GROUP BY id, ended_at
 """
 
 
-def antenna_silences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spells of over 15 minutes in which an antenna sent no reading at all.
+def outage_affected_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every outage, the devices that were on the antenna, and whether they found service.
+
+    Those that stayed silent are the customers whom the outage really cut off.
+    """
+    data = Dataset(spark, data_dir)
+    return affected_devices(data.events(), data.readings())
+
+
+OUTAGE_AFFECTED_DEVICES_SQL = f"""
+WITH {ARCHIVED},
+outages AS (SELECT id AS antenna_id, started_at, ended_at FROM ({ANTENNA_OUTAGES_SQL})),
+sightings AS (
+    SELECT id, timestamp, antenna_id, lead(timestamp) OVER in_order AS next_seen_at,
+        lead(antenna_id) OVER in_order AS next_antenna_id
+    FROM archived WHERE id IS NOT NULL AND timestamp IS NOT NULL AND antenna_id IS NOT NULL
+    WINDOW in_order AS (PARTITION BY id ORDER BY timestamp, antenna_id)
+)
+SELECT antenna_id, started_at, ended_at, id, next_seen_at, next_antenna_id,
+    CASE WHEN next_seen_at IS NULL OR next_seen_at >= ended_at THEN 'silent'
+        WHEN next_antenna_id = antenna_id THEN 'stayed' ELSE 'moved' END AS outcome
+FROM outages JOIN sightings USING (antenna_id)
+WHERE timestamp < started_at AND started_at <= timestamp + INTERVAL 15 MINUTE
+    AND (next_seen_at < started_at) IS NOT TRUE
+"""
+
+
+def antenna_fallback_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three nearest antennas on other masts within 5 km of each antenna.
+
+    An antenna without any leaves a hole in the coverage when it fails.
+    """
+    return fallback_neighbours(Dataset(spark, data_dir).antennas())
+
+
+ANTENNA_FALLBACK_NEIGHBOURS_SQL = f"""
+WITH {POSITIONS},
+points AS (
+    SELECT antenna_id AS id, radians(lat::DOUBLE) AS lat, radians(lon::DOUBLE) AS lon FROM positions
+),
+near AS (
+    SELECT a.id, b.id AS neighbour_id, round(2 * 6371000 * asin(least(1, sqrt(
+        sin((b.lat - a.lat) / 2) ** 2 + cos(a.lat) * cos(b.lat) * sin((b.lon - a.lon) / 2) ** 2
+    ))))::BIGINT AS metres
+    FROM points AS a JOIN points AS b ON b.lat BETWEEN a.lat - 0.001 AND a.lat + 0.001
+    WHERE metres BETWEEN 1 AND 5000
+)
+SELECT * FROM (
+    SELECT id, (row_number() OVER (PARTITION BY id ORDER BY metres, neighbour_id))::INT AS rank,
+        neighbour_id, metres, count(*) OVER (PARTITION BY id) AS candidates
+    FROM near
+) WHERE rank <= 3
+UNION ALL SELECT id, 0, NULL, NULL, 0 FROM points ANTI JOIN near USING (id)
+"""
+
+
+def antenna_silences(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
+    """The spells of over 15 minutes without any reading from an antenna, lasting ones included.
 
     An antenna without power or backhaul cannot even report an error.
     """
-    return silences(Dataset(spark, data_dir).readings())
+    return silences(Dataset(spark, data_dir).readings(), as_of=as_of and as_utc(as_of))
 
 
 ANTENNA_SILENCES_SQL = """
 WITH heard AS (
-    SELECT id, make_timestamp(epoch_us(timestamp)) AS heard_again_at
+    SELECT id, make_timestamp(epoch_us(timestamp)) AS last_heard_at
     FROM antenna_metrics WHERE id IS NOT NULL AND timestamp IS NOT NULL
+),
+spells AS (
+    SELECT *, lead(last_heard_at) OVER (PARTITION BY id ORDER BY last_heard_at) AS heard_again_at,
+        coalesce(heard_again_at, max(last_heard_at) OVER ()) AS counted_to
+    FROM heard
 )
-SELECT id, lag(heard_again_at) OVER (PARTITION BY id ORDER BY heard_again_at) AS last_heard_at,
-    heard_again_at
-FROM heard QUALIFY heard_again_at > last_heard_at + INTERVAL 15 MINUTE
+SELECT id, last_heard_at, heard_again_at,
+    (floor(epoch(counted_to)) - floor(epoch(last_heard_at)))::BIGINT AS silent_seconds
+FROM spells WHERE counted_to > last_heard_at + INTERVAL 15 MINUTE
 """
 
 

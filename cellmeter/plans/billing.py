@@ -2,8 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cellmeter import tables
+from cellmeter.jobs.billing import bill_months
 from cellmeter.operators import quota
-from cellmeter.plans.common_sql import ARCHIVED, PAIRED, UPDATES, USAGES
+from cellmeter.operators.pricing import offered_tiers
+from cellmeter.plans.common_sql import ARCHIVED, PAIRED, REVISIONS, UPDATES, USAGES
+from cellmeter.plans.scratch import scratch_store
 from cellmeter.sources.dataset import Dataset
 
 
@@ -135,6 +139,37 @@ FROM account_hours GROUP BY 1, 2, 3
 """
 
 
+def monthly_billing_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bill every account and month; the stored invoices and those set aside without a price.
+
+    An invoice is the tier's monthly fee plus the bytes over quota, each at the price of its time.
+    """
+    store = scratch_store(spark)
+    bill_months(store, user_usage_hourly(spark, data_dir), Dataset(spark, data_dir).tariffs())
+    return store.read(tables.INVOICES).union(store.read(tables.UNPRICED_INVOICES))
+
+
+MONTHLY_BILLING_RUN_SQL = f"""
+WITH {USAGES}, {REVISIONS},
+prices AS (
+    SELECT quota AS tier, valid_from, monthly_fee, byte_price FROM revisions
+    QUALIFY row_number() OVER (PARTITION BY quota, valid_from ORDER BY tariff_id DESC) = 1
+),
+hours AS (SELECT *, if(quota < usage, usage - quota, 0)::HUGEINT AS excess FROM usages),
+months AS (
+    SELECT email, quota, date_trunc('month', timestamp)::TIMESTAMP AS first_day,
+        sum(excess)::BIGINT AS overage_bytes, sum(excess * coalesce(byte_price, 0)) AS units,
+        bool_and(excess = 0 OR byte_price IS NOT NULL) AS priced
+    FROM hours ASOF LEFT JOIN prices ON quota = tier AND timestamp >= valid_from GROUP BY 1, 2, 3
+)
+SELECT email, quota, first_day::DATE AS month, overage_bytes, monthly_fee AS fee_cents,
+    if(priced, units // 1000000 - (units % 1000000 < 0)::INT, NULL)::BIGINT AS overage_cents,
+    fee_cents + overage_cents AS total_cents,
+    if(total_cents IS NULL, 'unpriced', 'billed') AS status
+FROM months ASOF LEFT JOIN prices ON quota = tier AND first_day >= valid_from
+"""
+
+
 def quota_tier_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each quota fits its accounts: usual and high usage, and how often it is exceeded.
 
@@ -154,20 +189,18 @@ FROM usages WHERE quota IS NOT NULL AND usage IS NOT NULL GROUP BY quota
 
 
 def quota_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each account, the smallest common quota that would have covered 95% of its hours.
+    """For each account, the smallest offered quota that would have covered 95% of its hours.
 
     Gives sales a concrete plan to offer, whether larger or smaller.
     """
-    tiers = quota.common_tiers(Dataset(spark, data_dir).users())
+    tiers = offered_tiers(Dataset(spark, data_dir).tariffs())
     return quota.recommended_quotas(user_usage_hourly(spark, data_dir), tiers)
 
 
 QUOTA_RECOMMENDATIONS_SQL = f"""
 WITH {USAGES},
-tiers AS (
-    SELECT quota AS tier FROM user_metadata WHERE quota > 0
-    GROUP BY quota HAVING 50 * count(*) >= (SELECT count(*) FROM user_metadata)
-),
+{REVISIONS},
+tiers AS (SELECT quota AS tier FROM revisions),
 accounts AS (
     SELECT email, quota, count(*) AS active_hours,
         count(*) FILTER (quota < usage) AS exceeded_hours, list(usage ORDER BY usage) AS used

@@ -9,6 +9,7 @@ from cellmeter import tables
 from cellmeter.functions.clock import as_utc
 from cellmeter.jobs.corrections import merge_messages, rebuild_totals
 from cellmeter.jobs.hourly import HourlyJob
+from cellmeter.jobs.publish import publish_tables
 from cellmeter.jobs.users import merge_user_updates, provision
 from cellmeter.operators.accounts import enrich
 from cellmeter.operators.totals import hourly_totals, reconcile_totals
@@ -23,6 +24,9 @@ from cellmeter.plans.common_sql import (
 from cellmeter.plans.scratch import scratch_store
 from cellmeter.sources.dataset import Dataset
 from cellmeter.store import Overwrite
+from cellmeter.workspace import scratch_folder
+
+_RESULT_TABLES = (tables.HOURLY_TOTALS, tables.HOURLY_USAGE, tables.EXCEEDED)
 
 
 def enrich_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,15 +88,7 @@ def hourly_batch_job(
     data = Dataset(spark, data_dir)
     job = HourlyJob(scratch_store(spark), data.archive_path)
     job.run(hour, data.users())
-    totals, usage, exceeded = (
-        job.store.read(table).withColumn("target", F.lit(table.name))
-        for table in (job.totals, job.usage, job.exceeded)
-    )
-    return (
-        totals.unionByName(usage, allowMissingColumns=True)
-        .unionByName(exceeded, allowMissingColumns=True)
-        .select("target", "timestamp", "type", "id", "value", "email", "usage", "quota", "exceeded")
-    )
+    return _stacked({table.name: job.store.read(table) for table in _RESULT_TABLES})
 
 
 HOURLY_BATCH_JOB_SQL = f"""
@@ -175,6 +171,43 @@ FROM archived_hours LEFT JOIN totals USING (timestamp) LEFT JOIN accounts USING
 """
 
 
+def publish_result_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the hourly results, correct the users and publish again; the folders as read by path.
+
+    Other tools need plain Parquet, in which no row of the first publication may show.
+    """
+    data, store = Dataset(spark, data_dir), scratch_store(spark)
+    job, root = HourlyJob(store, data.archive_path), scratch_folder(spark, "published")
+    provision(store, data.users())
+    job.rebuild(store.read(tables.USERS))
+    publish_tables(store, _RESULT_TABLES, root)
+    merge_user_updates(store, data.user_updates())
+    job.rebuild(store.read(tables.USERS))
+    paths = publish_tables(store, _RESULT_TABLES, root)
+    return _stacked({name: spark.read.parquet(path) for name, path in paths.items()})
+
+
+PUBLISH_RESULT_TABLES_SQL = f"""
+WITH {ARCHIVED}, {UPDATED_USERS},
+known AS (
+    SELECT * REPLACE (date_trunc('hour', timestamp) AS timestamp)
+    FROM archived JOIN updated_users USING (id) WHERE timestamp IS NOT NULL
+),
+usages AS (SELECT timestamp, email, quota, sum(bytes)::BIGINT AS usage FROM known GROUP BY ALL)
+SELECT target, timestamp, type, id, value, email, usage, quota, exceeded
+FROM (
+    SELECT 'bytes_hourly' AS target, timestamp, type, id, sum(bytes)::BIGINT AS value
+    FROM (
+        SELECT timestamp, 'antenna_bytes_total' AS type, antenna_id AS id, bytes FROM known
+        UNION ALL SELECT timestamp, 'app_bytes_total', app, bytes FROM known
+    ) GROUP BY ALL
+    UNION ALL BY NAME SELECT 'user_quota_limit' AS target, * FROM usages
+    UNION ALL BY NAME
+    SELECT 'exceed' AS target, *, 'has_exceeded' AS exceeded FROM usages WHERE quota < usage
+)
+"""
+
+
 def rebuild_live_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live job's 30-second totals, recomputed from the archive with no event left out.
 
@@ -198,7 +231,7 @@ def late_message_correction(
     data = Dataset(spark, data_dir)
     store = scratch_store(spark)
     store.commit(Overwrite(tables.HOURLY_TOTALS, hourly_totals(data.events(), data.users())))
-    merge_messages(store, data.messages(), data.users(), as_utc(finished_before))
+    merge_messages(store, data.messages(), data.users(), as_utc(finished_before), quota_tables=None)
     return store.read(tables.CORRECTIONS)
 
 
@@ -244,3 +277,12 @@ SELECT antenna_id, timestamp, sum(bytes)::BIGINT AS live_bytes,
     sum(if(matches > 1, bytes * (matches - 1), 0))::BIGINT AS multiplied_bytes
 FROM matched GROUP BY ALL
 """
+
+
+def _stacked(by_name: dict[str, DataFrame]) -> DataFrame:
+    totals, usage, exceeded = (rows.withColumn("target", F.lit(n)) for n, rows in by_name.items())
+    return (
+        totals.unionByName(usage, allowMissingColumns=True)
+        .unionByName(exceeded, allowMissingColumns=True)
+        .select("target", "timestamp", "type", "id", "value", "email", "usage", "quota", "exceeded")
+    )

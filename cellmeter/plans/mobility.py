@@ -32,6 +32,34 @@ FROM moves GROUP BY ALL
 """
 
 
+def commuter_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of devices per pair of home antenna and workday antenna.
+
+    Shows where demand shifts between night and day.
+    """
+    return mobility.commutes(Dataset(spark, data_dir).events())
+
+
+COMMUTER_FLOWS_SQL = f"""
+WITH {ARCHIVED},
+sightings AS (
+    SELECT DISTINCT id, antenna_id, date_trunc('hour', timestamp) AS seen
+    FROM archived WHERE id IS NOT NULL AND timestamp IS NOT NULL AND antenna_id IS NOT NULL
+),
+visits AS (
+    SELECT id, antenna_id, count(*) FILTER (hour(seen) >= 19 OR hour(seen) < 7) AS nights,
+        count(*) FILTER (hour(seen) >= 9 AND hour(seen) < 17 AND isodow(seen) <= 5) AS shifts
+    FROM sightings GROUP BY ALL
+),
+places AS (
+    SELECT first(antenna_id ORDER BY nights DESC, antenna_id) FILTER (nights > 0) AS home_antenna,
+        first(antenna_id ORDER BY shifts DESC, antenna_id) FILTER (shifts > 0) AS work_antenna
+    FROM visits GROUP BY id
+)
+SELECT home_antenna, work_antenna, count(*) AS devices FROM places GROUP BY ALL
+"""
+
+
 def impossible_travel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids seen over 50 km apart within five minutes, a sign of cloning."""
     data = Dataset(spark, data_dir)

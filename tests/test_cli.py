@@ -6,8 +6,9 @@ import pytest
 
 from cellmeter import tables
 from cellmeter.cli import main
+from cellmeter.jobs.retention import both_tiers
 from cellmeter.plans import antenna_health, archive, billing, hourly, live, live_metrics, users
-from cellmeter.store import JdbcStore, ParquetStore
+from cellmeter.store import JdbcStore
 from tests.support import assert_same_rows, query_duckdb
 
 
@@ -62,25 +63,29 @@ def test_all_live_outputs_run_side_by_side(configure, cellmeter, check, store):
     assert not store.read(tables.APP_ACTIVE_DEVICES).isEmpty()
 
 
-def test_backfill_and_corrections(capsys, cellmeter, check, store):
+def test_backfill_billing_corrections_and_publishing(capsys, spark, cellmeter, check, store):
     cellmeter("provision --store {out}/tables --users {data}/user_metadata.parquet")
     backfill = "backfill --store {out}/tables --archive {data}/traffic_archive.parquet"
     with pytest.raises(SystemExit, match="listed more than once"):
         cellmeter(f"{backfill} --unique-users")
     cellmeter(backfill)
+    cellmeter("bill --store {out}/tables --month 2022-12-31 --tariffs {data}/tariffs.parquet")
+    december = f"FROM ({billing.MONTHLY_BILLING_RUN_SQL}) WHERE month = '2022-12-01'"
+    check(store.read(tables.INVOICES), f"{december} AND status = 'billed'")
+    check(store.read(tables.EXCEEDED), billing.QUOTA_EXCEEDED_HOURLY_SQL)
+
     cellmeter(
         "merge-messages --store {out}/tables --messages {data}/device_messages.parquet"
         " --finished-before 2022-12-08T18:00Z"
     )
     cellmeter("rebuild-totals --store {out}/tables --archive {data}/traffic_archive.parquet")
     cellmeter("merge-users --store {out}/tables --updates {data}/user_updates.parquet")
-    cellmeter("compact-table --store {out}/tables --table user_metadata")
+    cellmeter("publish --store {out}/tables --tables bytes user_metadata --to {out}/public")
 
-    assert capsys.readouterr().out.count("/user_metadata/rows/run=") == 2
-    check(store.read(tables.EXCEEDED), billing.QUOTA_EXCEEDED_HOURLY_SQL)
+    paths = dict(line.split() for line in capsys.readouterr().out.splitlines())
     check(store.read(tables.CORRECTIONS), hourly.LATE_MESSAGE_CORRECTION_SQL)
-    check(store.read(tables.LIVE_TOTALS), hourly.REBUILD_LIVE_TOTALS_SQL)
-    check(store.read(tables.USERS), users.USER_UPSERT_SQL)
+    check(spark.read.parquet(paths["bytes"]), hourly.REBUILD_LIVE_TOTALS_SQL)
+    check(spark.read.parquet(paths["user_metadata"]), users.USER_UPSERT_SQL)
 
 
 def test_users_can_be_seeded_from_a_csv_file(cellmeter, store, tmp_path):
@@ -101,15 +106,26 @@ def test_antenna_summaries(cellmeter, check, store):
     check(store.read(tables.STATUS_PERCENT), antenna_health.ANTENNA_STATUS_PERCENT_SQL)
 
 
-def test_archive_copies(spark, cellmeter, check, tmp_path):
+def test_archive_copies(capsys, spark, cellmeter, check, tmp_path):
     cellmeter("write-historical --archive {data}/traffic_archive.parquet --to {out}")
     cellmeter("compact-archive --archive {data}/traffic_archive.parquet --to {out}/compacted")
-    historical = ParquetStore(spark, str(tmp_path)).read(tables.HISTORICAL)
+    historical = spark.read.parquet(capsys.readouterr().out.strip())
     check(historical, archive.HISTORICAL_ARCHIVE_WRITE_SQL)
     compacted = spark.read.parquet(f"{tmp_path}/compacted").drop("year", "month", "day", "hour")
     check(compacted, archive.ARCHIVE_COMPACTION_SQL)
 
 
+def test_erasure_and_retention(spark, cellmeter, check, store, tmp_path):
+    events, stored = "{data}/traffic_archive.parquet", "--store {out}/tables"
+    cellmeter(f"provision {stored} --users {{data}}/user_metadata.parquet")
+    updates = "--updates {data}/user_updates.parquet"
+    cellmeter(f"erase-users {stored} --archive {events} {updates} --to {{out}}/clean")
+    cellmeter(f"retention {stored} --add {events} first --cutoff 2022-12-06")
+    cleaned = spark.read.parquet(f"{tmp_path}/clean/archive").drop("year", "month", "day", "hour")
+    check(cleaned, archive.ERASE_DELETED_USERS_SQL)
+    check(both_tiers(store), archive.ARCHIVE_RETENTION_SQL)
+
+
 def test_a_report_takes_its_options_and_is_written_or_shown(
     capsys, spark, cellmeter, check, tmp_path
 ):

@@ -34,6 +34,10 @@ def test_on_awkward_data_without_broadcasts_outside_utc(spark, configure, awkwar
         "hourly_backfill",
         "stream_to_hourly_handover",
         "quota_recommendations",
+        "monthly_billing_run",
+        "publish_result_tables",
+        "archive_retention",
+        "antenna_silences",
         "late_loss_by_allowed_delay",
         "traffic_cube",
         "linked_accounts",
