@@ -104,21 +104,42 @@ def _concentrate(
 
 
 def _invert(moments: DataFrame, least_spreads: Sequence[float]) -> DataFrame:
-    """Invert the covariance in the columns `c<i>_<j>` by sweeping one pivot after the other."""
-    pairs = _triangle(len(least_spreads))
-    floors = {f"c{i}_{i}": F.col(f"c{i}_{i}") + least**2 for i, least in enumerate(least_spreads)}
-    moments = moments.withColumns({**floors, "before": F.col("log_det"), "log_det": F.lit(0.0)})
-    for k in range(len(least_spreads)):
-        swept = {f"c{i}_{j}": F.expr(_swept_entry(i, j, k)) for i, j in pairs}
-        moments = moments.withColumns({**swept, "log_det": F.expr(f"log_det + ln(c{k}_{k})")})
-    precision = f"array({', '.join(f'-c{i}_{j}' for i, j in pairs)}) precision"
-    change = "abs(log_det - before) change"
-    return moments.selectExpr("cohort", "size", "center", precision, "log_det", change)
-
-
-def _swept_entry(i: int, j: int, k: int) -> str:
-    if i == j == k:
-        return f"-1 / c{k}_{k}"
-    if k in (i, j):
-        return f"c{i}_{j} / c{k}_{k}"
-    return f"c{i}_{j} - c{min(i, k)}_{max(i, k)} * c{min(j, k)}_{max(j, k)} / c{k}_{k}"
+    """Invert the covariance in the columns `c<i>_<j>` by sweeping one pivot after the other.
+
+    The sweep is a loop over an array, since Spark would merge successive columns into one formula
+    of exponential size.
+    """
+    axes = range(len(least_spreads))
+
+    def entry(i: int, j: int) -> Column:
+        return F.col(f"c{min(i, j)}_{max(i, j)}") + (least_spreads[i] ** 2 if i == j else 0)
+
+    matrix = F.array(*(F.array(*(entry(i, j) for j in axes)) for i in axes))
+    start = F.struct(matrix.alias("matrix"), F.lit(0.0).alias("log_det"))
+    upper = ", ".join(f"-swept.matrix[{i}][{j}]" for i, j in _triangle(len(axes)))
+    return moments.withColumn("swept", F.aggregate(F.lit(list(axes)), start, _sweep)).selectExpr(
+        "cohort",
+        "size",
+        "center",
+        f"array({upper}) precision",
+        "swept.log_det",
+        "abs(swept.log_det - log_det) change",
+    )
+
+
+def _sweep(state: Column, k: Column) -> Column:
+    pivot_row = F.get(state["matrix"], k)
+    pivot = F.get(pivot_row, k)
+
+    def swept_row(row: Column, i: Column) -> Column:
+        def swept(value: Column, j: Column) -> Column:
+            return (
+                F.when((i == k) & (j == k), -1 / pivot)
+                .when((i == k) | (j == k), value / pivot)
+                .otherwise(value - F.get(row, k) * F.get(pivot_row, j) / pivot)
+            )
+
+        return F.transform(row, swept)
+
+    matrix, log_det = F.transform(state["matrix"], swept_row), state["log_det"] + F.ln(pivot)
+    return F.struct(matrix.alias("matrix"), log_det.alias("log_det"))
