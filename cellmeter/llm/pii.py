@@ -35,14 +35,14 @@ class PiiModel:
 def train_pii_model(
     labelled: DataFrame, max_candidates: int = 50_000, precision: float = 0.97
 ) -> PiiModel:
-    """Learn from rows of `text` and `spans`, its personal data as (start, end) in code points.
+    """Learn from rows of `text` and `spans`, an array of (kind, start, end) in code points.
 
     At most `max_candidates` candidates, chosen by hash, are used. Two thirds fit the trees. The
     rest calibrate them, and raise the threshold of a kind from one half until it has `precision`.
     """
     covered = F.expr(
-        """exists(spans, span -> 2 * (least(span.end, found.end) - greatest(span.start, found.start))
-            > found.end - found.start)"""
+        """exists(spans, span -> span.kind = found.kind AND found.end - found.start
+            < 2 * (least(span.end, found.end) - greatest(span.start, found.start)))"""
     )
     rows = (
         labelled.select("text", "spans", F.explode(candidates(F.col("text"))).alias("found"))

@@ -117,7 +117,7 @@ GENERATORS = (
     ),
     Generator(
         "secret",
-        r"""(?<=[\w"'] ?[=:] ?["']?)[^\s"',;:=/]{6,}+""",
+        r"""(?<=[\w"'] ?[=:] ?["']?)[^\s"',;:=/()\[\]{}]{6,}+(?![(\[])""",
         _matching(r"^(?=.*\d).*[A-Za-z]"),
         hint="[=:]",
     ),
@@ -181,9 +181,9 @@ def _describe_matches(proposal: Column) -> Column:
 
 
 def _format_features(value: Column) -> list[Column]:
-    classes = ("0-9", "A-Z", "a-z", "g-zG-Z", " ", ".", "(", "-")
+    classes = ("0-9", "A-Z", "a-z", "g-zG-Z", " ", ".", "_", "(", "-")
     counts = [F.length(F.regexp_replace(value, f"[^{members}]+", "")) for members in classes]
-    return [F.length(value), *counts, F.regexp_count(value, F.lit("[0-9]++|[A-Za-z]++"))]
+    return [F.length(value), *counts, F.regexp_count(value, F.lit("[0-9]++"))]
 
 
 def _context_features(before: Column, after: Column, cue: Column) -> list[Column]:

@@ -2,16 +2,19 @@
 
 All values are made up: they are drawn at random from shapes, in which `#` stands for a digit, `%`
 for a hexadecimal digit, `~` and `^` for a small and a capital letter, and `*` for any of those.
+`&` stands for a whole word.
 """
 
 import random
+import re
 import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellmeter.llm.columns import SPANS, constant
+from cellmeter.llm.columns import constant
 
+_EXAMPLES = "array<struct<text: string, spans: array<struct<kind: string, start: int, end: int>>>>"
 _ALPHABETS = {
     "#": string.digits,
     "%": "0123456789abcdef",
@@ -21,41 +24,52 @@ _ALPHABETS = {
 }
 _BARE = ("",)
 _CODES = ("order ", "Invoice no. ", "tracking ", "serial ", "item #", "ticket ", "SKU: ")
+_ASSIGNED = ("Note: ", "width=", 'name = "', "x=", "value = ", '"title": "')
+_SECRET_LEADS = ("password=", "Password: ", 'token = "', "api_key=", '"secret": "', "key = ")
+
 _CARDS = ("#" * 16, "#### #### #### ####", "####-####-####-####", "#### ###### #####")
 _PHONES = ("###-###-####", "###.###.####", "0## #######", "0# ## ## ## ##", "### ### ###")
 _DATES = ("19##-0#-1#", "1#/0#/19##", "2#.0#.200#", "201#-1#-2#")
+_FIGURES = (
+    *("#" * 13, "#" * 22, "#.#############", "978-#-###-#####-#", "19##-20##", "### ### ###"),
+    *("# " * 15 + "#", "## " * 11 + "##", "#### " * 7 + "####", "## ## ## ##", "#####_#####_#####"),
+    *("20##-0#-2# 1#:3#", "1#:3#:0#", "#:##:##", "[::#]", "#.#.9##.####", "##.4##.7##.###"),
+)
 _HEX = ("%" * 18, "%" * 24, "%" * 32, "%" * 40, "%" * 64)
-_TOKENS = ("*" * 19 + "#", "#" + "*" * 31, "*" * 39 + "#")
-_SECRET_LEADS = ("password=", "Password: ", 'token = "', "api_key=", '"secret": "', "pwd: ")
+_TOKENS = ("*********#" * 2, "#*******" * 4, "*******#" * 5)
+_WORDS = ("&", "^&", "&&&", "&&&&&&&&", "^" * 12, "######", "#.####", "^&^&^&", "&-&-&-20##")
+_IDENTIFIERS = (
+    *("&_&", "&.&", "&._&_&.&", "&.&.^&^&", "_^^^^^^_^^^^^_^^^^", "^^^^_^^^##_^^^^^^^^"),
+    *("&_&#", "&_&##_&", "^&##^&^&", "&##.&##&", "&-#.##.#-&_~##"),
+)
 
-# Shapes of values, what may stand before them, and whether together they are personal data.
+# The kind of personal data, or None for look-alikes; shapes of values; what may stand before them.
 _CASES = (
-    (("~~~~~.~~~~@~~~~~~.com", "~~~##@mail.~~~~~.org"), ("", "email: ", "Contact "), True),
-    (("~~~~~ [at] ~~~~~~ [dot] com", "~~~.~~~~(at)~~~~~.org"), ("", "write to "), True),
-    (("1#.1##.##.1##", "2001:%%%:%%%%::%%%", ":".join(["%%%%"] * 8)), ("", "client "), True),
-    (("#.#.9##.####", "##.4##.7##.###", "1#:3#:0#", "#:##:##"), ("", "version ", "at "), False),
-    (_CARDS, ("card number ", "Visa ", "credit card: ", "carte ", "tarjeta "), True),
-    ((*_CARDS, "978-#-###-#####-#", "#" * 13, "#" * 22), _BARE * 7 + _CODES, False),
-    (("# " * 15 + "#", "## " * 11 + "##", "#### " * 7 + "####"), ("", "total "), False),
-    (("+1 (###) ###-####", "+44 ## #### ####", "(###) ###-####"), ("", "call "), True),
-    (_PHONES, ("Phone: ", "call me on ", "Tel. ", "Telefon ", "mobile ", "teléfono "), True),
-    (_PHONES[:2], _BARE, True),
-    (_PHONES, _CODES, False),
-    (("19##-20##", "## ###", "### ### ###", "##.##", "## ## ## ##"), ("", "", "total "), False),
-    (("DE?? #### #### #### #### ##", "GB??^^^^" + "#" * 14, "FR??" + "#" * 23), ("", "IBAN "), True),
-    (("^^##^^^^########", "^^############"), _BARE + _CODES, False),
-    (("1##-##-####", "4## ## ####", "5########"), ("SSN ", "social security number: "), True),
-    (("2##-##-####",), _BARE, True),
-    (("#########", "### ## ####"), _BARE * 4 + _CODES, False),
-    (_DATES, ("born on ", "DOB: ", "date of birth ", "geboren am "), True),
-    (_DATES, ("", "", "on ", "published ", "Updated: ", "Date: "), False),
-    ((*_HEX, *_TOKENS, "^~~~~##!", "~~~~~~#", "*********#"), _SECRET_LEADS, True),
-    ((*_HEX, *_TOKENS), ("Bearer ", "the key is ", "token "), True),
-    (("AKIA" + "^" * 16, "AKIA^^#^^^#^^#^^^^#^", "ghp_#" + "*" * 35), ("", "", "key "), True),
-    (_HEX, ("", "", "commit ", "sha: ", "checksum=", "id="), False),
-    (("%%%%%%%%-%%%%-%%%%-%%%%-" + "%" * 12, "~~~~~-~~~~~~-~~~-20##"), ("", "id: ", "/"), False),
-    (("~~~~~~~~", "^~~~~~~", "######", "~~~~_~~~#"), ("Note: ", "width=", 'name = "'), False),
-    (("~~~~~~~~", "^~~~~~~"), ("the key point: ", "a token of this: ", "The secret is: "), False),
+    ("email", ("&.&@&.com", "&##@mail.&.org"), ("", "email: ", "Contact ")),
+    ("email", ("& [at] & [dot] com", "&.&(at)&.org"), ("", "write to ")),
+    ("ip", ("1#.1##.##.1##", "2001:%%%:%%%%::%%%", ":".join(["%%%%"] * 8)), ("", "client ")),
+    ("card", _CARDS, ("card number ", "Visa ", "credit card: ", "carte ", "tarjeta ")),
+    ("phone", ("+1 (###) ###-####", "+44 ## #### ####", "(###) ###-####"), ("", "call ")),
+    ("phone", _PHONES, ("Phone: ", "call me on ", "Tel. ", "Telefon ", "mobile ", "teléfono ")),
+    ("phone", _PHONES[:2], _BARE),
+    ("iban", ("DE??" + " ####" * 4 + " ##", "GB??^^^^" + "#" * 14, "FR??" + "#" * 23), ("", "IBAN ")),
+    ("ssn", ("1##-##-####", "4## ## ####", "5########"), ("SSN ", "social security number: ")),
+    ("ssn", ("2##-##-####",), _BARE),
+    ("birthdate", _DATES, ("born on ", "DOB: ", "date of birth ", "geboren am ")),
+    ("secret", (*_HEX, *_TOKENS), (*_SECRET_LEADS, "Bearer ", "the key is ", "token ")),
+    ("secret", ("^&##!", "&~~~#", "&#&", "*********#"), _SECRET_LEADS),
+    ("secret", ("AKIA" + "^" * 16, "AKIA^^#^^^#^^#^^^^#^", "ghp_#" + "*" * 35), ("", "", "key ")),
+    (None, _CARDS, _BARE * 7 + _CODES),
+    (None, _PHONES, _CODES),
+    (None, _FIGURES, ("", "", "total ", "version ", "at ")),
+    (None, _FIGURES, _CODES + _ASSIGNED),
+    (None, ("^^##^^^^########", "^^############", "#########", "### ## ####"), _BARE * 4 + _CODES),
+    (None, _DATES, ("", "", "on ", "published ", "Updated: ", "Date: ")),
+    (None, _HEX, ("", "", "commit ", "sha: ", "checksum=", "id=", "0x")),
+    (None, ("%%%%%%%%-%%%%-%%%%-%%%%-" + "%" * 12, *_TOKENS), ("", "id: ", "/")),
+    (None, _WORDS, (*_ASSIGNED, "the key point: ", "The secret is: ")),
+    (None, _IDENTIFIERS, _BARE * 3 + _ASSIGNED),
+    (None, _IDENTIFIERS, _SECRET_LEADS),
 )
 _FILLER = "the of and to in is for with on as at by this we you our please here see then".split()
 
@@ -64,19 +78,20 @@ def labelled_examples(spark: SparkSession, per_case: int = 150) -> DataFrame:
     """(text, spans): sentences with one value each, and its span if it is personal data."""
     draw = random.Random(0)
     examples = []
-    for shapes, leads, personal in _CASES * per_case:
+    for kind, shapes, leads in _CASES * per_case:
         before = " ".join([*draw.sample(_FILLER, draw.randrange(7)), draw.choice(leads)])
         value = _fill(draw.choice(shapes), draw)
         closing = '"' if before.endswith('"') else draw.choice(["", "", ",", "."])
         after = " ".join([closing, *draw.sample(_FILLER, draw.randrange(4))])
-        spans = [{"start": len(before), "end": len(before + value)}] * personal
+        spans = [{"kind": kind, "start": len(before), "end": len(before + value)}] if kind else []
         examples.append({"text": before + value + after, "spans": spans})
-    rows = constant(examples, f"array<struct<text: string, spans: {SPANS}>>")
+    rows = constant(examples, _EXAMPLES)
     return spark.range(0, 1, 1, 1).select(F.inline(rows))
 
 
 def _fill(shape: str, draw: random.Random) -> str:
     """A value of this shape; `??` become the check digits of an IBAN."""
+    shape = re.sub("&", lambda _: "~" * draw.randint(3, 9), shape)
     value = "".join(draw.choice(_ALPHABETS.get(mark, mark)) for mark in shape)
     if "??" not in value:
         return value
