@@ -48,7 +48,8 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 _SHARES_OF_ANCESTORS = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _FULL_PARAGRAPH_CHARS = 25
 _LONG_PARAGRAPH_CHARS = 80
-_ARTICLE_BONUS = 2
+_ARTICLE_FACTOR = 2
+_HEADLINE_POINTS = 25
 _SIBLING_SHARE = 0.2
 _MAX_LINK_DENSITY = 0.5
 _CHUNK_BYTES = 2**20
@@ -97,13 +98,16 @@ class _ScoredTree:
     def __init__(self, elements: list[Element], names: list[set], paragraphs: list[_Paragraph]):
         self.elements = elements
         chars, link_chars, points = ([0] * len(elements) for _ in range(3))
-        containers = []
+        containers, articles = [], [0] * len(elements)
         for at, element in enumerate(elements):
             in_flow = element.tag in _FLOW_TAGS or element.holder != at
             containers.append(containers[element.parent] if in_flow else at)
+            articles[at] = at if element.tag in _ARTICLE_TAGS else articles[element.parent]
         for paragraph in paragraphs:
             chars[paragraph.holder] += len(paragraph.text)
             link_chars[paragraph.holder] += paragraph.link_chars
+            if elements[paragraph.holder].tag == "h1" and articles[paragraph.holder]:
+                points[articles[paragraph.holder]] += _HEADLINE_POINTS
             ancestor, earned = containers[paragraph.holder], paragraph.points()
             for share in _SHARES_OF_ANCESTORS:
                 points[ancestor] += share * earned
@@ -114,7 +118,7 @@ class _ScoredTree:
         linked = zip(_subtree_sums(elements, link_chars), self.chars, strict=True)
         self.link_density = [links / total if total else 0 for links, total in linked]
         self.scores = [
-            earned and earned * (1 - density) * (_ARTICLE_BONUS if _is_article(*named) else 1)
+            earned and earned * (1 - density) * (_ARTICLE_FACTOR if _is_article(*named) else 1)
             for earned, density, *named in zip(points, self.link_density, elements, names)
         ]
 

@@ -49,6 +49,11 @@ def test_short_blocks_links_and_entities_of_the_article_stay():
     assert main_text(page) == f"Title {FIRST} {SECOND} a b 1 < 2 &€ see here c d"
 
 
+def test_a_short_article_with_a_headline_beats_a_longer_unnamed_block():
+    page = f"<div>{NOISE}</div><article><h1>Closed</h1><p>Back soon.</article>"
+    assert main_text(page) == "Closed Back soon."
+
+
 def test_a_tie_goes_to_the_first_container():
     page = "<section>.<main><p>one</p></main></section><section>.<main><p>two</p></main></section>"
     assert main_text(page) == "one"
