@@ -20,10 +20,13 @@ from cellmeter.llm.stages import stage_table
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter or are ambiguous, and fill in a null `lang`.
 
-    The model learns from the documents' own labels; without any label nothing can be identified,
-    and nothing stays. Texts of any length count whole, and repeated rows stay repeated.
+    The model learns from the documents' own labels; without any label, every text with a letter
+    stays. Texts of any length count whole, and repeated rows stay repeated.
     """
-    identified = identify_language(_set_aside(docs), train_language_model(docs))
+    model = train_language_model(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    identified = identify_language(_set_aside(docs), model)
     row = F.col("row").withField("lang", F.coalesce("row.lang", "lang_pred"))
     return identified.where(~F.col("ambiguous")).select(row.alias("row")).select("row.*")
 
