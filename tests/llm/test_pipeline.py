@@ -52,6 +52,11 @@ def test_each_stage_acts_on_its_own_cases_and_keeps_the_rest(spark, data_dir):
     assert column(decoded, "decoded") == [text.encode() for text in texts]
 
 
+def test_without_any_label_all_texts_with_a_letter_stay(spark):
+    docs = frame(spark, [(1, "take", None, None, 4), (2, "1", None, None, 1)], DOCUMENTS)
+    assert column(corpus_pipeline.keep_identified_languages(spark, docs, ""), "doc_id") == [1]
+
+
 def test_empty_tables_pass_through_all_stages(spark, tmp_path):
     frame(spark, [], DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
     frame(spark, [], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
