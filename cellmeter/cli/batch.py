@@ -31,7 +31,7 @@ def register(commands) -> None:
     hourly = add_command(commands, "hourly", _hourly)
     hourly.add_argument("--hour", required=True, type=as_utc, help="any ISO 8601 time in the hour")
     backfill = add_command(commands, "backfill", _backfill)
-    backfill.add_argument("--all", action="store_true", help="also redo complete hours, in one commit")
+    backfill.add_argument("--all", action="store_true", help="also redo complete hours")
     backfill.add_argument("--events-per-commit", type=int, default=EVENTS_PER_COMMIT)
     for parser in (hourly, backfill):
         add_table(parser, "--totals-table", tables.HOURLY_TOTALS)
@@ -68,7 +68,7 @@ def register(commands) -> None:
     retain = add_command(commands, "retention", _retention)
     retain.add_argument("--cutoff", required=True, type=as_utc, help="sum up events before this")
     retain.add_argument(
-        "--add", nargs=2, metavar=("ARCHIVE", "LABEL"), help="events to take in first, once per label"
+        "--add", nargs=2, metavar=("ARCHIVE", "LABEL"), help="events to take in, once per label"
     )
 
     bill = add_command(commands, "bill", _bill)
@@ -80,8 +80,8 @@ def register(commands) -> None:
     publish.add_argument("--tables", required=True, nargs="+", metavar="NAME")
     publish.add_argument("--to", required=True, help="the folder that readers are pointed into")
 
-    storing = (provision, merge, hourly, backfill, correct, rebuild, antennas, retain, bill, publish)
-    for parser in (*storing, erase):
+    storing = (provision, merge, hourly, backfill, correct, rebuild, antennas, retain, bill)
+    for parser in (*storing, publish, erase):
         add_store(parser)
     for parser in (hourly, backfill, rebuild, historical, compact, erase):
         parser.add_argument("--archive", required=True, help="the archive, such as <root>/data")

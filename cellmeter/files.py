@@ -66,12 +66,12 @@ class Folder:
         return {None if text == NULL_PARTITION else int(text): values[text] for text in values}
 
     def last_number(self, prefix: str) -> int:
-        """The last of the names `prefix`1, `prefix`2 and so on, or 0, found without listing them."""
+        """The last of the names `prefix`1, `prefix`2 and so on, or 0, without listing them."""
         beyond = 1
         while self.has(f"{prefix}{beyond}"):
             beyond *= 2
-        numbers = range(1, beyond)
-        return bisect.bisect(numbers, False, beyond // 2, key=lambda n: not self.has(f"{prefix}{n}"))
+        numbers, known = range(1, beyond), beyond // 2
+        return bisect.bisect(numbers, False, known, key=lambda n: not self.has(f"{prefix}{n}"))
 
     def make_folder(self, name: str) -> None:
         """Create a subfolder and its parents, unless they exist."""

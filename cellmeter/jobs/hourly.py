@@ -69,7 +69,7 @@ class HourlyJob:
 
     def rebuild(self, users: DataFrame) -> None:
         """Replace all results by those of the whole archive, as after a correction of the users."""
-        self._replace(read_archive(self.store.spark, self.archive_path), users)
+        self._replace(read_archive(self.store.spark, self.archive_path), users, hours=None)
 
     def summary(self) -> DataFrame:
         """Per complete hour: its events, and the rows and bytes that are stored for it."""
@@ -99,8 +99,15 @@ class HourlyJob:
         for table in (self.totals, self.usage, self.exceeded, self.completed):
             self.store.create(table)
 
-    def _replace(self, archived: DataFrame, users: DataFrame, hours: list[int] | None = None) -> None:
+    def _replace(self, archived: DataFrame, users: DataFrame, hours: list[int] | None) -> None:
         """Replace the results of some `hours`, or of all, with those of their events."""
+        replacing = recording = Overwrite
+        starts = self.completed.empty(self.store.spark)
+        if hours is not None:
+            starts = self.totals.starts_of(self.store.spark, hours)
+            replacing = partial(ReplacePeriods, hours=hours)
+            recording = partial(Upsert, by=["timestamp"], scope=starts)
+
         is_device = F.col("type") == TOTAL_TYPES["id"]
         merged = self._merged_but_not_archived(archived, hours)
         with (
@@ -108,22 +115,11 @@ class HourlyJob:
             cached(hourly_usage(sums.where(is_device), users)) as usage,
         ):
             totals = sums.where(F.col("known") & ~is_device).select(*self.totals.schema.names)
-            starts = self.totals.starts_of(self.store.spark, hours or [])
-            counts = (
-                sums.where(F.col("type") == TOTAL_TYPES["app"])
-                .select("timestamp", "events")
-                .union(merged.select(hour_start("timestamp"), F.lit(-1)))
-                .union(starts.select("timestamp", F.lit(0)))
-                .groupBy("timestamp")
-                .agg(F.sum("events").alias("events"))
-            )
-            replacing = Overwrite if hours is None else partial(ReplacePeriods, hours=hours)
-            recording = Overwrite if hours is None else partial(Upsert, by=["timestamp"], scope=starts)
             self.store.commit(
                 replacing(self.totals, totals),
                 replacing(self.usage, usage),
                 replacing(self.exceeded, exceeded_quotas(usage)),
-                recording(self.completed, counts),
+                recording(self.completed, _archived_counts(sums, merged, starts)),
             )
 
     def _merged_but_not_archived(self, archived: DataFrame, hours: list[int] | None) -> DataFrame:
@@ -137,6 +133,18 @@ class HourlyJob:
         return materialize(merged.exceptAll(archived.join(merged, same, "semi")), "merged-events")
 
 
+def _archived_counts(sums: DataFrame, merged: DataFrame, starts: DataFrame) -> DataFrame:
+    """The events per hour in `sums` that came from the archive; 0 for other hours of `starts`."""
+    return (
+        sums.where(F.col("type") == TOTAL_TYPES["app"])
+        .select("timestamp", "events")
+        .union(merged.select(hour_start("timestamp"), F.lit(-1)))
+        .union(starts.select("timestamp", F.lit(0)))
+        .groupBy("timestamp")
+        .agg(F.sum("events").alias("events"))
+    )
+
+
 def _events_per_hour(events: DataFrame) -> DataFrame:
     hour = hour_start("timestamp").alias("timestamp")
     return events.dropna(subset="timestamp").groupBy(hour).agg(F.count("*").alias("events"))

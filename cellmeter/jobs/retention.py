@@ -41,7 +41,7 @@ def apply_retention(store: TableStore, cutoff: datetime) -> None:
 
 
 def both_tiers(store: TableStore) -> DataFrame:
-    """All retained traffic, told apart by `tier`; `events` and `bytes` add up as they always did."""
+    """All retained traffic, told apart by `tier`; `events` and `bytes` keep their totals."""
     raw = store.read(tables.RAW_TIER).withColumns({"tier": F.lit("raw"), "events": F.lit(1)})
     sums = store.read(tables.SUMMARY_TIER).withColumnRenamed("hour", "timestamp")
     stacked = raw.unionByName(sums.withColumn("tier", F.lit("summary")), allowMissingColumns=True)

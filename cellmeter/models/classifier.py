@@ -29,7 +29,11 @@ def with_probability(
 
     kinds = dict(history.select(*(value.alias(name) for name, value in features.items())).dtypes)
     texts = [name for name in features if kinds[name] == "string"]
-    numbers = {f"feature_{n}": F.coalesce(features[n], F.lit(0)) for n in features if n not in texts}
+    numbers = {
+        f"feature_{name}": F.coalesce(value, F.lit(0))
+        for name, value in features.items()
+        if name not in texts
+    }
     values = F.array(*(F.concat(F.lit(f"{name}="), features[name]) for name in texts))
     inputs = {**numbers, "categories": F.array_compact(values.cast("array<string>"))}
     stages = [

@@ -164,7 +164,8 @@ def silences(
     )
     lasting = last.where(now > plus_seconds("last_heard_at", max_gap))
     seconds = F.unix_seconds(F.coalesce("heard_again_at", now)) - F.unix_seconds("last_heard_at")
-    return ended.unionByName(lasting, allowMissingColumns=True).withColumn("silent_seconds", seconds)
+    spells = ended.unionByName(lasting, allowMissingColumns=True)
+    return spells.withColumn("silent_seconds", seconds)
 
 
 def traffic_by_status(

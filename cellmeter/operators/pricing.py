@@ -32,10 +32,9 @@ def monthly_invoices(usage: DataFrame, tariffs: DataFrame) -> DataFrame:
     excesses = usage.groupBy(*ACCOUNT, month, exceeded_hour).agg(F.sum(overage()).alias("bytes"))
     fee = F.struct(day_start("month").alias("timestamp"), F.lit(None).cast("bigint").alias("bytes"))
     excess = F.struct(F.col("hour").alias("timestamp"), "bytes")
-    charges = materialize(
-        excesses.select(*ACCOUNT, "month", F.inline(F.array(fee, excess))).dropna(subset="timestamp"),
-        "charges",
-    ).withColumn("priced_by", F.struct("quota", "timestamp"))
+    items = excesses.select(*ACCOUNT, "month", F.inline(F.array(fee, excess)))
+    due = materialize(items.dropna(subset="timestamp"), "charges")
+    charges = due.withColumn("priced_by", F.struct("quota", "timestamp"))
 
     is_fee = F.col("bytes").isNull()
     units = F.coalesce(F.sum(F.col("bytes").cast("decimal(19, 0)") * F.col("byte_price")), F.lit(0))

@@ -14,7 +14,9 @@ from cellmeter.operators.skew import adaptive_join, balanced_join
 from cellmeter.workspace import materialize
 
 
-def affected_devices(events: DataFrame, readings: DataFrame, recent: int = 15 * MINUTE) -> DataFrame:
+def affected_devices(
+    events: DataFrame, readings: DataFrame, recent: int = 15 * MINUTE
+) -> DataFrame:
     """Per outage, the devices last seen on its antenna, at most `recent` seconds before it began.
 
     The `outcome` is `silent` if a device was not seen again while the outage lasted, and otherwise

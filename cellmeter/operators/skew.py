@@ -66,11 +66,13 @@ def balanced_join(
     return salted_join(facts, dimension, key, hot, how)
 
 
-def adaptive_join(facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def adaptive_join(
+    facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner"
+) -> DataFrame:
     """Like `balanced_join`, for facts that are too costly to scan for their hot keys.
 
-    Spark splits the crowded partitions of a join while it runs, but only if both sides come straight
-    from a shuffle. A computed dimension beyond the broadcast limit is therefore stored first.
+    Spark splits the crowded partitions of a join while it runs, but only if both sides come
+    straight from a shuffle. A dimension beyond the broadcast limit is therefore stored first.
     """
     sized = dimension if fits_broadcast(dimension) else materialize(dimension, "dimension")
     return facts.join(sized, key, how)

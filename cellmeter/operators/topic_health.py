@@ -38,8 +38,8 @@ def clock_errors(
     """The devices whose clock is wrong, judged by how their decoded events are typically stamped.
 
     `offset_seconds` is the median of stamp less arrival, taken up to whole seconds. A clock is
-    `ahead` if that is over `max_lead`. A lag may also be the network's fault, so a clock is `behind`
-    only if it lags by over `max_lag` and `min_events` events agree on the offset to within that.
+    `ahead` if that is over `max_lead`. A lag may also be the network's fault, so a clock is
+    `behind` only if it lags by over `max_lag` and `min_events` events agree to within that.
     `late_deliveries` counts apart the events that lag the device's own offset by more.
     """
     lead = (F.unix_micros("timestamp") - F.unix_micros("arrived_at")) / MICROS_PER_SECOND

@@ -72,7 +72,7 @@ def hourly_sums(events: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def added_up(stored: DataFrame, added: DataFrame, keys: Sequence[str], amount: str) -> DataFrame:
-    """Per key of either table: the sum of `amount`, what it was `before`, and if it is `touched`."""
+    """Per key of either table: the sum of `amount`, its value `before`, and whether `touched`."""
     return (
         added.withColumn("touched", F.lit(True))
         .unionByName(stored.withColumn("touched", F.lit(False)))

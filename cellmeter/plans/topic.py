@@ -52,7 +52,7 @@ DEVICE_CLOCK_ERRORS_SQL = f"""
 WITH {DECODED_WRONG_CLOCKS},
 devices AS (
     SELECT id, count(*) AS events,
-        list_sort(list(ceil(date_diff('microsecond', arrived_at, timestamp) / 1e6)::BIGINT)) AS leads
+        list_sort(list(ceil(date_diff('us', arrived_at, timestamp) / 1e6)::BIGINT)) AS leads
     FROM decoded WHERE id IS NOT NULL AND timestamp IS NOT NULL GROUP BY id
 ),
 medians AS (SELECT *, leads[events // 2 + 1] AS typical FROM devices)

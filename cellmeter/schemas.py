@@ -37,8 +37,8 @@ ACCOUNT = ("email", "quota")
 # A change of the user table, carrying the whole new row.
 USER_UPDATE = schema_of(USER, update_id=BIGINT, changed_at=TIMESTAMP, deleted=BOOLEAN)
 
-# A revision of the prices of one quota tier: cents per month, and millionths of a cent per byte over
-# quota. A row with a null is a draft.
+# A revision of the prices of one quota tier: cents per month, and millionths of a cent per byte
+# over quota. A row with a null is a draft.
 TARIFF = schema_of(
     tariff_id=BIGINT, valid_from=TIMESTAMP, quota=BIGINT, monthly_fee=BIGINT, byte_price=BIGINT
 )

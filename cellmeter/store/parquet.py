@@ -24,7 +24,15 @@ from pyspark.sql.types import StructType
 
 from cellmeter.files import Folder, read_folders, write_partitioned
 from cellmeter.session import side_by_side
-from cellmeter.store.base import Append, Change, Overwrite, ReplacePeriods, Table, TableStore, Upsert
+from cellmeter.store.base import (
+    Append,
+    Change,
+    Overwrite,
+    ReplacePeriods,
+    Table,
+    TableStore,
+    Upsert,
+)
 from cellmeter.workspace import cached
 
 # A backfill or rebuild of more hours than this gets one pointer, which every hour follows.
@@ -93,7 +101,8 @@ class ParquetStore(TableStore):
         if self._root.has(f"ledger/{commit_id}"):
             return False
         run = uuid.uuid4().hex
-        side_by_side(self.spark, [partial(self._stage, change, commit_id, run) for change in changes])
+        stagings = [partial(self._stage, change, commit_id, run) for change in changes]
+        side_by_side(self.spark, stagings)
         self._root.publish_text(f"ledger/{commit_id}", run)
         return True
 
@@ -120,7 +129,8 @@ class ParquetStore(TableStore):
             hours = table.hours_of(keys) if table.time in change.by else None
             stored = self.read(table) if hours is None else self.read_hours(table, hours)
             keys = keys.select(*(keys[name].alias(name) for name in change.by))
-            kept = stored.join(keys, [stored[n].eqNullSafe(keys[n]) for n in change.by], "left_anti")
+            same_key = [stored[name].eqNullSafe(keys[name]) for name in change.by]
+            kept = stored.join(keys, same_key, "left_anti")
             return self._write(table, change.rows.union(kept), run, hours), hours
 
     def _write(self, table: Table, rows: DataFrame, run: str, hours: list | None = None) -> list:

@@ -20,6 +20,8 @@ from cellmeter.streaming.runner import run_outputs, running
 from cellmeter.streaming.state import StreamClock
 from tests.support import assert_same_rows, at, frame, rows_of, write_rows
 
+GUARDED = StreamClock(max_lead=2)
+
 
 def event(time, size):
     return at(time), "d1", "a1", size, "web"
@@ -145,30 +147,32 @@ def test_a_guarded_job_counts_events_from_the_future_but_lets_them_close_nothing
     }
     for arrival, delivery in deliveries.items():
         topic.send(*delivery, arrived_at=at(arrival))
-        run_outputs(spark, live.closed_totals(topic.events(), target, clock=StreamClock(max_lead=2)))
+        run_outputs(spark, live.closed_totals(topic.events(), target, clock=GUARDED))
     assert_same_rows(antenna_totals(target), [(at("10:00"), 11)])
 
 
 @pytest.mark.parametrize(("stamp", "closed"), [("10:00:40", 1), ("10:00:40.000001", 0)])
 def test_an_event_may_lead_its_arrival_by_exactly_the_limit(spark, topic, target, stamp, closed):
     topic.send(event("10:00", 1), event(stamp, 2), arrived_at=at("10:00:38"))
-    run_outputs(spark, live.closed_totals(topic.events(), target, clock=StreamClock(max_lead=2)))
+    run_outputs(spark, live.closed_totals(topic.events(), target, clock=GUARDED))
     assert antenna_totals(target).count() == closed
 
 
 def test_running_totals_that_forget_set_later_events_aside(spark, topic, target):
-    for delivery in ([event("10:00", 1), event("12:00", 2)], [event("10:00", 4), event("11:30", 8)]):
+    deliveries = [event("10:00", 1), event("12:00", 2)], [event("10:00", 4), event("11:30", 8)]
+    for delivery in deliveries:
         topic.send(*delivery)
         run_outputs(spark, running_totals.device_totals(topic.events(), target, StreamClock(3600)))
     assert_same_rows(target.store.read(tables.RUNNING_DEVICE_TOTALS)[["value"]], zip([1, 2, 8]))
     assert_same_rows(target.store.read(tables.RUNNING_LATE_EVENTS), [event("10:00", 4)])
 
 
-def test_traffic_leaves_the_join_state_while_all_antennas_are_healthy(spark, topic, target, tmp_path):
+def test_traffic_leaves_the_join_state_on_a_healthy_network(spark, topic, target, tmp_path):
     healthy = write_rows(tmp_path / "readings.parquet", [(at("12:00"), "a1", "status", 1)], READING)
     topic.send(event("10:00", 1), event("11:00", 2), event("12:00", 4))
     readings = stream_parquet(spark, healthy, READING)
-    with running(spark, antennas.traffic_after_errors(topic.events(), target, readings)) as (query,):
+    outputs = antennas.traffic_after_errors(topic.events(), target, readings)
+    with running(spark, outputs) as (query,):
         query.awaitTermination()
     (join,) = (step for step in query.lastProgress.stateOperators if "Join" in step.operatorName)
     assert query.lastProgress.eventTime["watermark"].endswith("T11:59:50.000Z")
@@ -194,7 +198,7 @@ def test_a_flood_of_copies_is_merged_before_it_is_shuffled(capsys, spark, topic,
 
 
 @pytest.mark.parametrize("archive", [live.archive_all, live.archive_once])
-def test_a_crash_between_two_moves_archives_nothing_twice(monkeypatch, spark, topic, target, archive):
+def test_a_crash_between_moves_archives_nothing_twice(monkeypatch, spark, topic, target, archive):
     def move_all_but_one_hour(folder, name, new_name, move=Folder.move):
         if "hour=11" in new_name:
             raise OSError("power cut")

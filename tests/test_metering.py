@@ -98,4 +98,5 @@ def test_the_recommended_quota_tolerates_one_hour_in_twenty(spark, tiers, advice
     events = traffic(spark, *((f"{hour:02}:00", hour) for hour in range(1, 21)))
     usage = quota.hourly_usage(events, frame(spark, ONE_USER, USER))
     expected = [("a@example.com", 10, 20, 10, *advice)]
-    assert_same_rows(quota.recommended_quotas(usage, frame(spark, zip(tiers), "tier long")), expected)
+    offered = frame(spark, zip(tiers), "tier long")
+    assert_same_rows(quota.recommended_quotas(usage, offered), expected)

@@ -44,7 +44,8 @@ def test_an_outage_runs_from_the_first_bad_reading_to_the_next_good_one(spark):
 
 
 def test_devices_on_a_failing_antenna_move_stay_or_fall_silent(spark):
-    readings = frame(spark, [(at("10:00"), "a", "status", 2), (at("10:30"), "a", "status", 1)], READING)
+    statuses = [(at("10:00"), "a", "status", 2), (at("10:30"), "a", "status", 1)]
+    readings = frame(spark, statuses, READING)
     paths = {
         "moved": [("09:45", "a"), ("09:45", "a"), ("10:00", "b")],
         "stayed": [("09:59", "a"), ("10:29", "a")],
@@ -103,8 +104,8 @@ def test_live_sessions_rollups_and_sliding_loads(spark, topic, target):
     outputs = (windows.finished_sessions, windows.hourly_rollup, windows.sliding_antenna_load)
     run_outputs(spark, [writer for output in outputs for writer in output(topic.events(), target)])
 
-    sessions = [("d", at("10:00"), at("10:05:29"), 3, 7), ("d", at("10:10:30"), at("10:10:30"), 1, 8)]
-    assert_same_rows(target.store.read(tables.SESSIONS), sessions)
+    sessions = [(at("10:00"), at("10:05:29"), 3, 7), (at("10:10:30"), at("10:10:30"), 1, 8)]
+    assert_same_rows(target.store.read(tables.SESSIONS).drop("id"), sessions)
     rollup = target.store.read(tables.HOURLY_ROLLUP).drop("type")
     assert_same_rows(rollup, [(at("10:00"), id, 15, 8, 3) for id in ("a", "d", "web")])
     starts = [at(f"{minute // 60:02}:{minute % 60:02}") for minute in range(596, 611)]

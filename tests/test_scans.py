@@ -36,7 +36,8 @@ def rows_scanned(events: list[dict], table: str) -> int:
     plans = [event["sparkPlanInfo"] for event in events if "sparkPlanInfo" in event]
     wanted = {counter for plan in plans for counter in counters(plan)}
     tasks = [event["Task Info"] for event in events if event["Event"] == "SparkListenerTaskEnd"]
-    return sum(int(a["Update"]) for task in tasks for a in task["Accumulables"] if a["ID"] in wanted)
+    updates = [update for task in tasks for update in task["Accumulables"]]
+    return sum(int(update["Update"]) for update in updates if update["ID"] in wanted)
 
 
 @pytest.mark.parametrize(
