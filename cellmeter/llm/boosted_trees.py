@@ -15,7 +15,7 @@ _CALIBRATION_STEPS = 50
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Complete trees in heap layout, one per row: node n splits into 2n (up to its limit), 2n + 1."""
+    """Complete trees as heaps, one per row: node n leads to 2n, or over its limit 2n + 1."""
 
     features: np.ndarray
     limits: np.ndarray

@@ -79,7 +79,8 @@ class _Builder:
         self._depths: dict[str, list[int]] = {}
 
     def text(self, text: str) -> None:
-        self.page.blocks[-1].append((self._open[-1], unescape(_HUGE_NUMBER.sub("\N{REPLACEMENT CHARACTER}", text))))
+        decoded = unescape(_HUGE_NUMBER.sub("\N{REPLACEMENT CHARACTER}", text))
+        self.page.blocks[-1].append((self._open[-1], decoded))
 
     def start(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS:

@@ -80,20 +80,29 @@ def _linkable_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in bounded_slices(batch["text"], CHUNK_BYTES):
-                sets = shingle_sets(batch["text"][rows], width)
-                sizes = np.array([*map(len, sets)])
-                shared = sizes - batch["n_private"][rows].fill_null(0).to_numpy()
-                can_link = (sizes > 0) & (100 * shared >= percent * sizes)
-                kept = [tokens if wanted else None for tokens, wanted in zip(sets, can_link)]
-                digests = [None if tokens is None else xxhash.xxh128_digest(tokens) for tokens in kept]
-                columns = [pa.array(kept, pa.list_(pa.int64())), pa.array(digests, pa.binary())]
-                names = [*_MEMBER, "fingerprint"]
-                yield pa.record_batch([batch["doc_id"][rows], sizes, *columns], names)
+                yield _describe_sets(batch[rows], width, percent)
 
     schema = "doc_id long, n_shingles long, tokens array<long>, fingerprint binary"
     return texts.join(private, "doc_id", "left").mapInArrow(describe, schema)
 
 
+def _describe_sets(texts: pa.RecordBatch, width: int, percent: int) -> pa.RecordBatch:
+    sets = shingle_sets(texts["text"], width)
+    sizes = np.array([*map(len, sets)])
+    shared = sizes - texts["n_private"].fill_null(0).to_numpy()
+    can_link = (sizes > 0) & (100 * shared >= percent * sizes)
+    kept = [tokens if wanted else None for tokens, wanted in zip(sets, can_link, strict=True)]
+    digests = [None if tokens is None else xxhash.xxh128_digest(tokens) for tokens in kept]
+    return pa.record_batch(
+        {
+            "doc_id": texts["doc_id"],
+            "n_shingles": sizes,
+            "tokens": pa.array(kept, pa.list_(pa.int64())),
+            "fingerprint": pa.array(digests, pa.binary()),
+        }
+    )
+
+
 def _members(sets: DataFrame, percent: int) -> DataFrame:
     """The sets that share enough tokens, each with its `rare` tokens and the `anchor` of its group.
 
@@ -141,19 +150,21 @@ def _links(members: DataFrame, percent: int, group_tokens: int) -> DataFrame:
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [
-                link
-                for asking, members, union in zip(*batch.columns)
-                for link in _search_group(asking.values, members.values, union.values, percent)
-            ]
-            yield pa.record_batch([*np.array(found, np.int64).reshape(-1, 2).T], ["source", "target"])
+            rows = ([cell.values for cell in row] for row in zip(*batch.columns, strict=True))
+            links = [link for row in rows for link in _search_group(*row, percent)]
+            sources, targets = np.array(links, np.int64).reshape(-1, 2).T
+            yield pa.record_batch({"source": sources, "target": targets})
 
-    found = visits.select("queries", "members", "union").mapInArrow(visit, "source long, target long")
-    return found.union(hubs)
+    opened = visits.select("queries", "members", "union")
+    return opened.mapInArrow(visit, "source long, target long").union(hubs)
 
 
 def _neighbouring_anchors(members: DataFrame) -> DataFrame:
-    """(anchor, other), itself included, where a column of the token-group matrix has both."""
+    """(anchor, other), itself included, where a column of the token-group matrix has both.
+
+    A frequent token cannot make a long column: sets for which it is rare have anchors at least as
+    frequent, and there are few of those.
+    """
     matrix = members.select("anchor", F.explode("rare").alias("token")).distinct()
     crossing = stage_table(with_repeated_key(stage_table(matrix, "matrix"), "token"), "columns")
     pairs = crossing.join(crossing.select("token", F.col("anchor").alias("other")), "token")
@@ -169,7 +180,8 @@ def _hubs(members: DataFrame, neighbours: DataFrame, percent: int, group_tokens:
     leader = F.max_by(F.struct(*_MEMBER), F.struct("typicality", "doc_id")).alias("leader")
     loads = members.groupBy("anchor").agg(leader, F.sum(F.size("tokens")).alias("load"))
     crowded = stage_table(loads.where(F.col("load") > group_tokens).drop("load"), "leaders")
-    nearby = neighbours.join(crowded, "anchor", "semi").join(crowded.toDF("other", "leader"), "other")
+    leaders = crowded.toDF("other", "leader")
+    nearby = neighbours.join(crowded, "anchor", "semi").join(leaders, "other")
     common = F.size(F.array_intersect("tokens", "leader.tokens")).cast("long")
     sizes = F.col("n_shingles") + F.col("leader.n_shingles")
     return (

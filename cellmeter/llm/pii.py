@@ -1,10 +1,11 @@
 """Finding and redacting personal data with candidate generators and boosted trees.
 
 Generators propose overlapping spans with high recall. Trees score each by its format and context,
-and a calibrated threshold per kind selects the redactions. All of that is one expression of built-in
-functions per row, so the corpus is read once and nothing shuffles.
+and a calibrated threshold per kind selects the redactions. All of that is one expression of
+built-in functions per row, so the corpus is read once and nothing shuffles.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -113,7 +114,8 @@ def redact_pii(found: DataFrame) -> DataFrame:
             return F.when(span["start"] >= reach, F.concat(between(reach, span["start"]), marker))
 
         rest = between(F.array_max(spans["end"]), F.shiftright(F.length(wide), 2))
-        return F.concat(F.array_join(F.zip_with(spans, _reach_before(spans), up_to_marker), ""), rest)
+        pieces = F.zip_with(spans, _reach_before(spans), up_to_marker)
+        return F.concat(F.array_join(pieces, ""), rest)
 
     # With four bytes for every code point, a piece is cut without counting from the start.
     wide_text = F.encode(F.make_valid_utf8("text"), "UTF-32")
@@ -147,6 +149,6 @@ def _reach_before(spans: Column) -> Column:
     return scan_before(spans["end"], lambda furthest, end: F.greatest(furthest, end))
 
 
-def _sort_by(spans: Column, keys) -> Column:
+def _sort_by(spans: Column, keys: Callable[[Column], list[Column]]) -> Column:
     keyed = F.transform(spans, lambda span: F.struct(*keys(span), span.alias("span")))
     return F.sort_array(keyed)["span"]

@@ -89,7 +89,11 @@ _LOCAL = "[A-Za-z0-9._%+-]"
 _LABEL = "[A-Za-z0-9-]++"
 GENERATORS = (
     Generator(
-        "email", rf"(?:\G|(?<!{_LOCAL})){_LOCAL}++@{_LABEL}(?:\.{_LABEL})++", F.isnotnull, "@", True
+        "email",
+        rf"(?:\G|(?<!{_LOCAL})){_LOCAL}++@{_LABEL}(?:\.{_LABEL})++",
+        F.isnotnull,
+        hint="@",
+        strict=True,
     ),
     Generator("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", _is_ipv4, strict=True),
     Generator("card", r"[0-9](?:[ -]?[0-9]){11,}+", _is_card, strict=True),
@@ -105,9 +109,13 @@ GENERATORS = (
         r"(?<![\w.+-])(?:\(\d{2,5}\) ?|\d{2,5}[ ./-])\d{2,8}+(?:[ .-]\d{2,4}+){0,3}",
         _is_phone,
     ),
-    Generator("ip", r"(?<![\w:])(?:\p{XDigit}{0,4}+:){2,7}\p{XDigit}{1,4}+(?![\w:])", _is_ipv6, ":"),
+    Generator(
+        "ip", r"(?<![\w:])(?:\p{XDigit}{0,4}+:){2,7}\p{XDigit}{1,4}+(?![\w:])", _is_ipv6, hint=":"
+    ),
     Generator("iban", r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}+(?: ?[A-Z0-9]{1,3}\b)?", _is_iban),
-    Generator("ssn", r"(?<![\w-])\d{3}([ -]?)\d\d\1\d{4}(?![\w-])", _matching("^(?!000|666|9)...-")),
+    Generator(
+        "ssn", r"(?<![\w-])\d{3}([ -]?)\d\d\1\d{4}(?![\w-])", _matching("^(?!000|666|9)...-")
+    ),
     Generator("birthdate", r"(?<![\w.])\d{1,4}([./-])\d\d?\1\d{2,4}\b", _matching(r"(19|20)\d\d")),
     Generator(
         "secret",
@@ -125,7 +133,7 @@ GENERATORS = (
 
 
 def candidates(text: Column) -> Column:
-    """An array of (kind, start, end, certain, features); spans are in code points and may overlap."""
+    """An array of (kind, start, end, certain, features) in code points; spans may overlap."""
 
     def propose(whole: Column, has_digit: Column) -> Column:
         proposals = []

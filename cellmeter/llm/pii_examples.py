@@ -29,6 +29,7 @@ _SECRET_LEADS = ("password=", "Password: ", 'token = "', "api_key=", '"secret":
 
 _CARDS = ("#" * 16, "#### #### #### ####", "####-####-####-####", "#### ###### #####")
 _PHONES = ("###-###-####", "###.###.####", "0## #######", "0# ## ## ## ##", "### ### ###")
+_IBANS = ("DE?? #### #### #### #### ##", "GB??^^^^" + "#" * 14, "FR??" + "#" * 23)
 _DATES = ("19##-0#-1#", "1#/0#/19##", "2#.0#.200#", "201#-1#-2#")
 _FIGURES = (
     *("#" * 13, "#" * 22, "#.#############", "978-#-###-#####-#", "19##-20##", "### ### ###"),
@@ -52,7 +53,7 @@ _CASES = (
     ("phone", ("+1 (###) ###-####", "+44 ## #### ####", "(###) ###-####"), ("", "call ")),
     ("phone", _PHONES, ("Phone: ", "call me on ", "Tel. ", "Telefon ", "mobile ", "teléfono ")),
     ("phone", _PHONES[:2], _BARE),
-    ("iban", ("DE??" + " ####" * 4 + " ##", "GB??^^^^" + "#" * 14, "FR??" + "#" * 23), ("", "IBAN ")),
+    ("iban", _IBANS, ("", "IBAN ")),
     ("ssn", ("1##-##-####", "4## ## ####", "5########"), ("SSN ", "social security number: ")),
     ("ssn", ("2##-##-####",), _BARE),
     ("birthdate", _DATES, ("born on ", "DOB: ", "date of birth ", "geboren am ")),

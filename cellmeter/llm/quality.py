@@ -58,7 +58,8 @@ def judge_quality(
     in_cohorts = passed.select(
         point, _cohorts()[0].alias("kind"), F.posexplode(_cohorts()).alias("breadth", "cohort")
     )
-    estimates = fit_robust_covariance(in_cohorts.select("cohort", "point"), [*_COORDINATES.values()])
+    points = in_cohorts.select("cohort", "point")
+    estimates = fit_robust_covariance(points, least_spreads=list(_COORDINATES.values()))
 
     choices = in_cohorts.select("kind", "breadth", "cohort").distinct()
     usable = choices.join(estimates.where(F.col("size") >= min_cohort), "cohort")

@@ -46,8 +46,9 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
+    n_chars = F.length("text").cast("long").alias("n_chars")
     extracted = extract_main_text(tables.pages(spark, data_dir))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    return extracted.select("page_id", "url", "text", n_chars)
 
 
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +111,8 @@ def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def byte_bpe(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The token count of every document, with digests of its ids and of what they decode to."""
-    docs, tokenizer = tables.documents(spark, data_dir), tables.multilingual_tokenizer(tokenizer_dir)
+    docs = tables.documents(spark, data_dir)
+    tokenizer = tables.multilingual_tokenizer(tokenizer_dir)
     return encode_texts(docs, tokenizer, packed=True, with_decoded=True).select(
         "doc_id",
         "n_tokens",

@@ -23,10 +23,12 @@ def total(rows: DataFrame, amount: Column) -> int:
 def with_repeated_key(rows: DataFrame, key: str) -> DataFrame:
     """The rows whose `key` occurs more than once, with that number as `occurrences`.
 
-    The counts are summed before they shuffle, and the join salts the keys that they show are hot.
+    The counts are summed before they shuffle, and the join salts the keys that they show are hot,
+    of which there are at most `max_hot_keys`.
     """
     counts = rows.groupBy(key).agg(F.count("*").alias("occurrences"))
     repeated = stage_table(counts.where(F.col("occurrences") > 1), "repeated")
     most = max_hot_keys(rows.sparkSession)
     hot = repeated.where(F.col("occurrences") * most >= total(repeated, F.col("occurrences")))
-    return salted_join(rows, repeated, key, [row[0] for row in hot.select(F.xxhash64(key)).collect()])
+    hot_hashes = [row[0] for row in hot.select(F.xxhash64(key)).collect()]
+    return salted_join(rows, repeated, key, hot_hashes)

@@ -1,5 +1,7 @@
 """Counts that tell prose from junk, computed within each row by built-in functions."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -59,7 +61,7 @@ def _repeated_words(words: Column) -> Column:
     return F.when(F.size(words) > _WINDOW_WORDS, F.size(F.array_distinct(covered))).otherwise(0)
 
 
-def _with_equal(entries: Column, key) -> Column:
+def _with_equal(entries: Column, key: Callable[[Column], Column]) -> Column:
     """The entries whose key, which leads their sort order, is also that of another entry."""
 
     def keep_twins(ordered: Column) -> Column:

@@ -32,7 +32,7 @@ def test_sample_pages_give_their_articles(spark, sample_dir):
         f"<article>{BODY}<section id='comments'>{f'<article><p>{NOISE}</article>' * 9}</section>",
         f"<div class='has-sidebar'><main>{BODY}</main><div class=sideBar>{NOISE}</div></div>",
         f"<form><article>{BODY}</article></form><form><p>{NOISE}<button>Send</button></form>",
-        f"<div class=a><p>{FIRST}</div><div class='ad-slot'>{NOISE}</div><div class=a>{SECOND}</div>",
+        f"<div class=a><p>{FIRST}</div><div class='ad-slot'>{NOISE}</div><div class=a>{SECOND}",
         f"<div><div><div><p>{FIRST}</p></div></div><div><div><p>{SECOND}</p></div></div></div>",
         f"<article><p>{FIRST}<aside>{NOISE}</aside><ul>{LINKS}</ul><p>{SECOND}</article>",
         f"<div>{BODY}<p hidden>{NOISE}<p style='display: none'>{NOISE}</div>",
@@ -45,7 +45,8 @@ def test_only_the_article_is_kept(page):
 
 def test_short_blocks_links_and_entities_of_the_article_stay():
     page = f"""<article><header><h1>Ti<i>tle</i></h1></header>{BODY}<ul><li>a<li>b</ul>
-        <p title="a > b">1 < 2 &amp;&#x20AC;&nbsp;\n<a href=x>see here</a><table><td>c<td>d</table>"""
+        <p title="a > b">1 < 2 &amp;&#x20AC;&nbsp;\n<a href=x>see here</a>
+        <table><td>c<td>d</table>"""
     assert main_text(page) == f"Title {FIRST} {SECOND} a b 1 < 2 &€ see here c d"
 
 

@@ -8,8 +8,9 @@ from cellmeter.llm.arrays import ranges
 from cellmeter.llm.fm_index import FmIndex
 from cellmeter.llm.suffix_array import common_prefixes, suffix_array
 
-periodic = st.tuples(st.lists(st.sampled_from(b"\0ab\xff"), max_size=6), st.integers(1, 40))
-repetitive = st.lists(periodic, max_size=6).map(lambda runs: b"".join(bytes(r) * n for r, n in runs))
+units = st.lists(st.sampled_from(b"\0ab\xff"), max_size=6).map(bytes)
+periodic = st.builds(lambda unit, times: unit * times, units, st.integers(1, 40))
+repetitive = st.lists(periodic, max_size=6).map(b"".join)
 untimed = settings(deadline=None, database=None)
 
 

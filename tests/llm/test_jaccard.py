@@ -46,7 +46,8 @@ def test_components_match_brute_force(spark, no_broadcast, width, percent, group
 
 def test_one_row_stays_of_copies_and_of_repeated_ids(spark):
     text = prose(1, 60)
-    rows = [(-5, text), (-5, text), (2, text), (3, "a"), (3, "b"), (None, text), (4, None), (6, None)]
+    rows = [(-5, text), (-5, text), (2, text), (3, "a"), (3, "b")]
+    rows += [(None, text), (4, None), (6, None)]
     docs = with_clashes(frame(spark, rows, DOCS), "row", "component_id", "tokens")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

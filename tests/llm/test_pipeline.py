@@ -44,7 +44,8 @@ def test_each_stage_acts_on_its_own_cases_and_keeps_the_rest(spark, data_dir):
     assert [*dropped.values()] == [{100, 101, 102}, {103}, {104}, set()]
     redacted, long = f"{prose(105, 50)} [EMAIL]", prose(106, 50_000, "bb")
     texts = [prose(107, 50), *CLEAN, redacted, long]
-    assert column(docs, "text", "n_chars", "score") == [(text, len(text), "extra") for text in texts]
+    expected = [(text, len(text), "extra") for text in texts]
+    assert column(docs, "text", "n_chars", "score") == expected
     assert column(docs, "lang")[-1] == "bb"
 
     encoded = corpus_pipeline.encode_tokens(spark, docs, data_dir)

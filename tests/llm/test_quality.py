@@ -68,7 +68,8 @@ def test_texts_are_compared_with_their_own_kind(spark):
 
 def test_few_repeated_rows_with_clashing_columns_and_empty_tables(spark):
     rows = frame(spark, [(None, prose(1, 60), "aa", None)] * 2, SOURCED)
-    judged = judge_quality(with_clashes(rows, "kept", "n_words", "distance", "point", "row", "kind"))
+    clashing = with_clashes(rows, "kept", "n_words", "distance", "point", "row", "kind")
+    judged = judge_quality(clashing)
     expected = [(60, True, None, "extra", "extra")] * 2
     assert column(judged, "n_words", "kept", "distance", "point", "odd.name") == expected
     assert judge_quality(rows.limit(0)).count() == 0

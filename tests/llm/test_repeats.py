@@ -39,7 +39,8 @@ def test_each_row_is_a_text_whatever_its_id(spark):
     twice, other, third = (prose(seed, 60) for seed in range(3))
     rows = [(1, twice), (1, twice), (1, other), (None, third), (None, twice + "!"), (None, None)]
     docs = with_clashes(frame(spark, rows, DOCS), "doc", "data", "spans", "kept_bytes")
-    kept = [(1, b""), (1, b""), (1, other.encode()), (None, third.encode()), (None, b"!"), (None, b"")]
+    kept = [(1, b""), (1, b""), (1, other.encode())]
+    kept += [(None, third.encode()), (None, b"!"), (None, b"")]
     found = remove_repeats(docs).select("doc_id", "kept_bytes", "spans")
     assert rows_of(found) == rows_of([(*row, "extra") for row in kept])
 

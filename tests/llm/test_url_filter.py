@@ -5,7 +5,9 @@ from cellmeter.llm.url_filter import filter_urls, validity_intervals
 from tests.llm.corpus import column, with_clashes
 from tests.support import at, frame, rows_of
 
-ENTRIES = "list_name string, pattern string, action string, listed_at timestamp, expires_at timestamp"
+ENTRIES = (
+    "list_name string, pattern string, action string, listed_at timestamp, expires_at timestamp"
+)
 CAPTURES = "doc_id long, url string, fetched_at timestamp"
 
 
@@ -25,7 +27,8 @@ def replayed(entries: list[tuple], url: str, fetched_at) -> bool:
     for (_, pattern), action in state.items():
         host, _, path = pattern.partition("/")
         under = f".{parts.hostname}".endswith(f".{host}")
-        if action != "remove" and under and f"{parts.path}/".startswith(f"/{path}".rstrip("/") + "/"):
+        inside = f"{parts.path}/".startswith(f"/{path}".rstrip("/") + "/")
+        if action != "remove" and under and inside:
             ranks.append((host.count("."), pattern.count("/"), action == "allow"))
     return bool(ranks) and not max(ranks)[2]
 
@@ -65,7 +68,7 @@ def test_verdicts_match_a_replay_of_the_lists(spark, no_broadcast):
         for _ in range(150)
     ]
     captures = [
-        (n, f"https://{draw.choice(hosts)}:8080{draw.choice(paths)}?q=/x", hour(draw.randrange(100)))
+        (n, f"https://{draw.choice(hosts)}:80{draw.choice(paths)}?q=/x", hour(draw.randrange(100)))
         for n in range(1, 600)
     ]
     judged = filter_urls(frame(spark, captures, CAPTURES), frame(spark, entries, ENTRIES))
