@@ -130,7 +130,8 @@ def antenna_fallback_neighbours(spark: SparkSession, data_dir: str) -> DataFrame
 ANTENNA_FALLBACK_NEIGHBOURS_SQL = f"""
 WITH {POSITIONS},
 points AS (
-    SELECT antenna_id AS id, radians(lat::DOUBLE) AS lat, radians(lon::DOUBLE) AS lon FROM positions
+    SELECT antenna_id AS id, radians(lat::DOUBLE) AS lat, radians(lon::DOUBLE) AS lon
+    FROM positions WHERE antenna_id IS NOT NULL
 ),
 near AS (
     SELECT a.id, b.id AS neighbour_id, round(2 * 6371000 * asin(least(1, sqrt(
