@@ -26,27 +26,14 @@ SEGMENTS = f"{RANGES}, anchor long"
 FINDINGS = f"{SEGMENTS}, shard long, data binary, ranks binary, alone binary"
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_CHUNK_BYTES = 2**16
+_CHUNK_BYTES = 2**15
 
 
-def anchored_segments(
-    batches: Iterator[pa.RecordBatch], window: int, longest: int
-) -> Iterator[pa.RecordBatch]:
-    """Cut the windows of (doc, start, data) rows where the anchor changes, and every `longest`.
-
-    In periodic text an anchor recurs before it has changed. Such a segment may hold its own copies,
-    and is cut once more so that its anchor counts as repeated.
-    """
+def anchored_segments(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    """Cut the windows of (doc, start, data) rows into segments with one anchor each."""
     for batch in batches:
-        segments = []
-        for rows in bounded_slices(batch["data"], _CHUNK_BYTES):
-            windows = _windows_of(pa.table(batch[rows]), window)
-            anchors, first_hashes = _anchors(windows, window)
-            heads = run_heads(anchors) | (windows.starts % longest == 0)
-            cuts = np.flatnonzero(heads | np.roll(anchors == first_hashes, 1))
-            heads[cuts[1:][heads[cuts[:-1]]]] = True
-            segments.append(pa.record_batch({**windows.ranges(heads), "anchor": anchors[heads]}))
-        yield pa.concat_batches(segments)
+        chunks = (batch[rows] for rows in bounded_slices(batch["data"], _CHUNK_BYTES))
+        yield pa.concat_batches([_segments(chunk, window) for chunk in chunks])
 
 
 def search_shard(regions: pa.Table, private_anchors: pa.Table, window: int) -> pa.Table:
@@ -66,7 +53,7 @@ def search_shard(regions: pa.Table, private_anchors: pa.Table, window: int) -> p
 
     first_copy = np.empty(len(order) + 1, np.int64)
     first_copy[ranks[::-1]] = windows.positions[::-1]
-    anchors, _ = _anchors(windows, window)
+    anchors = _anchors(windows.data, window)[0][windows.positions]
     bounds = run_bounds(anchors)
     elsewhere = ~np.isin(anchors[bounds[:-1]], private_anchors["anchor"].to_numpy())
     chosen = np.repeat(elsewhere, np.diff(bounds)) & (first_copy[ranks] == windows.positions)
@@ -154,27 +141,52 @@ def _windows_of(rows: pa.Table, window: int) -> _Windows:
     )
 
 
-def _anchors(windows: _Windows, window: int) -> tuple[np.ndarray, np.ndarray]:
+def _segments(rows: pa.RecordBatch, window: int) -> pa.RecordBatch:
+    """The segments of a few rows.
+
+    In periodic text an anchor recurs before it has changed, so a segment may hold its own copies.
+    Such a segment is cut once more, so that its anchor counts as repeated.
+    """
+    data, offsets = byte_view(rows["data"])
+    anchors, first_hashes = _anchors(data, window)
+    heads = run_heads(anchors)
+    heads[offsets[offsets < len(heads)]] = True
+    cuts = np.flatnonzero(heads | np.roll(anchors == first_hashes, 1))
+    starts = cuts[heads[cuts] | np.roll(heads[cuts], 1)]
+    owners = np.searchsorted(offsets, starts, side="right") - 1
+    ends = np.minimum(np.append(starts, len(anchors))[1:], offsets[owners + 1] - window + 1)
+    into_doc = (rows["start"].to_numpy() - offsets[:-1])[owners]
+    segments = {"doc": rows["doc"].take(owners), "start": starts + into_doc, "end": ends + into_doc}
+    return pa.record_batch({**segments, "anchor": anchors[starts]}).filter(starts < ends)
+
+
+def _anchors(data: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
     """For each window, the least and the first hash of its substrings of about a third its length.
 
     The least is its anchor. Equal windows have equal anchors, and neighbours mostly share one.
     """
     gram = 2 ** int(np.log2(max(window // 3, 1)))
-    hashes = _rolling_hashes(windows.data, gram).view(np.int64)
+    hashes = _rolling_hashes(data, gram).view(np.int64)
     least = _slide(hashes, window - gram + 1, np.minimum)
-    return least[windows.positions], hashes[windows.positions]
+    return least, hashes[: len(least)]
 
 
 def _rolling_hashes(data: np.ndarray, length: int) -> np.ndarray:
     def mix(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        return (left ^ left >> 29) * _MULTIPLIER + right
+        mixed = left >> 29
+        mixed ^= left
+        mixed *= _MULTIPLIER
+        mixed += right
+        return mixed
 
-    return _slide(data.astype(np.uint64), length, mix) * _MULTIPLIER
+    if length < 8 or len(data) < 8:
+        return _slide(data.astype(np.uint64), length, mix) * _MULTIPLIER
+    eight_bytes = np.ndarray(len(data) - 7, "<u8", data, strides=1)
+    return _slide(eight_bytes * _MULTIPLIER, length, mix, covered=8)
 
 
-def _slide(values: np.ndarray, length: int, combine: Callable) -> np.ndarray:
-    """Combine every `length` consecutive values, by doubling; the last two halves may overlap."""
-    covered = 1
+def _slide(values: np.ndarray, length: int, combine: Callable, covered: int = 1) -> np.ndarray:
+    """Widen what each value stands for from `covered` places to `length`, by doubling."""
     while covered < length:
         step = min(covered, length - covered)
         values = combine(values[:-step], values[step:])

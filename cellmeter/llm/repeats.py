@@ -55,7 +55,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, shard_bytes: int = 2**
     spans = stage_table(within.union(across).groupBy("doc").agg(covered.alias("spans")), "spans")
 
     found = f"found_{uuid.uuid4().hex}"
-    joined = docs.join(spans.select(F.struct("*").alias(found)), identity == F.col(found).doc, "left")
+    by_text = spans.select(F.struct("*").alias(found))
+    joined = docs.join(by_text, identity == F.col(found).doc, "left")
     removed = F.coalesce(F.col(found).spans, F.array().cast(SPANS))
     added = {"repeated_spans": removed, "kept_bytes": cut_spans(F.col("text"), removed)}
     return joined.withColumns(added).drop(found)
@@ -67,9 +68,12 @@ def _suspect_regions(texts: DataFrame, window: int, shard_bytes: int) -> DataFra
     Regions with the same least anchor share a shard, unless there are too many of them.
     """
     longest = max(shard_bytes // _REGIONS_PER_SHARD, 1)
-    cut = partial(anchored_segments, window=window, longest=longest)
-    whole = texts.withColumn("start", F.lit(0).cast("long"))
-    segments = stage_table(whole.mapInArrow(cut, SEGMENTS), "segments")
+    starts = F.sequence(F.lit(0).cast("long"), F.length("data"), F.lit(longest))
+    pieces = texts.withColumn("start", F.explode(starts)).withColumn(
+        "data", F.substring("data", F.col("start") + 1, longest + window - 1)
+    )
+    cut = partial(anchored_segments, window=window)
+    segments = stage_table(pieces.mapInArrow(cut, SEGMENTS), "segments")
 
     in_order = Window.partitionBy("doc").orderBy("start")
     continues = (F.lag("end").over(in_order) >= F.col("start")) & (F.col("start") % longest != 0)

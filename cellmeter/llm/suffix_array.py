@@ -6,7 +6,7 @@ import numpy as np
 
 from cellmeter.llm.arrays import run_heads
 
-_POSITIONS_PER_LANE = 128
+_POSITIONS_PER_LANE = 32
 
 
 def suffix_array(symbols: np.ndarray, depth: float = math.inf) -> np.ndarray:
@@ -41,11 +41,13 @@ def common_prefixes(data: np.ndarray, order: np.ndarray, limit: int) -> np.ndarr
 
     This is Kasai's scan: taken in text order, a suffix shares at most one byte less than the last
     one did, so comparing resumes there. The text is cut into lanes that take their steps together.
-    `order` has to be sorted by `limit` bytes at least.
+    The few that still agree eight bytes later are compared to the limit at once. `order` has to be
+    sorted by `limit` bytes at least.
     """
     size = len(data)
-    padded = np.append(data, np.zeros(8, np.uint8))
+    padded = np.append(data, np.zeros(limit + 8, np.uint8))
     eight_bytes = np.ndarray(size + 1, "<u8", padded, strides=1)
+    stretches = np.lib.stride_tricks.sliding_window_view(padded, limit + 1)
     predecessor = np.full(size, size)
     predecessor[order[1:]] = order[:-1]
     shared = np.zeros(size, np.int32)
@@ -56,13 +58,12 @@ def common_prefixes(data: np.ndarray, order: np.ndarray, limit: int) -> np.ndarr
         resumes = (last < limit) | (other == predecessor[own - 1] + 1)
         length = np.maximum(last - 1, 0) * resumes
         most = np.minimum(size - np.maximum(own, other), limit)
-        lanes = np.flatnonzero(length < most)
-        while len(lanes):
-            done = length[lanes]
-            difference = eight_bytes[own[lanes] + done] ^ eight_bytes[other[lanes] + done]
-            done += np.bitwise_count(~difference & (difference - 1)) >> 3
-            length[lanes] = done
-            lanes = lanes[(difference == 0) & (done < most[lanes])]
+        difference = eight_bytes[own + length] ^ eight_bytes[other + length]
+        length += np.bitwise_count(~difference & (difference - 1)) >> 3
+        lanes = np.flatnonzero((difference == 0) & (length < most))
+        unequal = stretches[own[lanes]] != stretches[other[lanes]]
+        unequal[:, limit] = True
+        length[lanes] = unequal.argmax(axis=1)
         shared[own] = np.minimum(length, most)
     return shared[order]
 
