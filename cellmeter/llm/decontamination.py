@@ -6,22 +6,23 @@ so the corpus is never shuffled and no phrase or source can overload a task.
 
 import math
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellmeter.llm.arrays import bounded_chunks, ranges, union_of_ranges
+from cellmeter.llm.arrays import bounded_chunks, distinct, ranges, run_bounds, union_of_ranges
 from cellmeter.llm.columns import SPANS, attach, cut_spans, let, merge_spans
 from cellmeter.llm.fm_index import FmIndex
 from cellmeter.llm.words import ASCII_NON_ALPHANUMERIC, Words, split_words
 from cellmeter.workspace import materialize
 
 _BREAK, _FIRST_WORD = 1, 2
+_NO_ID = -1
 _HITS = f"n_words long, word_spans {SPANS}, byte_spans {SPANS}, item_ids array<string>"
 
 
@@ -97,7 +98,7 @@ def _phrases(items: pa.Table, window: int) -> _Phrases:
         symbols=coded.indices.to_numpy() + _FIRST_WORD,
         starts=ranges(words.first_words[:-1], windows),
         lengths=np.repeat(lengths, windows),
-        items=np.repeat(coded_ids.indices.fill_null(-1).to_numpy(), windows),
+        items=np.repeat(coded_ids.indices.fill_null(_NO_ID).to_numpy(), windows),
     )
 
 
@@ -128,29 +129,42 @@ def _search_shard(texts: pa.Array, phrases: _Phrases) -> pa.StructArray:
     first_rows, counts = index.search(phrases.symbols, phrases.starts, phrases.lengths)
 
     # Equal windows have the same first row and length, and are located once.
-    found = np.flatnonzero(counts)
-    identities = first_rows << 32 | phrases.lengths
-    located = found[np.unique(identities[found], return_index=True)[1]]
+    identities, found = first_rows << 32 | phrases.lengths, np.flatnonzero(counts)
+    found = found[np.argsort(identities[found])]
+    equals = run_bounds(identities[found])
+    located = found[equals[:-1]]
     slots = indexed_slots[index.locate(ranges(first_rows[located], counts[located]))]
-    windows = np.repeat(located, counts[located])
+    windows = np.repeat(np.arange(len(located)), counts[located])
 
-    in_texts = {"window": identities[windows], "text": _owners(first_slots, slots)}
-    in_items = {"window": identities[found], "item": phrases.items[found]}
-    matches = pd.merge(*(pd.DataFrame(side).drop_duplicates() for side in (in_texts, in_items)))
-    listed = matches.loc[matches["item"] >= 0, ["text", "item"]].drop_duplicates()
-    text_numbers, items = listed.sort_values("text").to_numpy().T
-
-    runs = union_of_ranges(slots, slots + phrases.lengths[windows])
+    owners = _owners(first_slots, slots)
+    items = _items_by_text(owners, windows, phrases.items[found], equals, len(texts))
+    runs = union_of_ranges(slots, slots + phrases.lengths[located[windows]])
     return pa.StructArray.from_arrays(
         [
             np.diff(words.first_words),
             *_spans_by_text(words, first_slots, *runs),
-            _lists(text_numbers, phrases.item_ids.take(items), len(texts)),
+            pa.ListArray.from_arrays(items.offsets, phrases.item_ids.take(items.values)),
         ],
         ["n_words", "word_spans", "byte_spans", "item_ids"],
     )
 
 
+def _items_by_text(
+    owners: np.ndarray, windows: np.ndarray, items: np.ndarray, offsets: np.ndarray, n_texts: int
+) -> pa.ListArray:
+    """The different items of the windows in each text; `offsets` delimit a window's `items`.
+
+    Many items may share a window, so texts are taken one at a time.
+    """
+    occurrences = distinct(owners << 32 | windows)
+    listed = [items[:0]] * n_texts
+    for start, end in pairwise(run_bounds(occurrences >> 32)):
+        own = occurrences[start:end] & (2**32 - 1)
+        reached = distinct(items[ranges(offsets[own], offsets[own + 1] - offsets[own])])
+        listed[occurrences[start] >> 32] = reached[reached != _NO_ID]
+    return pa.array(listed, pa.list_(pa.int32()))
+
+
 def _index_words(words: Words, vocabulary: pa.Array) -> tuple[FmIndex, np.ndarray]:
     """The index, and the slot of each of its positions.
 
