@@ -6,14 +6,17 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from cellmeter.llm.arrays import binary_array, bounded_slices, byte_view, distinct, run_bounds
 from cellmeter.llm.words import ASCII_SPACE, split_words
+from cellmeter.session import shuffle_partitions
 
+CHUNK_BYTES = 2 * 2**20
+
+_PACKED = "bucket int, numbers binary, owners binary"
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _SEVERAL_OWNERS = np.iinfo(np.int64).min
-CHUNK_BYTES = 2 * 2**20
 _TEXT_BYTES_PER_BUCKET = 16 * 2**20
 
 
@@ -45,6 +48,7 @@ def private_shingle_counts(texts: DataFrame, width: int, text_bytes: int) -> Dat
     """
     cores = texts.sparkSession.sparkContext.defaultParallelism
     buckets = max(math.ceil(text_bytes / _TEXT_BYTES_PER_BUCKET), cores)
+    tasks = min(buckets, shuffle_partitions(texts.sparkSession))
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -57,52 +61,49 @@ def private_shingle_counts(texts: DataFrame, width: int, text_bytes: int) -> Dat
                 )
                 yield _pack(keys >> 32, keys, owners)
 
-    def count_private(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _, owners = _sole_owners(*_unpack(batches))
+    def count_private(bucket: pa.Table) -> pa.Table:
+        _, owners = _sole_owners(*_unpack(bucket))
         owners, counts = np.unique(owners[owners != _SEVERAL_OWNERS], return_counts=True)
         homes = (owners.view(np.uint64) * _MULTIPLIER >> 32) % buckets
-        order = np.argsort(homes, kind="stable")
-        yield _pack(homes[order], counts[order], owners[order])
+        return pa.table(_pack(homes, counts, owners))
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, owners = _unpack(batches)
+    def add_up(bucket: pa.Table) -> pa.Table:
+        counts, owners = _unpack(bucket)
         doc_ids, places = np.unique(owners, return_inverse=True)
-        sums = np.bincount(places, counts).astype(np.int64)
-        yield pa.record_batch({"doc_id": doc_ids, "n_private": sums})
-
-    packed = "bucket int, numbers binary, owners binary"
-    return (
-        texts.mapInArrow(scatter, packed)
-        .repartitionById(buckets, "bucket")
-        .mapInArrow(count_private, packed)
-        .repartitionById(buckets, "bucket")
-        .mapInArrow(add_up, "doc_id long, n_private long")
-    )
+        return pa.table({"doc_id": doc_ids, "n_private": np.bincount(places, counts).astype(int)})
+
+    def by_bucket(rows: DataFrame) -> GroupedData:
+        return rows.repartitionById(tasks, "bucket").groupBy("bucket")
+
+    counted = by_bucket(texts.mapInArrow(scatter, _PACKED)).applyInArrow(count_private, _PACKED)
+    return by_bucket(counted).applyInArrow(add_up, "doc_id long, n_private long")
 
 
 def _sole_owners(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The different keys in order, each with its owner if it occurs once."""
+    """The keys that occur once, in their order and with their owners; then each other key."""
     order = np.argsort(keys)
     bounds = run_bounds(keys[order])
-    firsts = order[bounds[:-1]]
-    return keys[firsts], np.where(np.diff(bounds) == 1, owners[firsts], _SEVERAL_OWNERS)
+    firsts, once = order[bounds[:-1]], np.diff(bounds) == 1
+    sole = np.zeros(len(keys), bool)
+    sole[firsts[once]] = True
+    repeated = keys[firsts[~once]]
+    nobody = np.full(len(repeated), _SEVERAL_OWNERS)
+    return np.append(keys[sole], repeated), np.append(owners[sole], nobody)
 
 
 def _pack(buckets: np.ndarray, numbers: np.ndarray, owners: np.ndarray) -> pa.RecordBatch:
-    """One row for each run of equal `buckets`."""
-    bounds = run_bounds(buckets)
+    """One row per bucket. Owners keep their order, so that their runs compress in the shuffle."""
+    order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
+    bounds = run_bounds(buckets[order])
     return pa.record_batch(
         {
-            "bucket": buckets[bounds[:-1]].astype(np.int32),
-            "numbers": binary_array(numbers.astype("<u4"), 4 * bounds).cast(pa.binary()),
-            "owners": binary_array(owners.astype("<i8"), 8 * bounds).cast(pa.binary()),
+            "bucket": buckets[order[bounds[:-1]]].astype(np.int32),
+            "numbers": binary_array(numbers[order].astype("<u4"), 4 * bounds).cast(pa.binary()),
+            "owners": binary_array(owners[order].astype("<i8"), 8 * bounds).cast(pa.binary()),
         }
     )
 
 
-def _unpack(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
-    numbers, owners = bytearray(), bytearray()
-    for batch in batches:
-        numbers += byte_view(batch["numbers"])[0].data
-        owners += byte_view(batch["owners"])[0].data
-    return np.frombuffer(numbers, "<u4"), np.frombuffer(owners, "<i8")
+def _unpack(bucket: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    numbers, owners = (byte_view(column.combine_chunks())[0] for column in bucket.columns[1:])
+    return numbers.view("<u4"), owners.view("<i8")
