@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from cellmeter.llm.arrays import bounded_slices, offsets_of
 from cellmeter.llm.shingles import CHUNK_BYTES, private_shingle_counts, shingle_sets
 from cellmeter.llm.stages import stage_table, total, with_repeated_key
-from cellmeter.operators.graph import label_components
+from cellmeter.operators.graph import connected_components
 from cellmeter.operators.skew import balanced_join
 
 _FREQUENCY_CLASS_BASE = 8.0
@@ -44,16 +44,13 @@ def jaccard_components(
     """
     sets = stage_table(_linkable_sets(docs, width, percent), "sets")
     linkable = sets.where(F.col("fingerprint").isNotNull())
-    originals = stage_table(
-        linkable.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")), "originals"
-    )
+    originals = linkable.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"))
     members = stage_table(_members(linkable.join(originals, "doc_id", "semi"), percent), "members")
-    links = _links(members, percent, group_tokens)
+    components = connected_components(_links(members, percent, group_tokens))
 
-    smallest = F.min("doc_id").alias("component_id")
-    components = label_components(originals.select("doc_id"), "doc_id", links, smallest)
-    of_sets = stage_table(originals.join(components, "doc_id").drop("doc_id"), "classes")
-    labelled = balanced_join(linkable.select("doc_id", "fingerprint"), of_sets, "fingerprint")
+    copies = linkable.select("doc_id", "fingerprint")
+    classes = stage_table(_smallest_ids(copies, components.toDF("doc_id", "component")), "classes")
+    labelled = balanced_join(copies, classes, "fingerprint")
     return sets.join(labelled, "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )
@@ -71,6 +68,16 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     return docs.where(F.col("doc_id").isNull()).unionByName(one_each.select("row.*"))
 
 
+def _smallest_ids(copies: DataFrame, components: DataFrame) -> DataFrame:
+    """(fingerprint, component_id): the smallest id among a set's copies and all it links to."""
+    smallest = components.groupBy("component").agg(F.min("doc_id").alias("smallest"))
+    return (
+        copies.join(balanced_join(components, smallest, "component"), "doc_id", "left")
+        .groupBy("fingerprint")
+        .agg(F.min(F.least("doc_id", "smallest")).alias("component_id"))
+    )
+
+
 def _linkable_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Every document's set size; its tokens and their fingerprint only if enough are shared."""
     given = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
@@ -165,10 +172,13 @@ def _neighbouring_anchors(members: DataFrame) -> DataFrame:
     A frequent token cannot make a long column: sets for which it is rare have anchors at least as
     frequent, and there are few of those.
     """
-    matrix = members.select("anchor", F.explode("rare").alias("token")).distinct()
-    crossing = stage_table(with_repeated_key(stage_table(matrix, "matrix"), "token"), "columns")
-    pairs = crossing.join(crossing.select("token", F.col("anchor").alias("other")), "token")
-    return pairs.select("anchor", "other").union(members.select("anchor", "anchor")).distinct()
+    columns = (
+        members.select("anchor", F.explode("rare").alias("token"))
+        .groupBy("token")
+        .agg(F.sort_array(F.collect_set("anchor")).alias("anchors"))
+    )
+    different = columns.select("anchors").distinct().withColumn("anchor", F.explode("anchors"))
+    return different.select("anchor", F.explode("anchors").alias("other")).distinct()
 
 
 def _hubs(members: DataFrame, neighbours: DataFrame, percent: int, group_tokens: int) -> DataFrame:

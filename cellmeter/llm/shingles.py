@@ -47,8 +47,9 @@ def private_shingle_counts(texts: DataFrame, width: int, text_bytes: int) -> Dat
     without an owner, so a common line loads no bucket. Documents without any are left out.
     """
     cores = texts.sparkSession.sparkContext.defaultParallelism
-    buckets = max(math.ceil(text_bytes / _TEXT_BYTES_PER_BUCKET), cores)
-    tasks = min(buckets, shuffle_partitions(texts.sparkSession))
+    needed = max(math.ceil(text_bytes / _TEXT_BYTES_PER_BUCKET), cores)
+    tasks = min(needed, shuffle_partitions(texts.sparkSession))
+    buckets = tasks * math.ceil(needed / tasks)
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
