@@ -6,11 +6,12 @@ subfolders, so `example.com/a` covers `https://www.example.com/a/b`, but not `ex
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellmeter.llm.columns import attach, let
 from cellmeter.llm.stages import stage_table
+from cellmeter.operators.ordered import in_time_slices, with_latest_change, with_previous
 from cellmeter.operators.skew import balanced_join
 
 # Optional scheme and user, then the host (group 1), an optional port, and the path (group 2).
@@ -18,7 +19,8 @@ _URL = (
     r"^\s*+(?:(?:[A-Za-z][A-Za-z0-9+.-]*+:)?//)?+(?:[^/?#]*@)?+"
     r"(\[[^\]]*+\]|[^/?#:\s]*+)[^/?#]*+([^?#\s]*+)"
 )
-_VERDICT = ["list_name", "pattern", "action", "valid_from", "valid_to"]
+_ENTRY = ["list_name", "pattern"]
+_VERDICT = [*_ENTRY, "action", "valid_from", "valid_to"]
 
 
 def validity_intervals(entries: DataFrame) -> DataFrame:
@@ -37,16 +39,17 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     changes = stage_table(
         entries.where(F.col("action").isin("block", "allow", "remove") & (F.size(labels) > 0))
         .dropna(subset="listed_at")
-        .groupBy("list_name", pattern.alias("pattern"), F.col("listed_at").alias("valid_from"))
+        .groupBy("list_name", pattern.alias("pattern"), _instant("listed_at"))
         .agg(F.max(lasting).alias("entry")),
         "changes",
     )
+    # Walking back in time, the previous row is the entry that supersedes this one.
+    sliced, listed = in_time_slices(changes, _ENTRY), F.col("entry.action") != "remove"
+    valid_to = F.least("previous.timestamp", "entry.expires_at").alias("valid_to")
     return (
-        _with_next_change(changes)
-        .select("*", "entry.action", F.least("next", "entry.expires_at").alias("valid_to"))
-        .where(F.col("action") != "remove")
+        with_previous(sliced, _ENTRY, [F.desc("timestamp")], where=listed)
+        .select(*_ENTRY, "entry.action", F.col("timestamp").alias("valid_from"), valid_to)
         .where(F.col("valid_to").isNull() | (F.col("valid_from") < F.col("valid_to")))
-        .select(*_VERDICT)
     )
 
 
@@ -60,28 +63,53 @@ def filter_urls(captures: DataFrame, entries: DataFrame) -> DataFrame:
     null and the capture is not blocked. The cost of a URL is linear in its length.
     """
     intervals = stage_table(validity_intervals(entries), "intervals")
+    different = stage_table(captures.select(_capture()).distinct(), "captures")
     depths = [F.size(part) for part in _url_parts(F.col("pattern"))]
-    most_labels, most_segments = intervals.agg(*map(F.max, depths)).first()
-
-    key = f"capture_{uuid.uuid4().hex}"
-    capture = F.struct("url", "fetched_at")
-    patterns = _covering_patterns(F.col(key).url, most_labels or 0, most_segments or 0)
-    different = stage_table(captures.select(capture.alias(key)).distinct(), "captures")
-    fetched_at = F.col(key).fetched_at
+    patterns = _covering_patterns(F.col("capture.url"), *intervals.agg(*map(F.max, depths)).first())
+    active = _active_entries(different.withColumn("pattern", F.explode(patterns)), intervals)
     precedence = F.struct(*depths, F.col("action") == "allow", "list_name")
-    verdicts = stage_table(
-        balanced_join(different.withColumn("pattern", F.explode(patterns)), intervals, "pattern")
-        .where(F.col("valid_from") <= fetched_at)
-        .where(F.col("valid_to").isNull() | (fetched_at < F.col("valid_to")))
-        .groupBy(key)
-        .agg(F.max_by(F.struct(*_VERDICT), precedence).alias(f"{key}_verdict")),
-        "verdicts",
+    deciding = active.groupBy("capture").agg(F.max_by(F.struct(*_VERDICT), precedence))
+
+    key, verdict = (f"{name}_{uuid.uuid4().hex}" for name in ("capture", "verdict"))
+    verdicts = stage_table(deciding.toDF(key, verdict), "verdicts")
+    judged = balanced_join(captures.withColumn(key, _capture()), verdicts, key, "left")
+    blocked = F.col(verdict)["action"].eqNullSafe("block").alias("blocked")
+    fields = F.struct(blocked, *(F.col(verdict)[name].alias(name) for name in _VERDICT))
+    return attach(judged, fields).drop(key, verdict)
+
+
+def _active_entries(covered: DataFrame, intervals: DataFrame) -> DataFrame:
+    """As-of join: each (capture, pattern) with the interval in force on every list that has it.
+
+    A list's history is searched once per different instant, however many captures share it, and no
+    capture meets more than one of its intervals.
+    """
+    entry = F.struct(*_ENTRY).alias("entry")
+    listed = stage_table(intervals.select(*_ENTRY).distinct(), "listed")
+    lookups = stage_table(
+        balanced_join(covered, listed, "pattern").select("capture", entry, "capture.timestamp"),
+        "lookups",
     )
-    verdict = F.col(f"{key}_verdict")
-    blocked = verdict["action"].eqNullSafe("block").alias("blocked")
-    judged = balanced_join(captures.withColumn(key, capture), verdicts, key, "left")
-    fields = F.struct(blocked, *(verdict[name].alias(name) for name in _VERDICT))
-    return attach(judged, fields).drop(key, f"{key}_verdict")
+    instants = lookups.select("entry", "timestamp").dropna().distinct()
+    starts = intervals.select(entry, _instant("valid_from"), "action", "valid_to")
+    ended = F.coalesce(F.col("timestamp") >= F.col("change.valid_to"), F.lit(False))
+    moment = F.struct("entry", "timestamp").alias("moment")
+    in_force = (
+        with_latest_change(instants, starts, "entry", sums=[])
+        .where(F.col("change").isNotNull() & ~ended)
+        .select(moment, "entry.*", "change.*")
+        .withColumnRenamed("timestamp", "valid_from")
+    )
+    active = stage_table(in_force, "active")
+    return balanced_join(lookups.select("capture", moment), active, "moment")
+
+
+def _capture() -> Column:
+    return F.struct("url", _instant("fetched_at")).alias("capture")
+
+
+def _instant(name: str) -> Column:
+    return F.col(name).cast("timestamp").alias("timestamp")
 
 
 def _url_parts(url: Column) -> tuple[Column, Column]:
@@ -90,31 +118,16 @@ def _url_parts(url: Column) -> tuple[Column, Column]:
     return F.array_remove(F.split(F.lower(host), r"\."), ""), F.array_remove(F.split(path, "/"), "")
 
 
-def _covering_patterns(url: Column, most_labels: int, most_segments: int) -> Column:
+def _covering_patterns(url: Column, most_labels: int | None, most_segments: int | None) -> Column:
     """Every pattern that covers the URL and is no deeper than the deepest one listed."""
 
     def combine(labels: Column, segments: Column) -> Column:
         def paths_under(n_labels: Column) -> Column:
             host = F.array_join(F.slice(labels, -n_labels, n_labels), ".")
-            lengths = F.sequence(F.lit(0), F.least(F.size(segments), F.lit(most_segments)))
+            lengths = F.sequence(F.lit(0), F.least(F.size(segments), F.lit(most_segments or 0)))
             return F.transform(lengths, lambda n: F.concat_ws("/", host, F.slice(segments, 1, n)))
 
-        lengths = F.transform(F.slice(labels, 1, most_labels), lambda _, place: place + 1)
+        lengths = F.transform(F.slice(labels, 1, most_labels or 0), lambda _, place: place + 1)
         return F.flatten(F.transform(lengths, paths_under))
 
     return let(F.array(*_url_parts(url)), lambda parts: combine(parts[0], parts[1]))
-
-
-def _with_next_change(changes: DataFrame) -> DataFrame:
-    """Add `next`, the time of the list's following change to the pattern.
-
-    Changes are ordered within each day, and only the days of a pattern among each other, so no
-    task sorts the whole history of a pattern that changes all the time.
-    """
-    keys = ["list_name", "pattern"]
-    dated = changes.withColumn("slot", F.struct(*keys, F.to_date("valid_from").alias("day")))
-    days = dated.groupBy("slot").agg(F.min("valid_from").alias("first"))
-    by_day = Window.partitionBy(*(f"slot.{key}" for key in keys)).orderBy("slot.day")
-    following = days.select("slot", F.lead("first").over(by_day).alias("next_day"))
-    same_day = F.lead("valid_from").over(Window.partitionBy("slot").orderBy("valid_from"))
-    return dated.join(following, "slot").withColumn("next", F.coalesce(same_day, "next_day"))
