@@ -26,10 +26,15 @@ def binary_array(data: np.ndarray | bytes, offsets: np.ndarray) -> pa.Array:
 
 
 def bounded_slices(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
-    """Cut rows into runs that exceed `max_bytes` by less than their last text."""
+    """Cut rows into runs that exceed `max_bytes` by less than their last text.
+
+    Afterwards Arrow hands back the memory that the work on them has freed, since a worker process
+    outlives its task.
+    """
     sizes = pc.binary_length(texts).fill_null(0).to_numpy() + _BYTES_PER_ROW
     for start, end in pairwise(run_bounds(offsets_of(sizes)[:-1] // max_bytes).tolist()):
         yield slice(start, end)
+    pa.default_memory_pool().release_unused()
 
 
 def bounded_chunks(batches: Iterable[pa.Array], max_bytes: int) -> Iterator[pa.Array]:

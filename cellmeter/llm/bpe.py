@@ -22,7 +22,7 @@ from cellmeter.llm.columns import attach
 # The split pattern that the 50k byte-level vocabularies were made with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_CHUNK_BYTES = 6 * 2**20
+_CHUNK_BYTES = 3 * 2**20
 
 
 class Tokenizer:

@@ -59,11 +59,9 @@ def train_language_model(labelled: DataFrame, rows_per_language: int = 500) -> L
     """
     vectors = F.arrow_udf(_ngram_vectors, "buckets array<int>, values array<float>")
     sample = attach(_training_sample(labelled, rows_per_language), vectors("text")).drop("text")
-    rows = sample.toArrow().sort_by([("draw", "ascending"), ("lang", "ascending")])
-    languages, labels = np.unique(rows["lang"].to_numpy(), return_inverse=True)
-    codewords = codewords_for(len(languages))
-    examples = list(zip(labels, rows["buckets"].to_numpy(), rows["values"].to_numpy(), strict=True))
-    return LanguageModel(languages.tolist(), codewords, *_fit_bits(examples, codewords))
+    model = _fit(sample.toArrow())
+    pa.default_memory_pool().release_unused()
+    return model
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, min_lead: float = 0.2) -> DataFrame:
@@ -141,6 +139,16 @@ def _ngram_vectors(texts: pa.Array) -> pa.Array:
     return pa.array([_ngram_vector(text.as_py()) for text in texts], pa.struct(fields))
 
 
+def _fit(sample: pa.Table) -> LanguageModel:
+    languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
+    examples = [
+        (labels[row], *(sample[name][row].values.to_numpy() for name in ("buckets", "values")))
+        for row in np.lexsort((labels, sample["draw"].to_numpy()))
+    ]
+    codewords = codewords_for(len(languages))
+    return LanguageModel(languages.tolist(), codewords, *_fit_bits(examples, codewords))
+
+
 def _fit_bits(examples: list[tuple], codewords: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Fit the classifier of every bit by stochastic gradient descent: (trust, weights).
 
