@@ -32,7 +32,8 @@ def fit_robust_covariance(
     """
     estimates = stage_table(_from_quartiles(points, least_spreads), "estimates")
     for _ in range(max_steps):
-        estimates = stage_table(_concentrate(points, estimates, least_spreads, support), "estimates")
+        improved = _concentrate(points, estimates, least_spreads, support)
+        estimates = stage_table(improved, "estimates")
         if estimates.where(F.col("change") > _SETTLED_LOG_DETERMINANT).isEmpty():
             break
     return estimates.drop("change")
@@ -40,8 +41,9 @@ def fit_robust_covariance(
 
 def squared_distance(dimensions: int) -> Column:
     """The squared Mahalanobis distance of a row's `point` by its `center` and `precision`."""
+    offsets = [f"(point[{i}] - center[{i}])" for i in range(dimensions)]
     terms = (
-        f"{1 + (i != j)} * precision[{at}] * (point[{i}] - center[{i}]) * (point[{j}] - center[{j}])"
+        f"{1 if i == j else 2} * precision[{at}] * {offsets[i]} * {offsets[j]}"
         for at, (i, j) in enumerate(_triangle(dimensions))
     )
     return F.greatest(F.expr(" + ".join(terms)), F.lit(0.0))
@@ -100,7 +102,8 @@ def _concentrate(
     widening = support / _cube_root(len(axes) + 2).cdf(edge ** (1 / 3))
     covariances = [f"{widening}D * (s{i}_{j} - s{i} * s{j} / n) / n c{i}_{j}" for i, j in pairs]
     center = f"array({', '.join(f's{i} / n' for i in axes)}) center"
-    return _invert(sums.selectExpr("cohort", "size", "log_det", center, *covariances), least_spreads)
+    moments = sums.selectExpr("cohort", "size", "log_det", center, *covariances)
+    return _invert(moments, least_spreads)
 
 
 def _invert(moments: DataFrame, least_spreads: Sequence[float]) -> DataFrame:
