@@ -16,6 +16,8 @@ from cellmeter.llm.pii import find_pii, redact_pii, train_pii_model
 from cellmeter.llm.pii_examples import labelled_examples
 from cellmeter.llm.stages import stage_table
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter or are ambiguous, and fill in a null `lang`.
@@ -23,6 +25,7 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     The model learns from the documents' own labels; without any label, every text with a letter
     stays. Texts of any length count whole, and repeated rows stay repeated.
     """
+    _prefer_small_batches(spark)
     model = train_language_model(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
@@ -36,6 +39,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
     Null and empty texts resemble nothing and stay, as do rows without an id.
     """
+    _prefer_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -44,6 +48,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Null and empty texts stay, and with an empty benchmark everything does.
     """
+    _prefer_small_batches(spark)
     marked = find_contamination(_set_aside(docs), tables.benchmark(spark, sf_dir))
     return marked.where(~F.col("contaminated")).select("row.*")
 
@@ -59,6 +64,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace `text` by `token_ids` and `n_tokens` in every row; null and empty texts have none."""
+    _prefer_small_batches(spark)
     return encode_texts(docs, tables.multilingual_tokenizer()).drop("text")
 
 
@@ -79,6 +85,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Send text to Python a few megabytes at a time, unless the session has chosen otherwise.
+
+    The operators work on chunks of that size anyway; larger batches only take memory off the heap.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, "2800k")
+
+
 def _set_aside(docs: DataFrame) -> DataFrame:
     """The text, and the whole row in a struct where no column that an operator adds can clash."""
     return docs.select("text", F.struct("*").alias("row"))
