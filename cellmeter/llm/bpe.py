@@ -22,6 +22,16 @@ from cellmeter.llm.columns import attach
 # The split pattern that the 50k byte-level vocabularies were made with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Letters and digits that are newer than tiktoken's Unicode tables; it splits them as symbols.
+_NEWER_RANGES = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF
+    10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F
+    12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2
+    18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF
+    1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E
+    2CEA2-2CEAD 323B0-33479 3D000-3FC3F"""
+_NEWER_CHARACTER = regex.sub(r"\s*(\w+)", lambda code: chr(int(code[1], 16)), f"[{_NEWER_RANGES}]")
+
 _CHUNK_BYTES = 3 * 2**20
 
 
@@ -45,9 +55,10 @@ class Tokenizer:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The packed ids of each text; none for null. A piece that is a token is not merged."""
+        with_newer = pc.match_substring_regex(texts, _NEWER_CHARACTER).to_pylist()
         split = [
-            pa.array(self._pattern.findall(text.as_py() or "", concurrent=False), pa.large_binary())
-            for text in texts
+            pa.array(self._split(text.as_py() or "", has_newer), pa.large_binary())
+            for text, has_newer in zip(texts, with_newer, strict=True)
         ]
         pieces = pa.concat_arrays(split).dictionary_encode()
         whole = pc.index_in(pieces.dictionary, self._tokens)
@@ -64,6 +75,13 @@ class Tokenizer:
         data, offsets = byte_view(packed)
         return _concatenate(self._tokens.take(data.view("<u4")), offsets // 4)
 
+    def _split(self, text: str, has_newer: bool | None) -> list[str]:
+        """The matches of the pattern, for which a symbol stands in for each newer character."""
+        if not has_newer:
+            return self._pattern.findall(text, concurrent=False)
+        masked = regex.sub(_NEWER_CHARACTER, "\N{REPLACEMENT CHARACTER}", text)
+        return [text[piece.start() : piece.end()] for piece in self._pattern.finditer(masked)]
+
 
 def encode_texts(
     docs: DataFrame, tokenizer: Tokenizer, packed: bool = False, with_decoded: bool = False

@@ -52,6 +52,15 @@ def test_any_text_encodes_as_in_tiktoken_and_decodes_again(tokenizer, library_id
     assert tokenizer.decode(encoded).to_pylist() == [text.encode() for text in texts]
 
 
+@pytest.mark.parametrize("plane", [0, 1, 2, 3, 14])
+def test_every_character_has_the_class_that_tiktoken_gives_it(tokenizer, library_ids, plane):
+    codes = [code for code in range(plane << 16, plane + 1 << 16) if not 0xD800 <= code < 0xE000]
+    # The apostrophe joins a symbol before it, but starts a new piece after a letter or digit.
+    texts = [f"{chr(code)}'s" for code in codes]
+    found = zip(texts, tokenizer.encode(pa.array(texts)).to_pylist(), strict=True)
+    assert sum(ids != packed(library_ids(text)) for text, ids in found) == 0
+
+
 @pytest.mark.parametrize("others", [0, 20])
 def test_the_leftmost_of_equal_pairs_merges_first(others):
     own = Tokenizer([bytes([byte]) for byte in range(256)] + [b"aa", b"xyz"])
