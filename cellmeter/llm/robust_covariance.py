@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from cellmeter.llm.stages import stage_table
 from cellmeter.operators.skew import balanced_join
 
+_BINS_PER_LEAST_SPREAD = 8
 _SHELLS_PER_DOUBLING = 16
 _QUARTILE_RANGE_OF_NORMAL = 2 * NormalDist().inv_cdf(0.75)
 _SETTLED_LOG_DETERMINANT = 0.001
@@ -65,17 +66,38 @@ def _triangle(dimensions: int) -> list[tuple[int, int]]:
 def _from_quartiles(points: DataFrame, least_spreads: Sequence[float]) -> DataFrame:
     """A start that outliers cannot move: medians, and variances from the quartiles."""
     axes = range(len(least_spreads))
-    quartiles = [F.expr(f"percentile_approx(point[{i}], array(.25, .5, .75)) q{i}") for i in axes]
+    quartiles = [
+        F.expr(f"min(if(axis = {i} AND 4 * reached >= {quarter} * size, bin, null)) q{i}_{quarter}")
+        for i in axes
+        for quarter in (1, 2, 3)
+    ]
     covariances = [
-        f"pow((q{i}[2] - q{i}[0]) / {_QUARTILE_RANGE_OF_NORMAL}, 2) * {int(i == j)} c{i}_{j}"
+        f"pow((q{i}_3 - q{i}_1) / {_QUARTILE_RANGE_OF_NORMAL}, 2) * {int(i == j)} c{i}_{j}"
         for i, j in _triangle(len(axes))
     ]
-    center = f"array({', '.join(f'q{i}[1]' for i in axes)}) center"
-    summary = points.groupBy("cohort").agg(F.count("*").alias("size"), *quartiles)
+    center = f"array({', '.join(f'q{i}_2' for i in axes)}) center"
+    summary = _histograms(points, least_spreads).groupBy("cohort", "size").agg(*quartiles)
     moments = summary.selectExpr("cohort", "size", "0D log_det", center, *covariances)
     return _invert(moments, least_spreads)
 
 
+def _histograms(points: DataFrame, least_spreads: Sequence[float]) -> DataFrame:
+    """(cohort, size, axis, bin, reached): how many points lie in or below the bin with this middle.
+
+    Each bin is summed on its own, so that a large cohort is shared among many tasks.
+    """
+    width = F.lit([spread / _BINS_PER_LEAST_SPREAD for spread in least_spreads])[F.col("axis")]
+    along_axis = Window.partitionBy("cohort", "axis")
+    return (
+        points.select("cohort", F.posexplode("point").alias("axis", "value"))
+        .groupBy("cohort", "axis", (F.rint(F.col("value") / width) * width).alias("bin"))
+        .count()
+        .withColumn("size", F.sum("count").over(along_axis))
+        .withColumn("reached", F.sum("count").over(along_axis.orderBy("bin")))
+        .drop("count")
+    )
+
+
 def _concentrate(
     points: DataFrame, estimates: DataFrame, least_spreads: Sequence[float], support: float
 ) -> DataFrame:

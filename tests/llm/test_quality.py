@@ -53,6 +53,15 @@ def test_estimates_ignore_a_fifth_of_outliers_and_survive_identical_points(spark
     assert fits["flat"].precision == pytest.approx([1e4, 0, 1e4], abs=1e-3)
 
 
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_the_start_is_at_the_medians_however_the_points_are_partitioned(spark, partitions):
+    rows = [("a", [x, -2.0]) for x in (-900.0, 1.0, 2.0, 3.0, 4.0, 5.0, 900.0)]
+    points = frame(spark, rows, "cohort string, point array<double>").repartition(partitions)
+    (start,) = fit_robust_covariance(points, [1.0, 0.5], max_steps=0).collect()
+    assert (start.size, start.center) == (7, [3, -2])
+    assert start.precision == pytest.approx([1 / ((4 / 1.349) ** 2 + 1), 0, 4], abs=1e-4)
+
+
 def test_texts_are_compared_with_their_own_kind(spark):
     def tagged(seed):
         return prose(seed, 100).replace(" ", " #")
