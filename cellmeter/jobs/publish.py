@@ -7,6 +7,10 @@ from cellmeter.files import Editions
 from cellmeter.session import side_by_side
 from cellmeter.store import Table, TableStore
 
+# Ids and emails recur every hour. Parquet's usual dictionary holds only some 25,000 of them, and
+# beyond that each is written out in full every time.
+_PARQUET_OPTIONS = {"parquet.dictionary.page.size": str(32 * 2**20)}
+
 
 def publish_tables(store: TableStore, published: Sequence[Table], root: str) -> dict[str, str]:
     """Write the current rows of each table as a new edition under `<root>/<name>`; the paths.
@@ -21,7 +25,7 @@ def publish_tables(store: TableStore, published: Sequence[Table], root: str) ->
         if table.time:
             rows = rows.repartitionByRange(table.time, *rows.drop(table.time).columns)
             rows = rows.sortWithinPartitions(table.time)
-        rows.write.parquet(paths[table.name])
+        rows.write.options(**_PARQUET_OPTIONS).parquet(paths[table.name])
 
     side_by_side(store.spark, [partial(write, table) for table in published])
     return paths

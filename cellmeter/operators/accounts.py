@@ -41,11 +41,18 @@ def listed_by_hour(
 
     They have the hour as `timestamp`, the event columns `by`, and the number of `events` that they
     stand for. If the listings are too large to broadcast, each device's events are summed first,
-    which leaves even a gateway only a few rows per hour to be joined.
+    which leaves even a gateway only a few rows per hour to be joined. Sums by several columns
+    are too many to repay their own shuffle, so there the events are joined as they are.
     """
     listed, hourly = listings(users), _by_hour(events, by).withColumn("events", F.lit(1))
     if fits_broadcast(listed):
         return hourly.join(F.broadcast(listed), "id", how)
+    if len(by) > 1:
+        # Sorted events compress far better in the shuffle. Spark would drop a sort that led
+        # straight into the join, so their count comes from a generator.
+        in_order = hourly.sortWithinPartitions("id", *by, "timestamp")
+        counted = in_order.withColumn("events", F.explode(F.lit([1])))
+        return adaptive_join(counted, listed, "id", how)
     return _summed(hourly, "bytes", "events").join(listed, "id", how)
 
 

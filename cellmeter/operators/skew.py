@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from cellmeter.session import broadcast_limit, estimated_bytes, shuffle_partitions
 from cellmeter.workspace import materialize
 
+# The most bytes of a dimension that one task keeps in a hash table, which cannot spill.
+_MAX_HASHED_BYTES = 32 * 2**20
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
@@ -75,7 +78,19 @@ def adaptive_join(
     straight from a shuffle. A dimension beyond the broadcast limit is therefore stored first.
     """
     sized = dimension if fits_broadcast(dimension) else materialize(dimension, "dimension")
-    return facts.join(sized, key, how)
+    return lookup_join(facts, sized, key, how)
+
+
+def lookup_join(facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """An inner or left join in which a task holds its share of `dimension`, and none of `facts`.
+
+    The facts of a hot key thus cost no memory. Both sides are sorted instead if the dimension is
+    too large even when it is shared among all shuffle partitions.
+    """
+    share = estimated_bytes(dimension) // shuffle_partitions(dimension.sparkSession)
+    if fits_broadcast(dimension) or share > _MAX_HASHED_BYTES:
+        return facts.join(dimension, key, how)
+    return facts.join(dimension.hint("shuffle_hash"), key, how)
 
 
 def salted_join(

@@ -17,6 +17,14 @@ SESSION_DEFAULTS = {
 
 _MOST_THREADS = 16
 
+# Bytes of input files for one task. Events take about fifteen times as much room in memory.
+_SMALL_SHARE, _LARGE_SHARE, _LARGEST_SPLIT = 4 * 2**20, 16 * 2**20, 128 * 2**20
+# Up to this many partitions, Spark writes a shuffle without holding its rows in memory.
+_UNBUFFERED_PARTITIONS = 200
+_MOST_TASKS = 20_000
+# The size that a source reports if it knows none.
+_UNKNOWN_BYTES = 2**63 - 1
+
 # How many open blocks rely on each default, by session and setting.
 _default_users: Counter[tuple[int, str]] = Counter()
 _defaults_lock = threading.Lock()
@@ -82,6 +90,35 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the files that a table is computed from. Joins do not inflate it."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sources = map(leaves.apply, range(leaves.size()))
+    stored = (source for source in sources if source.nodeName() == "LogicalRelation")
+    sizes = (int(str(source.stats().sizeInBytes())) for source in stored)
+    return sum(size for size in sizes if size < _UNKNOWN_BYTES)
+
+
+def task_count(rows: DataFrame) -> int:
+    """How many tasks must share the input of `rows` for each to hold its part in memory."""
+    size = input_bytes(rows)
+    needed = max(min(size // _SMALL_SHARE, _UNBUFFERED_PARTITIONS), size // _LARGE_SHARE)
+    return max(min(needed, _MOST_TASKS), rows.sparkSession.sparkContext.defaultParallelism)
+
+
+def task_settings(rows: DataFrame) -> dict[str, str]:
+    """Settings under which more input for `rows` makes more tasks rather than larger ones."""
+    tasks = task_count(rows)
+    split = min(max(input_bytes(rows) // tasks, _SMALL_SHARE), _LARGEST_SPLIT)
+    partitions = max(tasks, shuffle_partitions(rows.sparkSession))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(split),
+        # As many small files share a task as with Spark's own sizes.
+        "spark.sql.files.openCostInBytes": str(split // 32),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+    }
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """`spark.sql.autoBroadcastJoinThreshold` in bytes; negative if broadcasts are turned off."""
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

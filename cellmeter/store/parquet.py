@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cellmeter.files import Folder, read_folders, write_partitioned
-from cellmeter.session import side_by_side
+from cellmeter.session import default_settings, side_by_side
 from cellmeter.store.base import (
     Append,
     Change,
@@ -39,6 +39,9 @@ from cellmeter.workspace import cached
 _MOST_POINTERS = 100
 _ANY_HOUR = "any"
 
+# Within an hour most ids occur once, and Snappy only shortens what repeats.
+_COMPRESSION = {"spark.sql.parquet.compression.codec": "zstd"}
+
 
 class _Manifest(NamedTuple):
     """`folders` pairs hours with their folders. A `replaces` of None replaces every hour."""
@@ -137,8 +140,10 @@ class ParquetStore(TableStore):
         """Write the folders of a run. Rows that are known to share one hour need no shuffle."""
         folder = f"{table.name}/rows/{run}"
         if table.time is None or (hours and len(hours) == 1):
-            rows.write.parquet(f"{self._root.path}/{folder}")
+            with default_settings(rows.sparkSession, _COMPRESSION):
+                rows.write.parquet(f"{self._root.path}/{folder}")
             return [(hours[0] if hours else None, folder)]
         by_hour = rows.withColumn("epoch_hour", table.hour())
-        write_partitioned(by_hour, f"{self._root.path}/{folder}", ["epoch_hour"])
+        with default_settings(rows.sparkSession, _COMPRESSION):
+            write_partitioned(by_hour, f"{self._root.path}/{folder}", ["epoch_hour"])
         return [(hour, f"{folder}/{name}") for hour, name in self._root.partitions(folder).items()]
