@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellmeter.functions.clock import hour_start
-from cellmeter.operators.skew import adaptive_join, fits_broadcast
+from cellmeter.operators.skew import adaptive_join, fits_broadcast, lookup_join
 from cellmeter.schemas import ACCOUNT
 
 _MAX_COPIES_PER_EVENT = 8
@@ -19,9 +19,9 @@ _MAX_COPIES_PER_EVENT = 8
 def enrich(events: DataFrame, users: DataFrame) -> DataFrame:
     """One row per pair of an event and a user row, with the user's name, email and quota.
 
-    Spark broadcasts a small user table, and otherwise splits a gateway's partition as it joins.
+    Events look their users up as they pass, so no task has to hold all those of a gateway.
     """
-    return events.join(users, "id").select(*events.columns, "name", *ACCOUNT)
+    return lookup_join(events, users, "id").select(*events.columns, "name", *ACCOUNT)
 
 
 def listings(users: DataFrame, by: Sequence[str] = ()) -> DataFrame:

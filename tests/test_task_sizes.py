@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from cellmeter import session, tables
 from cellmeter.jobs.publish import publish_tables
+from cellmeter.operators.accounts import enrich
 from cellmeter.operators.totals import hourly_sums
 from cellmeter.store import Overwrite
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, physical_plan
 from tests.test_scans import logged_events
 
 EVENTS = 24_000
@@ -74,3 +75,10 @@ def test_a_published_file_spells_out_each_of_many_ids_once(spark, configure, sto
     path = publish_tables(store, [tables.LIVE_TOTALS], str(tmp_path / "out"))["bytes"]
     (file,) = pq.ParquetDataset(path).files
     assert pq.read_metadata(file).row_group(0).column(1).total_compressed_size < 2 * 64 * ids
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_events_are_not_sorted_to_meet_a_large_user_table(events, users):
+    enriched = enrich(events, users)
+    assert "Sort" not in physical_plan(enriched)
+    assert_same_rows(enriched, events.join(users, "id").select(*enriched.columns))
