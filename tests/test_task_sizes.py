@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cellmeter import session, tables
+from cellmeter.jobs.archive import write_compacted
 from cellmeter.jobs.publish import publish_tables
 from cellmeter.operators.accounts import enrich
 from cellmeter.operators.totals import hourly_sums
@@ -40,6 +41,17 @@ def users(spark):
     )
 
 
+@pytest.fixture
+def large_input(monkeypatch, configure, events):
+    """Let the events count as 24 tasks' worth, in a session that would give them all to one."""
+    size = session.estimated_bytes(events)
+    monkeypatch.setattr(session, "_SMALL_SHARE", size // 24, raising=False)
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    configure("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    configure("spark.sql.files.minPartitionNum", "1")
+    configure("spark.sql.shuffle.partitions", "1")
+
+
 def task_metrics(spark, folder, action) -> list[dict]:
     return [e["Task Metrics"] for e in logged_events(spark, folder, action) if "Task Metrics" in e]
 
@@ -48,6 +60,13 @@ def rows_shuffled(tasks: list[dict]) -> int:
     return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
 
 
+def most_rows_read(tasks: list[dict]) -> int:
+    return max(
+        task["Input Metrics"]["Records Read"] + task["Shuffle Read Metrics"]["Total Records Read"]
+        for task in tasks
+    )
+
+
 @pytest.mark.parametrize("gigabytes", [1, 10, 100])
 def test_a_larger_input_gets_more_tasks(monkeypatch, events, gigabytes):
     monkeypatch.setattr(session, "input_bytes", lambda _rows: gigabytes * 2**30)
@@ -82,3 +101,11 @@ def test_events_are_not_sorted_to_meet_a_large_user_table(events, users):
     enriched = enrich(events, users)
     assert "Sort" not in physical_plan(enriched)
     assert_same_rows(enriched, events.join(users, "id").select(*enriched.columns))
+
+
+@pytest.mark.usefixtures("large_input")
+def test_compaction_works_in_small_shares(spark, tmp_path, events):
+    path = str(tmp_path / "compacted")
+    tasks = task_metrics(spark, tmp_path, lambda: write_compacted(events, path))
+    assert most_rows_read(tasks) < EVENTS / 4
+    assert spark.read.parquet(path).count() == EVENTS
