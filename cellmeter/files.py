@@ -13,7 +13,8 @@ from cellmeter.session import default_settings, estimated_bytes, task_settings
 # What Spark writes in the name of a partition folder for null.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-_MIN_FILE_BYTES, _MAX_FILE_BYTES = 2 * 2**20, 256 * 2**20
+# Bytes of shuffle for one writing task, which needs about three times as much memory to sort them.
+_MIN_FILE_BYTES, _MAX_FILE_BYTES = 2 * 2**20, 128 * 2**20
 
 # Spark merges and splits whole shuffle partitions, so subfolders should rarely share one.
 _PARTITIONS_TO_REBALANCE = 2000

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cellmeter import session, tables
-from cellmeter.jobs.archive import write_compacted
+from cellmeter.jobs.archive import write_compacted, write_historical
 from cellmeter.jobs.publish import publish_tables
 from cellmeter.operators.accounts import enrich
 from cellmeter.operators.totals import hourly_sums
@@ -109,3 +109,11 @@ def test_compaction_works_in_small_shares(spark, tmp_path, events):
     tasks = task_metrics(spark, tmp_path, lambda: write_compacted(events, path))
     assert most_rows_read(tasks) < EVENTS / 4
     assert spark.read.parquet(path).count() == EVENTS
+
+
+@pytest.mark.usefixtures("large_input")
+def test_the_historical_archive_is_written_in_small_shares(spark, tmp_path, events):
+    root = str(tmp_path / "historical")
+    tasks = task_metrics(spark, tmp_path, lambda: write_historical(events, root))
+    assert most_rows_read(tasks) < EVENTS / 4
+    assert_same_rows(spark.read.parquet(f"{root}/v1").select(*events.columns), events)
