@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from cellmeter import session, tables
 from cellmeter.jobs.archive import write_compacted, write_historical
+from cellmeter.jobs.corrections import rebuild_totals
 from cellmeter.jobs.publish import publish_tables
 from cellmeter.operators.accounts import enrich
-from cellmeter.operators.totals import hourly_sums
+from cellmeter.operators.totals import hourly_sums, traffic_totals
 from cellmeter.store import Overwrite
 from tests.support import assert_same_rows, physical_plan
 from tests.test_scans import logged_events
@@ -117,3 +118,10 @@ def test_the_historical_archive_is_written_in_small_shares(spark, tmp_path, even
     tasks = task_metrics(spark, tmp_path, lambda: write_historical(events, root))
     assert most_rows_read(tasks) < EVENTS / 4
     assert_same_rows(spark.read.parquet(f"{root}/v1").select(*events.columns), events)
+
+
+@pytest.mark.usefixtures("large_input")
+def test_live_totals_are_rebuilt_in_small_shares(spark, store, tmp_path, events):
+    tasks = task_metrics(spark, tmp_path, lambda: rebuild_totals(store, events))
+    assert most_rows_read(tasks) < EVENTS / 3
+    assert_same_rows(store.read(tables.LIVE_TOTALS), traffic_totals(events))
