@@ -11,10 +11,11 @@ from cellmeter import session, tables
 from cellmeter.jobs.archive import write_compacted, write_historical
 from cellmeter.jobs.corrections import rebuild_totals
 from cellmeter.jobs.publish import publish_tables
+from cellmeter.jobs.retention import apply_retention, both_tiers, retain_events
 from cellmeter.operators.accounts import enrich
 from cellmeter.operators.totals import hourly_sums, traffic_totals
 from cellmeter.store import Overwrite
-from tests.support import assert_same_rows, physical_plan
+from tests.support import assert_same_rows, at, physical_plan
 from tests.test_scans import logged_events
 
 EVENTS = 24_000
@@ -125,3 +126,11 @@ def test_live_totals_are_rebuilt_in_small_shares(spark, store, tmp_path, events)
     tasks = task_metrics(spark, tmp_path, lambda: rebuild_totals(store, events))
     assert most_rows_read(tasks) < EVENTS / 3
     assert_same_rows(store.read(tables.LIVE_TOTALS), traffic_totals(events))
+
+
+@pytest.mark.usefixtures("large_input")
+def test_events_are_retained_in_small_shares(spark, store, tmp_path, events):
+    tasks = task_metrics(spark, tmp_path, lambda: retain_events(store, events, "first"))
+    assert most_rows_read(tasks) < EVENTS / 4
+    apply_retention(store, at("00:00"))
+    assert_same_rows(both_tiers(store).groupBy("tier").sum("events"), [("summary", EVENTS)])
