@@ -1,9 +1,10 @@
 """What devices and apps do over time."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from cellmeter.functions.clock import HOUR, MINUTE, day_of, hour_start, plus_seconds, slot_of
+from cellmeter.session import task_count
 from cellmeter.workspace import materialize
 
 # A device that is silent for more than this many seconds starts a new session.
@@ -14,21 +15,35 @@ def usage_cube(events: DataFrame) -> DataFrame:
     """Events, exact distinct devices and bytes for every subset of day, antenna and app.
 
     `level` adds 4 if the day is left out, 2 if the antenna is and 1 if the app is. Events are
-    condensed per device before the cube multiplies each row by eight.
+    condensed per device before the cube multiplies each row by eight. Each task then builds the
+    cube of a small share of the devices; no device is in two shares, so their counts add up.
     """
-    dimensions = ("day", "antenna_id", "app")
+    dimensions = {"day": 4, "antenna_id": 2, "app": 1}
+    cell, tasks = ["level", *dimensions], task_count(events)
+    dated = events.dropna(subset="timestamp").withColumn("day", day_of("timestamp"))
+    # Events without an id count as no device, and so need not stay together.
+    share = F.pmod(F.hash(F.coalesce("id", "antenna_id")), F.lit(tasks))
+    kept = {
+        name: F.when(F.col("level").bitwiseAND(left_out) == 0, F.col(name))
+        for name, left_out in dimensions.items()
+    }
+    sums = [F.sum(name).alias(name) for name in ("events", "total_bytes")]
+    cubes = (
+        _grouped(dated, *dimensions, "id")
+        .agg(F.count("*").alias("events"), F.sum("bytes").alias("total_bytes"))
+        .withColumn("share", share)
+        .repartitionById(tasks, "share")
+        .withColumn("level", F.explode(F.lit(list(range(2 ** len(dimensions))))))
+        .withColumns(kept)
+        .groupBy("share", *cell, "id")
+        .agg(*sums)
+        .groupBy("share", *cell)
+        .agg(*sums, F.count("id").alias("devices"))
+    )
     return (
-        events.dropna(subset="timestamp")
-        .groupBy(day_of("timestamp").alias("day"), "antenna_id", "app", "id")
-        .agg(F.count("*").alias("events"), F.sum("bytes").alias("bytes"))
-        .cube(*dimensions)
-        .agg(
-            F.grouping_id().cast("int").alias("level"),
-            F.sum("events").alias("events"),
-            F.count_distinct("id").alias("devices"),
-            F.sum("bytes").alias("total_bytes"),
-        )
-        .select("level", *dimensions, "events", "devices", "total_bytes")
+        _grouped(cubes, *cell)
+        .agg(*sums, F.sum("devices").alias("devices"))
+        .select(*cell, "events", "devices", "total_bytes")
     )
 
 
@@ -113,3 +128,8 @@ def sessions(events: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
         )
         .drop("session")
     )
+
+
+def _grouped(rows: DataFrame, *keys: str) -> GroupedData:
+    """Many small groups, in as many tasks as the size of the input calls for."""
+    return rows.repartition(task_count(rows), *keys).groupBy(*keys)

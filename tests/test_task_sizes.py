@@ -13,6 +13,7 @@ from cellmeter.jobs.corrections import rebuild_totals
 from cellmeter.jobs.publish import publish_tables
 from cellmeter.jobs.retention import apply_retention, both_tiers, retain_events
 from cellmeter.operators.accounts import enrich
+from cellmeter.operators.activity import usage_cube
 from cellmeter.operators.totals import hourly_sums, traffic_totals
 from cellmeter.store import Overwrite
 from tests.support import assert_same_rows, at, physical_plan
@@ -134,3 +135,12 @@ def test_events_are_retained_in_small_shares(spark, store, tmp_path, events):
     assert most_rows_read(tasks) < EVENTS / 4
     apply_retention(store, at("00:00"))
     assert_same_rows(both_tiers(store).groupBy("tier").sum("events"), [("summary", EVENTS)])
+
+
+@pytest.mark.usefixtures("large_input")
+def test_the_cube_is_built_in_small_shares(spark, tmp_path, events):
+    cube = usage_cube(events)
+    tasks = task_metrics(spark, tmp_path, cube.collect)
+    assert most_rows_read([task for task in tasks if task["Peak Execution Memory"]]) < EVENTS / 4
+    everything = (7, None, None, None, EVENTS, 101, sum(range(EVENTS)))
+    assert_same_rows(cube.where("level = 7"), [everything])
