@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from cellmeter.functions.clock import HOUR, MINUTE, day_of, hour_start, plus_seconds, slot_of
 from cellmeter.session import task_count
-from cellmeter.workspace import materialize
 
 # A device that is silent for more than this many seconds starts a new session.
 SESSION_GAP = 5 * MINUTE
@@ -94,37 +93,35 @@ def sessions(events: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     """Each device's sessions: runs of events at most `gap` seconds apart.
 
     No session can end inside a time slot of `gap` seconds. Sessions are therefore found among one
-    summary per device and slot, of which even a gateway has only a few hundred a day.
+    summary per device and slot, of which even a gateway has only a few hundred a day. A summary
+    names its antennas and apps, so the events are shuffled once and the summaries once.
     """
-    usage = materialize(
-        events.dropna(subset=["id", "timestamp"])
-        .groupBy("id", slot_of("timestamp", gap).alias("slot"), "antenna_id", "app")
-        .agg(
-            F.min("timestamp").alias("first"),
-            F.max("timestamp").alias("last"),
-            F.count("*").alias("events"),
-            F.sum("bytes").alias("bytes"),
-        ),
-        "slot-usage",
+    timed = events.dropna(subset=["id", "timestamp"]).withColumn("slot", slot_of("timestamp", gap))
+    slots = _grouped(timed, "id", "slot").agg(
+        F.min("timestamp").alias("first"),
+        F.max("timestamp").alias("last"),
+        F.count("*").alias("events"),
+        F.sum("bytes").alias("bytes"),
+        F.collect_set("antenna_id").alias("antennas"),
+        F.collect_set("app").alias("apps"),
     )
     in_order = Window.partitionBy("id").orderBy("slot")
     after_gap = F.col("first") > plus_seconds(F.lag("last").over(in_order), gap)
-    slot_sessions = (
-        usage.groupBy("id", "slot")
-        .agg(F.min("first").alias("first"), F.max("last").alias("last"))
-        .withColumn("after_gap", after_gap)
-        .select("id", "slot", F.count_if("after_gap").over(in_order).alias("session"))
-    )
+    # A slot takes as many rows as it has antennas or apps, and only the first adds to the sums.
+    leads_slot = F.coalesce("place", F.lit(0)) == 0
     return (
-        usage.join(slot_sessions, ["id", "slot"])
+        slots.repartition(task_count(events), "id")
+        .withColumn("after_gap", after_gap)
+        .withColumn("session", F.count_if("after_gap").over(in_order))
+        .select("*", F.posexplode_outer(F.arrays_zip("antennas", "apps")).alias("place", "used"))
         .groupBy("id", "session")
         .agg(
             F.min("first").alias("started_at"),
             F.max("last").alias("ended_at"),
-            F.sum("events").alias("events"),
-            F.sum("bytes").alias("total_bytes"),
-            F.count_distinct("antenna_id").alias("antennas"),
-            F.count_distinct("app").alias("apps"),
+            F.sum(F.when(leads_slot, F.col("events"))).alias("events"),
+            F.sum(F.when(leads_slot, F.col("bytes"))).alias("total_bytes"),
+            F.size(F.collect_set("used.antennas")).cast("bigint").alias("antennas"),
+            F.size(F.collect_set("used.apps")).cast("bigint").alias("apps"),
         )
         .drop("session")
     )

@@ -13,7 +13,7 @@ from cellmeter.jobs.corrections import rebuild_totals
 from cellmeter.jobs.publish import publish_tables
 from cellmeter.jobs.retention import apply_retention, both_tiers, retain_events
 from cellmeter.operators.accounts import enrich
-from cellmeter.operators.activity import usage_cube
+from cellmeter.operators.activity import sessions, usage_cube
 from cellmeter.operators.totals import hourly_sums, traffic_totals
 from cellmeter.store import Overwrite
 from tests.support import assert_same_rows, at, physical_plan
@@ -144,3 +144,11 @@ def test_the_cube_is_built_in_small_shares(spark, tmp_path, events):
     assert most_rows_read([task for task in tasks if task["Peak Execution Memory"]]) < EVENTS / 4
     everything = (7, None, None, None, EVENTS, 101, sum(range(EVENTS)))
     assert_same_rows(cube.where("level = 7"), [everything])
+
+
+def test_sessions_shuffle_the_events_once_and_store_nothing(spark, tmp_path, events):
+    tasks = task_metrics(spark, tmp_path, lambda: sessions(events).collect())
+    assert rows_shuffled(tasks) < 1.2 * EVENTS
+    assert not any(task["Output Metrics"]["Records Written"] for task in tasks)
+    gateway = sessions(events).where("id = 'gateway'").drop("started_at", "ended_at")
+    assert_same_rows(gateway, [("gateway", EVENTS // 3, sum(range(0, EVENTS, 3)), 23, 19)])
