@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from cellmeter.session import default_settings, estimated_bytes, task_settings
+from cellmeter.session import default_settings, estimated_bytes, input_bytes, task_settings
 
 # What Spark writes in the name of a partition folder for null.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -28,7 +28,10 @@ def write_partitioned(rows: DataFrame, path: str, folders: Sequence[str]) -> Non
     memory on their way to the subfolders, so `rows` are read and computed in small shares.
     """
     spark = rows.sparkSession
-    per_core = estimated_bytes(rows) // spark.sparkContext.defaultParallelism
+    estimate = estimated_bytes(rows)
+    # A join is estimated as the product of its sides, which would always ask for the largest tasks.
+    total = min(estimate, 2 * input_bytes(rows) or estimate)
+    per_core = total // spark.sparkContext.defaultParallelism
     size = min(max(per_core, _MIN_FILE_BYTES), _MAX_FILE_BYTES)
     file_size = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": str(size)}
     with default_settings(spark, task_settings(rows) | file_size):

@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 from cellmeter import session, tables
 from cellmeter.jobs.archive import write_compacted, write_historical
 from cellmeter.jobs.corrections import rebuild_totals
+from cellmeter.jobs.erasure import erase_users
 from cellmeter.jobs.publish import publish_tables
 from cellmeter.jobs.retention import apply_retention, both_tiers, retain_events
 from cellmeter.operators.accounts import enrich
 from cellmeter.operators.activity import sessions, usage_cube
 from cellmeter.operators.totals import hourly_sums, traffic_totals
+from cellmeter.schemas import USER_UPDATE
 from cellmeter.store import Overwrite
-from tests.support import assert_same_rows, at, physical_plan
+from tests.support import assert_same_rows, at, frame, physical_plan
 from tests.test_scans import logged_events
 
 EVENTS = 24_000
@@ -152,3 +154,13 @@ def test_sessions_shuffle_the_events_once_and_store_nothing(spark, tmp_path, eve
     assert not any(task["Output Metrics"]["Records Written"] for task in tasks)
     gateway = sessions(events).where("id = 'gateway'").drop("started_at", "ended_at")
     assert_same_rows(gateway, [("gateway", EVENTS // 3, sum(range(0, EVENTS, 3)), 23, 19)])
+
+
+@pytest.mark.usefixtures("large_input")
+def test_users_are_erased_in_small_shares(spark, tmp_path, events, users):
+    root = str(tmp_path / "erased")
+    updates = frame(spark, [("gateway", None, None, None, 1, at("10:00"), True)], USER_UPDATE)
+    tasks = task_metrics(spark, tmp_path, lambda: erase_users(events, users, updates, root))
+    assert max(rows_shuffled([task]) for task in tasks) < EVENTS / 4
+    counts = spark.read.parquet(f"{root}/archive").groupBy("erased").count()
+    assert_same_rows(counts, [(False, 2 * EVENTS // 3), (True, EVENTS // 3)])
