@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from cellmeter.session import default_settings, estimated_bytes, input_bytes, task_settings
+from cellmeter.session import default_settings, estimated_bytes, input_bytes, small_tasks
 
 # What Spark writes in the name of a partition folder for null.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -34,7 +34,7 @@ def write_partitioned(rows: DataFrame, path: str, folders: Sequence[str]) -> Non
     per_core = total // spark.sparkContext.defaultParallelism
     size = min(max(per_core, _MIN_FILE_BYTES), _MAX_FILE_BYTES)
     file_size = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": str(size)}
-    with default_settings(spark, task_settings(rows) | file_size):
+    with small_tasks(rows), default_settings(spark, file_size):
         rebalanced = rows.hint("rebalance", _PARTITIONS_TO_REBALANCE, *folders)
         rebalanced.write.parquet(path, partitionBy=list(folders))
 

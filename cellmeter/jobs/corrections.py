@@ -13,13 +13,15 @@ from cellmeter.operators.decode import decode_messages
 from cellmeter.operators.quota import ACCOUNT_HOUR, USAGE_COLUMNS, exceeded_quotas, hourly_usage
 from cellmeter.operators.totals import added_up, hourly_totals, traffic_totals
 from cellmeter.schemas import EVENT_COLUMNS
+from cellmeter.session import small_tasks
 from cellmeter.store import Append, Overwrite, ReplacePeriods, Table, TableStore
 from cellmeter.workspace import cached, materialize
 
 
 def rebuild_totals(store: TableStore, events: DataFrame, table: Table = tables.LIVE_TOTALS) -> None:
     """Replace the live job's 30-second totals with those of all `events`, late ones included."""
-    store.commit(Overwrite(table, traffic_totals(events)))
+    with small_tasks(events):
+        store.commit(Overwrite(table, traffic_totals(events)))
 
 
 def merge_messages(

@@ -13,7 +13,7 @@ from cellmeter.functions.clock import DAY, HOUR, epoch_hour, hour_start, in_peri
 from cellmeter.operators.ordered import with_running_total
 from cellmeter.operators.quota import exceeded_quotas, hourly_usage
 from cellmeter.operators.totals import TOTAL_TYPES, hourly_sums
-from cellmeter.session import default_settings, task_settings
+from cellmeter.session import small_tasks
 from cellmeter.sources.archive import read_archive, read_hour
 from cellmeter.store import Overwrite, ReplacePeriods, Table, TableStore, Upsert
 from cellmeter.workspace import cached, materialize
@@ -112,7 +112,7 @@ class HourlyJob:
         is_device = F.col("type") == TOTAL_TYPES["id"]
         merged = self._merged_but_not_archived(archived, hours)
         with (
-            default_settings(self.store.spark, task_settings(archived)),
+            small_tasks(archived),
             cached(hourly_sums(archived.unionByName(merged), users)) as sums,
             # One shuffle by device serves both its sums and its join with the accounts.
             cached(hourly_usage(sums.where(is_device).repartition("id"), users)) as usage,

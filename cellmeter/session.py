@@ -2,9 +2,9 @@
 
 import threading
 from collections import Counter
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +27,8 @@ _UNKNOWN_BYTES = 2**63 - 1
 
 # How many open blocks rely on each default, by session and setting.
 _default_users: Counter[tuple[int, str]] = Counter()
+# The sessions' own values that those blocks have set aside.
+_set_aside: dict[tuple[int, str], str] = {}
 _defaults_lock = threading.Lock()
 
 
@@ -47,14 +49,21 @@ def build_session(
 
 
 @contextmanager
-def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+def default_settings(
+    spark: SparkSession, defaults: Mapping[str, str], overriding: Collection[str] = ()
+) -> Iterator[None]:
     """Apply, inside the block only, those `defaults` that the session has not set itself.
 
+    Those named in `overriding` apply even if it has, and the session gets its own values back.
     Blocks that overlap, also in other threads, share the first one's value until the last one ends.
     """
     with _defaults_lock:
         shared = [key for key in defaults if _default_users[id(spark), key]]
-        held = [(id(spark), key) for key in {*shared, *_set_where_unset(spark, defaults)}]
+        applied = {*shared, *_set_where_unset(spark, defaults)}
+        for key in set(overriding) - applied:
+            _set_aside[id(spark), key] = spark.conf.get(key)
+            spark.conf.set(key, defaults[key])
+        held = [(id(spark), key) for key in applied.union(overriding)]
         _default_users.update(held)
     try:
         yield
@@ -64,7 +73,10 @@ def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterat
             for entry in held:
                 if not _default_users[entry]:
                     del _default_users[entry]
-                    spark.conf.unset(entry[1])
+                    if entry in _set_aside:
+                        spark.conf.set(entry[1], _set_aside.pop(entry))
+                    else:
+                        spark.conf.unset(entry[1])
 
 
 def side_by_side(spark: SparkSession, actions: Sequence[Callable[[], None]]) -> None:
@@ -106,17 +118,26 @@ def task_count(rows: DataFrame) -> int:
     return max(min(needed, _MOST_TASKS), rows.sparkSession.sparkContext.defaultParallelism)
 
 
-def task_settings(rows: DataFrame) -> dict[str, str]:
-    """Settings under which more input for `rows` makes more tasks rather than larger ones."""
-    tasks = task_count(rows)
+def small_tasks(rows: DataFrame) -> AbstractContextManager[None]:
+    """A block in which more input for `rows` makes more tasks rather than larger ones.
+
+    The session's own settings can make the tasks smaller still, but not larger.
+    """
+    spark, tasks = rows.sparkSession, task_count(rows)
+    own = spark._jsparkSession.sessionState().conf()
     split = min(max(input_bytes(rows) // tasks, _SMALL_SHARE), _LARGEST_SPLIT)
-    partitions = max(tasks, shuffle_partitions(rows.sparkSession))
-    return {
-        "spark.sql.files.maxPartitionBytes": str(split),
-        # As many small files share a task as with Spark's own sizes.
-        "spark.sql.files.openCostInBytes": str(split // 32),
+    partitions = max(tasks, own.numShufflePartitions())
+    bounds = {
+        "spark.sql.files.maxPartitionBytes": str(min(split, own.filesMaxPartitionBytes())),
         "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
     }
+    # As many small files share a task as with Spark's own sizes.
+    defaults = {"spark.sql.files.openCostInBytes": str(split // 32)}
+    if tasks > spark.sparkContext.defaultParallelism:
+        # Spark would merge the shares of a sum again, up to the size meant for a file. This setting
+        # is deprecated, but no other stops that without also making the files smaller.
+        defaults["spark.sql.adaptive.coalescePartitions.minPartitionNum"] = str(tasks)
+    return default_settings(spark, defaults | bounds, overriding=bounds)
 
 
 def broadcast_limit(spark: SparkSession) -> int:

@@ -131,6 +131,35 @@ def test_live_totals_are_rebuilt_in_small_shares(spark, store, tmp_path, events)
     assert_same_rows(store.read(tables.LIVE_TOTALS), traffic_totals(events))
 
 
+@pytest.mark.usefixtures("large_input")
+def test_large_files_do_not_merge_the_shares_of_a_sum(spark, configure, store, tmp_path, events):
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "128m")
+    tasks = task_metrics(spark, tmp_path, lambda: rebuild_totals(store, events))
+    summing = [t for t in tasks if rows_shuffled([t]) and not t["Input Metrics"]["Records Read"]]
+    assert max(rows_shuffled([task]) for task in summing) < rows_shuffled(summing) / 16
+    assert_same_rows(store.read(tables.LIVE_TOTALS), traffic_totals(events))
+
+
+@pytest.mark.usefixtures("large_input")
+def test_a_rebuild_reads_less_than_a_session_allows(spark, configure, any_store, tmp_path, events):
+    configure("spark.sql.files.maxPartitionBytes", "128m")
+    tasks = task_metrics(spark, tmp_path, lambda: rebuild_totals(any_store, events))
+    assert max(task["Input Metrics"]["Records Read"] for task in tasks) < EVENTS / 4
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "128m"
+    assert_same_rows(any_store.read(tables.LIVE_TOTALS), traffic_totals(events))
+
+
+def test_a_session_keeps_its_smaller_tasks_also_after_a_failure(spark, configure, events):
+    split = "spark.sql.files.maxPartitionBytes"
+    partitions = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    configure(split, "1k")
+    configure(partitions, "5000")
+    with pytest.raises(OSError), session.small_tasks(events), session.small_tasks(events):
+        assert (spark.conf.get(split), spark.conf.get(partitions)) == ("1024", "5000")
+        raise OSError
+    assert (spark.conf.get(split), spark.conf.get(partitions)) == ("1k", "5000")
+
+
 @pytest.mark.usefixtures("large_input")
 def test_events_are_retained_in_small_shares(spark, store, tmp_path, events):
     tasks = task_metrics(spark, tmp_path, lambda: retain_events(store, events, "first"))
