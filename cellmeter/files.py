@@ -13,12 +13,16 @@ from cellmeter.session import default_settings, estimated_bytes, input_bytes, sm
 # What Spark writes in the name of a partition folder for null.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-# Bytes of shuffle for one writing task, which needs about three times as much memory to sort them.
+# Bytes of shuffle for one writing task, which needs about three times as much memory if it sorts.
 _MIN_FILE_BYTES, _MAX_FILE_BYTES = 2 * 2**20, 128 * 2**20
 
 # Spark merges and splits whole shuffle partitions, so subfolders should rarely share one.
 _PARTITIONS_TO_REBALANCE = 2000
 
+# A task sends its rows straight to their files, and sorts them only if it has more subfolders than
+# this. The largest tasks are those of one crowded subfolder, where a sort would order nothing.
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+
 
 def write_partitioned(rows: DataFrame, path: str, folders: Sequence[str]) -> None:
     """Write Parquet to a new folder, with subfolders by the columns `folders`.
@@ -34,7 +38,7 @@ def write_partitioned(rows: DataFrame, path: str, folders: Sequence[str]) -> Non
     per_core = total // spark.sparkContext.defaultParallelism
     size = min(max(per_core, _MIN_FILE_BYTES), _MAX_FILE_BYTES)
     file_size = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": str(size)}
-    with small_tasks(rows), default_settings(spark, file_size):
+    with small_tasks(rows), default_settings(spark, file_size | _OPEN_FILES):
         rebalanced = rows.hint("rebalance", _PARTITIONS_TO_REBALANCE, *folders)
         rebalanced.write.parquet(path, partitionBy=list(folders))
 

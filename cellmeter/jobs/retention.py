@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cellmeter import tables
 from cellmeter.functions.clock import hour_start, in_period
+from cellmeter.session import small_tasks
 from cellmeter.store import Append, ReplacePeriods, TableStore
 
 
@@ -35,9 +36,9 @@ def apply_retention(store: TableStore, cutoff: datetime) -> None:
         .groupBy("hour", "antenna_id", "app")
         .agg(F.sum("bytes").alias("bytes"), F.sum("events").alias("events"))
     )
-    store.commit(
-        ReplacePeriods(raw, affected.where(~expired), hours), ReplacePeriods(summary, sums, hours)
-    )
+    kept = affected.where(~expired)
+    with small_tasks(sums):
+        store.commit(ReplacePeriods(raw, kept, hours), ReplacePeriods(summary, sums, hours))
 
 
 def both_tiers(store: TableStore) -> DataFrame:

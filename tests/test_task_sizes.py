@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cellmeter import session, tables
+from cellmeter.functions.clock import as_utc
 from cellmeter.jobs.archive import write_compacted, write_historical
 from cellmeter.jobs.corrections import rebuild_totals
 from cellmeter.jobs.erasure import erase_users
@@ -168,6 +169,33 @@ def test_events_are_retained_in_small_shares(spark, store, tmp_path, events):
     assert_same_rows(both_tiers(store).groupBy("tier").sum("events"), [("summary", EVENTS)])
 
 
+def test_retained_events_are_not_sorted_on_their_way_to_files(spark, store, tmp_path, events):
+    tasks = task_metrics(spark, tmp_path, lambda: retain_events(store, events, "first"))
+    writing = [task for task in tasks if task["Output Metrics"]["Records Written"]]
+    assert max(task["Peak On Heap Execution Memory"] for task in writing) == 0
+    assert_same_rows(store.read(tables.RAW_TIER).select(*events.columns), events)
+
+
+def test_many_quiet_hours_in_one_task_get_one_file_each(spark, store, events):
+    hours = 40
+    spread = events.withColumn("timestamp", F.timestamp_seconds(F.col("bytes") % hours * 3600))
+    quiet = spread.where(F.col("bytes") % 101 == 0)
+    retain_events(store, quiet, "first")
+    assert len(store.read(tables.RAW_TIER).inputFiles()) == hours
+    assert_same_rows(store.read(tables.RAW_TIER).select(*events.columns), quiet)
+
+
+@pytest.mark.usefixtures("large_input")
+def test_a_single_expired_hour_is_summed_in_small_shares(spark, store, tmp_path, events):
+    retain_events(store, events, "first")
+    cutoff = as_utc("1970-01-01T01:00")
+    tasks = task_metrics(spark, tmp_path, lambda: apply_retention(store, cutoff))
+    # The search for expired hours also reads the events, but passes on only that one hour.
+    assert most_rows_read([task for task in tasks if rows_shuffled([task]) > 1]) < EVENTS / 4
+    counts = both_tiers(store).groupBy("tier").sum("events")
+    assert_same_rows(counts, [("summary", EVENTS // 2), ("raw", EVENTS // 2)])
+
+
 @pytest.mark.usefixtures("large_input")
 def test_the_cube_is_built_in_small_shares(spark, tmp_path, events):
     cube = usage_cube(events)
